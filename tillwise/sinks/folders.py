@@ -1,0 +1,65 @@
+"""Folders on the storage that all of a cluster's machines share.
+
+Paths are resolved by Hadoop's file system classes, exactly as Spark's readers and writers do.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host spelled out, so that it means the same on any machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or ()]
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no run has used."""
+    return f"{shared_folder(spark)}/tillwise-{label}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The caller's output folder, or a fresh one for a trial run that names none."""
+    return fresh_folder(spark, "output") if output_dir is None else str(output_dir)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a working table in the shared folder, and read that back.
+
+    This cuts the lineage and outlives any executor. It also gives the planner the table's true
+    size, which decides whether a later join may broadcast it. The working table is made here
+    under a new name and goes when the application ends.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "work")
+    rows.write.parquet(path)
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
