@@ -7,7 +7,7 @@ year to date a day later. Pass lines through ``whole_days`` to count by calendar
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +48,16 @@ def store_lines_by_period(lines: DataFrame, report_date: date) -> DataFrame:
     return in_report.withColumn("period", F.explode(periods))
 
 
+def filter_days(lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The lines of a range of whole calendar days, both ends included."""
+    stamp, next_day = F.col("sale_date"), last_day + timedelta(days=1)
+    return lines.where((stamp >= midnight(first_day)) & (stamp < midnight(next_day)))
+
+
 def whole_days(lines: DataFrame, report_date: date) -> DataFrame:
     """The year's lines through the end of the report date, each moved to its day's midnight."""
-    stamp = F.col("sale_date")
-    new_year, next_day = date(report_date.year, 1, 1), F.date_add(F.lit(report_date), 1)
-    in_range = (stamp >= midnight(new_year)) & (stamp < midnight(next_day))
-    return lines.where(in_range).withColumn("sale_date", midnight(sale_day()))
+    in_year = filter_days(lines, date(report_date.year, 1, 1), report_date)
+    return in_year.withColumn("sale_date", midnight(sale_day()))
 
 
 def having(lines: DataFrame, *columns: str) -> DataFrame:

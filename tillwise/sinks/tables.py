@@ -69,11 +69,10 @@ class SavedTable:
         """The values of the parts that are complete."""
         return [part.rpartition("=")[2] for part in self._current()]
 
-    def read_parts(self, values: Iterable[object]) -> DataFrame:
+    def read_parts(self, values: Iterable[object], schema: StructType | None = None) -> DataFrame:
         """The current rows of the parts with these values."""
-        wanted = {str(value) for value in values}
-        current = self._current().items()
-        return self._load([path for part, path in current if part.rpartition("=")[2] in wanted])
+        current = {part.rpartition("=")[2]: path for part, path in self._current().items()}
+        return self._load([current[str(value)] for value in values], schema)
 
     def superseded(self) -> list[str]:
         """The folders of versions, complete or not, that a later complete one has replaced."""

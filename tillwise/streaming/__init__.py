@@ -1 +1,8 @@
-"""Streams."""
+"""Jobs that keep tables current with Structured Streaming.
+
+Each reads the files that have arrived in its input tables since it last ran, updates its tables
+under ``output_dir``, and returns their content. Called again with the same folder, also after a
+crash, it goes on where it stopped and neither loses nor doubles input.
+
+Lines come weeks late and the report must still count them, so no job sets a watermark.
+"""
