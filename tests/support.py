@@ -3,15 +3,64 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.schemas import TABLES
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "decimal(18,2)": pa.decimal128(18, 2),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+    TABLES["sale_corrections"]["new_lines"]: pa.list_(
+        pa.struct({"product_id": pa.string(), "quantity": pa.int64()})
+    ),
+}
+
+
+def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
+    """Write tuples as one Parquet file with the columns of the named input table."""
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
+    path.parent.mkdir(parents=True, exist_ok=True)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+
+
+def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
+    """Write a data folder in which each table is a folder of files. Tables not given are empty."""
+    for name in TABLES:
+        write_table(folder / f"{name}.parquet" / "first.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """A result's rows, or some of their columns, as tuples sorted with nulls last."""
+    found = map(tuple, (result.select(*columns) if columns else result).collect())
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
 
 def given_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale."""

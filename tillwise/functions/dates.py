@@ -24,7 +24,7 @@ DATE_STYLES = {
 
 def midnight(day: date | Column) -> Column:
     """The first instant of a day."""
-    return F.lit(day).cast("timestamp_ntz")
+    return F.lit(day.isoformat() if isinstance(day, date) else day).cast("timestamp_ntz")
 
 
 def local_time(instant: datetime) -> Column:

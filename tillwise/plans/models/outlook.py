@@ -22,6 +22,7 @@ HORIZON_DAYS = 28
 # Fifty-two weeks, so that a date and its counterpart a year earlier share their weekday.
 _YEAR_DAYS = 364
 _HALF_LIFE_DAYS = 28
+_DECAY = 0.5 ** (1 / _HALF_LIFE_DAYS)
 # Last year's season is trusted only within this factor, in case the chain was a different one.
 _MAX_SEASONAL_FACTOR = 3.0
 
@@ -44,25 +45,28 @@ def forecast_revenue(
         F.col("revenue"),
     )
     days = materialize(days)
-    levels = days.groupBy("store_id").agg(_level(F.col("age")).alias("level"))
-    factors = _day_factors(days).select(F.collect_list(F.struct("ahead", "factor")))
-    forecast = F.greatest(or_zero("level") * F.col("factor"), F.lit(0.0))
+    age = F.col("age")
+    levels = days.groupBy("store_id").agg(_level(age).alias("level"), F.max(age).alias("store_age"))
+    factors = _day_factors(days).select(F.collect_list(F.struct("ahead", "factor", "chain_age")))
+    # The days before a store opened are not days without sales. But a store is taken to be at
+    # least a few weeks old, or as old as the chain, so that one opening day cannot set its level.
+    known_age = F.greatest("store_age", F.least("chain_age", F.lit(_HALF_LIFE_DAYS)))
+    level = or_zero("level") / (1 - F.pow(F.lit(_DECAY), known_age + 1))
     return (
         stores.join(levels, "store_id", "left")
         .withColumn("factors", factors.scalar())
-        .select("store_id", "level", F.inline("factors"))
+        .select("store_id", "level", "store_age", F.inline("factors"))
         .select(
             "store_id",
             F.date_add(F.lit(report_date), F.col("ahead")).alias("forecast_day"),
-            F.round(forecast, 2).alias("forecast"),
+            F.round(F.greatest(level * F.col("factor"), F.lit(0.0)), 2).alias("forecast"),
         )
     )
 
 
 def _level(age: Column) -> Column:
     """Aggregate: the exponentially weighted mean of daily revenue as of the day of age 0."""
-    decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
-    return (1 - decay) * total(F.pow(F.lit(decay), age) * F.col("revenue"), where=age >= 0)
+    return (1 - _DECAY) * total(F.pow(F.lit(_DECAY), age) * F.col("revenue"), where=age >= 0)
 
 
 def _day_factors(days: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def _day_factors(days: DataFrame) -> DataFrame:
     return (
         chain.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
         .groupBy("ahead")
-        .agg((weekday * season).alias("factor"))
+        .agg((weekday * season).alias("factor"), F.max(age).alias("chain_age"))
     )
 
 

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,6 +24,12 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_folder(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
+    """A folder as an Arrow file system and a path on it, which Python tasks can read and write."""
+    address = full_path(spark, folder).replace("s3a://", "s3://", 1)
+    return FileSystem.from_uri(quote(address, safe="/:@"))
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +25,7 @@ from tillwise.functions.naming import numbered_path, numbered_paths
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import running_totals
 from tillwise.session import ship_task_code
-from tillwise.sinks.folders import full_path, materialize
+from tillwise.sinks.folders import arrow_folder, materialize
 from tillwise.sinks.tables import SavedTable
 from tillwise.sinks.xlsx import pack_workbook
 
@@ -78,7 +77,7 @@ def export_workbooks(
     content = _rows_by_file(rows, books, keys, layout).unionByName(
         bare_files.withColumn("copies", F.lit(0)), allowMissingColumns=True
     )
-    _write(content, layout, full_path(rows.sparkSession, folder))
+    _write(content, layout, folder)
     return manifest.save(books)
 
 
@@ -130,7 +129,7 @@ def _write(content: DataFrame, layout: SheetLayout, folder: str) -> None:
         .sortWithinPartitions("file_path", *layout.order())
         .select("file_path", "is_row", *layout.columns)
     )
-    task = partial(_write_files, folder=folder, headers=list(layout.headers))
+    task = partial(_write_files, *arrow_folder(content.sparkSession, folder), layout.headers)
     in_file_order.mapInArrow(task, "file_path string").write.format("noop").mode("append").save()
 
 
@@ -145,10 +144,9 @@ def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.R
 
 
 def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: str, headers: Sequence[str]
+    file_system: FileSystem, root: str, headers: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's files. Each appears whole or not at all, so a task can safely be retried."""
-    file_system, root = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://"), safe="/:@"))
     for path, runs in groupby(_runs_by_file(batches), key=itemgetter(0)):
         content = pack_workbook(headers, map(itemgetter(1), runs))
         parent = posixpath.dirname(f"{root}/{path}")

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillwise.functions import parsing
 from tillwise.operators.columns import conform, normal_header
 from tillwise.session import ship_task_code
-from tillwise.sinks.folders import full_path
+from tillwise.sinks.folders import arrow_folder
 from tillwise.sources.cells import DAMAGE, csv_rows, sheet_rows
 from tillwise.sources.schemas import MONEY, Schema
 
@@ -34,6 +35,8 @@ _RECORD = pa.schema(
     }
 )
 _RECORDS_PER_BATCH = 10_000
+_BYTES_PER_TASK = 64 * 1024 * 1024
+_FORMATS = ("xlsx", "csv")
 
 
 def folder_of(path: Column) -> Column:
@@ -56,15 +59,25 @@ def scan_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The workbooks and CSV files under a folder, with paths that start at its own name."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{xlsx,csv}"}
-    files = spark.read.load(folder, "binaryFile", **options)
-    parent = full_path(spark, folder).rpartition("/")[0]
-    return files.select(
-        F.substr("path", F.lit(len(parent) + 2)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    """The workbooks and CSV files under a folder, with paths that start at its own name.
+
+    Spark's ``binaryFile`` source would silently pass over empty files and over names that start
+    with ``_`` or ``.``, as some stores' do. Like that source, this lists only the names up front
+    and leaves the reading to the tasks.
+    """
+    file_system, root = arrow_folder(spark, folder)
+    parent = root[: root.rfind("/") + 1]
+    listing = file_system.get_file_info(FileSelector(root, recursive=True))
+    names = [f.path.removeprefix(parent) for f in listing if f.is_file and f.extension in _FORMATS]
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        streams = (file_system.open_input_file(parent + path) for path in paths.to_pylist())
+        return pa.array([stream.readall() for stream in streams], pa.binary())
+
+    paths = spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
+    tasks = 1 + sum(f.size or 0 for f in listing) // _BYTES_PER_TASK
+    return paths.repartition(tasks, "file_path").withColumn("file_bytes", content("file_path"))
 
 
 def scan_workbooks(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
@@ -155,9 +168,10 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _file_records(path: str, content: bytes, needed: Sequence[str]) -> Iterator[dict]:
+    is_csv = path.endswith(".csv")
     # The file is read to its end first: one that is cut off must give no rows at all.
     try:
-        rows = dict(csv_rows(content) if path.endswith(".csv") else sheet_rows(content))
+        rows = dict(csv_rows(content) if is_csv else sheet_rows(content))
     except DAMAGE:
         yield {"file_path": path, "status": "unreadable"}
         return
@@ -175,5 +189,6 @@ def _file_records(path: str, content: bytes, needed: Sequence[str]) -> Iterator[
     if status == "ok":
         for number, row in rows.items():
             cells = [row.get(columns[name]) for name in needed]
-            if any(cells):
+            # Sheets are padded with blank rows, whereas every CSV record was written on purpose.
+            if is_csv or any(cells):
                 yield {"file_path": path, "source_row": number, "cells": cells}

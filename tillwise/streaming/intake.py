@@ -32,6 +32,13 @@ def first_copies(lines: DataFrame) -> DataFrame:
     return stack(first_occurrences(lines.where(is_coded)), lines.where(~is_coded))
 
 
+def unseen_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files whose path the ledger lacks; of several under one path, the earliest."""
+    earliest = F.min(F.struct("modified_at", "file_bytes")).alias("earliest")
+    unseen = files.join(ledger, "file_path", "left_anti")
+    return unseen.groupBy("file_path").agg(earliest).select("file_path", "earliest.*")
+
+
 def file_ledger(records: DataFrame, rows: DataFrame, rejects: DataFrame) -> DataFrame:
     """What each opened file brought: its status, and the extent of its good and bad rows."""
     facts = stack(
@@ -80,7 +87,7 @@ def stream_file_intake(
     ledger = run.table("ledger", _LEDGER)
 
     def load(files: DataFrame, batch_id: int) -> None:
-        new = files.join(ledger.read(before=batch_id), "file_path", "left_anti")
+        new = unseen_files(files, ledger.read(before=batch_id))
         records = materialize(open_files(new, {SALES_FILE: FILES[SALES_FILE]}))
         rows = sales.write(rows_of(records, SALES_FILE), batch_id)
         rejects = quarantine.write(rejects_of(records, SALES_FILE), batch_id)
