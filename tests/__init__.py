@@ -1 +1,5 @@
 """Tests of the tillwise package."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -137,7 +137,8 @@ def messy_chain(seed: int = 7) -> dict[str, list[tuple]]:
         code, stamp, store, _, _, received = pick(lines[:300])
         restated = [(pick(_PRODUCTS), or_null(pick([1, -2]))) for _ in range(pick([0, 1, 3]))]
         made_at = received + hours(-24, 1, 1, 168, 500)
-        corrections.append((number, code, store, stamp, made_at, or_null([*map(or_null, restated)])))
+        restated = or_null([*map(or_null, restated)])
+        corrections.append((number, code, store, stamp, made_at, restated))
 
     edits = [
         (

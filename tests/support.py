@@ -96,7 +96,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, err_msg=field.name)
         elif not found.equals(wanted):
             at = next(i for i, (a, b) in enumerate(zip(found, wanted)) if a != b)
-            raise AssertionError(f"{actual[at:][:1].to_pylist()} != {expected[at:][:1].to_pylist()}")
+            assert actual.slice(at, 1).to_pylist() == expected.slice(at, 1).to_pylist()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:

@@ -23,7 +23,7 @@ def test_the_report_date_defaults_to_yesterday():
     assert given.report_date == date(2024, 12, 31)
 
 
-def test_the_daily_run_takes_its_settings_from_the_command_line(spark, small_chain, tmp_path, capsys):
+def test_the_daily_run_takes_its_settings_as_options(spark, small_chain, tmp_path, capsys):
     (tmp_path / "targets.json").write_text('{"daily": {"revenue": 250}}')
     options = ["--run-date", "2024-03-02", "--targets", str(tmp_path / "targets.json")]
     cli.main(["daily_report_run", small_chain, "--output-dir", str(tmp_path), *options, *MAIL])
@@ -34,11 +34,14 @@ def test_the_daily_run_takes_its_settings_from_the_command_line(spark, small_cha
 
 
 def test_a_result_can_be_saved(spark, small_chain, tmp_path):
-    cli.main(["board_summary", small_chain, "--report-date", "2024-03-01", "--save", f"{tmp_path}/r"])
+    options = ["--report-date", "2024-03-01", "--save", f"{tmp_path}/r"]
+    cli.main(["board_summary", small_chain, *options])
     assert rows(spark.read.parquet(f"{tmp_path}/r"), "best_store_id") == [("S01",), ("S01",)]
 
 
-@pytest.mark.parametrize("options", [MAIL[:2], [*MAIL[:3], "nobody"], [*MAIL, "--targets", "absent"]])
+@pytest.mark.parametrize(
+    "options", [MAIL[:2], [*MAIL[:3], "nobody"], [*MAIL, "--targets", "absent.json"]]
+)
 def test_bad_settings_are_refused_before_anything_runs(tmp_path, options):
     with pytest.raises(SystemExit):
         cli.main(["daily_report_run", "data", "--output-dir", str(tmp_path), *options])

@@ -43,7 +43,8 @@ def test_ticket_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
             data_dir,
             f"""WITH {PRICED}
                 SELECT month, list(ticket ORDER BY ticket) FROM (
-                    SELECT date_trunc('month', sale_day)::DATE AS month, sum(amount)::DOUBLE AS ticket
+                    SELECT date_trunc('month', sale_day)::DATE AS month,
+                           sum(amount)::DOUBLE AS ticket
                     FROM lines WHERE COLUMNS('sale_day|store_id|sales_code') IS NOT NULL
                     GROUP BY month, store_id, sales_code
                 ) GROUP BY month""",
@@ -84,7 +85,7 @@ def test_no_bestseller_is_missed(spark, data_dir):
 def test_bestsellers_among_more_products_than_the_sketch_tracks(spark):
     lines = spark.range(300_000).selectExpr(
         "TIMESTAMP_NTZ '2024-05-01' AS sale_date",
-        "string(CASE WHEN id % 200 = 0 THEN -1 WHEN id % 260 = 1 THEN -2 ELSE id END) AS product_id",
+        "string(if(id % 200 = 0, -1, if(id % 260 = 1, -2, id))) AS product_id",
         "1 AS quantity",
     )
     found = rows(sketches.monthly_bestsellers(lines))

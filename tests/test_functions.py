@@ -57,7 +57,8 @@ def test_quotient_keys_order_exactly(spark, fractions):
 def test_casefold_agrees_with_python_on_every_cased_character(spark):
     characters = map(chr, range(sys.maxunicode + 1))
     cased = "".join(c for c in characters if c != c.casefold() or unicodedata.category(c) == "Ll")
-    names = [cased[start : start + 40] for start in range(0, len(cased), 40)] + ["ΟΔΟΣ", "Plain", ""]
+    names = [cased[start : start + 40] for start in range(0, len(cased), 40)]
+    names += ["ΟΔΟΣ", "Plain", ""]
     assert evaluate(spark, text.casefold, [*names, None]) == [*map(str.casefold, names), None]
 
 
@@ -81,7 +82,9 @@ def test_every_placeholder_is_redirected_and_nothing_else(spark, mailbox):
         "email+a\nb@address.example email+a\rb\u2028@address.example",
     ]
     found = evaluate(
-        spark, lambda a: text.redirect_address(a, f"{mailbox}@in.test", "address.example"), addresses
+        spark,
+        lambda address: text.redirect_address(address, f"{mailbox}@in.test", "address.example"),
+        addresses,
     )
     placeholder = re.compile(r"email\+([^\n]*?)@address\.example")
     assert found == [placeholder.sub(lambda m: f"{mailbox}+{m[1]}@in.test", a) for a in addresses]

@@ -1,4 +1,4 @@
-"""Reading handed-in files. All files built here, the damaged ones too, are made up for the tests."""
+"""Reading handed-in files. Those built here, the damaged ones too, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from tillwise.plans.report import sql as report_sql
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.files import scan_csv, scan_workbooks
 from tillwise.sources.schemas import FILES, TABLES
+from tillwise.streaming.intake import stream_file_intake
 
 SALES_HEADER = ["Sales Code", "Date", "Store ID", "Product ID", "Quantity"]
 PRODUCT_HEADER = ["Product ID", "Product Name", "Unit Price"]
@@ -35,7 +36,10 @@ def handed_in(folder, contents: dict[str, bytes]) -> str:
 def franchise(name: str, price: int) -> dict[str, bytes]:
     return {
         f"{name}/sales.xlsx": workbook(
-            SALES_HEADER, [1, 45625, "F1", 7, 2], [2, "2024/11/01", "F2", "7", 3], [3, "?", "F1", 7, 1]
+            SALES_HEADER,
+            [1, 45625, "F1", 7, 2],
+            [2, "2024/11/01", "F2", "7", 3],
+            [3, "?", "F1", 7, 1],
         ),
         f"{name}/products.xlsx": workbook(PRODUCT_HEADER, [7, "Scarf", price]),
         f"{name}/emails.xlsx": workbook(
@@ -107,9 +111,10 @@ def test_sales_cells_are_typed_or_quarantined(spark, tmp_path):
 
 
 def test_prices_go_to_the_nearest_cent_and_repeats_are_counted(spark, tmp_path):
-    prices = [["A", None, 2.675], ["A", None, -0.005], [None, "No Id", "19.99"], [None, "X", 19.989999]]
+    prices = [["A", None, 2.675], ["A", None, -0.005], [None, "X", "19.99"], [None, "X", 19.989999]]
     content = workbook(PRODUCT_HEADER, *prices, ["A", "Too Dear", 10**16], ["B"])
-    loaded = files.ingest_product_workbooks(spark, handed_in(tmp_path, {"a/products.xlsx": content}))
+    data_dir = handed_in(tmp_path, {"a/products.xlsx": content})
+    loaded = files.ingest_product_workbooks(spark, data_dir)
     assert rows(loaded, "source_row", "product_id", "unit_price", "id_rows") == [
         (2, "A", 2.68, 2),
         (3, "A", -0.01, 2),
@@ -127,7 +132,8 @@ def test_every_way_of_storing_a_cell_is_read(spark, tmp_path):
         + '<row><c t="s"><v>0</v></c><c r="C8" t="e"><v>#N/A</v></c></row>',
         shared,
     )
-    loaded = files.ingest_recipient_workbooks(spark, handed_in(tmp_path, {"a/emails.xlsx": content}))
+    data_dir = handed_in(tmp_path, {"a/emails.xlsx": content})
+    loaded = files.ingest_recipient_workbooks(spark, data_dir)
     assert rows(loaded.drop("file_path")) == [
         (2, "TRUE", None, "al@example.org", "manager"),
         (7, "BOARD", "Al Ash", None, "board"),
@@ -138,7 +144,8 @@ def test_every_way_of_storing_a_cell_is_read(spark, tmp_path):
 def test_store_lists_keep_their_text_as_it_is(spark, tmp_path):
     long_name = "x" * 200_000
     content = f'Store Name,Store ID\r\n"A, ""B""\r\nC",NA,extra\n\n 5" ,\n""\n{long_name},F9'
-    loaded = files.ingest_store_lists(spark, handed_in(tmp_path, {"a/stores.csv": content.encode()}))
+    data_dir = handed_in(tmp_path, {"a/stores.csv": content.encode()})
+    loaded = files.ingest_store_lists(spark, data_dir)
     assert rows(loaded.drop("file_path")) == [
         (2, "NA", 'A, "B"\r\nC'),
         (3, None, ' 5" '),
@@ -165,7 +172,15 @@ def test_franchises_are_reported_apart_and_a_bad_one_stops_no_other(spark, tmp_p
     attached = {folder / path for message in outbox for path in message.attachments}
     assert len(outbox) == 4 and len(attached) == 6 and attached == set(tmp_path.rglob("*.xlsx"))
     quarantine = SavedTable.under(spark, str(output_dir), "quarantine").read()
-    assert rows(quarantine.groupBy("reason").count()) == [("bad_date", 3), ("unreadable", 1)]
+    reasons = dict(rows(quarantine.groupBy("reason").count()))
+    assert reasons == {"absent": 4, "bad_date": 3, "unreadable": 1}
+
+
+def test_absurd_quantities_in_one_folder_fail_no_job(spark, tmp_path):
+    absurd = workbook(SALES_HEADER, *[[1, 45625, "F1", 7, 2**63 - 1]] * 2)
+    data_dir = handed_in(tmp_path, franchise("north", 1) | {"north/sales.xlsx": absurd})
+    assert rows(franchises.folder_report_run(spark, data_dir), "revenue_ytd") == [(2.0**64,)]
+    assert rows(stream_file_intake(spark, data_dir), "loaded_rows", "units") == [(2, None)]
 
 
 def test_a_plain_folder_of_the_four_files_is_enough(spark, tmp_path):

@@ -66,7 +66,7 @@ def test_a_young_chain_is_forecast_at_its_level(spark, chain_with):
 def test_risks_rank_the_missed_days_first_and_are_calibrated(spark, scale):
     data_dir = given_tables(scale)
     found, revenue = rows(outlook.target_miss_risk(spark, data_dir)), revenue_by_day(data_dir)
-    expected = [(*store_day, revenue[store_day] < 1000) for store_day in coming_store_days(data_dir)]
+    expected = [(*key, revenue[key] < 1000) for key in coming_store_days(data_dir)]
     assert [row[:3] for row in found] == expected
     days = pd.DataFrame(found, columns=["store", "day", "missed", "risk"])
     misses, others = days.missed.sum(), (~days.missed).sum()
@@ -78,7 +78,9 @@ def test_a_risk_depends_only_on_earlier_days(spark, messy_chain):
     tables, morning = Tables(spark, messy_chain), COMING_DAYS[9]
     known = filter_days(tables.lines, date.min, morning - timedelta(days=1))
     early, late = (
-        rows(outlook.predict_misses(lines, tables.products, tables.stores, DAY, 1000).drop("missed"))
+        rows(
+            outlook.predict_misses(lines, tables.products, tables.stores, DAY, 1000).drop("missed")
+        )
         for lines in (known, tables.lines)
     )
     assert [row for row in early if row[1] <= morning] == [row for row in late if row[1] <= morning]
@@ -147,7 +149,8 @@ def assert_ten_candidates_each(found: list[tuple], sold: dict[str, set]) -> None
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_suggestions_sell_more_often_than_the_most_popular_products(spark, scale):
     data_dir = given_tables(scale)
-    found, (before, after) = rows(product_suggestions(spark, data_dir)), sold_before_and_after(data_dir)
+    found = rows(product_suggestions(spark, data_dir))
+    before, after = sold_before_and_after(data_dir)
     assert_ten_candidates_each(found, before)
     reach = Counter(product for own in before.values() for product in own)
     popular = sorted(reach, key=lambda product: (-reach[product], product))

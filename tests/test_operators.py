@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tests.support import given_tables, query, rows
 from tillwise.operators import graphs, ordering
 from tillwise.operators.clustering import refine_groups
+from tillwise.operators.filters import filter_store
 from tillwise.operators.itemsets import Baskets
 from tillwise.operators.joins import tiled_join
-from tillwise.operators.periods import filter_store
 from tillwise.operators.rankings import best_store, rank_stores, worst_store
 from tillwise.operators.similarity import similar_sets
 from tillwise.operators.timelines import as_of_join, constant_runs
@@ -59,14 +59,15 @@ def test_running_totals_span_the_bands_of_a_hot_group(many_tasks):
 
 def test_stores_rank_on_any_metric_with_missing_values_last(many_tasks):
     data = [("daily", "B", "b", 5), ("daily", "A", "a", 5), ("daily", "C", "c", None)]
-    table = many_tasks.createDataFrame(data, "period string, store_id string, store_name string, n int")
+    table = many_tasks.createDataFrame(data, ["period", "store_id", "store_name", "n"])
     assert rows(rank_stores(table, "n"), "position", "store_id") == [(1, "A"), (2, "B"), (3, "C")]
     best, worst = table.agg(best_store("n"), worst_store("n")).first()
     assert (best.store_id, worst.store_id) == ("A", "C")
 
 
 def test_one_stores_lines(spark, small_chain):
-    assert rows(filter_store(Tables(spark, small_chain).lines, "S03"), "sales_code") == [(10,), (11,)]
+    lines = filter_store(Tables(spark, small_chain).lines, "S03")
+    assert rows(lines, "sales_code") == [(10,), (11,)]
 
 
 def test_a_tiled_join_spreads_a_hot_key_and_loses_nothing(many_tasks):
@@ -82,7 +83,8 @@ def test_as_of_join_on_short_and_long_timelines(many_tasks, short_timeline):
     chance = random.Random(2)
     instants = {(chance.choice("hhhhhhhhab"), chance.randrange(5, 100)) for _ in range(80)}
     changes = [(*instant, chance.choice([None, 1, 2, 3])) for instant in sorted(instants)]
-    facts = [(chance.choice([*"hhabz", None]), chance.choice([None, *range(100)])) for _ in range(400)]
+    keys, times = [*"hhabz", None], [None, *range(100)]
+    facts = [(chance.choice(keys), chance.choice(times)) for _ in range(400)]
     facts += [("h", 50)] * 100
 
     def value_at(key, time):
@@ -99,11 +101,8 @@ def test_as_of_join_on_short_and_long_timelines(many_tasks, short_timeline):
 
 def test_runs_are_stitched_across_bands(many_tasks):
     chance = random.Random(3)
-    timelines = {
-        "calm": [7] * 300,
-        "hot": [v for _ in range(80) for v in [chance.choice([None, 1, 2])] * chance.randrange(1, 12)],
-        "once": [None],
-    }
+    stretches = [[chance.choice([None, 1, 2])] * chance.randrange(1, 12) for _ in range(80)]
+    timelines = {"calm": [7] * 300, "hot": [v for run in stretches for v in run], "once": [None]}
     expected = []
     for key, values in timelines.items():
         start = 0
@@ -119,9 +118,11 @@ def test_runs_are_stitched_across_bands(many_tasks):
 @pytest.mark.parametrize("ordinary_rows", [0, 5, 100])
 def test_frequent_sets_are_exact_wherever_bulk_begins(spark, ordinary_rows):
     chance = random.Random(4)
-    baskets = [chance.choices(range(16), k=chance.choice([1, 2, 3, 4, 5, 9, 20])) for _ in range(50)]
+    sizes = [1, 2, 3, 4, 5, 9, 20]
+    baskets = [chance.choices(range(16), k=chance.choice(sizes)) for _ in range(50)]
     data = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    gathered = Baskets.of(spark.createDataFrame(data, "sale int, id int"), ["sale"], "id", ordinary_rows)
+    table = spark.createDataFrame(data, "sale int, id int")
+    gathered = Baskets.of(table, ["sale"], "id", ordinary_rows)
     assert gathered.count() == len(baskets)
     for size, found in gathered.frequent_sets(max_size=4, min_baskets=5).items():
         counts = Counter(s for basket in baskets for s in combinations(sorted(set(basket)), size))
@@ -132,7 +133,7 @@ def test_frequent_sets_are_exact_wherever_bulk_begins(spark, ordinary_rows):
 def test_baskets_with_the_whole_catalogue_count_without_being_expanded(spark):
     # Listing the pairs of these four baskets would take eighty billion rows.
     giants = spark.range(800_000).select(F.col("id") % 4, F.floor(F.col("id") / 4))
-    ordinary = spark.createDataFrame([(9, 1), (9, 2), (9, 3), (10, 1), (10, 2)], "sale long, id long")
+    ordinary = spark.createDataFrame([(9, 1), (9, 2), (9, 3), (10, 1), (10, 2)], ["sale", "id"])
     found = Baskets.of(ordinary.union(giants), ["sale"], "id").frequent_sets(3, min_baskets=5)
     assert rows(found[2]) == [(1, 2, 6), (1, 3, 5), (2, 3, 5)]
     assert rows(found[3]) == [(1, 2, 3, 5)]
@@ -142,7 +143,7 @@ def test_baskets_with_the_whole_catalogue_count_without_being_expanded(spark):
 def test_no_similar_pair_is_missed(spark, threshold):
     chance = random.Random(5)
     popularity = [1 / rank for rank in range(1, 31)]
-    sets = [set(chance.choices(range(30), popularity, k=chance.randrange(1, 25))) for _ in range(150)]
+    sets = [{*chance.choices(range(30), popularity, k=chance.randrange(1, 25))} for _ in range(150)]
     table = spark.createDataFrame([(o, i) for o, s in enumerate(sets) for i in s], "o int, i int")
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
@@ -157,7 +158,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(many_tasks):
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(700, 900))]
     links += [(1001, 1002), (1002, 1003), (1003, 1001), (1002, 1001)]
     found = graphs.connected_components(many_tasks.createDataFrame(links, "a int, b int"))
-    assert rows(found) == sorted(pair for pair in least_connected(links).items() if pair[0] != pair[1])
+    expected = [(node, least) for node, least in least_connected(links).items() if node != least]
+    assert rows(found) == sorted(expected)
 
 
 def test_pagerank_is_accurate_on_graphs_that_mix_slowly(spark):

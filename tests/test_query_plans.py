@@ -27,7 +27,9 @@ def final_plan(capsys):
     return run_and_explain
 
 
-@pytest.mark.parametrize("job", [store_scorecard, whole_day_scorecard, manager_messages, board_message])
+@pytest.mark.parametrize(
+    "job", [store_scorecard, whole_day_scorecard, manager_messages, board_message]
+)
 def test_a_report_reads_only_its_year_and_stays_in_the_jvm(spark, final_plan, job):
     plan = final_plan(job(spark, given_tables("sf0.001")))
     scans = [step for step in plan.splitlines() if "till_lines" in step]
@@ -50,7 +52,7 @@ def test_a_bestseller_is_split_when_the_price_list_cannot_be_broadcast(spark, fi
         F.when(number % 3 == 0, 0).otherwise(number % 5_000).alias("product_id"),
         F.hash(number).alias("quantity"),
     )
-    products = spark.range(5_000).select((number * 1).alias("product_id"), number.alias("unit_price"))
+    products = spark.range(10_000).selectExpr("id % 5000 AS product_id", "id AS unit_price")
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "64",

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.samples import SMALL_CHAIN_DATE as DAY
 from tests.samples import line
+from tests.samples import SMALL_CHAIN_DATE as DAY
 from tests.support import rows
 from tillwise.plans.report import board, detail, messages, run, scorecard
 from tillwise.plans.report.outbox import outbox_resume
@@ -43,7 +43,8 @@ def test_kpis_of_both_periods(spark, small_chain):
 
 def test_a_product_listed_twice_earns_twice_and_counts_once(spark, chain_with):
     products = samples.small_chain()["products"]
-    kpis = scorecard.period_kpis(spark, chain_with(products=products + products[:1]), report_date=DAY)
+    data_dir = chain_with(products=products + products[:1])
+    kpis = scorecard.period_kpis(spark, data_dir, report_date=DAY)
     assert rows(kpis)[0] == ("daily", "S01", 1500, 4, 2, 750)
 
 
@@ -56,7 +57,7 @@ def test_a_store_without_sale_codes_has_no_average_ticket(spark, chain_with):
 def test_scorecard_colours(spark, small_chain):
     card = scorecard.store_scorecard(spark, small_chain, report_date=DAY)
     assert rows(card.groupBy("status").count()) == [("green", 5), ("no_data", 12), ("red", 13)]
-    assert rows(card.where("status = 'no_data'").select("store_id").distinct()) == [("S04",), ("S05",)]
+    assert set(rows(card.where("status = 'no_data'"), "store_id")) == {("S04",), ("S05",)}
     missed = card.where("store_id = 'S01' AND status = 'red'")
     assert rows(missed, "period", "kpi") == [("ytd", "distinct_products")]
 
@@ -87,10 +88,12 @@ def test_ties_for_worst_fall_to_the_highest_id_and_idle_stores_are_spared(spark,
 
 
 def test_equal_tickets_tie_although_their_doubles_differ(spark, chain_with):
-    sales = [line(code, "2024-03-01", store, "X", 1) for code, store in enumerate(["S01"] + ["S02"] * 3)]
+    stores = ["S01", "S02", "S02", "S02"]
+    sales = [line(code, "2024-03-01", store, "X", 1) for code, store in enumerate(stores)]
     data_dir = chain_with(till_lines=sales, products=[("X", "Belt", Decimal("100.10"))])
     ranked = board.kpi_rankings(spark, data_dir, report_date=DAY)
-    first, second = rows(ranked.where("period = 'daily' AND kpi = 'avg_ticket'"), "position", "value")
+    tickets = ranked.where("period = 'daily' AND kpi = 'avg_ticket'")
+    first, second = rows(tickets, "position", "value")
     assert first[1] < second[1]
 
 
@@ -203,7 +206,7 @@ def test_the_report_runs_on_dataframes_with_other_id_types(spark, small_chain, t
     assert rows(report.rankings, "period", "position", "revenue")[0] == ("daily", 1, 500)
 
 
-def test_an_empty_rerun_empties_its_snapshot_and_no_other(spark, small_chain, empty_chain, tmp_path):
+def test_an_empty_rerun_empties_only_its_snapshot(spark, small_chain, empty_chain, tmp_path):
     archive = SavedTable(spark, str(tmp_path))
     for data_dir, day in ((small_chain, date(2024, 2, 15)), (small_chain, DAY), (empty_chain, DAY)):
         detail.save_snapshot(Tables(spark, data_dir).report_inputs(), day, archive)

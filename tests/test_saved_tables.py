@@ -13,9 +13,9 @@ from tillwise.plans.trends.periods import kpi_backfill
 from tillwise.plans.upkeep.history import SalesHistory, sales_history_load
 from tillwise.plans.upkeep.prices import apply_price_edits
 from tillwise.plans.upkeep.sales import apply_corrections, sale_corrections_merge
-from tillwise.sinks.folders import materialize, shared_folder
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize, shared_folder
 
 
 def test_a_stopped_save_leaves_the_earlier_rows_readable(spark, tmp_path):

@@ -15,6 +15,7 @@ from tests.samples import at, line
 from tests.spreadsheets import workbook
 from tests.support import assert_matches_sql, given_tables, rows, write_table, write_tables
 from tillwise import catalog
+from tillwise.operators import joins
 from tillwise.plans.intake.files import ingest_sales_workbooks
 from tillwise.sinks.tables import SavedTable
 from tillwise.streaming import runs
@@ -91,6 +92,21 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, monkeypatc
     assert_matches_sql(run(), catalog.sql_definition(job), data_dir)
 
 
+def test_a_price_list_too_large_to_broadcast_is_salted(many_tasks, messy_chain, monkeypatch):
+    monkeypatch.setattr(joins, "STREAM_BROADCAST_BYTES", 0)
+    ranking = stream_year_ranking(many_tasks, messy_chain)
+    assert_matches_sql(ranking, catalog.sql_definition(stream_year_ranking), messy_chain)
+
+
+@pytest.mark.parametrize("job", LINE_STREAMS)
+def test_a_stream_may_start_before_any_file_has_come(spark, tmp_path, job):
+    for name in ("products", "stores"):
+        write_table(tmp_path / f"{name}.parquet", name, [])
+    for name in ("till_lines", "sale_corrections"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert job(spark, str(tmp_path)).collect() == []
+
+
 def test_an_instant_split_over_two_batches_counts_as_one(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", products=[("P", "Coat", Decimal(500))])
 

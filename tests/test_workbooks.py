@@ -7,8 +7,8 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
-from tests.samples import SMALL_CHAIN_DATE as DAY
 from tests.samples import line
+from tests.samples import SMALL_CHAIN_DATE as DAY
 from tests.spreadsheets import sheet
 from tests.support import rows
 from tillwise.plans.report import exports
@@ -38,7 +38,8 @@ def test_a_sheet_ascends_by_date_and_code_with_nulls_last(spark, chain_with, tmp
         line(2**63 - 1, "2024-01-31", "S01", "X3", 1),
     ]
     output_dir = tmp_path / "a folder, 100% odd"
-    exports.store_workbooks(spark, chain_with(till_lines=lines), report_date=DAY, output_dir=output_dir)
+    data_dir = chain_with(till_lines=lines)
+    exports.store_workbooks(spark, data_dir, report_date=DAY, output_dir=str(output_dir))
     assert sheet(output_dir / f"{NORTH}.xlsx") == [
         HEADER,
         [2**63 - 1, "2024/01/31", "Cap", "North Market", 1, 150],
@@ -84,7 +85,7 @@ def test_numbered_files_continue_a_long_workbook(many_tasks, chain_with, tmp_pat
     assert len(files_under(tmp_path)) == 6
 
 
-def test_a_rerun_leaves_no_outdated_row_and_keeps_other_dates(spark, small_chain, chain_with, tmp_path):
+def test_a_rerun_replaces_all_rows_of_its_date_only(spark, small_chain, chain_with, tmp_path):
     exports.store_workbooks(spark, small_chain, report_date=date(2024, 1, 5), output_dir=tmp_path)
     export(spark, small_chain, tmp_path, rows_per_file=3)
     export(spark, chain_with(till_lines=[line(77, "2024-03-01", "S01", "X1", 1)]), tmp_path, 3)
@@ -98,10 +99,11 @@ def test_a_rerun_leaves_no_outdated_row_and_keeps_other_dates(spark, small_chain
     }
 
 
-def test_rankings_are_written_in_order_and_an_empty_one_as_its_header(many_tasks, small_chain, tmp_path):
+def test_rankings_are_in_order_and_an_empty_one_has_its_header(many_tasks, small_chain, tmp_path):
     day = date(2024, 2, 15)
     exports.ranking_workbooks(many_tasks, small_chain, report_date=day, output_dir=str(tmp_path))
-    folder, header = tmp_path / "workbooks/board_of_directors", ["Store Id", "Store Name", "Revenue"]
+    folder = tmp_path / "workbooks/board_of_directors"
+    header = ["Store Id", "Store Name", "Revenue"]
     assert sheet(folder / "daily_ranking_2024_02_15.xlsx") == [header]
     assert sheet(folder / "ytd_ranking_2024_02_15.xlsx") == [
         header,

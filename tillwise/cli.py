@@ -20,7 +20,7 @@ def read_targets(path: str) -> Targets:
     """Targets from a JSON file like ``{"daily": {"revenue": 2500}}``; the rest keep defaults."""
     try:
         changes = json.loads(Path(path).read_text(encoding="utf-8"))
-        periods = {name: replace(getattr(DEFAULT_TARGETS, name), **changes[name]) for name in changes}
+        periods = {key: replace(getattr(DEFAULT_TARGETS, key), **changes[key]) for key in changes}
     except (OSError, AttributeError, TypeError, ValueError) as problem:
         raise argparse.ArgumentTypeError(f"cannot use {path}: {problem}") from problem
     return Targets(**periods)
@@ -58,7 +58,7 @@ def build_parser(today: date) -> argparse.ArgumentParser:
             name, help=catalog.purpose(job).replace("%", "%%"), description=inspect.getdoc(job)
         )
         command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+        command.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
         _add_settings(command, _settings_of(job), today)
     return parser
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
 from tillwise.session import ship_task_code
-from tillwise.sinks.folders import materialize
+from tillwise.storage import materialize
 
 DAMPING = 0.85
 
@@ -85,7 +85,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, other = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
         root = np.arange(len(nodes))
         while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+            lower, higher = np.sort([root[one], root[other]], axis=0)
+            np.minimum.at(root, higher, lower)
             while (root[root] != root).any():
                 root = root[root]
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
@@ -130,8 +131,10 @@ def _pagerank_step(edges: DataFrame, state: DataFrame) -> DataFrame:
     inflow = F.sum(F.col("weight") * F.col("value"))
     estimate = (1 - DAMPING + DAMPING * inflow) / F.sum("weight")
     relaxation = 2 / (1 + math.sqrt(1 - DAMPING**2))
+    # As in `lookup`, but over all cores: few nodes can have many links.
+    spread = state.repartition(state.sparkSession.sparkContext.defaultParallelism)
     return (
-        lookup(edges, state, ["node"], "inner")
+        edges.join(spread, "node")
         .groupBy(F.col("target").alias("node"))
         .agg(
             estimate.alias("estimate"),

@@ -24,7 +24,7 @@ from tillwise.functions.numbers import or_zero
 from tillwise.operators.joins import stack, tiled_join
 from tillwise.operators.ordering import top_per_group
 from tillwise.session import run_together
-from tillwise.sinks.folders import materialize
+from tillwise.storage import materialize
 
 ORDINARY_ROWS = 12
 
@@ -47,6 +47,7 @@ class Baskets:
         """Gather rows, which may repeat, into baskets. Sizes are counted before any is gathered."""
         rows = rows.select(*key, F.col(item).alias("item"))
         large = materialize(rows.groupBy(*key).count().where(F.col("count") > ordinary_rows))
+        # Grouping by a struct asks for a shuffle of its own, which leaves the join free to split.
         ordinary = (
             rows.join(large, list(key), "left_anti")
             .groupBy(F.struct(*key))

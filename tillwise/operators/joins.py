@@ -1,8 +1,7 @@
 """Ways to combine tables that stay even when one key holds a large share of the rows.
 
-No join in this library carries a broadcast hint, because every input grows with the chain.
-Spark broadcasts a side when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
-and shuffles it otherwise.
+Every input grows with the chain, so nothing is broadcast on trust. Spark broadcasts a side when
+its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -10,11 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.session import full_width
+
 ROWS_PER_TILE = 256
 
+STREAM_BROADCAST_BYTES = 64 * 1024 * 1024
+STREAM_SALTS = 32
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a derived ``table`` with one row per key.
@@ -23,9 +27,24 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     from a shuffle. A table that was just aggregated by the key would be joined where it lies and
     so pin the hot key to one task; rebalancing it first keeps the split possible.
     """
+    if facts.isStreaming:
+        return _stream_lookup(facts, table, keys, how)
     return facts.join(table.hint("rebalance"), list(keys), how)
 
 
+def _stream_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A stream with state runs without adaptive execution, so the table is measured here.
+
+    A small one is broadcast. Otherwise the facts are salted, and the table is repeated per salt.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= STREAM_BROADCAST_BYTES:
+        return facts.join(F.broadcast(table), list(keys), how)
+    salts = F.lit(STREAM_SALTS)
+    joined = _salted(facts, salts).join(_repeated(table, salts), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
@@ -33,15 +52,21 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     multiplies them. Here a key's left rows are salted into tiles of about ``ROWS_PER_TILE``, and
     its right rows go to each of those tiles.
     """
-    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("_tile"))
-    one_tile = F.pmod(F.xxhash64(*left.columns), F.col("_tile"))
-    each_tile = F.explode(F.sequence(F.lit(0), F.col("_tile") - 1))
-    tasks = left.sparkSession.sparkContext.defaultParallelism
-    salted, copied = (
-        lookup(side, sizes, keys, "inner").withColumn("_tile", tile).repartition(tasks, *keys, "_tile")
-        for side, tile in ((left, one_tile), (right, each_tile))
-    )
-    return salted.join(copied, [*keys, "_tile"]).drop("_tile")
+    tasks, tile = full_width(left.sparkSession), [*keys, "_salt"]
+    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("_salt"))
+    salted = _salted(lookup(left, sizes, keys, "inner"), F.col("_salt"))
+    repeated = _repeated(lookup(right, sizes, keys, "inner"), F.col("_salt"))
+    joined = salted.repartition(tasks, *tile).join(repeated.repartition(tasks, *tile), tile)
+    return joined.drop("_salt")
+
+
+def _salted(rows: DataFrame, salts: Column) -> DataFrame:
+    """Salt by a hash of the row rather than at random, so that a retried task salts the same."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+
+
+def _repeated(rows: DataFrame, salts: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def stack(*tables: DataFrame) -> DataFrame:

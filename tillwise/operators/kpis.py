@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import average_ticket, total
-from tillwise.operators.periods import having, store_lines_by_day, store_lines_by_period
+from tillwise.operators.filters import having
+from tillwise.operators.periods import store_lines_by_day, store_lines_by_period
 from tillwise.operators.pricing import with_revenue
 from tillwise.settings import KPIS, PERIODS
 from tillwise.sources.schemas import SALE_KEY

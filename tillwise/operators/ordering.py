@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import or_zero
-from tillwise.sinks.folders import materialize
+from tillwise.storage import materialize
 
 BAND = "_band"
 
@@ -39,21 +39,22 @@ def _accumulate(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    band_key = [*keys, BAND]
-    start = Window.unboundedPreceding
+    band_key, start = [*keys, BAND], Window.unboundedPreceding
     earlier_bands = Window.partitionBy(*keys).orderBy(BAND).rowsBetween(start, -1)
     band_so_far = Window.partitionBy(*band_key).orderBy(*order).rowsBetween(start, 0)
+    before = [aggregate(name).over(earlier_bands).alias(name) for name in values]
     carried = (
         banded.groupBy(*band_key)
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .select(*band_key, *(aggregate(n).over(earlier_bands).alias(f"_before_{n}") for n in values))
+        .select(*band_key, *before)
+        .dropna(how="all", subset=list(values))
+        .select(*band_key, F.struct(*values).alias("_carried"))
     )
     results = {
-        name: combine(aggregate(value).over(band_so_far), F.col(f"_before_{name}"))
+        name: combine(aggregate(value).over(band_so_far), F.col("_carried")[name])
         for name, value in values.items()
     }
-    accumulated = banded.join(carried, band_key).withColumns(results)
-    return accumulated.drop(BAND, *(f"_before_{name}" for name in values))
+    return banded.join(carried, band_key, "left").withColumns(results).drop(BAND, "_carried")
 
 
 def running_totals(

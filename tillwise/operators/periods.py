@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import format_report_date, midnight, sale_day
+from tillwise.operators.filters import having
 from tillwise.settings import PERIODS, WHOLE_CHAIN
 
 
@@ -36,11 +37,6 @@ def filter_ytd(lines: DataFrame, report_date: date) -> DataFrame:
     return lines.where(in_ytd(report_date))
 
 
-def filter_store(lines: DataFrame, store_id: str) -> DataFrame:
-    """One store's lines, for looking into a single report."""
-    return lines.where(F.col("store_id") == store_id)
-
-
 def store_lines_by_period(lines: DataFrame, report_date: date) -> DataFrame:
     """The lines that name a store, once for each ``period`` they are in."""
     periods = F.when(in_daily(report_date), F.lit(list(PERIODS))).otherwise(F.lit(["ytd"]))
@@ -60,18 +56,6 @@ def whole_days(lines: DataFrame, report_date: date) -> DataFrame:
     return in_year.withColumn("sale_date", midnight(sale_day()))
 
 
-def having(lines: DataFrame, *columns: str) -> DataFrame:
-    """The rows with a value in all of these columns. Unlike ``dropna``, it reaches the scan."""
-    for column in columns:
-        lines = lines.where(F.col(column).isNotNull())
-    return lines
-
-
-def purchases(lines: DataFrame) -> DataFrame:
-    """The lines on which a named product was bought rather than returned."""
-    return having(lines, "product_id").where(F.col("quantity") > 0)
-
-
 def store_lines_by_day(lines: DataFrame) -> DataFrame:
     """The lines that name a store and a date, with their calendar ``sale_day``."""
     return having(lines, "store_id", "sale_date").withColumn("sale_day", sale_day())

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.filters import having
 from tillwise.operators.joins import lookup
-from tillwise.operators.periods import having
 
 
 def price_lines(lines: DataFrame, products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

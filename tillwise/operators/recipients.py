@@ -31,8 +31,3 @@ def managed_stores(recipients: DataFrame, scope: Sequence[str] = ()) -> DataFram
 def managed_sales(rows: DataFrame, recipients: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The rows that belong to a managed store. Several recipients do not repeat them."""
     return lookup(rows, managed_stores(recipients, scope), [*scope, "store_id"], "left_semi")
-
-
-def of_listed_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    """The rows whose store is in the register."""
-    return rows.join(stores, "store_id", "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import ratio
 from tillwise.operators.joins import lookup, tiled_join
-from tillwise.sinks.folders import materialize
+from tillwise.storage import materialize
 
 
 def similar_sets(members: DataFrame, owner: str, item: str, threshold: Fraction) -> DataFrame:
@@ -35,7 +35,8 @@ def similar_sets(members: DataFrame, owner: str, item: str, threshold: Fraction)
     prefixes = materialize(_prefixes(entries, threshold))
 
     def rare_items(side: str) -> DataFrame:
-        chosen = entries.join(prefixes, "owner").where(F.col("reach").between(2, F.col(f"{side}.reach")))
+        is_shared_and_rare = F.col("reach").between(2, F.col(f"{side}.reach"))
+        chosen = entries.join(prefixes, "owner").where(is_shared_and_rare)
         return chosen.select("item", side)
 
     small, large = F.col("small"), F.col("large")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup, stack
-from tillwise.operators.ordering import BAND, carry_forward, even_bands
-from tillwise.sinks.folders import materialize
+from tillwise.functions.numbers import or_zero
+from tillwise.operators.joins import stack
+from tillwise.operators.ordering import BAND, carry_forward, even_bands, top_per_group
+from tillwise.storage import materialize
 
 # A key with at most this many changes carries them all in one array.
 SHORT_TIMELINE = 64
@@ -29,23 +30,22 @@ def as_of_join(
     a long timeline.
     """
     changes = changes.select(key, F.struct(time, value).alias("change"))
-    busy = materialize(changes.groupBy(key).count().where(F.col("count") > short_timeline))
-    if busy.isEmpty():
-        found = _look_up_in_arrays(facts, changes, key, time)
-    else:
-        calm_facts, calm_changes = (t.join(busy, key, "left_anti") for t in (facts, changes))
-        busy_facts, busy_changes = (t.join(busy, key, "left_semi") for t in (facts, changes))
-        found = stack(
-            _look_up_in_arrays(calm_facts, calm_changes, key, time),
-            _sort_in_among(busy_facts, busy_changes, key, time),
-        )
-    return found.select(*facts.columns, f"change.{value}")
-
-
-def _look_up_in_arrays(facts: DataFrame, changes: DataFrame, key: str, time: str) -> DataFrame:
-    timelines = changes.groupBy(key).agg(F.sort_array(F.collect_list("change")).alias("timeline"))
+    # One change more than a short timeline holds is enough to tell that a key is busy.
+    timelines = materialize(
+        top_per_group(changes, [key], ["change"], short_timeline + 1)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list("change")).alias("timeline"))
+    )
+    is_busy = or_zero(F.array_size("timeline")) > short_timeline
     so_far = F.filter("timeline", lambda change: change[time] <= F.col(time))
-    return lookup(facts, timelines, [key]).withColumn("change", F.try_element_at(so_far, F.lit(-1)))
+    found = facts.join(timelines, key, "left").where(~is_busy)
+    found = found.withColumn("change", F.try_element_at(so_far, F.lit(-1)))
+
+    busy = timelines.where(is_busy).select(key)
+    if not busy.isEmpty():
+        busy_facts, busy_changes = (rows.join(busy, key, "left_semi") for rows in (facts, changes))
+        found = stack(found, _sort_in_among(busy_facts, busy_changes, key, time))
+    return found.select(*facts.columns, f"change.{value}")
 
 
 def _sort_in_among(facts: DataFrame, changes: DataFrame, key: str, time: str) -> DataFrame:

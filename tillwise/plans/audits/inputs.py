@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import sale_day
 from tillwise.functions.numbers import or_zero, total
 from tillwise.functions.text import loose_form
+from tillwise.operators.filters import having
 from tillwise.operators.joins import lookup, stack
-from tillwise.operators.periods import having
 from tillwise.operators.pricing import with_revenue
-from tillwise.sinks.folders import materialize
 from tillwise.sources.schemas import LINE_COLUMNS
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize
 
 _REPORT_TABLES = ("till_lines", "products", "stores", "recipients")
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import dates
 from tillwise.functions.numbers import total
+from tillwise.operators.filters import having
 from tillwise.operators.joins import stack
-from tillwise.operators.periods import filter_ytd, having, in_daily, store_lines_by_day
+from tillwise.operators.periods import filter_ytd, in_daily, store_lines_by_day
 from tillwise.operators.pricing import dated_edits, latest_edit, stays_listed, with_revenue
 from tillwise.operators.recipients import managed_stores
 from tillwise.operators.timelines import as_of_join
@@ -21,6 +22,7 @@ from tillwise.sources.tables import ReportInputs, Tables
 
 def reconcile(inputs: ReportInputs, report_date: date) -> DataFrame:
     """Lines, units and revenue of the year to date, by the first reason a report drops them."""
+    managed = managed_stores(inputs.recipients)
     sold = (
         with_revenue(filter_ytd(inputs.lines, report_date), inputs.products)
         .groupBy("store_id", "matched")
@@ -31,7 +33,7 @@ def reconcile(inputs: ReportInputs, report_date: date) -> DataFrame:
             F.bool_or(in_daily(report_date)).alias("sold_on_the_day"),
         )
         .join(inputs.stores.withColumn("listed", F.lit(True)), "store_id", "left")
-        .join(managed_stores(inputs.recipients).withColumn("managed", F.lit(True)), "store_id", "left")
+        .join(managed.withColumn("managed", F.lit(True)), "store_id", "left")
     )
     buckets = {
         "no_store": F.col("store_id").isNull(),

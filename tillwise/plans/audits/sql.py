@@ -97,7 +97,7 @@ SELECT store_id, date_trunc('month', sale_date)::DATE AS sale_month, count(*) AS
 FROM judged GROUP BY 1, 2"""
 
 SNAPSHOT_DRIFT_SQL = f"""WITH {_VALUED},
-month_ends AS (SELECT last_day(make_date(2024, month, 1)) AS report_date FROM range(1, 13) t(month)),
+month_ends AS (SELECT last_day(make_date(2024, m, 1)) AS report_date FROM range(1, 13) months(m)),
 covered AS (
     SELECT *, received_at < report_date + INTERVAL 30 HOUR AS reported
     FROM valued JOIN month_ends ON sale_date BETWEEN TIMESTAMP '2024-01-01' AND report_date

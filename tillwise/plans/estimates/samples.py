@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import ratio
+from tillwise.operators.filters import having
 from tillwise.operators.ordering import top_per_group
-from tillwise.operators.periods import filter_ytd, having
+from tillwise.operators.periods import filter_ytd
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sources.schemas import SALE_KEY
 from tillwise.sources.tables import Tables

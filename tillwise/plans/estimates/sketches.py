@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start, sale_day
+from tillwise.operators.filters import having, purchases
 from tillwise.operators.kpis import tickets
-from tillwise.operators.periods import grain_columns, having, purchases
+from tillwise.operators.periods import grain_columns
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.schemas import SALE_KEY
 from tillwise.sources.tables import Tables
@@ -89,7 +90,8 @@ def monthly_bestsellers(lines: DataFrame) -> DataFrame:
         purchases(_with_month(lines))
         .groupBy("sale_month")
         .agg(leaders.alias("leaders"), F.count("*").alias("month_lines"))
-        .select("sale_month", F.inline("leaders").alias("product_id", "approx_lines"), "month_lines")
+        .select("sale_month", F.inline("leaders"), "month_lines")
+        .withColumnsRenamed({"item": "product_id", "count": "approx_lines"})
         .where(F.col("approx_lines") >= _BESTSELLER_CUT * F.col("month_lines"))
     )
 
@@ -102,7 +104,8 @@ def approx_distinct_rollup(
     Distinct counts do not add up, but sketches do, so any further span needs no pass over sales.
     """
     summaries = monthly_summaries(Tables(spark, data_dir).lines)
-    return roll_up_summaries(SavedTable.under(spark, output_dir, "monthly_sketches").save(summaries))
+    saved = SavedTable.under(spark, output_dir, "monthly_sketches").save(summaries)
+    return roll_up_summaries(saved)
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

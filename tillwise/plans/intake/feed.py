@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.parsing import parse_sale_date, parse_whole_number
 from tillwise.operators.joins import stack
 from tillwise.session import run_together
-from tillwise.sinks.folders import materialize, output_folder
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.schemas import LINE_COLUMNS
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize, output_folder
 
 ACCEPTED = "accepted"
 

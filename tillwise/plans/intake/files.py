@@ -12,11 +12,16 @@ from tillwise.functions.numbers import as_double, or_zero
 from tillwise.operators.joins import lookup, stack
 from tillwise.session import run_together
 from tillwise.settings import BOARD
-from tillwise.sinks.folders import materialize, output_folder
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.files import file_checks, is_file, open_files, rejects, typed_rows
 from tillwise.sources.schemas import FILES, PRODUCTS_FILE, RECIPIENTS_FILE, SALES_FILE, STORES_FILE
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize, output_folder
+
+
+def records_of(files: DataFrame, *file_names: str) -> DataFrame:
+    """Open the files of these names once, for ``rows_of`` and ``rejects_of`` to share."""
+    return materialize(open_files(files, {name: FILES[name] for name in file_names}))
 
 
 def rows_of(records: DataFrame, file_name: str) -> DataFrame:
@@ -25,9 +30,9 @@ def rows_of(records: DataFrame, file_name: str) -> DataFrame:
     return rows.withColumnRenamed("date", "sale_date")
 
 
-def rejects_of(records: DataFrame, file_name: str) -> DataFrame:
-    """The bad files and rows among all files of one name."""
-    return rejects(records.where(is_file(file_name)), FILES[file_name])
+def rejects_of(records: DataFrame, *file_names: str) -> DataFrame:
+    """The bad files and rows among all files of these names."""
+    return stack(*(rejects(records.where(is_file(name)), FILES[name]) for name in file_names))
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def load_files(files: DataFrame, file_name: str, table: str, output_dir: str | N
     """Save the files of one name as ``table`` and ``<table>_quarantine``; returns the former."""
     spark = files.sparkSession
     output_dir = output_folder(spark, output_dir)
-    records = materialize(open_files(files, {file_name: FILES[file_name]}))
+    records = records_of(files, file_name)
     loaded = SavedTable.under(spark, output_dir, table)
     quarantine = SavedTable.under(spark, output_dir, f"{table}_quarantine")
     rows, _ = run_together(

@@ -6,17 +6,16 @@ reported on by the same few Spark jobs; nothing loops over them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import total
+from tillwise.operators.filters import having
 from tillwise.operators.joins import stack
 from tillwise.operators.kpis import kpis_by_period, side_by_side
-from tillwise.operators.periods import having
-from tillwise.plans.intake.files import rejects_of, rows_of
+from tillwise.plans.intake.files import records_of, rejects_of, rows_of
 from tillwise.plans.report.run import DailyReport, daily_report
 from tillwise.settings import (
     DEFAULT_MAIL,
@@ -27,11 +26,18 @@ from tillwise.settings import (
     Targets,
     report_date_of,
 )
-from tillwise.sinks.folders import materialize, output_folder
 from tillwise.sinks.tables import SavedTable
-from tillwise.sources.files import file_checks, folder_of, open_files
-from tillwise.sources.schemas import FILES, PRODUCTS_FILE, RECIPIENTS_FILE, SALES_FILE, STORES_FILE
+from tillwise.sources.files import file_checks, folder_of
+from tillwise.sources.schemas import (
+    FILES,
+    LINE_COLUMNS,
+    PRODUCTS_FILE,
+    RECIPIENTS_FILE,
+    SALES_FILE,
+    STORES_FILE,
+)
 from tillwise.sources.tables import ReportInputs, Tables
+from tillwise.storage import materialize, output_folder
 
 SCOPE = ("folder",)
 
@@ -40,12 +46,26 @@ def _with_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn("folder", folder_of(F.col("file_path")))
 
 
-def _open_and_quarantine(
-    files: DataFrame, file_names: Sequence[str], quarantine: SavedTable
-) -> DataFrame:
-    records = materialize(open_files(files, {name: FILES[name] for name in file_names}))
-    quarantine.save(stack(*(rejects_of(records, name) for name in file_names)))
-    return records
+def _table(records: DataFrame, file_name: str) -> DataFrame:
+    return _with_folder(rows_of(records, file_name))
+
+
+def _lines(records: DataFrame) -> DataFrame:
+    """The typed sales, parsed once for their several uses.
+
+    Quantities become decimals, so that one folder's absurd figures cannot overflow a sum and
+    fail the job for all.
+    """
+    lines = materialize(_table(records, SALES_FILE).select(*SCOPE, *LINE_COLUMNS))
+    return lines.withColumn("quantity", F.col("quantity").cast("decimal(20,0)"))
+
+
+def absent_files(files: DataFrame) -> DataFrame:
+    """The path of each input that a folder ought to hold and does not."""
+    folders = _with_folder(files).select("folder").distinct()
+    paths = F.array(*(F.concat("folder", F.lit(f"/{name}")) for name in FILES))
+    expected = folders.select(F.explode(paths).alias("file_path"), F.lit("absent").alias("reason"))
+    return expected.join(files, "file_path", "left_anti")
 
 
 def complete_folders(records: DataFrame) -> DataFrame:
@@ -56,18 +76,14 @@ def complete_folders(records: DataFrame) -> DataFrame:
 
 def franchise_inputs(records: DataFrame, folders: DataFrame) -> ReportInputs:
     """The report inputs of these folders. A store listed twice keeps its first row's name."""
-
-    def table(file_name: str) -> DataFrame:
-        return _with_folder(rows_of(records, file_name)).join(folders, "folder", "left_semi")
-
     stores = (
-        having(table(STORES_FILE), "store_id")
+        having(_table(records, STORES_FILE), "store_id")
         .groupBy("folder", "store_id")
         .agg(F.min_by("store_name", "source_row").alias("store_name"))
     )
-    return ReportInputs.of(
-        table(SALES_FILE), table(PRODUCTS_FILE), stores, table(RECIPIENTS_FILE), SCOPE
-    )
+    products, recipients = _table(records, PRODUCTS_FILE), _table(records, RECIPIENTS_FILE)
+    tables = (_lines(records), products, stores, recipients)
+    return ReportInputs.of(*(table.join(folders, "folder", "left_semi") for table in tables), SCOPE)
 
 
 def summarize_folders(files: DataFrame, done: DataFrame, report: DailyReport) -> DataFrame:
@@ -104,11 +120,11 @@ def folder_kpis(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Daily and year-to-date KPIs of every franchise store, straight from the raw workbooks."""
-    files = Tables(spark, data_dir).source_files
+    records = records_of(Tables(spark, data_dir).source_files, SALES_FILE, PRODUCTS_FILE)
     quarantine = SavedTable.under(spark, output_dir, "folder_kpis_quarantine")
-    records = _open_and_quarantine(files, [SALES_FILE, PRODUCTS_FILE], quarantine)
-    lines, products = (_with_folder(rows_of(records, name)) for name in (SALES_FILE, PRODUCTS_FILE))
-    return side_by_side(kpis_by_period(lines, products, report_date, SCOPE), SCOPE)
+    quarantine.save(rejects_of(records, SALES_FILE, PRODUCTS_FILE))
+    kpis = kpis_by_period(_lines(records), _table(records, PRODUCTS_FILE), report_date, SCOPE)
+    return side_by_side(kpis, SCOPE)
 
 
 def folder_report_run(
@@ -122,13 +138,15 @@ def folder_report_run(
 ) -> DataFrame:
     """Run the whole daily report for every franchise folder; returns one row per folder.
 
-    A folder with a missing or unsound file is ``rejected`` and stops no other. Each franchise's
-    workbooks go to a folder of its own, and all messages are published together, last.
+    A folder with a missing or unsound file is ``rejected`` and stops no other; the quarantine
+    says why. Each franchise's workbooks go to a folder of its own, and all messages are published
+    together, last.
     """
     report_date, output_dir = report_date_of(run_date), output_folder(spark, output_dir)
     files = Tables(spark, data_dir).source_files
     quarantine = SavedTable.under(spark, output_dir, "quarantine").part("report_date", report_date)
-    records = _open_and_quarantine(files, list(FILES), quarantine)
+    records = records_of(files, *FILES)
+    quarantine.save(stack(rejects_of(records, *FILES), absent_files(files)))
     done = materialize(complete_folders(records))
     inputs = franchise_inputs(records, done)
     report = daily_report(inputs, report_date, output_dir, mail, targets, chains=done)

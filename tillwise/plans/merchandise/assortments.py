@@ -8,13 +8,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.filters import having, of_listed_stores
 from tillwise.operators.joins import stack
-from tillwise.operators.periods import filter_ytd, having
-from tillwise.operators.recipients import of_listed_stores
+from tillwise.operators.periods import filter_ytd
 from tillwise.operators.similarity import similar_sets
 from tillwise.settings import DEFAULT_REPORT_DATE, DEFAULT_TARGETS, Targets
-from tillwise.sinks.folders import materialize
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize
 
 MIN_SIMILARITY = Fraction(1, 2)
 

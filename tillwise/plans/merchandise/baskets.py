@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import or_zero, ratio
+from tillwise.operators.filters import having, purchases
 from tillwise.operators.graphs import connected_components, node_degrees, weighted_pagerank
 from tillwise.operators.itemsets import Baskets
 from tillwise.operators.joins import lookup, stack
-from tillwise.operators.periods import having, purchases
-from tillwise.sinks.folders import materialize
 from tillwise.sources.schemas import SALE_KEY
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize
 
 MIN_PAIR_BASKETS = 5
 MIN_OUTFIT_BASKETS = 10

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import first_report_date, sale_day, week_start
 from tillwise.functions.numbers import as_double, or_zero, ratio, total
+from tillwise.operators.filters import having, purchases
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.kpis import product_sales
 from tillwise.operators.ordering import BAND, even_bands, running_totals, top_per_group
-from tillwise.operators.periods import filter_ytd, having, purchases
+from tillwise.operators.periods import filter_ytd
 from tillwise.operators.pricing import dated_edits, latest_edit, stays_listed, with_revenue
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sources.tables import Tables
@@ -51,7 +52,9 @@ def abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
     ranked = running_totals(banded, [], order, amounts, band=F.col(BAND))
     ranked = ranked.withColumn("whole", banded.select(F.sum("revenue")).scalar())
     before = F.col("so_far") - F.col("revenue")
-    classes = [F.when(before * 100 < F.col("whole") * limit, c) for c, limit in CLASS_LIMITS.items()]
+    classes = [
+        F.when(before * 100 < F.col("whole") * limit, name) for name, limit in CLASS_LIMITS.items()
+    ]
     return ranked.select(
         "product_id",
         as_double("revenue"),

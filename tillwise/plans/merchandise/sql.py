@@ -5,7 +5,8 @@ from tillwise.plans.sql import PRICED, YTD
 _ITEMS = """
 items AS (
     SELECT DISTINCT store_id, sales_code, product_id FROM till_lines
-    WHERE quantity > 0 AND store_id IS NOT NULL AND sales_code IS NOT NULL AND product_id IS NOT NULL
+    WHERE quantity > 0
+        AND store_id IS NOT NULL AND sales_code IS NOT NULL AND product_id IS NOT NULL
 ),
 counts AS (SELECT product_id, count(*) AS baskets FROM items GROUP BY product_id),
 meetings AS (
@@ -13,8 +14,10 @@ meetings AS (
     FROM items a JOIN items b USING (store_id, sales_code) WHERE a.product_id < b.product_id
 ),
 pairs AS (
-    SELECT product_a, product_b, count(*) AS together, a.baskets AS baskets_a, b.baskets AS baskets_b
-    FROM meetings JOIN counts a ON a.product_id = product_a JOIN counts b ON b.product_id = product_b
+    SELECT product_a, product_b, count(*) AS together,
+           a.baskets AS baskets_a, b.baskets AS baskets_b
+    FROM meetings
+    JOIN counts a ON a.product_id = product_a JOIN counts b ON b.product_id = product_b
     GROUP BY ALL HAVING together >= 5
 )"""
 
@@ -24,7 +27,8 @@ sold AS (
     WHERE {YTD} AND product_id IS NOT NULL
 ),
 sizes AS (
-    SELECT store_id, count(product_id) AS size FROM stores LEFT JOIN sold USING (store_id) GROUP BY 1
+    SELECT store_id, count(product_id) AS size
+    FROM stores LEFT JOIN sold USING (store_id) GROUP BY store_id
 )"""
 
 TOP_PRODUCTS_PER_STORE_SQL = f"""WITH {PRICED},
@@ -74,7 +78,8 @@ WITH weekly AS (
     GROUP BY 1, 2
 ),
 shares AS (
-    SELECT product_id, week::TIMESTAMP AS start, units / sum(units) OVER (PARTITION BY week) AS share
+    SELECT product_id, week::TIMESTAMP AS start,
+           units / sum(units) OVER (PARTITION BY week) AS share
     FROM weekly
 ),
 edits AS (
@@ -130,7 +135,8 @@ fours AS (
     FROM threes JOIN items USING (store_id, sales_code) WHERE product_id > threes.ids[3]
 )
 SELECT array_to_string(ids, '|') AS product_ids, len(ids)::INT AS set_size, count(*) AS basket_count
-FROM (SELECT ids FROM threes UNION ALL SELECT ids FROM fours) GROUP BY ids HAVING basket_count >= 10"""
+FROM (SELECT ids FROM threes UNION ALL SELECT ids FROM fours)
+GROUP BY ids HAVING basket_count >= 10"""
 
 FAMILY_LINKS_SQL = f"""WITH {_ITEMS}
 SELECT product_a, product_b FROM pairs WHERE 50 * together >= greatest(baskets_a, baskets_b)"""

@@ -14,8 +14,8 @@ from tillwise.operators.joins import stack
 from tillwise.operators.kpis import STORE_DAY, daily_revenue
 from tillwise.operators.periods import filter_days
 from tillwise.settings import DEFAULT_REPORT_DATE, DEFAULT_TARGETS, Targets
-from tillwise.sinks.folders import materialize
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize
 
 HORIZON_DAYS = 28
 
@@ -128,7 +128,7 @@ def predict_misses(
 
 
 def _morning_features() -> Column:
-    """How often a store missed, and traded at all, in the stretches before a day; and its weekday."""
+    """A day's weekday, and how often its store missed, or traded at all, in the weeks before."""
     features = [(F.weekday("sale_day") == weekday).cast("double") for weekday in range(6)]
     for length in _LOOKBACK_DAYS:
         before = Window.partitionBy("store_id").orderBy("sale_day").rowsBetween(-length, -1)

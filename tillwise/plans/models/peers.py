@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import as_double
 from tillwise.operators.clustering import refine_groups, standardized
+from tillwise.operators.filters import having
 from tillwise.operators.kpis import kpis_by
 from tillwise.operators.ordering import with_position
-from tillwise.operators.periods import filter_ytd, having
+from tillwise.operators.periods import filter_ytd
 from tillwise.settings import DEFAULT_REPORT_DATE, KPIS
-from tillwise.sinks.folders import materialize
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize
 
 PEER_GROUPS = 5
 

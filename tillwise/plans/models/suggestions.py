@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import midnight
 from tillwise.functions.numbers import or_zero
+from tillwise.operators.filters import having, of_listed_stores, purchases
 from tillwise.operators.joins import lookup, stack, tiled_join
 from tillwise.operators.ordering import top_per_group, with_position
-from tillwise.operators.periods import having, purchases
-from tillwise.operators.recipients import of_listed_stores
 from tillwise.settings import DEFAULT_REPORT_DATE
-from tillwise.sinks.folders import materialize
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize
 
 SUGGESTIONS = 10
 

@@ -16,10 +16,10 @@ from tillwise.operators.rankings import rank_stores
 from tillwise.plans.report.board import listed_revenue
 from tillwise.plans.report.detail import sales_detail
 from tillwise.settings import DEFAULT_REPORT_DATE, PERIODS
-from tillwise.sinks.folders import output_folder
 from tillwise.sinks.tables import SavedTable
 from tillwise.sinks.workbooks import SheetLayout, export_workbooks
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize, output_folder
 
 # The folder, under a run's output folder, that all workbook paths are relative to.
 WORKBOOK_FOLDER = "workbooks"
@@ -52,10 +52,9 @@ def plan_store_workbooks(
     as another store's: a manager must never be sent someone else's sales.
     """
     counts = detail.groupBy(*scope, "store_id", "store_name").agg(F.count("*").alias("row_count"))
-    stores = counts.withColumn("slug", naming.store_slug(F.col("store_name")))
-    claims = stores.groupBy(*scope, "slug").agg(F.sum("row_count").alias("rows_under_slug"))
-    is_sole_claim = F.col("rows_under_slug") == F.col("row_count")
-    is_written = naming.is_safe_slug(F.col("slug")) & is_sole_claim
+    stores = materialize(counts.withColumn("slug", naming.store_slug(F.col("store_name"))))
+    claims = stores.groupBy(*scope, "slug").agg(F.count("*").alias("claims"))
+    is_written = naming.is_safe_slug(F.col("slug")) & (F.col("claims") == 1)
     path = naming.store_workbook_path(report_date, F.col("slug"), scope)
     return lookup(stores, claims, [*scope, "slug"]).select(
         *scope,

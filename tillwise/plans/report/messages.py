@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import naming
 from tillwise.functions.text import first_name
+from tillwise.operators.filters import having
 from tillwise.operators.joins import stack
 from tillwise.operators.kpis import kpis_by_period, side_by_side
-from tillwise.operators.periods import having
 from tillwise.operators.recipients import board_recipient, managed_stores, manager_recipients
 from tillwise.operators.scoring import scores
 from tillwise.plans.report import markup

@@ -27,9 +27,9 @@ from tillwise.settings import (
     Targets,
     report_date_of,
 )
-from tillwise.sinks.folders import materialize, output_folder
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.tables import ReportInputs, Tables
+from tillwise.storage import materialize, output_folder
 
 
 @dataclass(frozen=True)

@@ -20,9 +20,9 @@ from tillwise.plans.report.detail import sales_detail
 from tillwise.plans.report.exports import export_store_workbooks
 from tillwise.plans.report.outbox import resolve_attachments
 from tillwise.settings import BOARD, DEFAULT_REPORT_DATE, DEFAULT_TARGETS, Targets
-from tillwise.sinks.folders import output_folder
 from tillwise.sources.schemas import LINE_COLUMNS
 from tillwise.sources.tables import Tables
+from tillwise.storage import output_folder
 
 _STORE_PERIOD = ("period", "store_id")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import first_report_date, is_midnight, month_start
 from tillwise.functions.numbers import as_double, average_ticket, or_zero, ratio, total
+from tillwise.operators.filters import having
 from tillwise.operators.joins import stack
 from tillwise.operators.kpis import (
     STORE_DAY,
@@ -18,7 +19,7 @@ from tillwise.operators.kpis import (
     sale_count,
     store_revenue,
 )
-from tillwise.operators.periods import grain_columns, having, in_ytd, store_lines_by_day
+from tillwise.operators.periods import grain_columns, in_ytd, store_lines_by_day
 from tillwise.operators.pricing import with_revenue
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sinks.tables import SavedTable
@@ -35,7 +36,7 @@ def kpi_history(lines: DataFrame, products: DataFrame) -> DataFrame:
     follow from running sums and no line is counted more than once.
     """
     stamp = F.col("sale_date")
-    entering = having(lines, "store_id", "sale_date").withColumn("sale_day", first_report_date(stamp))
+    entering = store_lines_by_day(lines).withColumn("sale_day", first_report_date(stamp))
     # A line with a time of day on 31 December has no later report in its year to enter.
     entering = entering.where(F.year("sale_day") == F.year(stamp))
     daily = kpis_by(entering.where(is_midnight(stamp)), products, STORE_DAY).where("matched")

@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import week_start
 from tillwise.functions.numbers import as_double, money, ratio, total
+from tillwise.operators.filters import of_listed_stores
 from tillwise.operators.joins import lookup
 from tillwise.operators.kpis import STORE_DAY, daily_revenue, store_revenue, tickets
+from tillwise.operators.ordering import running_totals
 from tillwise.operators.periods import filter_ytd, store_lines_by_day
 from tillwise.operators.rankings import rank_stores
-from tillwise.operators.recipients import of_listed_stores
 from tillwise.settings import DEFAULT_REPORT_DATE, DEFAULT_TARGETS, Targets
-from tillwise.sinks.folders import materialize
-from tillwise.operators.ordering import running_totals
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize
 
 TICKET_PERCENTILES = {"p25": 25, "median": 50, "p90": 90}
 MIN_DAYS_PER_WEEKDAY = 8
 ANOMALY_SPREADS = 6
 MIN_TREND_DAYS = 28
 
-# Tickets are whole cents, so a band of this width holds at most 100,000 different ones.
-_TICKET_BAND_WIDTH = 1_000
+# Tickets are whole cents, so a band of this width holds at most 10,000 different ones.
+_TICKET_BAND_WIDTH = 100
 
 
 def weekly_ranks(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ weeks AS (
     FROM store_days JOIN stores USING (store_id) WHERE traded GROUP BY 1, 2
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY revenue DESC, store_id) AS position
+    SELECT *,
+           row_number() OVER (PARTITION BY week_start ORDER BY revenue DESC, store_id) AS position
     FROM weeks
 )
 SELECT r.week_start, r.store_id, r.revenue::DOUBLE AS revenue, r.position,
@@ -128,7 +129,9 @@ SELECT store_id, n AS sale_count, tickets[1] AS min_ticket, tickets[(n + 3) // 4
 FROM sorted"""
 
 REVENUE_ANOMALIES_SQL = f"""WITH {STORE_DAYS},
-days AS (SELECT store_id, sale_day, isodow(sale_day) AS weekday, revenue FROM store_days WHERE traded),
+days AS (
+    SELECT store_id, sale_day, isodow(sale_day) AS weekday, revenue FROM store_days WHERE traded
+),
 medians AS (
     SELECT store_id, weekday, list(revenue ORDER BY revenue)[(count(*) + 1) // 2] AS usual
     FROM days GROUP BY ALL HAVING count(*) >= 8

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.functions.numbers import money, ratio, total
+from tillwise.operators.filters import of_listed_stores
 from tillwise.operators.joins import stack
 from tillwise.operators.kpis import STORE_DAY, daily_revenue, first_sightings, kpis_by
 from tillwise.operators.periods import store_lines_by_day
-from tillwise.operators.recipients import of_listed_stores
 from tillwise.settings import DEFAULT_TARGETS, PeriodTargets, Targets
 from tillwise.sources.tables import Tables
 

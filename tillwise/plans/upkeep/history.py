@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 from tillwise.functions.dates import RUN_HOUR, format_report_date, local_time
 from tillwise.functions.numbers import total
 from tillwise.settings import DEFAULT_REPORT_DATE
-from tillwise.sinks.folders import output_folder
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.schemas import TABLES, ddl
 from tillwise.sources.tables import Tables
+from tillwise.storage import output_folder
 
 UNDATED = "undated"
 
@@ -45,7 +45,8 @@ class SalesHistory:
         month = F.coalesce(format_report_date(F.col("sale_date"), "month"), F.lit(UNDATED))
         new = lines.where((received >= start) & (received < end)).withColumn("sale_month", month)
         # Rebalancing gives each month few files of even size, however many lines it has.
-        self.lines.part("load_no", load_no).save(new.hint("rebalance", "sale_month"), ["sale_month"])
+        new = new.hint("rebalance", "sale_month")
+        self.lines.part("load_no", load_no).save(new, partition_by=["sale_month"])
         entry = self.spark.range(1, numPartitions=1).select(
             start.alias("received_from"), end.alias("received_before")
         )

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import as_double
+from tillwise.operators.filters import having
 from tillwise.operators.joins import lookup, stack
-from tillwise.operators.periods import having
 from tillwise.operators.pricing import enrich_sales, line_revenue
-from tillwise.sinks.folders import output_folder
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.schemas import LINE_COLUMNS, SALE_KEY
 from tillwise.sources.tables import Tables
+from tillwise.storage import output_folder
 
 _NEEDED_IN_A_CORRECTION = (*SALE_KEY, "new_lines")
 

@@ -32,6 +32,15 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def full_width(spark: SparkSession) -> int:
+    """How many tasks to use for work that is much heavier than its input's size suggests.
+
+    Adaptive execution merges small partitions, unless their number is given.
+    """
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def ship_task_code() -> None:
     """Send this package's task functions along with the tasks, so executors need no install."""
     cloudpickle.register_pickle_by_value(tillwise)

@@ -1 +1 @@
-"""Where results go: working folders, saved tables and workbooks."""
+"""Where results go: saved tables and workbooks."""

@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwise.sinks.folders import matching_paths, output_folder
+from tillwise.storage import matching_paths, output_folder
 
 _MARK = "/_SUCCESS"
 _VERSION = "/version="

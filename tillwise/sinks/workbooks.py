@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.naming import numbered_path, numbered_paths
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import running_totals
-from tillwise.session import ship_task_code
-from tillwise.sinks.folders import arrow_folder, materialize
+from tillwise.session import full_width, ship_task_code
 from tillwise.sinks.tables import SavedTable
 from tillwise.sinks.xlsx import pack_workbook
+from tillwise.storage import arrow_folder, materialize
 
 # A sheet has 1,048,576 rows, and the header takes one.
 SHEET_ROWS = 1_048_575
@@ -124,7 +124,7 @@ def _divide_among_files(rows: DataFrame, layout: SheetLayout) -> DataFrame:
 def _write(content: DataFrame, layout: SheetLayout, folder: str) -> None:
     ship_task_code()
     in_file_order = (
-        content.repartition("file_path")
+        content.repartition(full_width(content.sparkSession), "file_path")
         .withColumn("is_row", F.explode_outer(F.array_repeat(F.lit(True), "copies")))
         .sortWithinPartitions("file_path", *layout.order())
         .select("file_path", "is_row", *layout.columns)

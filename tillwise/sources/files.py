@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillwise.functions import parsing
 from tillwise.operators.columns import conform, normal_header
 from tillwise.session import ship_task_code
-from tillwise.sinks.folders import arrow_folder
 from tillwise.sources.cells import DAMAGE, csv_rows, sheet_rows
 from tillwise.sources.schemas import MONEY, Schema
+from tillwise.storage import arrow_folder
 
 # A file gives one record with its `status` and, if that is ok, one more for each of its rows.
 # `cells` holds the needed columns in their declared order, whatever their order in the file.

@@ -8,9 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.columns import conform, project_columns
-from tillwise.sinks.folders import matching_paths
 from tillwise.sources.files import scan_files
 from tillwise.sources.schemas import LINE_COLUMNS, TABLES, ddl
+from tillwise.storage import matching_paths
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,8 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first, including those that arrive later."""
+        if not self._has(name):
+            raise FileNotFoundError(f"{self.data_dir} holds no {name}.parquet")
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -72,6 +74,9 @@ class Tables:
     def report_inputs(self) -> ReportInputs:
         return ReportInputs.of(self.lines, self.products, self.stores, self.recipients)
 
+    def _has(self, name: str) -> bool:
+        return bool(matching_paths(self.spark, f"{self.data_dir}/{name}.parquet"))
+
     @cached_property
     def lines(self) -> DataFrame:
         return self.read("till_lines")
@@ -91,6 +96,6 @@ class Tables:
     @cached_property
     def source_files(self) -> DataFrame:
         """The table of handed-in files or, without one, the loose files under the folder."""
-        if matching_paths(self.spark, f"{self.data_dir}/source_files.parquet"):
+        if self._has("source_files"):
             return self.read("source_files")
         return scan_files(self.spark, self.data_dir)

@@ -58,14 +58,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return fresh_folder(spark, "output") if output_dir is None else str(output_dir)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a working table in the shared folder, and read that back.
 
     This cuts the lineage and outlives any executor. It also gives the planner the table's true
     size, which decides whether a later join may broadcast it. The working table is made here
-    under a new name and goes when the application ends.
+    under a new name and goes when the application ends. It is read back in the session of
+    ``rows``, unless ``spark`` names another.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = fresh_folder(spark, "work")
     rows.write.parquet(path)
     file_system, location = _resolve(spark, path)

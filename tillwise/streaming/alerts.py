@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import midnight, seconds_between
 from tillwise.functions.numbers import money, or_zero
+from tillwise.operators.filters import having
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.kpis import STORE_DAY
 from tillwise.operators.ordering import running_totals
-from tillwise.operators.periods import having, store_lines_by_day
+from tillwise.operators.periods import store_lines_by_day
 from tillwise.operators.pricing import with_revenue
 from tillwise.settings import DEFAULT_TARGETS, Targets
-from tillwise.sinks.folders import materialize
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize
 from tillwise.streaming.runs import StreamRun
 
 _STORE_DAY = "store_id string, sale_day date"
@@ -68,7 +69,8 @@ def stream_target_alerts(
     held_back, alerts = run.table("held_back", _ARRIVAL), run.table("alerts", _ALERT)
     target, received = targets.daily.revenue, F.col("received_at")
 
-    def announce(matches: DataFrame, batch_id: int) -> None:
+    def announce(lines: DataFrame, batch_id: int) -> None:
+        matches = with_revenue(store_lines_by_day(lines), tables.products, how="inner")
         instants = stack(matches, held_back.read_last_batch(before=batch_id))
         instants = instants.groupBy(*STORE_DAY, received).agg(F.sum("revenue").alias("revenue"))
         instants = materialize(instants)
@@ -79,8 +81,6 @@ def stream_target_alerts(
         balances.write(changes, batch_id)
         alerts.write(having(changes, "reached_at"), batch_id)
 
-    lines = store_lines_by_day(tables.stream("till_lines", files_per_batch))
-    matches = with_revenue(lines, tables.products, how="inner")
-    run.catch_up(matches.select(*held_back.schema.names), announce)
+    run.catch_up(tables.stream("till_lines", files_per_batch), announce)
     pending = having(advance(balances.read(), held_back.read_last_batch(), target), "reached_at")
     return stack(alerts.read(), pending).select(*alerts.schema.names)

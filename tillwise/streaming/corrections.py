@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import hours, local_time
 from tillwise.functions.numbers import or_zero, total
+from tillwise.operators.filters import having
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.ordering import running_totals
-from tillwise.operators.periods import having
-from tillwise.sinks.folders import materialize
 from tillwise.sources.schemas import SALE_KEY
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize
 from tillwise.streaming.runs import StreamRun
 
 # A correction's lines are recent if they were received within these hours of it.
 HOURS_BEFORE = 168
 HOURS_AFTER = 24
 
-_ARRIVAL = "store_id string, sales_code bigint, received_at timestamp_ntz, lines bigint, units bigint"
+_ARRIVAL = (
+    "store_id string, sales_code bigint, received_at timestamp_ntz, lines bigint, units bigint"
+)
 _CORRECTION = ("correction_id", *SALE_KEY, "corrected_at", "new_units")
 _CHECKED = (
     "correction_id bigint, store_id string, sales_code bigint, corrected_at timestamp_ntz, "

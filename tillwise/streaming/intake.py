@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import total
 from tillwise.operators.joins import stack
-from tillwise.plans.intake.files import rejects_of, rows_of
-from tillwise.sinks.folders import materialize
-from tillwise.sources.files import file_checks, is_file, open_files
-from tillwise.sources.schemas import FILES, LINE_COLUMNS, SALES_FILE
+from tillwise.plans.intake.files import records_of, rejects_of, rows_of
+from tillwise.sources.files import file_checks, is_file
+from tillwise.sources.schemas import LINE_COLUMNS, SALES_FILE
 from tillwise.sources.tables import Tables
 from tillwise.streaming.runs import StreamRun, first_occurrences
 
@@ -50,7 +49,8 @@ def file_ledger(records: DataFrame, rows: DataFrame, rejects: DataFrame) -> Data
         F.when(F.bool_or(F.col("status") == "ok"), "loaded").otherwise("rejected").alias("status"),
         F.count("source_row").alias("loaded_rows"),
         F.count("bad_row").alias("quarantined_rows"),
-        total("quantity").alias("units"),
+        # One file's absurd quantities must not overflow the sum and stop the stream.
+        total(F.col("quantity").cast("decimal(20,0)")).try_cast("long").alias("units"),
         F.min("sale_date").alias("first_sale"),
         F.max("sale_date").alias("last_sale"),
     )
@@ -87,8 +87,7 @@ def stream_file_intake(
     ledger = run.table("ledger", _LEDGER)
 
     def load(files: DataFrame, batch_id: int) -> None:
-        new = unseen_files(files, ledger.read(before=batch_id))
-        records = materialize(open_files(new, {SALES_FILE: FILES[SALES_FILE]}))
+        records = records_of(unseen_files(files, ledger.read(before=batch_id)), SALES_FILE)
         rows = sales.write(rows_of(records, SALES_FILE), batch_id)
         rejects = quarantine.write(rejects_of(records, SALES_FILE), batch_id)
         ledger.write(file_ledger(records, rows, rejects), batch_id)

@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import as_double, average_ticket, total
+from tillwise.operators.filters import having
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.kpis import STORE_DAY, store_revenue
-from tillwise.operators.periods import having, store_lines_by_day
+from tillwise.operators.periods import store_lines_by_day
 from tillwise.operators.pricing import with_revenue
 from tillwise.operators.rankings import named_revenue, rank_stores
-from tillwise.sinks.folders import materialize
 from tillwise.sources.tables import Tables
 from tillwise.streaming.runs import StreamRun, first_occurrences
 
-_RANKING = (
-    "sale_year int, store_id string, store_name string, revenue double, position bigint, "
-    "behind_leader double"
-)
-
 
 def running_daily_kpis(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The KPIs of each store and calendar day with a match, as an aggregate over a stream.
@@ -51,13 +46,15 @@ def running_daily_kpis(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def rank_years(revenue: DataFrame, stores: DataFrame) -> DataFrame:
     """Each listed store's place in its year, and how far it is behind the leader."""
-    named = materialize(named_revenue(revenue, stores))
+    named = named_revenue(revenue, stores)
     leaders = named.groupBy("sale_year").agg(F.max("revenue").alias("highest"))
-    return lookup(rank_stores(named, by=["sale_year"]), leaders, ["sale_year"]).withColumns(
-        {
-            "revenue": as_double("revenue"),
-            "behind_leader": (F.col("highest") - F.col("revenue")).cast("double"),
-        }
+    return lookup(rank_stores(named, by=["sale_year"]), leaders, ["sale_year"]).select(
+        "sale_year",
+        "store_id",
+        "store_name",
+        as_double("revenue"),
+        "position",
+        (F.col("highest") - F.col("revenue")).cast("double").alias("behind_leader"),
     )
 
 
@@ -88,10 +85,4 @@ def stream_year_ranking(
     lines = store_lines_by_day(tables.stream("till_lines", files_per_batch))
     yearly = lines.withColumn("sale_year", F.year("sale_day"))
     totals = store_revenue(yearly, tables.products, ["sale_year", "store_id"])
-    ranking = run.table("ranking", _RANKING)
-
-    def refresh(revenue: DataFrame, batch_id: int) -> None:
-        ranking.write(rank_years(revenue, tables.stores), batch_id)
-
-    run.catch_up(totals, refresh, mode="complete")
-    return ranking.read_last_batch()
+    return run.keep_derived("ranking", totals, lambda revenue: rank_years(revenue, tables.stores))

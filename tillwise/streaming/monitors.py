@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import hours, seconds_between
 from tillwise.functions.numbers import total
-from tillwise.operators.periods import having
-from tillwise.operators.recipients import of_listed_stores
-from tillwise.sinks.folders import materialize
+from tillwise.operators.filters import having, of_listed_stores
 from tillwise.sources.tables import Tables
 from tillwise.streaming.runs import StreamRun
 
@@ -20,10 +18,6 @@ MIN_RETURNED_UNITS = 10
 # A window is flagged once there is a returned unit for at most this many sold ones.
 SOLD_PER_RETURN = 5
 
-_SILENCE = (
-    "store_id string, silent_since timestamp_ntz, resumed_at timestamp_ntz, silent_seconds bigint"
-)
-
 
 def arrival_spans(lines: DataFrame) -> DataFrame:
     """Each store's ``first`` and ``last`` arrival in each stretch of ``SILENT_HOURS``.
@@ -89,14 +83,8 @@ def stream_silent_stores(
 ) -> DataFrame:
     """Detect listed stores whose sales stop arriving for over three days, and when they resume."""
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, "silent_stores")
-    table = run.table("silences", _SILENCE)
-
-    def refresh(spans: DataFrame, batch_id: int) -> None:
-        table.write(silences(materialize(spans), tables.stores), batch_id)
-
     spans = arrival_spans(tables.stream("till_lines", files_per_batch))
-    run.catch_up(spans, refresh, mode="complete")
-    return table.read_last_batch()
+    return run.keep_derived("silences", spans, lambda known: silences(known, tables.stores))
 
 
 def stream_return_spikes(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.session import ship_task_code
-from tillwise.sinks.folders import output_folder
 from tillwise.sinks.tables import SavedTable
+from tillwise.storage import materialize, output_folder
 
 # State without a watermark outgrows the heap, so it is kept on disk unless the session objects.
 _STATE_SETTINGS = {
@@ -129,3 +129,18 @@ class StreamRun:
         with _state_on_disk(self.spark):
             query = writer.start()
         query.awaitTermination()
+
+    def keep_derived(
+        self, name: str, aggregate: DataFrame, derive: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Keep a table that each batch derives anew from a whole, small, streaming aggregate."""
+        table = SavedTable.under(self.spark, self.folder, name)
+
+        def refresh(rows: DataFrame, _: int) -> None:
+            # The stream's own session has adaptive execution off, so go on in the caller's.
+            table.save(derive(materialize(rows, self.spark)))
+
+        self.catch_up(aggregate, refresh, mode="complete")
+        if not table.exists():
+            table.save(derive(self.spark.createDataFrame([], aggregate.schema)))
+        return table.read()
