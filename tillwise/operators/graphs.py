@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +79,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded share of the links at a time by stars that connect the same nodes."""
-    while held := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+    for held in batched(batches, _BATCHES_PER_CONTRACTION):
         edges = pa.Table.from_batches(held)
         nodes = pa.chunked_array(edges[0].chunks + edges[1].chunks).unique().sort()
         one, other = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
@@ -132,7 +132,8 @@ def _pagerank_step(edges: DataFrame, state: DataFrame) -> DataFrame:
     estimate = (1 - DAMPING + DAMPING * inflow) / F.sum("weight")
     relaxation = 2 / (1 + math.sqrt(1 - DAMPING**2))
     # As in `lookup`, but over all cores: few nodes can have many links.
-    spread = state.repartition(state.sparkSession.sparkContext.defaultParallelism)
+    cores = state.sparkSession.sparkContext.defaultParallelism
+    spread = state.repartition(cores, F.xxhash64("node"))
     return (
         edges.join(spread, "node")
         .groupBy(F.col("target").alias("node"))

@@ -25,11 +25,11 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     Adaptive execution splits a hot key among tasks only if both sides of the join come straight
     from a shuffle. A table that was just aggregated by the key would be joined where it lies and
-    so pin the hot key to one task; rebalancing it first keeps the split possible.
+    so pin the hot key to one task. Dealing its rows out anew keeps the split possible.
     """
     if facts.isStreaming:
         return _stream_lookup(facts, table, keys, how)
-    return facts.join(table.hint("rebalance"), list(keys), how)
+    return facts.join(table.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def _stream_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

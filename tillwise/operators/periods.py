@@ -27,6 +27,12 @@ def in_ytd(report_date: date) -> Column:
     return F.col("sale_date").between(midnight(new_year), midnight(report_date))
 
 
+def year_before(day: date) -> date:
+    """The same date a year earlier; 28 February for a leap day."""
+    is_leap_day = (day.month, day.day) == (2, 29)
+    return date(day.year - 1, day.month, 28 if is_leap_day else day.day)
+
+
 def filter_daily(lines: DataFrame, report_date: date) -> DataFrame:
     """The lines stamped exactly at midnight of the report date."""
     return lines.where(in_daily(report_date))

@@ -19,7 +19,7 @@ from tillwise.operators.kpis import (
     sale_count,
     store_revenue,
 )
-from tillwise.operators.periods import grain_columns, in_ytd, store_lines_by_day
+from tillwise.operators.periods import grain_columns, in_ytd, store_lines_by_day, year_before
 from tillwise.operators.pricing import with_revenue
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sinks.tables import SavedTable
@@ -150,9 +150,7 @@ def trailing_kpis(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def compare_years(lines: DataFrame, products: DataFrame, report_date: date) -> DataFrame:
     """Each store's year to date beside the same stretch a year earlier."""
-    is_leap_day = (report_date.month, report_date.day) == (2, 29)
-    year_before = date(report_date.year - 1, report_date.month, report_date.day - is_leap_day)
-    both = having(lines, "store_id").where(in_ytd(report_date) | in_ytd(year_before))
+    both = having(lines, "store_id").where(in_ytd(report_date) | in_ytd(year_before(report_date)))
     both = both.withColumn("is_current", in_ytd(report_date))
     stretch = ["store_id", "is_current"]
     current, prior = F.col("is_current"), ~F.col("is_current")

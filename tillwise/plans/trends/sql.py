@@ -98,6 +98,25 @@ SELECT store_id, year(sale_day)::INT AS sale_year, arg_max(earned::DOUBLE, sale_
        min(sale_day) FILTER (products >= 120) AS products_reached_on
 FROM so_far GROUP BY 1, 2"""
 
+TARGET_PACING_SQL = f"""WITH {PRICED},
+season AS (
+    SELECT (sum(amount) FILTER (sale_date <= TIMESTAMP '2023-11-29'))::DOUBLE
+               / nullif(sum(amount), 0)::DOUBLE AS earned_by_then
+    FROM matches WHERE year(sale_date) = 2023
+),
+paced AS (
+    SELECT store_id,
+           (SELECT coalesce(sum(amount), 0)::DOUBLE FROM matches m
+            WHERE m.store_id = s.store_id AND {YTD}) AS revenue,
+           (SELECT if(earned_by_then > 0 AND earned_by_then <= 1, earned_by_then, 334 / 366)
+            FROM season) AS due
+    FROM stores s
+)
+SELECT store_id, revenue, due * 1650000 AS paced_target,
+       if(revenue >= paced_target, 'green', 'red') AS status, revenue / due AS projected_revenue,
+       greatest(1650000 - revenue, 0) / 32 AS needed_per_day
+FROM paced"""
+
 RANK_MOVEMENT_SQL = f"""WITH {STORE_DAYS},
 weeks AS (
     SELECT date_trunc('week', sale_day)::DATE AS week_start, store_id, sum(revenue) AS revenue

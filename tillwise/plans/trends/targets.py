@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
-from tillwise.functions.numbers import money, ratio, total
+from tillwise.functions.numbers import money, or_zero, ratio, target_status, total
 from tillwise.operators.filters import of_listed_stores
 from tillwise.operators.joins import stack
 from tillwise.operators.kpis import STORE_DAY, daily_revenue, first_sightings, kpis_by
-from tillwise.operators.periods import store_lines_by_day
-from tillwise.settings import DEFAULT_TARGETS, PeriodTargets, Targets
+from tillwise.operators.periods import filter_days, in_ytd, store_lines_by_day, year_before
+from tillwise.operators.pricing import with_revenue
+from tillwise.settings import DEFAULT_REPORT_DATE, DEFAULT_TARGETS, PeriodTargets, Targets
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize
 
 MIN_STREAK_DAYS = 7
 
@@ -98,6 +102,61 @@ def target_dates(lines: DataFrame, products: DataFrame, annual: PeriodTargets) -
     )
 
 
+def pace_stores(
+    lines: DataFrame, products: DataFrame, stores: DataFrame, report_date: date, target: float
+) -> DataFrame:
+    """Each listed store's year-to-date revenue against the part of ``target`` that is due by now.
+
+    That part is what the chain had earned of last year's revenue by the same date. A chain
+    without a usable last year goes by the share of the year's days instead.
+    """
+    year_end = date(report_date.year, 12, 31)
+    two_years = filter_days(lines, date(report_date.year - 1, 1, 1), report_date)
+    earned = materialize(
+        with_revenue(two_years, products, how="inner")
+        .groupBy("store_id")
+        .agg(
+            total("revenue", where=in_ytd(report_date)).alias("this_year"),
+            total("revenue", where=in_ytd(year_before(report_date))).alias("by_then"),
+            total("revenue", where=F.year("sale_date") < report_date.year).alias("last_year"),
+        )
+    )
+    by_season = ratio(F.sum("by_then"), F.sum("last_year"))
+    by_calendar = report_date.timetuple().tm_yday / year_end.timetuple().tm_yday
+    due = F.when((by_season > 0) & (by_season <= 1), by_season).otherwise(by_calendar)
+    revenue, share = or_zero("this_year").cast("double"), F.col("share_due")
+    days_left = F.lit((year_end - report_date).days)
+    return (
+        stores.join(earned, "store_id", "left")
+        .withColumn("share_due", earned.select(due).scalar())
+        .select(
+            "store_id",
+            revenue.alias("revenue"),
+            (share * target).alias("paced_target"),
+            target_status(revenue, share * target).alias("status"),
+            (revenue / share).alias("projected_revenue"),
+            ratio(F.greatest(target - revenue, F.lit(0)), days_left).alias("needed_per_day"),
+        )
+    )
+
+
+def target_pacing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_date: date = DEFAULT_REPORT_DATE,
+    targets: Targets = DEFAULT_TARGETS,
+) -> DataFrame:
+    """Show whether each store is on pace for the annual revenue target, and what it still needs.
+
+    The scorecard holds the year to date against the whole year's target, so for most of the year
+    it is red even for a store that is doing well.
+    """
+    tables = Tables(spark, data_dir)
+    target = targets.ytd.revenue
+    return pace_stores(tables.lines, tables.products, tables.stores, report_date, target)
+
+
 def target_hit_rates(
     spark: SparkSession, data_dir: str, *, targets: Targets = DEFAULT_TARGETS
 ) -> DataFrame:

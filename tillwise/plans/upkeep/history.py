@@ -32,7 +32,10 @@ class SalesHistory:
         self.ledger = SavedTable.under(spark, output_dir, "sales_history_loads")
 
     def load(self, lines: DataFrame, received_before: datetime | None = None) -> None:
-        """Append what was received since the last load and before the given time, if any."""
+        """Append what was received since the last load: all of it, or up to a given time.
+
+        ``lines`` must be complete up to that time, since no later load looks back before it.
+        """
         received = F.col("received_at")
         if received_before is None:
             latest = lines.agg(F.max(received)).first()[0] or datetime.min

@@ -7,7 +7,7 @@ Each is opened once into *records*; checks, typed rows and the quarantine all de
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -17,8 +17,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.functions import parsing
 from tillwise.operators.columns import conform, normal_header
-from tillwise.session import ship_task_code
-from tillwise.sources.cells import DAMAGE, csv_rows, sheet_rows
+from tillwise.operators.filters import having
+from tillwise.session import full_width, ship_task_code
+from tillwise.sources.cells import DAMAGE, Cells, csv_rows, sheet_rows
 from tillwise.sources.schemas import MONEY, Schema
 from tillwise.storage import arrow_folder
 
@@ -97,12 +98,12 @@ def scan_workbooks(spark: SparkSession, folder: str, schema: Schema) -> DataFram
 def open_files(files: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
     """The records of those ``files`` whose name is a key of ``schemas``."""
     needed = [F.when(is_file(name), F.lit(list(schema))) for name, schema in schemas.items()]
-    return _open(files.withColumn("needed", F.coalesce(*needed)).dropna(subset="needed"))
+    return _open(having(files.withColumn("needed", F.coalesce(*needed)), "needed"))
 
 
 def file_checks(records: DataFrame) -> DataFrame:
     """Each opened file with its ``status``, its ``headers`` and the ``missing`` ones."""
-    return records.dropna(subset="status").select("file_path", "status", "headers", "missing")
+    return having(records, "status").select("file_path", "status", "headers", "missing")
 
 
 def typed_rows(records: DataFrame, schema: Schema) -> DataFrame:
@@ -152,43 +153,47 @@ def _open(files: DataFrame) -> DataFrame:
     """Unpacking costs far more per byte than shuffling, so the files go to all cores first."""
     ship_task_code()
     files = files.select("file_path", "file_bytes", "needed")
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    return files.repartition(tasks, "file_path").mapInArrow(_unpack, from_arrow_schema(_RECORD))
+    spread = files.repartition(full_width(files.sparkSession), "file_path")
+    return spread.mapInArrow(_unpack, from_arrow_schema(_RECORD))
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (
-        record
-        for batch in batches
-        for path, content, needed in zip(*batch.columns)
-        for record in _file_records(path.as_py(), content.as_py(), needed.as_py())
-    )
-    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, _RECORD)
+    for batch in batches:
+        for path, content, needed in zip(*batch.columns):
+            records = _file_records(path.as_py(), content.as_py(), needed.as_py())
+            # A file's records are held until its end: one that is cut off must give no rows.
+            try:
+                held = [_as_batch(chunk) for chunk in batched(records, _RECORDS_PER_BATCH)]
+            except DAMAGE:
+                held = [_as_batch([{"file_path": path.as_py(), "status": "unreadable"}])]
+            yield from held
+
+
+def _as_batch(records: Sequence[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(records, _RECORD)
 
 
 def _file_records(path: str, content: bytes, needed: Sequence[str]) -> Iterator[dict]:
     is_csv = path.endswith(".csv")
-    # The file is read to its end first: one that is cut off must give no rows at all.
-    try:
-        rows = dict(csv_rows(content) if is_csv else sheet_rows(content))
-    except DAMAGE:
-        yield {"file_path": path, "status": "unreadable"}
-        return
-
-    named = [(normal_header(text), index) for index, (text, _) in sorted(rows.pop(1, {}).items())]
-    columns = dict(named)
-    missing = [name for name in needed if name not in columns]
-    if len(columns) < len(named):
-        status = "colliding_columns"
-    else:
-        status = "missing_columns" if missing else "ok"
-    headers = [name for name, _ in named]
-    yield {"file_path": path, "status": status, "headers": headers, "missing": missing}
-
-    if status == "ok":
-        for number, row in rows.items():
-            cells = [row.get(columns[name]) for name in needed]
+    check, places = _check_header({}, needed)
+    for number, row in csv_rows(content) if is_csv else sheet_rows(content):
+        if number == 1:
+            check, places = _check_header(row, needed)
+        elif check["status"] == "ok":
+            cells = [row.get(places[name]) for name in needed]
             # Sheets are padded with blank rows, whereas every CSV record was written on purpose.
             if is_csv or any(cells):
                 yield {"file_path": path, "source_row": number, "cells": cells}
+    yield {"file_path": path, **check}
+
+
+def _check_header(row: Cells, needed: Sequence[str]) -> tuple[dict, dict[str, int]]:
+    """What a header row says about its file, and the column index of each header."""
+    headers = [normal_header(row[index][0]) for index in sorted(row)]
+    places = dict(zip(headers, sorted(row)))
+    missing = [name for name in needed if name not in places]
+    if len(places) < len(headers):
+        status = "colliding_columns"
+    else:
+        status = "missing_columns" if missing else "ok"
+    return {"status": status, "headers": headers, "missing": missing}, places

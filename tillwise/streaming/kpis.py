@@ -25,12 +25,9 @@ def running_daily_kpis(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     dated = store_lines_by_day(lines)
     matched = with_revenue(dated, products, how="inner").select(*STORE_DAY, "matched", "revenue")
-    first_seen = [
-        first_occurrences(having(dated, column).select(*STORE_DAY, column))
-        for column in ("product_id", "sales_code")
-    ]
+    values = [having(dated, name).select(*STORE_DAY, name) for name in ("product_id", "sales_code")]
     return (
-        stack(matched, *first_seen)
+        stack(matched, first_occurrences(stack(*values)))
         .groupBy(*STORE_DAY)
         .agg(
             total("revenue").cast("double").alias("revenue"),
