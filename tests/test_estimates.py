@@ -37,6 +37,15 @@ def test_distinct_counts_from_sketches(spark, data_dir):
     assert all(estimate == 0 for estimate, true in counts if true == 0)
 
 
+def test_neither_repeats_nor_row_order_change_a_distinct_estimate(spark):
+    lines = Tables(spark, given_tables("sf0.01")).lines
+    once, twice = (
+        rows(sketches.roll_up_summaries(sketches.monthly_summaries(version)))
+        for version in (lines, lines.union(lines).repartition(5))
+    )
+    assert twice == [(*row[:3], 2 * row[3], *row[4:]) for row in once]
+
+
 def test_ticket_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
     tickets = dict(
         query(

@@ -55,6 +55,12 @@ def test_the_forecast_never_sees_later_lines(spark, messy_chain):
     assert {value for store, _, value in found if store == "IDLE"} == {0}
 
 
+def test_a_mistyped_quantity_does_not_run_away_with_the_forecast(spark, chain_with):
+    lines = [line(1, str(DAY - timedelta(days=age)), "S01", "X1", 1) for age in range(364)]
+    data_dir = chain_with(till_lines=[*lines, line(2, "2024-10-01", "S01", "X1", 10**9)])
+    assert max(rows(outlook.revenue_forecast(spark, data_dir), "forecast")) < (1500,)
+
+
 def test_a_young_chain_is_forecast_at_its_level(spark, chain_with):
     days = [str(DAY - timedelta(days=age)) for age in range(10)]
     data_dir = chain_with(till_lines=[line(1, day, "S01", "X1", 1) for day in days])

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.filters import having
 from tillwise.operators.joins import lookup
-from tillwise.operators.ordering import top_per_group
 from tillwise.settings import BOARD
 
 
@@ -19,8 +19,9 @@ def manager_recipients(recipients: DataFrame) -> DataFrame:
 
 def board_recipient(recipients: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The first of the board's rows in each mailing list, if there is one."""
-    board_rows = recipients.where(F.col("store_id") == BOARD)
-    return top_per_group(board_rows, scope, ["source_row"], 1).drop("position")
+    board_rows = recipients.where(F.col("store_id") == BOARD).groupBy(*scope)
+    first = board_rows.agg(F.min_by(F.struct(*recipients.columns), "source_row").alias("first"))
+    return having(first, "first").select("first.*")
 
 
 def managed_stores(recipients: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

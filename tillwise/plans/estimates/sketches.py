@@ -38,6 +38,16 @@ def _distinct_sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(digest, _HLL_BITS)
 
 
+def _distinct_estimate(sketches: str) -> Column:
+    """Aggregate: how many distinct values a group's sketches have seen.
+
+    A sketch's estimate depends on the order in which it saw them. Merging it with itself makes it
+    forget that order, so that the same values always give the same estimate.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def monthly_summaries(lines: DataFrame) -> DataFrame:
     """Per store and month, the exact line count and sketches of its products and sales."""
     return (
@@ -59,8 +69,8 @@ def roll_up_summaries(summaries: DataFrame) -> DataFrame:
         .groupingSets(grains, "store_id", "year", "month")
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("products")).alias("approx_products"),
-            F.hll_sketch_estimate(F.hll_union_agg("sales")).alias("approx_sales"),
+            _distinct_estimate("products").alias("approx_products"),
+            _distinct_estimate("sales").alias("approx_sales"),
         )
         .select(*grain_columns(), "line_count", "approx_products", "approx_sales")
     )

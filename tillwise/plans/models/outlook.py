@@ -25,6 +25,8 @@ _HALF_LIFE_DAYS = 28
 _DECAY = 0.5 ** (1 / _HALF_LIFE_DAYS)
 # Last year's season is trusted only within this factor, in case the chain was a different one.
 _MAX_SEASONAL_FACTOR = 3.0
+# A day counts for at most this many times its store's 99th percentile.
+_FREAK_FACTOR = 10
 
 _LOOKBACK_DAYS = (7, 28, 84)
 _TRAINING_DAYS = 84
@@ -39,12 +41,8 @@ def forecast_revenue(
     days are too noisy to show a pattern, so weekday and season are learned from the whole chain.
     """
     first_day = report_date - timedelta(days=2 * _YEAR_DAYS - 1)
-    days = daily_revenue(filter_days(lines, first_day, report_date), products).select(
-        "store_id",
-        F.datediff(F.lit(report_date), "sale_day").alias("age"),
-        F.col("revenue"),
-    )
-    days = materialize(days)
+    days = daily_revenue(filter_days(lines, first_day, report_date), products)
+    days = materialize(_tamed(days).withColumn("age", F.datediff(F.lit(report_date), "sale_day")))
     age = F.col("age")
     levels = days.groupBy("store_id").agg(_level(age).alias("level"), F.max(age).alias("store_age"))
     factors = _day_factors(days).select(F.collect_list(F.struct("ahead", "factor", "chain_age")))
@@ -64,6 +62,13 @@ def forecast_revenue(
     )
 
 
+def _tamed(days: DataFrame) -> DataFrame:
+    """Pull freak days in, so that one mistyped quantity cannot set a level or a pattern."""
+    revenue = F.col("revenue").cast("double")
+    limit = _FREAK_FACTOR * F.percentile(F.abs(revenue), 0.99).over(Window.partitionBy("store_id"))
+    return days.withColumn("revenue", F.greatest(-limit, F.least(revenue, limit)))
+
+
 def _level(age: Column) -> Column:
     """Aggregate: the exponentially weighted mean of daily revenue as of the day of age 0."""
     return (1 - _DECAY) * total(F.pow(F.lit(_DECAY), age) * F.col("revenue"), where=age >= 0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import week_start
-from tillwise.functions.numbers import as_double, money, ratio, total
+from tillwise.functions.numbers import as_double, money, or_zero, ratio, total
 from tillwise.operators.filters import of_listed_stores
 from tillwise.operators.joins import lookup
 from tillwise.operators.kpis import STORE_DAY, daily_revenue, store_revenue, tickets
@@ -124,7 +124,8 @@ def linear_trends(days: DataFrame) -> DataFrame:
             2 * F.sum(day_number * revenue)
             - (F.min(day_number) + F.max(day_number)) * F.sum(revenue)
         ).alias("tilt"),
-        F.var_pop(revenue).alias("variance"),
+        # Rounding would give equal values a tiny variance, and so a fit where there is none.
+        or_zero(F.when(F.min(revenue) < F.max(revenue), F.var_pop(revenue))).alias("variance"),
     )
     n, traded = F.col("day_count").cast("double"), F.col("traded")
     day_squares = n * (n * n - 1) / 12
