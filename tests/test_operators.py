@@ -144,6 +144,7 @@ def test_no_similar_pair_is_missed(spark, threshold):
     chance = random.Random(5)
     popularity = [1 / rank for rank in range(1, 31)]
     sets = [{*chance.choices(range(30), popularity, k=chance.randrange(1, 25))} for _ in range(150)]
+    sets += sets[:20] + sets[:3] * 25
     table = spark.createDataFrame([(o, i) for o, s in enumerate(sets) for i in s], "o int, i int")
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))

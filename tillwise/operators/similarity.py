@@ -3,6 +3,7 @@
 Two similar sets must share one of their rarer items (prefix filtering: Bayardo, Ma and Srikant,
 WWW 2007). So sets meet only over the rare part of their items, never over the bestsellers that
 all of them hold, and only the pairs that can still reach the threshold are compared in full.
+Of several identical sets, just one takes part in that.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import ratio
-from tillwise.operators.joins import lookup, tiled_join
+from tillwise.operators.joins import lookup, stack, tiled_join
 from tillwise.storage import materialize
 
 
@@ -25,51 +26,34 @@ def similar_sets(members: DataFrame, owner: str, item: str, threshold: Fraction)
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
+    members = members.select(F.col(owner).alias("owner"), F.col(item).alias("item"))
+    twins = materialize(_twins(members))
+    distinct = members.join(twins.where(F.col("twin") == F.col("owner")), "owner", "left_semi")
+    reach = distinct.groupBy("item").agg(F.count("*").alias("reach"))
+    entries = materialize(lookup(distinct, reach, ["item"]))
 
-    def reaches(part: Column, whole: Column) -> Column:
-        return part * threshold.denominator >= whole * threshold.numerator
+    candidates = materialize(_candidates(entries, threshold))
+    similar = _overlaps(candidates, entries).where(_is_similar(F.col("shared"), threshold))
+    return _with_twins(materialize(similar), twins)
 
-    members = members.select(F.col(owner).alias("owner"), F.col(item).alias("item"))
-    reach = members.groupBy("item").agg(F.count("*").alias("reach"))
-    entries = materialize(lookup(members, reach, ["item"]))
-    prefixes = materialize(_prefixes(entries, threshold))
 
-    def rare_items(side: str) -> DataFrame:
-        is_shared_and_rare = F.col("reach").between(2, F.col(f"{side}.reach"))
-        chosen = entries.join(prefixes, "owner").where(is_shared_and_rare)
-        return chosen.select("item", side)
+def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
+    return part * threshold.denominator >= whole * threshold.numerator
 
-    small, large = F.col("small"), F.col("large")
-    sizes = small["size"] + large["size"]
-    met = tiled_join(rare_items("small"), rare_items("large"), ["item"])
-    met = met.where((_rank(small) < _rank(large)) & reaches(small["size"], large["size"]))
-    # Shared items are all counted up to where the first of the two prefixes ends. Beyond that, no
-    # more can be shared than that set has left.
-    unseen = F.when(small["reach"] <= large["reach"], small["rest"]).otherwise(large["rest"])
-    at_most = F.col("count") + unseen
-    candidates = met.groupBy("small", "large").count().where(reaches(at_most, sizes - at_most))
-    candidates = materialize(
-        candidates.select("small.owner", large["owner"].alias("partner"), sizes.alias("sizes"))
-    )
 
-    shared, union = F.col("count"), F.col("sizes") - F.col("count")
-    return (
-        tiled_join(candidates, members, ["owner"])
-        .join(members.toDF("partner", "item"), ["partner", "item"], "left_semi")
-        .groupBy("owner", "partner", "sizes")
-        .count()
-        .where(reaches(shared, union))
-        .select(
-            F.least("owner", "partner").alias("a"),
-            F.greatest("owner", "partner").alias("b"),
-            shared.alias("shared"),
-            ratio(shared, union).alias("similarity"),
-        )
-    )
+def _is_similar(shared: Column, threshold: Fraction) -> Column:
+    """For a pair whose two ``sizes`` are given as their sum."""
+    return _reaches(shared, F.col("sizes") - shared, threshold)
 
 
-def _rank(side: Column) -> Column:
-    return F.struct(side["size"].alias("size"), side["owner"].alias("owner"))
+def _twins(members: DataFrame) -> DataFrame:
+    """Each owner as a ``twin`` of the least ``owner`` whose set has the same 128-bit digest."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in range(2)]
+    sets = members.groupBy(F.col("owner").alias("twin")).agg(
+        F.count("*").alias("size"), F.array(*digest).alias("digest")
+    )
+    least = sets.groupBy("size", "digest").agg(F.min("twin").alias("owner"))
+    return lookup(sets, least, ["size", "digest"]).drop("digest")
 
 
 def _prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
@@ -87,8 +71,59 @@ def _prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
     )
     from_here = (F.col("rest") + F.col("count")) * threshold.denominator
     needed = F.col("size") * threshold.numerator
-    prefix = F.struct("reach", "rest", "size", "owner")
+    prefix = F.struct("size", "owner", "reach", "rest")
     return levels.groupBy("owner").agg(
         F.max(F.when(from_here > needed, prefix)).alias("small"),
         F.max(F.when(from_here >= needed, prefix)).alias("large"),
     )
+
+
+def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of an ``owner`` and a ``partner``, no smaller, whose prefixes overlap enough."""
+    described = entries.join(materialize(_prefixes(entries, threshold)), "owner")
+    small, large = F.col("small"), F.col("large")
+    in_prefix = [
+        described.where(F.col("reach").between(2, side["reach"])).select("item", side)
+        for side in (small, large)
+    ]
+    # Shared items are all counted up to where the first of the two prefixes ends. Beyond that, no
+    # more can be shared than that set has left.
+    unseen = F.when(small["reach"] <= large["reach"], small["rest"]).otherwise(large["rest"])
+    return (
+        tiled_join(*in_prefix, ["item"])
+        .where((small < large) & (small["owner"] != large["owner"]))
+        .where(_reaches(small["size"], large["size"], threshold))
+        .groupBy("small", "large")
+        .count()
+        .withColumn("sizes", small["size"] + large["size"])
+        .where(_is_similar(F.col("count") + unseen, threshold))
+        .select("small.owner", large["owner"].alias("partner"), "sizes")
+    )
+
+
+def _overlaps(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """Count the ``shared`` items of each pair by looking up the smaller set's in the larger."""
+    members = entries.select("owner", "item")
+    return (
+        tiled_join(candidates, members, ["owner"])
+        .join(members.toDF("partner", "item"), ["partner", "item"], "left_semi")
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _with_twins(similar: DataFrame, twins: DataFrame) -> DataFrame:
+    """Hand each result on to the twins of both its sets, and pair twins with each other."""
+    owner, partner, size = F.col("owner"), F.col("partner"), F.col("size")
+    identical = twins.where(F.col("twin") != owner).select(
+        owner, owner.alias("partner"), (2 * size).alias("sizes"), size.alias("shared")
+    )
+    pairs = stack(similar, identical.distinct())
+    for side, name in (("owner", "one"), ("partner", "other")):
+        pairs = tiled_join(twins.select("owner", "twin").toDF(side, name), pairs, [side])
+    return pairs.where((owner != partner) | (F.col("one") < F.col("other"))).select(
+        F.least("one", "other").alias("a"),
+        F.greatest("one", "other").alias("b"),
+        "shared",
+        ratio("shared", F.col("sizes") - F.col("shared")).alias("similarity"),
+    )
