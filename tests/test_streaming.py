@@ -107,6 +107,24 @@ def test_a_stream_may_start_before_any_file_has_come(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("job", [stream_daily_kpis, stream_first_copies])
+def test_a_batch_does_not_read_the_months_it_has_no_lines_for(spark, tmp_path, job):
+    lines = [line(1, "2024-01-05", "S", "P", 1), line(2, "2024-05-05", "S", "P", 1)]
+    data_dir = write_tables(tmp_path / "in", till_lines=lines, products=[("P", "Hat", Decimal(9))])
+    job(spark, data_dir, output_dir=str(tmp_path))
+    # January's saved lines are damaged on purpose, so that any attempt to read them fails.
+    [january] = tmp_path.glob("*/lines/**/sale_month=2024-01/*.parquet")
+    intact = january.read_bytes()
+    january.write_bytes(b"damaged")
+
+    deliver(data_dir, "till_lines", lines[1:])
+    deliver(data_dir, "till_lines", [])
+    job(spark, data_dir, output_dir=str(tmp_path), files_per_batch=1)
+    january.write_bytes(intact)
+    result = job(spark, data_dir, output_dir=str(tmp_path))
+    assert_matches_sql(result, catalog.sql_definition(job), data_dir)
+
+
 def test_an_instant_split_over_two_batches_counts_as_one(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", products=[("P", "Coat", Decimal(500))])
 

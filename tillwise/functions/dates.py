@@ -93,3 +93,8 @@ def report_period(run_date: Column) -> Column:
 def format_report_date(day: date | Column, style: str) -> Column:
     """A date as text in one of the ``DATE_STYLES``."""
     return F.date_format(F.lit(day).cast("date"), DATE_STYLES[style])
+
+
+def month_label(day: Column) -> Column:
+    """The month under which a line is stored: text like ``2024-11``, or ``undated``."""
+    return F.coalesce(format_report_date(day, "month"), F.lit("undated"))

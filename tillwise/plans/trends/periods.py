@@ -46,6 +46,7 @@ def kpi_history(lines: DataFrame, products: DataFrame) -> DataFrame:
         first_sightings(entering, "sales_code", "sales"),
         daily.select(*STORE_DAY, F.struct(daily.columns).alias("daily")),
     )
+    # A day has up to four rows here. The window's range frame gives each the sums of all four.
     year_so_far = Window.partitionBy("store_id", F.year("sale_day")).orderBy("sale_day")
     to_date = gains.withColumns(
         {name: or_zero(F.sum(name).over(year_so_far)) for name in ("revenue", "products", "sales")}
@@ -71,9 +72,9 @@ def roll_up_kpis(lines: DataFrame, products: DataFrame) -> DataFrame:
     of_chain = [["year", "month"], ["year"]]
 
     sold = product_sales(monthly, products, ["store_id", "month"]).select("*", year)
-    by_product = (
-        sold.groupingSets([[*g, "product_id"] for g in of_stores + of_chain], *group, "product_id")
-        .agg(F.sum("revenue").alias("revenue"), F.bool_or("matched").alias("matched"))
+    per_product = [[*grain, "product_id"] for grain in of_stores + of_chain]
+    by_product = sold.groupingSets(per_product, *group, "product_id").agg(
+        F.sum("revenue").alias("revenue"), F.bool_or("matched").alias("matched")
     )
     # A sale belongs to one store, so the chain's count is the sum of the stores' counts.
     store_sales = (

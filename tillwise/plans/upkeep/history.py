@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.functions.dates import RUN_HOUR, format_report_date, local_time
+from tillwise.functions.dates import RUN_HOUR, local_time, month_label, sale_day
 from tillwise.functions.numbers import total
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sinks.tables import SavedTable
@@ -16,8 +16,6 @@ from tillwise.sources.schemas import TABLES, ddl
 from tillwise.sources.tables import Tables
 from tillwise.storage import output_folder
 
-UNDATED = "undated"
-
 
 class SalesHistory:
     """The lines of all loads, and a ledger of the loads that are complete.
@@ -45,10 +43,9 @@ class SalesHistory:
             return
 
         start, end = local_time(received_from), local_time(received_before)
-        month = F.coalesce(format_report_date(F.col("sale_date"), "month"), F.lit(UNDATED))
-        new = lines.where((received >= start) & (received < end)).withColumn("sale_month", month)
+        new = lines.where((received >= start) & (received < end))
         # Rebalancing gives each month few files of even size, however many lines it has.
-        new = new.hint("rebalance", "sale_month")
+        new = new.withColumn("sale_month", month_label(sale_day())).hint("rebalance", "sale_month")
         self.lines.part("load_no", load_no).save(new, partition_by=["sale_month"])
         entry = self.spark.range(1, numPartitions=1).select(
             start.alias("received_from"), end.alias("received_before")

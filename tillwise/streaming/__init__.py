@@ -4,5 +4,7 @@ Each reads the files that have arrived in its input tables since it last ran, up
 under ``output_dir``, and returns their content. Called again with the same folder, also after a
 crash, it goes on where it stopped and neither loses nor doubles input.
 
-Lines come weeks late and the report must still count them, so no job sets a watermark.
+Lines come weeks late and the report must still count them, so no job sets a watermark. State
+that grows with the stores and the calendar is left to Spark's state store. State that grows with
+the lines is kept in tables, of which a batch reads only the part that concerns it.
 """

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import total
+from tillwise.operators.filters import having
 from tillwise.operators.joins import stack
 from tillwise.plans.intake.files import records_of, rejects_of, rows_of
 from tillwise.sources.files import file_checks, is_file
 from tillwise.sources.schemas import LINE_COLUMNS, SALES_FILE
 from tillwise.sources.tables import Tables
-from tillwise.streaming.runs import StreamRun, first_occurrences
+from tillwise.streaming.line_log import LineLog
+from tillwise.streaming.runs import StreamRun
 
 _SALES = (
     "file_path string, source_row bigint, sales_code bigint, sale_date timestamp_ntz, "
@@ -24,11 +26,12 @@ _LEDGER = (
 )
 
 
-def first_copies(lines: DataFrame) -> DataFrame:
-    """Each coded line once. A line without a sale code cannot be recognised, so it always stays."""
-    lines = lines.select(*LINE_COLUMNS)
-    is_coded = F.col("sales_code").isNotNull()
-    return stack(first_occurrences(lines.where(is_coded)), lines.where(~is_coded))
+def first_copies(lines: DataFrame, already_kept: DataFrame) -> DataFrame:
+    """Each new coded line once. A line without a sale code cannot be recognised, so it stays."""
+    lines, line = lines.select(*LINE_COLUMNS), F.struct(*LINE_COLUMNS).alias("line")
+    coded = having(lines, "sales_code").distinct().select(line)
+    unseen = coded.join(already_kept.select(line), "line", "left_anti").select("line.*")
+    return stack(unseen, lines.where(F.col("sales_code").isNull()))
 
 
 def unseen_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -65,10 +68,15 @@ def stream_first_copies(
 ) -> DataFrame:
     """Keep a copy of the sales without the lines scanned or uploaded twice, however far apart."""
     run = StreamRun(spark, output_dir, "first_copies")
-    kept = first_copies(Tables(spark, data_dir).stream("till_lines", files_per_batch))
-    table = run.table("lines", kept.schema)
-    run.catch_up(kept, table.write)
-    return table.read()
+    kept = LineLog(run)
+
+    def keep_new(lines: DataFrame, batch_id: int) -> None:
+        same_sales = kept.earlier_like(having(lines, "sales_code"), "sales_code", batch_id)
+        kept.append(first_copies(lines, same_sales), batch_id)
+
+    lines = Tables(spark, data_dir).stream("till_lines", files_per_batch)
+    run.catch_up(lines.select(*LINE_COLUMNS), keep_new)
+    return kept.read().select(*LINE_COLUMNS)
 
 
 def stream_file_intake(

@@ -5,40 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import as_double, average_ticket, total
-from tillwise.operators.filters import having
+from tillwise.functions.numbers import as_double
 from tillwise.operators.joins import lookup, stack
-from tillwise.operators.kpis import STORE_DAY, store_revenue
+from tillwise.operators.kpis import STORE_DAY, kpis_by, store_revenue
 from tillwise.operators.periods import store_lines_by_day
-from tillwise.operators.pricing import with_revenue
 from tillwise.operators.rankings import named_revenue, rank_stores
 from tillwise.sources.tables import Tables
-from tillwise.streaming.runs import StreamRun, first_occurrences
+from tillwise.streaming.line_log import LineLog
+from tillwise.streaming.runs import StreamRun
 
+_DAILY_KPIS = (
+    "store_id string, sale_day date, revenue double, distinct_products bigint, "
+    "distinct_sales bigint, avg_ticket double"
+)
 
-def running_daily_kpis(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The KPIs of each store and calendar day with a match, as an aggregate over a stream.
 
-    A stream cannot count distinct values. So a store day's products and sale codes are let
-    through once each and then simply counted. The state holds one small entry per value, spread
-    over all tasks, rather than one growing set per store day.
-    """
-    dated = store_lines_by_day(lines)
-    matched = with_revenue(dated, products, how="inner").select(*STORE_DAY, "matched", "revenue")
-    values = [having(dated, name).select(*STORE_DAY, name) for name in ("product_id", "sales_code")]
-    return (
-        stack(matched, first_occurrences(stack(*values)))
-        .groupBy(*STORE_DAY)
-        .agg(
-            total("revenue").cast("double").alias("revenue"),
-            F.count("product_id").alias("distinct_products"),
-            F.count("sales_code").alias("distinct_sales"),
-            F.bool_or("matched").alias("matched"),
-        )
-        .where("matched")
-        .drop("matched")
-        .withColumn("avg_ticket", average_ticket("revenue", "distinct_sales"))
-    )
+def store_day_kpis(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The KPIs of each store and ``sale_day`` with a match."""
+    kpis = kpis_by(lines, products, STORE_DAY).where("matched")
+    return kpis.withColumn("revenue", as_double("revenue"))
 
 
 def rank_years(revenue: DataFrame, stores: DataFrame) -> DataFrame:
@@ -62,11 +47,19 @@ def stream_daily_kpis(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep every store's daily KPIs current, correcting past days when late lines come."""
+    """Keep every store's daily KPIs current, correcting past days when late lines come.
+
+    Each batch works out anew, and upserts, just the store days that it has lines for.
+    """
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, "daily_kpis")
-    changes = running_daily_kpis(tables.stream("till_lines", files_per_batch), tables.products)
-    kpis = run.table("kpis", changes.schema, keys=STORE_DAY)
-    run.catch_up(changes, kpis.write, mode="update")
+    log, kpis = LineLog(run), run.table("kpis", _DAILY_KPIS, keys=STORE_DAY)
+
+    def upsert(lines: DataFrame, batch_id: int) -> None:
+        new = log.append(lines, batch_id)
+        whole_days = stack(new, log.earlier_like(new, "store_id", batch_id))
+        kpis.write(store_day_kpis(whole_days, tables.products), batch_id)
+
+    run.catch_up(store_lines_by_day(tables.stream("till_lines", files_per_batch)), upsert)
     return kpis.read()
 
 

@@ -6,12 +6,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.session import ship_task_code
 from tillwise.sinks.tables import SavedTable
 from tillwise.storage import materialize, output_folder
 
@@ -39,22 +37,6 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Let each distinct row of a stream through once, however far apart its copies arrive.
-
-    On a stream, ``dropDuplicates`` shuffles every copy to the one task that holds the row's state.
-    Each task therefore thins out its own copies first, in case one row makes up much of the input.
-    """
-    ship_task_code()
-    return stream.mapInArrow(_without_copies, stream.schema).dropDuplicates()
-
-
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        yield from rows.aggregate([]).to_batches()
-
-
 @dataclass(frozen=True)
 class StreamTable:
     """A table that a stream writes batch by batch.
@@ -69,13 +51,13 @@ class StreamTable:
     schema: StructType
     keys: Sequence[str] = ()
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append or upsert a batch's rows. Returns what was saved for this batch."""
         rows = rows.select(*self.schema.names)
         if self.keys and batch_id > 0 and batch_id % BATCHES_PER_SNAPSHOT == 0:
             earlier = self.read(before=batch_id).withColumn("batch", F.lit(0))
             rows = self._latest(rows.withColumn("batch", F.lit(1)).unionByName(earlier))
-        return self.saved.part("batch", batch_id).save(rows).drop("batch")
+        return self.saved.part("batch", batch_id).save(rows, partition_by).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows: as they are now, or as they were before the given batch."""
