@@ -190,7 +190,8 @@ def test_a_missing_address_is_refused(setting, address):
 def test_a_missing_column_is_refused_before_anything_is_written(spark, small_chain, tmp_path):
     tables = Tables(spark, small_chain)
     for name in ("till_lines", "products", "stores", "recipients"):
-        tables.read(name).drop("email").write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+        lacking = tables.read(name).drop("received_at", "email")
+        lacking.write.parquet(f"{tmp_path}/in/{name}.parquet")
     with pytest.raises(ValueError, match="recipients lacks the columns email"):
         run.daily_report_run(spark, str(tmp_path / "in"), output_dir=str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

@@ -51,7 +51,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_load_that_stopped_before_its_ledger_entry_is_redone(spark, messy_chain, tmp_path):
-    lines, history = Tables(spark, messy_chain).lines, SalesHistory(spark, str(tmp_path))
+    lines, history = Tables(spark, messy_chain).received_lines, SalesHistory(spark, str(tmp_path))
     history.load(lines, at("2024-06-01"))
     first_load = history.read().count()
     unfinished = lines.withColumn("sale_month", F.lit("2024-06"))
@@ -71,7 +71,8 @@ def test_a_rerun_doubles_nothing(spark, messy_chain, tmp_path, job):
 
 
 def test_merging_the_same_corrections_again_changes_nothing(spark, messy_chain, tmp_path):
-    merged = sale_corrections_merge(spark, messy_chain, output_dir=str(tmp_path))
+    sale_corrections_merge(spark, messy_chain, output_dir=str(tmp_path))
+    merged = SavedTable.under(spark, str(tmp_path), "corrected_sales").read()
     corrections = Tables(spark, messy_chain).read("sale_corrections")
     assert rows(apply_corrections(merged, corrections)) == rows(merged)
     set_aside = SavedTable.under(spark, str(tmp_path), "ignored_corrections").read()

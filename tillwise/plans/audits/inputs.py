@@ -126,7 +126,7 @@ def repeated_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies that arrived together point to the till, copies with several ``arrivals`` to the upload.
     """
     tables = Tables(spark, data_dir)
-    return repeated_lines(tables.lines, tables.products)
+    return repeated_lines(tables.received_lines, tables.products)
 
 
 def sale_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,7 +156,7 @@ def revenue_reconciliation(
 def missed_daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the sales that never reach a daily report: they carry a time of day or come late."""
     tables = Tables(spark, data_dir)
-    return missed_by_month(tables.lines, tables.products)
+    return missed_by_month(tables.received_lines, tables.products)
 
 
 def snapshot_drift(
@@ -164,7 +164,7 @@ def snapshot_drift(
 ) -> DataFrame:
     """Show which month-end reports of the report date's year were changed by lines sent later."""
     tables = Tables(spark, data_dir)
-    return month_end_drift(tables.lines, tables.products, report_date.year)
+    return month_end_drift(tables.received_lines, tables.products, report_date.year)
 
 
 def revenue_at_sale_price(

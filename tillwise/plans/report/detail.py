@@ -68,8 +68,8 @@ def snapshot_archive(
         save_snapshot(inputs, day, archive)
 
     for day in (report_date - timedelta(days=1), report_date):
-        save(day, tables.lines.where(F.col("received_at") < arrival_deadline(day)))
-    save(report_date, tables.lines)
+        save(day, tables.received_lines.where(F.col("received_at") < arrival_deadline(day)))
+    save(report_date, tables.received_lines)
 
     return (
         line_revenue(archive.read())

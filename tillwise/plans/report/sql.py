@@ -218,9 +218,9 @@ SELECT source_row, store_id, email,
        failed_attempts, sent_at
 FROM tried"""
 
-DAILY_LINES_SQL = f"SELECT * FROM till_lines WHERE {DAILY}"
+DAILY_LINES_SQL = f"SELECT {_LINE} FROM till_lines WHERE {DAILY}"
 
-YTD_LINES_SQL = f"SELECT * FROM till_lines WHERE {YTD}"
+YTD_LINES_SQL = f"SELECT {_LINE} FROM till_lines WHERE {YTD}"
 
 MANAGED_LINES_SQL = f"""
 SELECT {_LINE} FROM till_lines

@@ -257,7 +257,7 @@ def attachment_check(
 def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each morning run that had new lines to read: what it reports on, and how many were new."""
     run_date = F.date_add(dates.first_report_after(F.col("received_at")), 1)
-    lines = Tables(spark, data_dir).lines
+    lines = Tables(spark, data_dir).received_lines
     runs = lines.groupBy(run_date.alias("run_date")).agg(F.count("*").alias("new_lines"))
     covered = runs.withColumn("covers", dates.report_period(F.col("run_date")))
     labels = [

@@ -80,7 +80,7 @@ def sales_history_load(
     A load that is already complete adds nothing, so the latest night's is simply asked for again
     before going on. Returns the lines, units and stores of each sale month and load.
     """
-    lines = Tables(spark, data_dir).lines
+    lines = Tables(spark, data_dir).received_lines
     history = SalesHistory(spark, output_folder(spark, output_dir))
     night_before = datetime.combine(report_date, time(RUN_HOUR))
     last_night = night_before + timedelta(days=1)

@@ -27,18 +27,18 @@ def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
     """Replace all lines of each corrected sale by those of its latest correction.
 
     An empty list of lines voids the sale, and a sale that ``lines`` lacks is inserted. New lines
-    carry their ``correction_id``. Applying the same corrections again changes nothing.
+    carry their ``correction_id``, and count as received when the correction was made. Applying
+    the same corrections again changes nothing.
     """
     usable = having(corrections, *_NEEDED_IN_A_CORRECTION)
-    content = F.struct("correction_id", "sale_date", "new_lines")
+    content = F.struct("correction_id", "corrected_at", "sale_date", "new_lines")
     latest = usable.groupBy(*SALE_KEY).agg(
         F.max_by(content, F.struct("corrected_at", "correction_id")).alias("latest")
     )
-    restated = latest.select(
-        *SALE_KEY, "latest.correction_id", "latest.sale_date", F.inline("latest.new_lines")
-    )
+    restated = latest.select(*SALE_KEY, "latest.*", F.inline("latest.new_lines"))
+    restated = restated.withColumnRenamed("corrected_at", "received_at")
     untouched = lookup(lines, latest.select(*SALE_KEY), SALE_KEY, "left_anti")
-    return stack(untouched, restated).select(*LINE_COLUMNS, "correction_id")
+    return stack(untouched, restated).select(*LINE_COLUMNS, "received_at", "correction_id")
 
 
 def sale_corrections_merge(
@@ -49,8 +49,8 @@ def sale_corrections_merge(
     corrections = tables.read("sale_corrections")
     set_aside = SavedTable.under(spark, output_dir, "ignored_corrections")
     set_aside.save(ignored_corrections(corrections))
-    merged = apply_corrections(tables.lines, corrections)
-    return SavedTable.under(spark, output_dir, "corrected_sales").save(merged)
+    merged = apply_corrections(tables.received_lines, corrections)
+    return SavedTable.under(spark, output_dir, "corrected_sales").save(merged).drop("received_at")
 
 
 def priced_lines(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

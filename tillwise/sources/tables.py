@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -57,9 +58,11 @@ class Tables:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
+        """A table with all its declared columns, or with just the named ones."""
         rows = self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
-        return conform(rows, TABLES[name], name)
+        schema = TABLES[name]
+        return conform(rows, {column: schema[column] for column in columns or schema}, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first, including those that arrive later."""
@@ -79,6 +82,12 @@ class Tables:
 
     @cached_property
     def lines(self) -> DataFrame:
+        """The sales lines. Most jobs ask no more of them, so ``received_at`` may be absent."""
+        return self.read("till_lines", LINE_COLUMNS)
+
+    @cached_property
+    def received_lines(self) -> DataFrame:
+        """The sales lines with their ``received_at``."""
         return self.read("till_lines")
 
     @cached_property
