@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ from tillwise.session import ship_task_code
 from tillwise.storage import materialize
 
 DAMPING = 0.85
+_JUMP = 1 - DAMPING
 
 _BATCHES_PER_CONTRACTION = 100
-_STEPS_PER_PASS = 7
+_STEPS_PER_PASS = 8
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -96,10 +97,9 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def weighted_pagerank(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """``node_degrees`` with a ``score`` that is within ``tolerance`` of the true one, relatively.
 
-    The iteration runs on each node's score per unit of link weight. In those terms a step shrinks
-    the largest error by the damping factor, so the last step's largest change proves when to stop.
-    Links run both ways, which also allows the over-relaxed steps of Golub and Varga (1961): they
-    shrink the error by 0.56 where plain steps promise only 0.85.
+    Every score is a sum of shares of the nodes' random jumps. So once a plain step would change no
+    score by more than ``tolerance`` times one jump, all are proven close enough. Links run both
+    ways, which allows Chebyshev acceleration (Golub and Varga, 1961): about a third of the steps.
     """
     nodes = materialize(node_degrees(links))
     node_count, all_weight = nodes.agg(F.count("*"), F.sum("link_weight")).first()
@@ -109,37 +109,41 @@ def weighted_pagerank(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     # A weightless loop hands each node its own last values, so that a step needs only one join.
     loops = nodes.select("node", "node", F.lit(0))
     edges = materialize(_both_ways(links).union(loops).toDF("node", "target", "weight"))
-    start = (1 - DAMPING) / F.col("link_weight") + DAMPING * node_count / all_weight
+    # A node's value is its score per unit of link weight, scaled so that scores average 1.
+    start = _JUMP / F.col("link_weight") + DAMPING * node_count / all_weight
     state = nodes.select("node", start.alias("value"), start.alias("previous"))
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            state = _pagerank_step(edges, state)
+    relaxations, largest_change = _chebyshev_relaxations(), math.inf
+    while largest_change > tolerance * _JUMP:
+        for relaxation in islice(relaxations, _STEPS_PER_PASS):
+            state = _pagerank_step(edges, state, relaxation)
         state = materialize(state)
-        change = F.abs(F.col("estimate") - F.col("previous"))
-        largest_change, least = state.agg(F.max(change), F.min("estimate")).first()
-        error = largest_change * DAMPING / (1 - DAMPING)
-        if error <= tolerance * (least - error):
-            break
-    score = F.col("estimate") * F.col("link_weight") / node_count
+        largest_change = state.agg(F.max("change")).first()[0]
+    score = F.col("score") / node_count
     return nodes.join(state, "node").select(*nodes.columns, score.alias("score"))
 
 
-def _pagerank_step(edges: DataFrame, state: DataFrame) -> DataFrame:
+def _chebyshev_relaxations() -> Iterator[float]:
+    yield 1.0
+    relaxation = 2.0
+    while True:
+        relaxation = 1 / (1 - DAMPING**2 * relaxation / 4)
+        yield relaxation
+
+
+def _pagerank_step(edges: DataFrame, state: DataFrame, relaxation: float) -> DataFrame:
     def own(name: str) -> Column:
         return F.max(F.when(F.col("weight") == 0, F.col(name)))
 
-    inflow = F.sum(F.col("weight") * F.col("value"))
-    estimate = (1 - DAMPING + DAMPING * inflow) / F.sum("weight")
-    relaxation = 2 / (1 + math.sqrt(1 - DAMPING**2))
+    score, weight = _JUMP + DAMPING * F.sum(F.col("weight") * F.col("value")), F.sum("weight")
     # As in `lookup`, but over all cores: few nodes can have many links.
     cores = state.sparkSession.sparkContext.defaultParallelism
-    spread = state.repartition(cores, F.xxhash64("node"))
     return (
-        edges.join(spread, "node")
+        edges.join(state.repartition(cores, F.xxhash64("node")), "node")
         .groupBy(F.col("target").alias("node"))
         .agg(
-            estimate.alias("estimate"),
-            (own("previous") + relaxation * (estimate - own("previous"))).alias("value"),
+            score.alias("score"),
+            F.abs(score - own("value") * weight).alias("change"),
+            (own("previous") + relaxation * (score / weight - own("previous"))).alias("value"),
             own("value").alias("previous"),
         )
     )

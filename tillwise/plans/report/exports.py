@@ -83,25 +83,26 @@ def export_store_workbooks(
     )
 
 
-def save_rankings(
-    named: DataFrame, report_date: date, output_dir: str, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Rank stores by revenue in each period, and return the rankings as saved."""
-    ranked = rank_stores(named, "revenue", [*scope, "period"])
+def publish_rankings(
+    named: DataFrame, report_date: date, output_dir: str, chains: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Rank stores by revenue in each period; returns the saved rankings and their manifest.
+
+    ``chains`` holds the scope columns of each chain reported on, where there are several.
+    """
+    scope = [] if chains is None else chains.columns
     path = naming.ranking_workbook_path(report_date, F.col("period"), scope)
-    rankings = ranked.select(
+    ranked = rank_stores(named, "revenue", [*scope, "period"]).select(
         *scope, "period", "position", *_RANKING_COLUMNS, path.alias("file_path")
     )
-    return dated_table(named.sparkSession, output_dir, "rankings", report_date).save(rankings)
+    rankings = dated_table(named.sparkSession, output_dir, "rankings", report_date).save(ranked)
+    return rankings, export_ranking_workbooks(rankings, report_date, output_dir, chains)
 
 
 def export_ranking_workbooks(
     rankings: DataFrame, report_date: date, output_dir: str, chains: DataFrame | None = None
 ) -> DataFrame:
-    """Write both periods' workbooks, an empty period's too, and return the saved manifest.
-
-    ``chains`` holds the scope columns of each chain reported on, where there are several.
-    """
+    """Write both periods' workbooks, an empty period's too, and return the saved manifest."""
     spark = rankings.sparkSession
     chains = spark.range(1, numPartitions=1).select() if chains is None else chains
     keys = [*chains.columns, "period"]
@@ -143,10 +144,8 @@ def ranking_workbooks(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the board's daily and year-to-date revenue rankings; returns the rows of both."""
-    output_dir = output_folder(spark, output_dir)
     named = listed_revenue(Tables(spark, data_dir), report_date)
-    rankings = save_rankings(named, report_date, output_dir)
-    export_ranking_workbooks(rankings, report_date, output_dir)
+    rankings, _ = publish_rankings(named, report_date, output_folder(spark, output_dir))
     return rankings.select(
         "period", "position", "store_id", "store_name", as_double("revenue"), "file_path"
     )

@@ -66,29 +66,25 @@ def daily_report(
     def save(name: str, rows: DataFrame) -> DataFrame:
         return exports.dated_table(spark, output_dir, name, report_date).save(rows)
 
-    def figures() -> tuple[DataFrame, ...]:
-        kpis = materialize(kpis_by_period(inputs.lines, inputs.products, report_date, scope))
-        wide = side_by_side(kpis, scope)
-        scorecard = save("scorecard", score_stores(inputs, wide, targets))
-        named = named_revenue(kpis, inputs.stores, scope)
-        rankings = exports.save_rankings(named, report_date, output_dir, scope)
-        manifest = exports.export_ranking_workbooks(rankings, report_date, output_dir, chains)
-        return wide, scorecard, rankings, manifest.withColumn("store_id", F.lit(BOARD))
-
-    def details() -> tuple[DataFrame, ...]:
-        archive = SavedTable.under(spark, output_dir, "sales_detail")
-        detail = save_snapshot(inputs, report_date, archive)
-        return detail, exports.export_store_workbooks(detail, report_date, output_dir, scope)
-
-    from_figures, from_details = run_together(spark, figures, details)
-    wide, scorecard, rankings, board_manifest = from_figures
-    detail, store_manifest = from_details
+    archive = SavedTable.under(spark, output_dir, "sales_detail")
+    kpis, detail = run_together(
+        spark,
+        lambda: materialize(kpis_by_period(inputs.lines, inputs.products, report_date, scope)),
+        lambda: save_snapshot(inputs, report_date, archive),
+    )
+    wide, named = side_by_side(kpis, scope), named_revenue(kpis, inputs.stores, scope)
+    scorecard, store_manifest, (rankings, board_manifest) = run_together(
+        spark,
+        lambda: save("scorecard", score_stores(inputs, wide, targets)),
+        lambda: exports.export_store_workbooks(detail, report_date, output_dir, scope),
+        lambda: exports.publish_rankings(named, report_date, output_dir, chains),
+    )
 
     messages = stack(
         compose_for_managers(inputs, wide, report_date, targets, mail.sign_off),
-        compose_for_board(inputs, rankings, report_date, mail.sign_off),
+        compose_for_board(inputs, named, report_date, mail.sign_off),
     )
-    manifest = stack(store_manifest, board_manifest)
+    manifest = stack(store_manifest, board_manifest.withColumn("store_id", F.lit(BOARD)))
     outbox = save("outbox", assemble_outbox(messages, manifest, mail, scope))
     return DailyReport(scorecard, detail, rankings, store_manifest, outbox)
 
