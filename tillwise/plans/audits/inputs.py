@@ -98,7 +98,11 @@ def conflicting_codes(lines: DataFrame) -> DataFrame:
 
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the four report inputs for nulls, repeats and stray spaces."""
+    """A health check of the report's four inputs, with one row per column.
+
+    ``top_count`` is how often the commonest value occurs, which shows repeated ids and hot keys.
+    ``padded_count`` counts text that is empty or has a space at either end, and so will not match.
+    """
     tables = Tables(spark, data_dir)
     profiles = [
         profile_columns(tables.read(name)).select(F.lit(name).alias("table_name"), "*")
@@ -108,9 +112,10 @@ def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the store and product ids in sales that the lists lack, and suggest the intended id.
+    """List the ids on sales lines that are in neither the register nor the price list.
 
-    A suggestion is a listed id that differs only in surrounding spaces and ASCII case.
+    The report leaves their revenue out without a word. A ``suggestion`` is a listed id that
+    differs only in surrounding spaces and ASCII case.
     """
     tables = Tables(spark, data_dir)
     found = [
@@ -121,14 +126,18 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lines that were scanned or uploaded twice, and the revenue that the copies add.
+    """Show by how much lines that were scanned or uploaded twice inflate revenue.
 
-    Copies that arrived together point to the till, copies with several ``arrivals`` to the upload.
+    There is a row per group of equal lines. Copies that arrived together point to the till, copies
+    with several ``arrivals`` to the upload.
     """
     tables = Tables(spark, data_dir)
     return repeated_lines(tables.received_lines, tables.products)
 
 
 def sale_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sale codes used by several stores or on several days, which distort sale counts."""
+    """List the codes that cannot stand for one sale, since they span stores or days.
+
+    A store that reuses a code has two sales counted as one, which lifts its average ticket.
+    """
     return conflicting_codes(Tables(spark, data_dir).lines)

@@ -81,11 +81,20 @@ def audit_deliveries(mail_log: DataFrame) -> DataFrame:
 def recipient_coverage(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Cross-check register, mailing list and sales for reports that reach nobody or are empty."""
+    """Check that every store has someone to report to and something to report.
+
+    A store's ``finding`` is the first that applies of ``unlisted``, ``no_recipient``,
+    ``no_address``, ``no_sales`` and ``ok``.
+    """
     tables = Tables(spark, data_dir)
     return coverage_findings(tables.lines, tables.stores, tables.recipients, report_date)
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each morning's mailing for addressees who were missed, failed or mailed twice."""
+    """Sum up the mailer's log with one row per morning.
+
+    Addressees were ``delivered`` to (``doubled`` if more than once), stayed ``undelivered``
+    despite attempts, or were ``skipped``: mailed on an earlier morning but not even tried on this
+    one.
+    """
     return audit_deliveries(Tables(spark, data_dir).read("mail_log"))

@@ -146,15 +146,21 @@ def restate_revenue(
 def revenue_reconciliation(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Account for every year-to-date line, to explain why sales, ranking and scorecards differ.
+    """Trace the year's lines into six buckets, to show where each report loses some.
 
-    The board's ranking holds the last three buckets; the listed stores' scorecards hold the last.
+    A line is in the first that applies of ``no_store``, ``unknown_product``, ``unlisted_store``,
+    ``unmanaged_store``, ``idle_store`` and ``reported``. The board's ranking holds the last three;
+    the listed stores' scorecards hold only the last.
     """
     return reconcile(Tables(spark, data_dir).report_inputs(), report_date)
 
 
 def missed_daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the sales that never reach a daily report: they carry a time of day or come late."""
+    """Show how much each store's daily reports understated it, month by month.
+
+    A daily report cannot count a line that is ``timed``, that is, not stamped at midnight, nor one
+    that is ``late``, that is, received after the next morning's run.
+    """
     tables = Tables(spark, data_dir)
     return missed_by_month(tables.received_lines, tables.products)
 
@@ -162,7 +168,11 @@ def missed_daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_drift(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Show which month-end reports of the report date's year were changed by lines sent later."""
+    """Show which month-end reports of the report date's year no longer hold.
+
+    A store has a row for each month end whose year to date gained lines after its report had gone
+    out, with revenue and sales as ``reported`` then and as ``final`` now.
+    """
     tables = Tables(spark, data_dir)
     return month_end_drift(tables.received_lines, tables.products, report_date.year)
 
@@ -170,9 +180,10 @@ def snapshot_drift(
 def revenue_at_sale_price(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Restate year-to-date revenue at the price in force when each line was sold.
+    """Show how far pricing the whole year at today's list moves each store's revenue.
 
-    The report prices the whole year at today's list; this shows how far that moves each store.
+    ``current_revenue`` is the report's figure. ``historic_revenue`` uses the price that held at
+    each sale, and leaves out the ``unpriced_lines`` for which none did.
     """
     tables = Tables(spark, data_dir)
     return restate_revenue(tables.lines, tables.products, tables.read("price_edits"), report_date)

@@ -36,5 +36,8 @@ def sample_sales(lines: DataFrame, size: int = SALES_PER_STORE, seed: int = 0) -
 def audit_sample(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE, seed: int = 0
 ) -> DataFrame:
-    """Draw twenty year-to-date sales per store for auditors to check against receipts."""
+    """Choose twenty of each store's sales of the year for a spot check against the receipts.
+
+    The same data and ``seed`` always give the same choice, so an auditor can verify the draw.
+    """
     return sample_sales(filter_ytd(Tables(spark, data_dir).lines, report_date), seed=seed)

@@ -109,9 +109,10 @@ def monthly_bestsellers(lines: DataFrame) -> DataFrame:
 def approx_distinct_rollup(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Save a small summary per store and month, and estimate distinct counts from those alone.
+    """Approximate distinct products and sales by store and year, and for the chain.
 
-    Distinct counts do not add up, but sketches do, so any further span needs no pass over sales.
+    A small sketch per store and month is saved, and all answers come from those. Distinct counts
+    do not add up, but sketches do, so any further span needs no pass over the sales.
     """
     summaries = monthly_summaries(Tables(spark, data_dir).lines)
     saved = SavedTable.under(spark, output_dir, "monthly_sketches").save(summaries)
@@ -119,11 +120,17 @@ def approx_distinct_rollup(
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the chain's monthly median and upper tickets, to judge the average-ticket target."""
+    """Approximate how large the chain's middling, large and very large sales are each month.
+
+    Set beside the average-ticket target, they show whether it is within a typical sale's reach.
+    """
     tables = Tables(spark, data_dir)
     return monthly_ticket_quantiles(tables.lines, tables.products)
 
 
 def approx_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each month's most frequently sold products, with line counts of bounded error."""
+    """Pick out each month's heavy hitters: products on half a percent or more of its lines.
+
+    None is missed. ``approx_lines`` is off by less than a thousandth of the month's lines.
+    """
     return monthly_bestsellers(Tables(spark, data_dir).lines)

@@ -69,9 +69,11 @@ def load_feed(feed: DataFrame, output_dir: str) -> DataFrame:
 def till_feed_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Parse raw till records, load the good ones and quarantine the rest with a reason.
+    """Take in the tills' comma-separated records as typed lines.
 
-    A record is known by its ``feed_id``, so neither a redelivery nor a rerun adds it twice.
+    Returns each record's ``status``: ``accepted``, or the first fault for which it was quarantined
+    with its raw text. A record is known by its ``feed_id``, so neither a redelivery nor a rerun
+    adds it twice.
     """
     feed = Tables(spark, data_dir).read("till_feed")
     loaded = load_feed(feed, output_folder(spark, output_dir))

@@ -59,14 +59,22 @@ def load_files(files: DataFrame, file_name: str, table: str, output_dir: str | N
 
 
 def source_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every handed-in file: can it be read, and do its headers give the needed columns?"""
+    """Tell franchises what is wrong with their files before anything is loaded.
+
+    A file is ``ok``, ``unreadable``, has ``colliding_columns`` or ``missing_columns``, or is
+    ``ignored`` because it is none of the four inputs.
+    """
     return check_files(Tables(spark, data_dir).source_files)
 
 
 def ingest_sales_workbooks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load all sales workbooks into one typed table, whatever their layout and date form."""
+    """Turn every franchise's ``sales.xlsx`` into typed rows of one saved table.
+
+    Columns may stand in any order, and dates may be day serials or text. A row whose code, date or
+    quantity cannot be read is quarantined. ``source_row`` leads back to the row in its sheet.
+    """
     files = Tables(spark, data_dir).source_files
     return load_files(files, SALES_FILE, "franchise_sales", output_dir)
 
@@ -74,9 +82,10 @@ def ingest_sales_workbooks(
 def ingest_product_workbooks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load all product workbooks into one price list, with prices in exact cents.
+    """Turn every franchise's ``products.xlsx`` into rows of one saved price list.
 
-    ``id_rows`` says how often a file lists the row's product, because each listing earns revenue.
+    A price must be a number, and is rounded to the cent. ``id_rows`` says how often a file lists
+    the row's product, because each listing earns revenue.
     """
     files = Tables(spark, data_dir).source_files
     products = load_files(files, PRODUCTS_FILE, "franchise_products", output_dir)
@@ -95,9 +104,10 @@ def ingest_product_workbooks(
 def ingest_recipient_workbooks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load all mailing lists in file order, and mark the row that addresses each one's board.
+    """Turn every franchise's ``emails.xlsx`` into rows of one saved mailing list.
 
-    Only a list's first board row gets the message; later ones are ``unused``.
+    A row's ``kind`` is ``manager``, or ``board`` for its file's first board row. Later board rows
+    get no message and are ``unused``.
     """
     files = Tables(spark, data_dir).source_files
     recipients = load_files(files, RECIPIENTS_FILE, "franchise_recipients", output_dir)
@@ -114,6 +124,9 @@ def ingest_recipient_workbooks(
 def ingest_store_lists(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load all store-list CSV files into one table, binding each file's columns by header."""
+    """Turn every franchise's ``stores.csv`` into rows of one saved register.
+
+    Each file's own header decides which column is which. Text is kept exactly, and so are repeats.
+    """
     files = Tables(spark, data_dir).source_files
     return load_files(files, STORES_FILE, "franchise_stores", output_dir)

@@ -119,7 +119,11 @@ def folder_kpis(
     report_date: date = DEFAULT_REPORT_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Daily and year-to-date KPIs of every franchise store, straight from the raw workbooks."""
+    """Compute the franchise stores' KPIs without running their whole report.
+
+    Only a folder's sales and product workbooks are needed. There is a row for each store that sold
+    a listed product on the report date, with the day's and the year's KPIs side by side.
+    """
     records = records_of(Tables(spark, data_dir).source_files, SALES_FILE, PRODUCTS_FILE)
     quarantine = SavedTable.under(spark, output_dir, "folder_kpis_quarantine")
     quarantine.save(rejects_of(records, SALES_FILE, PRODUCTS_FILE))
@@ -136,11 +140,11 @@ def folder_report_run(
     targets: Targets = DEFAULT_TARGETS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run the whole daily report for every franchise folder; returns one row per folder.
+    """Do the morning run for all franchises at once, starting from their handed-in files.
 
-    A folder with a missing or unsound file is ``rejected`` and stops no other; the quarantine
+    A folder with a missing or unsound file is ``rejected`` and holds up no other; the quarantine
     says why. Each franchise's workbooks go to a folder of its own, and all messages are published
-    together, last.
+    together, last. Returns an outline of each folder's report.
     """
     report_date, output_dir = report_date_of(run_date), output_folder(spark, output_dir)
     files = Tables(spark, data_dir).source_files

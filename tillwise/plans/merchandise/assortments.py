@@ -65,7 +65,10 @@ def assortment_gaps(
     report_date: date = DEFAULT_REPORT_DATE,
     targets: Targets = DEFAULT_TARGETS,
 ) -> DataFrame:
-    """Name the widely sold products that would lift each store to the annual diversity target."""
+    """Give each store that is short of the annual diversity target a list of what to stock.
+
+    The list is as long as the store's ``shortfall``, and starts with what most other stores sell.
+    """
     tables = Tables(spark, data_dir)
     sold = assortments(filter_ytd(tables.lines, report_date), tables.stores)
     return gap_fillers(sold, tables.products, tables.stores, targets.ytd.distinct_products)
@@ -74,9 +77,10 @@ def assortment_gaps(
 def similar_stores(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Find the pairs of stores that share at least half of their year-to-date assortments.
+    """Pair up the stores whose ranges overlap by at least half this year.
 
-    Such stores can fairly be compared. No pair is missed, and ``similarity`` is exact.
+    Their results can fairly be held against each other. ``similarity`` is the number of products
+    that both sell over the number that either does. It is exact, and no pair is missed.
     """
     tables = Tables(spark, data_dir)
     sold = assortments(filter_ytd(tables.lines, report_date), tables.stores)

@@ -87,27 +87,33 @@ def families(baskets: Baskets) -> DataFrame:
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products bought together, to raise the average ticket through cross-selling.
+    """List the pairs of products that share five or more baskets, as hints for cross-selling.
 
-    A lift above 1 means that the two meet in more baskets than chance would put them in.
+    ``confidence_ab`` is the share of A's baskets that also hold B. A ``lift`` above 1 means that
+    the two meet more often than chance would have it.
     """
     return pair_statistics(baskets_of(Tables(spark, data_dir).lines))
 
 
 def frequent_outfits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sets of three or four products often bought in one sale, as candidates for bundles."""
+    """List the looks that customers put together: three or four products in ten or more baskets."""
     return outfits(baskets_of(Tables(spark, data_dir).lines))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group products into families connected by strong co-purchase links, for range planning.
+    """Partition the range into families of products that should be planned together.
 
-    A link must matter to both its products, so a bestseller does not tie everything together.
+    A family is connected by chains of co-purchase links, and named after its least product id. A
+    link must matter to both its products, so a bestseller does not tie everything together.
     """
     return families(baskets_of(Tables(spark, data_dir).lines))
 
 
 def anchor_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each product's PageRank among co-purchases, to find what baskets are built around."""
+    """Rank products by their weighted PageRank among co-purchases.
+
+    A high ``score`` marks a product that brings others into the basket, and so should never be out
+    of stock. The scores add up to 1.
+    """
     links = _frequent_pairs(baskets_of(Tables(spark, data_dir).lines))
     return weighted_pagerank(links).withColumnRenamed("node", "product_id")

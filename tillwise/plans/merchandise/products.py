@@ -123,7 +123,7 @@ def elasticities(lines: DataFrame, edits: DataFrame) -> DataFrame:
 def top_products_per_store(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """List each store's five best products by year-to-date revenue, and how much rests on them."""
+    """The five products that earn each store the most this year, and how much rests on them."""
     tables = Tables(spark, data_dir)
     return best_products(filter_ytd(tables.lines, report_date), tables.products)
 
@@ -131,18 +131,27 @@ def top_products_per_store(
 def product_abc_classes(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Class products by the chain's year-to-date revenue: A brings 80%, B the next 15%."""
+    """Sort the range into the vital few and the trivial many by this year's revenue.
+
+    Class A brings the first 80% of the chain's revenue, B the next 15% and C the rest.
+    """
     tables = Tables(spark, data_dir)
     return abc_classes(filter_ytd(tables.lines, report_date), tables.products)
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each product how much of what was sold came back, which net revenue hides."""
+    """Set each product's returns against its sales; in revenue they cancel out unseen.
+
+    Many ``returning_stores`` point to the product, a single one to the store.
+    """
     tables = Tables(spark, data_dir)
     return return_rates(tables.lines, tables.products)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how each product's sales respond to its price: -2 means 1% dearer, 2% fewer."""
+    """Estimate what a price change does to each product: -2 means 1% dearer sells 2% fewer.
+
+    A product needs eight weeks with sales at a known price, and at least two different prices.
+    """
     tables = Tables(spark, data_dir)
     return elasticities(tables.lines, tables.read("price_edits"))

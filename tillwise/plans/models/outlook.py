@@ -145,7 +145,10 @@ def _morning_features() -> Column:
 def revenue_forecast(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Forecast each listed store's daily revenue for the four weeks after the report date."""
+    """Project each listed store's revenue for each of the next 28 days.
+
+    Only days through the report date are used. A store that has never sold is projected at 0.
+    """
     tables = Tables(spark, data_dir)
     return forecast_revenue(tables.lines, tables.products, tables.stores, report_date)
 
@@ -157,7 +160,11 @@ def target_miss_risk(
     report_date: date = DEFAULT_REPORT_DATE,
     targets: Targets = DEFAULT_TARGETS,
 ) -> DataFrame:
-    """Predict each morning how likely every listed store is to miss that day's revenue target."""
+    """Give an early warning of the stores likely to stay under the daily revenue target.
+
+    Each of the 28 days after the report date gets the ``risk`` that its morning would have shown.
+    ``missed`` is the outcome by the lines at hand, for judging the model.
+    """
     tables = Tables(spark, data_dir)
     target = targets.daily.revenue
     return predict_misses(tables.lines, tables.products, tables.stores, report_date, target)

@@ -43,7 +43,10 @@ def group_peers(kpis: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
 def store_peer_groups(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Cluster stores into five peer groups by year-to-date KPIs, as a basis for fairer targets."""
+    """Divide the stores into five groups of their own kind, by this year's three KPIs.
+
+    One target cannot suit both a kiosk and a flagship; targets per ``peer_group`` can.
+    """
     tables = Tables(spark, data_dir)
     lines = having(filter_ytd(tables.lines, report_date), "store_id")
     return group_peers(kpis_by(lines, tables.products, ["store_id"]))

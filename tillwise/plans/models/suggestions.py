@@ -112,7 +112,7 @@ def _widely_sold(profiles: DataFrame, reach: DataFrame, count: int) -> DataFrame
 def product_suggestions(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Recommend ten products that each store has not sold yet, to widen its product diversity.
+    """Propose ten new products to each store, from what stores like it have sold.
 
     They are learned from the years before the report date's, so that year can show how they fare.
     """

@@ -59,7 +59,10 @@ def rank_on_each_kpi(kpis: DataFrame, stores: DataFrame) -> DataFrame:
 def board_summary(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """The best and worst store by revenue, and the chain's total, for the day and the year."""
+    """The directors' headline figures: who leads, who trails, and what the chain earned.
+
+    There is a row for the day and one for the year to date, unless no store is ranked in it.
+    """
     summary = summarize_revenue(listed_revenue(Tables(spark, data_dir), report_date))
     extremes = [
         column
@@ -76,9 +79,10 @@ def board_summary(
 def kpi_rankings(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Rank the stores on each of the three KPIs, for the day and the year to date.
+    """League tables for diversity and average ticket as well as revenue, by day and year.
 
-    Average tickets are compared as exact fractions, so equal ones tie and fall to the store id.
+    They give small stores something to compete on. Average tickets are compared as exact
+    fractions, so equal ones tie and fall to the store id.
     """
     tables = Tables(spark, data_dir)
     kpis = kpis_by_period(tables.lines, tables.products, report_date)

@@ -43,7 +43,10 @@ def save_snapshot(inputs: ReportInputs, report_date: date, archive: SavedTable)
 def ytd_sales_detail(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """The year-to-date sales lines of every managed store, with names and price."""
+    """The rows of the managers' workbooks as one table, so that any figure can be retraced.
+
+    It holds each year-to-date line of a listed, managed store once per price of its product.
+    """
     detail = sales_detail(Tables(spark, data_dir).report_inputs(), report_date)
     return detail.withColumn("unit_price", as_double("unit_price"))
 

@@ -130,7 +130,11 @@ def store_workbooks(
     report_date: date = DEFAULT_REPORT_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write every managed store's dated workbook of year-to-date sales; returns the manifest."""
+    """Export each managed store's sales of the year so far as a spreadsheet of its own.
+
+    Returns the manifest: per store, whether its workbook was ``written`` or ``rejected`` for its
+    name, where it lies, and how many files and rows it has.
+    """
     detail = sales_detail(Tables(spark, data_dir).report_inputs(), report_date)
     manifest = export_store_workbooks(detail, report_date, output_folder(spark, output_dir))
     return manifest.select("store_id", "status", "file_path", "file_count", "row_count")
@@ -143,7 +147,10 @@ def ranking_workbooks(
     report_date: date = DEFAULT_REPORT_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the board's daily and year-to-date revenue rankings; returns the rows of both."""
+    """Export the two revenue rankings that go to the board, one spreadsheet per period.
+
+    Returns the rows of both, each with its position and the path of its workbook.
+    """
     named = listed_revenue(Tables(spark, data_dir), report_date)
     rankings, _ = publish_rankings(named, report_date, output_folder(spark, output_dir))
     return rankings.select(

@@ -111,9 +111,10 @@ def manager_messages(
     targets: Targets = DEFAULT_TARGETS,
     mail: MailSettings = DEFAULT_MAIL,
 ) -> DataFrame:
-    """Each manager's one-page report: subject, greeting, both KPI tables and the workbook's path.
+    """Write the morning's message to every manager, with their store's two KPI tables.
 
-    Whatever is missing reads ``n/a``; no gap in the data costs a manager their message.
+    Whatever is missing reads ``n/a``; no gap in the data costs a manager their message. Addresses
+    are still those of the mailing list, and ``attachment`` is where the workbook would be.
     """
     inputs = Tables(spark, data_dir).report_inputs()
     wide = side_by_side(kpis_by_period(inputs.lines, inputs.products, report_date))
@@ -129,7 +130,10 @@ def board_message(
     report_date: date = DEFAULT_REPORT_DATE,
     mail: MailSettings = DEFAULT_MAIL,
 ) -> DataFrame:
-    """The board's message, naming the best and the worst store of the day and of the year."""
+    """Write the directors' message about the leading and trailing stores.
+
+    It goes to the first board row of the mailing list; without one there is no message.
+    """
     tables = Tables(spark, data_dir)
     named = listed_revenue(tables, report_date)
     message = compose_for_board(tables.report_inputs(), named, report_date, mail.sign_off)

@@ -106,10 +106,11 @@ def outbox_resume(
     report_date: date = DEFAULT_REPORT_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Restart a stopped mailing so that everyone still waiting gets their report exactly once.
+    """Work out who is still owed their report after the mailer stopped halfway.
 
-    Returns the state of every message, and saves the pending ones as the mailer's work list in
-    place of any earlier list for that date.
+    Each message is ``done``, has ``no_address``, is the ``duplicate`` of an earlier row, or is
+    ``pending``. The pending ones are saved as the mailer's work list, in place of any earlier list
+    for that date.
     """
     tables = Tables(spark, data_dir)
     states = delivery_states(tables.recipients, tables.read("mail_log"), report_date)

@@ -35,9 +35,10 @@ def beside_recipients(inputs: ReportInputs, wide: DataFrame) -> DataFrame:
 def period_kpis(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Revenue, product diversity, sale count and average ticket per store, by day and year.
+    """The raw figures behind every report: one row per store and period.
 
-    A store, listed or not, has a row for each period in which it sold a listed product.
+    Each row has revenue, distinct products, distinct sales and the average ticket. A store, listed
+    or not, appears in a period if it sold a listed product in it.
     """
     tables = Tables(spark, data_dir)
     return kpis_by_period(tables.lines, tables.products, report_date).select(
@@ -57,10 +58,11 @@ def store_scorecard(
     report_date: date = DEFAULT_REPORT_DATE,
     targets: Targets = DEFAULT_TARGETS,
 ) -> DataFrame:
-    """Score every managed store's three KPIs against the daily and the annual targets.
+    """Tell each managed store which of its six targets it has met.
 
-    A store that sold no listed product on the report date gets six ``no_data`` rows, so its
-    manager still hears from head office and can see that sales are missing.
+    There is a row per period and KPI, with the value, the target and a ``green`` or ``red``
+    status. A store that sold no listed product on the report date gets six ``no_data`` rows, so
+    its manager still hears from head office and can see that sales are missing.
     """
     inputs = Tables(spark, data_dir).report_inputs()
     kpis = kpis_by_period(inputs.lines, inputs.products, report_date)

@@ -180,20 +180,30 @@ def compare_years(lines: DataFrame, products: DataFrame, report_date: date) -> D
 
 
 def kpi_backfill(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Recompute and save the daily and year-to-date KPIs of every past report date in one run."""
+    """Save the KPI history: what each store's report would have said on every past date.
+
+    Use it to start a trend analysis, or to restate the past after sales or prices have changed.
+    """
     tables = Tables(spark, data_dir)
     history = kpi_history(tables.lines, tables.products)
     return SavedTable.under(spark, output_dir, "kpi_history").save(history)
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the KPIs by month and by year, for each store and for the whole chain."""
+    """The KPIs by calendar month and year, per store and for the chain as store ``ALL``.
+
+    Revenue adds up from one ``grain`` to the next. Distinct counts do not, so each is counted
+    anew.
+    """
     tables = Tables(spark, data_dir)
     return roll_up_kpis(tables.lines, tables.products)
 
 
 def rolling_store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each store's days with trailing 7-day and 28-day revenue and product diversity."""
+    """Each store's trailing week and four weeks, which are steadier than its single days.
+
+    There is a row for each day with lines. Windows go by the calendar, so idle days use them up.
+    """
     tables = Tables(spark, data_dir)
     return trailing_kpis(tables.lines, tables.products)
 
@@ -201,10 +211,10 @@ def rolling_store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_over_year_kpis(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Compare each store's year to date with last year's.
+    """Set each store's year so far against the same dates of the year before.
 
-    ``volume_effect`` is the part of the change that more or fewer sales explain at last year's
-    average ticket; the rest comes from the size of the sales.
+    A store is ``comparable``, ``new`` or ``lost``. ``volume_effect`` is the part of the change
+    that more or fewer sales explain at last year's average ticket; the rest comes from their size.
     """
     tables = Tables(spark, data_dir)
     return compare_years(tables.lines, tables.products, report_date)

@@ -142,7 +142,11 @@ def linear_trends(days: DataFrame) -> DataFrame:
 
 
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track every store's weekly place in the revenue ranking, and its rise or fall."""
+    """A weekly revenue table that shows who is climbing and who is slipping.
+
+    Weeks start on Monday. ``places_gained`` is null for a store that was not ranked the week
+    before.
+    """
     tables = Tables(spark, data_dir)
     return weekly_ranks(tables.lines, tables.products, tables.stores)
 
@@ -154,20 +158,32 @@ def ticket_distribution(
     report_date: date = DEFAULT_REPORT_DATE,
     targets: Targets = DEFAULT_TARGETS,
 ) -> DataFrame:
-    """Look behind each store's average ticket for the year to date: one bulk order can lift it."""
+    """The spread of each store's sales this year, since one bulk order can lift an average.
+
+    Percentiles are exact, and always the ticket of a real sale. ``share_on_target`` is the
+    fraction of sales that reach the average-ticket target by themselves.
+    """
     tables = Tables(spark, data_dir)
     sales = tickets(filter_ytd(tables.lines, report_date), tables.products)
     return ticket_spread(sales, targets.ytd.avg_ticket)
 
 
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a store's revenue is far from what is usual for it on that weekday."""
+    """List the store days whose revenue deserves a second look.
+
+    A day is compared with its store's other days of that weekday. It is listed if its ``score``,
+    its distance from their median in units of their ``spread``, is beyond six either way.
+    """
     tables = Tables(spark, data_dir)
     return unusual_days(daily_revenue(tables.lines, tables.products))
 
 
 def store_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure whether each listed store's daily revenue rises or falls over its whole history."""
+    """Fit a straight line to each listed store's daily revenue, given four weeks or more.
+
+    ``slope`` is the change in money per day, and ``r_squared`` how much of the variation it
+    explains.
+    """
     tables = Tables(spark, data_dir)
     days = daily_revenue(tables.lines, tables.products)
     return linear_trends(of_listed_stores(days, tables.stores))

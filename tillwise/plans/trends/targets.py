@@ -160,7 +160,10 @@ def target_pacing(
 def target_hit_rates(
     spark: SparkSession, data_dir: str, *, targets: Targets = DEFAULT_TARGETS
 ) -> DataFrame:
-    """Show per store and month on how many trading days each daily target was met."""
+    """Count, month by month, how often each store met each of its daily targets.
+
+    Only trading days count: those on which the store sold a listed product.
+    """
     tables = Tables(spark, data_dir)
     return monthly_hit_rates(tables.lines, tables.products, targets.daily)
 
@@ -168,9 +171,10 @@ def target_hit_rates(
 def target_miss_streaks(
     spark: SparkSession, data_dir: str, *, targets: Targets = DEFAULT_TARGETS
 ) -> DataFrame:
-    """Find runs of a week or more in which a listed store missed its daily revenue target.
+    """List the slumps: seven or more days in a row under the daily revenue target.
 
-    A day without sales between a store's first and last trading day counts as a miss.
+    A day without sales between a listed store's first and last trading day counts as a miss.
+    ``shortfall`` is the revenue that the store lacked over the whole streak.
     """
     tables = Tables(spark, data_dir)
     days = of_listed_stores(daily_revenue(tables.lines, tables.products), tables.stores)
@@ -180,6 +184,9 @@ def target_miss_streaks(
 def annual_target_dates(
     spark: SparkSession, data_dir: str, *, targets: Targets = DEFAULT_TARGETS
 ) -> DataFrame:
-    """Find when in each year every store first reached the annual revenue and diversity targets."""
+    """The day on which each store crossed its annual revenue and diversity targets, by year.
+
+    A date is null if the target was never reached, and stands even if returns undid it later.
+    """
     tables = Tables(spark, data_dir)
     return target_dates(tables.lines, tables.products, targets.ytd)

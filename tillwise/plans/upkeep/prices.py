@@ -48,7 +48,10 @@ def price_intervals(edits: DataFrame) -> DataFrame:
 def product_list_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the price list up to date with its inserts, updates and withdrawals, and save it."""
+    """Save the price list as it stands after each product's latest edit.
+
+    A row's ``origin`` is ``kept``, ``updated`` or ``inserted``. A withdrawn product has no row.
+    """
     tables = Tables(spark, data_dir)
     current = apply_price_edits(tables.products, tables.read("price_edits"))
     saved = SavedTable.under(spark, output_dir, "price_list").save(current)
@@ -58,9 +61,10 @@ def product_list_upsert(
 def price_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Save each price's validity interval, so past reports can be audited at their day's prices.
+    """Save from when until when each product had each of its prices.
 
-    ``valid_to`` is exclusive, and null for a price that still holds.
+    This answers what a product cost on any past day. ``valid_to`` is exclusive, and null for a
+    price that still holds; ``edit_count`` includes the edits that left the price as it was.
     """
     intervals = price_intervals(Tables(spark, data_dir).read("price_edits"))
     saved = SavedTable.under(spark, output_dir, "price_history").save(intervals)

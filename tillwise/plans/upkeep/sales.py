@@ -44,7 +44,10 @@ def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
 def sale_corrections_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge corrected and voided sales into the consolidated sales; returns the merged table."""
+    """Save the sales as they stand once stores' restatements and voids are applied.
+
+    Returns the corrected lines. Corrections that cannot be applied are saved apart with a reason.
+    """
     tables, output_dir = Tables(spark, data_dir), output_folder(spark, output_dir)
     corrections = tables.read("sale_corrections")
     set_aside = SavedTable.under(spark, output_dir, "ignored_corrections")
@@ -54,9 +57,10 @@ def sale_corrections_merge(
 
 
 def priced_lines(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Save the whole history with names, prices and line revenue, for analysts to query.
+    """Save one wide table of all sales, so that analysts need no joins of their own.
 
-    Lines of unlisted products drop out; lines of unlisted stores stay, without a store name.
+    Each match carries both names, the price and its revenue. Lines of unlisted products drop out;
+    lines of unlisted stores stay, without a store name.
     """
     tables = Tables(spark, data_dir)
     priced = line_revenue(enrich_sales(tables.lines, tables.products, tables.stores, how="left"))

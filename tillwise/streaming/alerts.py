@@ -57,7 +57,7 @@ def stream_target_alerts(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Announce once, as soon as it is known, that a store has reached its daily revenue target.
+    """Raise one alert per store day, at the instant its revenue first reaches the target.
 
     Files must arrive in order of ``received_at``. Later returns neither withdraw nor repeat an
     alert. Lines of one instant count together and may straddle two batches, so the very latest

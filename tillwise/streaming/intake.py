@@ -66,7 +66,10 @@ def stream_first_copies(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep a copy of the sales without the lines scanned or uploaded twice, however far apart."""
+    """Maintain a clean copy of the sales, in which each coded line occurs only once.
+
+    A copy is recognised however long after the original it arrives.
+    """
     run = StreamRun(spark, output_dir, "first_copies")
     kept = LineLog(run)
 
@@ -86,9 +89,10 @@ def stream_file_intake(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Load sales workbooks as they are handed in; returns the ledger of what each one brought.
+    """Append each newly handed-in sales workbook to the franchises' sales table.
 
-    A path that is in the ledger is not loaded again. A bad file is quarantined and stops nothing.
+    Returns the ledger of what every file brought. A path that is in the ledger is not loaded
+    again, and a bad file is quarantined and stops nothing.
     """
     run = StreamRun(spark, output_dir, "file_intake")
     sales, quarantine = run.table("sales", _SALES), run.table("quarantine", _QUARANTINE)

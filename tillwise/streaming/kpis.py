@@ -47,7 +47,7 @@ def stream_daily_kpis(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep every store's daily KPIs current, correcting past days when late lines come.
+    """Maintain a table of KPIs per store and calendar day, however late its lines come.
 
     Each batch works out anew, and upserts, just the store days that it has lines for.
     """
@@ -70,7 +70,11 @@ def stream_year_ranking(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each year's revenue ranking current from running totals, without rereading any sale."""
+    """Maintain each year's revenue ranking, with every store's gap to the leader.
+
+    It is derived from running totals, so no sale is read twice. A line keeps the price that was
+    listed when it arrived.
+    """
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, "year_ranking")
     lines = store_lines_by_day(tables.stream("till_lines", files_per_batch))
     yearly = lines.withColumn("sale_year", F.year("sale_day"))

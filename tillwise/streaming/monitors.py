@@ -81,7 +81,11 @@ def stream_silent_stores(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Detect listed stores whose sales stop arriving for over three days, and when they resume."""
+    """Maintain a table of the times that a listed store sent nothing for over three days.
+
+    That is more often a broken upload than a closed store. ``resumed_at`` is null while the
+    silence lasts, and its length then runs to the latest arrival from anywhere.
+    """
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, "silent_stores")
     spans = arrival_spans(tables.stream("till_lines", files_per_batch))
     return run.keep_derived("silences", spans, lambda known: silences(known, tables.stores))
@@ -94,7 +98,11 @@ def stream_return_spikes(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Watch sliding seven-day windows for stores where a fifth or more of the goods come back."""
+    """Maintain a table of the weeks in which a store took back suspiciously many goods.
+
+    A seven-day window starts on every date. It is flagged while its returns are at least ten units
+    and at least a fifth of the units sold.
+    """
     run = StreamRun(spark, output_dir, "return_spikes")
     changes = return_windows(Tables(spark, data_dir).stream("till_lines", files_per_batch))
     windows = run.table("windows", changes.schema, keys=["store_id", "window_start"])
