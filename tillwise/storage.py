@@ -55,7 +55,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder, or a fresh one for a trial run that names none."""
-    return fresh_folder(spark, "output") if output_dir is None else str(output_dir)
+    if output_dir is None:
+        return fresh_folder(spark, "output")
+    if not str(output_dir).strip():
+        raise ValueError("output_dir must not be empty")
+    return str(output_dir)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
