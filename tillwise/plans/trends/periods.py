@@ -7,15 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import first_report_date, is_midnight, month_start
-from tillwise.functions.numbers import as_double, average_ticket, or_zero, ratio, total
+from tillwise.functions.dates import first_report_date, is_midnight
+from tillwise.functions.numbers import as_double, average_ticket, ratio, total
 from tillwise.operators.filters import having
 from tillwise.operators.joins import stack
 from tillwise.operators.kpis import (
     STORE_DAY,
     first_sightings,
-    kpis_by,
-    product_sales,
+    product_diversity,
     sale_count,
     store_revenue,
 )
@@ -39,68 +38,92 @@ def kpi_history(lines: DataFrame, products: DataFrame) -> DataFrame:
     entering = store_lines_by_day(lines).withColumn("sale_day", first_report_date(stamp))
     # A line with a time of day on 31 December has no later report in its year to enter.
     entering = entering.where(F.year("sale_day") == F.year(stamp))
-    daily = kpis_by(entering.where(is_midnight(stamp)), products, STORE_DAY).where("matched")
-    gains = stack(
-        store_revenue(entering, products, STORE_DAY),
-        first_sightings(entering, "product_id", "products"),
-        first_sightings(entering, "sales_code", "sales"),
-        daily.select(*STORE_DAY, F.struct(daily.columns).alias("daily")),
-    )
-    # A day has up to four rows here. The window's range frame gives each the sums of all four.
-    year_so_far = Window.partitionBy("store_id", F.year("sale_day")).orderBy("sale_day")
-    to_date = gains.withColumns(
-        {name: or_zero(F.sum(name).over(year_so_far)) for name in ("revenue", "products", "sales")}
+    daily = entering.where(is_midnight(stamp))
+    days = (
+        with_revenue(entering, products)
+        .groupBy(*STORE_DAY)
+        .agg(
+            total("revenue").alias("new_revenue"),
+            total("revenue", where=is_midnight(stamp)).alias("daily_revenue"),
+            F.bool_or(F.col("matched") & is_midnight(stamp)).alias("has_report"),
+        )
     )
-    return having(to_date, "daily").select(
+    for counts in (
+        product_diversity(daily, STORE_DAY),
+        sale_count(daily, STORE_DAY),
+        first_sightings(entering, "product_id", "new_products"),
+        first_sightings(entering, "sales_code", "new_sales"),
+    ):
+        days = days.join(counts, list(STORE_DAY), "left")
+
+    def to_date(gain: str) -> Column:
+        year = Window.partitionBy("store_id", F.year("sale_day")).orderBy("sale_day")
+        return F.sum(gain).over(year)
+
+    history = days.select(
         F.col("sale_day").alias("report_date"),
         "store_id",
-        F.col("daily.revenue").cast("double").alias("revenue_daily"),
-        F.col("daily.distinct_products").alias("distinct_products_daily"),
-        F.col("daily.avg_ticket").alias("avg_ticket_daily"),
-        F.col("revenue").cast("double").alias("revenue_ytd"),
-        F.col("products").alias("distinct_products_ytd"),
-        average_ticket("revenue", "sales").alias("avg_ticket_ytd"),
+        F.col("daily_revenue").cast("double").alias("revenue_daily"),
+        F.col("distinct_products").alias("distinct_products_daily"),
+        average_ticket("daily_revenue", "distinct_sales").alias("avg_ticket_daily"),
+        to_date("new_revenue").cast("double").alias("revenue_ytd"),
+        to_date("new_products").alias("distinct_products_ytd"),
+        average_ticket(to_date("new_revenue"), to_date("new_sales")).alias("avg_ticket_ytd"),
+        "has_report",
     )
+    return history.where("has_report").drop("has_report")
 
 
 def roll_up_kpis(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The KPIs of each store and of the chain, by month and by year, with exact counts."""
-    monthly = store_lines_by_day(lines).withColumn("month", month_start(F.col("sale_day")))
-    year = F.trunc("month", "year").alias("year")
-    group = ["store_id", "year", "month"]
-    of_stores = [group, ["store_id", "year"]]
-    of_chain = [["year", "month"], ["year"]]
+    """The KPIs of each store and of the chain, by month and by year, with exact counts.
 
-    sold = product_sales(monthly, products, ["store_id", "month"]).select("*", year)
-    per_product = [[*grain, "product_id"] for grain in of_stores + of_chain]
-    by_product = sold.groupingSets(per_product, *group, "product_id").agg(
-        F.sum("revenue").alias("revenue"), F.bool_or("matched").alias("matched")
+    Along the way, month 0 stands for the whole year and a null store for the whole chain.
+    """
+    dated = store_lines_by_day(lines).withColumns(
+        {"year": F.trunc("sale_day", "year"), "month": F.month("sale_day")}
     )
-    # A sale belongs to one store, so the chain's count is the sum of the stores' counts.
-    store_sales = (
-        monthly.select("*", year)
-        .groupingSets(of_stores, *group)
-        .agg(F.count_distinct("sales_code").alias("sales"))
+    and_year = F.explode(F.array("month", F.lit(0)))
+    and_chain = F.explode(F.array("store_id", F.lit(None)))
+    group = ["store_id", "year", "month"]
+    revenue = store_revenue(dated, products, group).withColumn("month", and_year)
+
+    marked = dated.withColumn("months", F.expr("1 | shiftleft(1, month)"))
+    sales = _count_by_month(_months_seen(marked, "sales_code"), "sales")
+    store_range = _months_seen(marked, "product_id")
+    chain_range = _months_seen(store_range.withColumn("store_id", F.lit(None)), "product_id")
+    # Revenue and sales belong to one store each, so they add up to the chain. Products do not.
+    figures = stack(
+        stack(revenue, sales).withColumn("store_id", and_chain),
+        _count_by_month(stack(store_range, chain_range), "products"),
     )
-    sales = store_sales.withColumn("store_id", F.explode(F.array("store_id", F.lit(None))))
-    return (
-        stack(by_product, sales)
-        .groupBy(*group)
-        .agg(
-            total("revenue").alias("revenue"),
-            F.count("product_id").alias("distinct_products"),
-            total("sales").alias("distinct_sales"),
-            F.bool_or("matched").alias("matched"),
-        )
-        .where("matched")
-        .select(
-            *grain_columns(),
-            as_double("revenue"),
-            "distinct_products",
-            "distinct_sales",
-            average_ticket("revenue", "distinct_sales").alias("avg_ticket"),
-        )
+    sums = figures.groupBy(*group).agg(
+        F.sum("revenue").alias("revenue"),
+        total("products").alias("distinct_products"),
+        total("sales").alias("distinct_sales"),
     )
+    month = F.when(F.col("month") > 0, F.add_months("year", F.col("month") - 1))
+    return having(sums.withColumn("month", month), "revenue").select(
+        *grain_columns(),
+        as_double("revenue"),
+        "distinct_products",
+        "distinct_sales",
+        average_ticket("revenue", "distinct_sales").alias("avg_ticket"),
+    )
+
+
+def _months_seen(rows: DataFrame, column: str) -> DataFrame:
+    """Each value once per store and year, with a bit in ``months`` for each month it occurs in.
+
+    One shuffle thus serves the year's distinct count and those of all its months.
+    """
+    values = having(rows, column).groupBy("store_id", "year", column)
+    return values.agg(F.bit_or("months").alias("months"))
+
+
+def _count_by_month(seen: DataFrame, name: str) -> DataFrame:
+    counts = F.array(*(F.sum(F.getbit("months", F.lit(month))) for month in range(13)))
+    years = seen.groupBy("store_id", "year").agg(counts.alias("counts"))
+    return years.select("store_id", "year", F.posexplode("counts").alias("month", name))
 
 
 def _range_changes(lines: DataFrame, days: int) -> DataFrame:
