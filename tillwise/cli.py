@@ -51,6 +51,7 @@ def _settings_of(job: catalog.Job) -> list[str]:
 
 
 def build_parser(today: date) -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="tillwise", description="Store reporting on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(catalog.jobs().items()):

@@ -18,11 +18,12 @@ from tillwise.settings import PERIODS, WHOLE_CHAIN
 
 
 def in_daily(report_date: date) -> Column:
+    """Whether a line is in the daily period."""
     return F.col("sale_date") == midnight(report_date)
 
 
 def in_ytd(report_date: date) -> Column:
-    """A range rather than a test of the year, so that the scan can skip files by it."""
+    """Whether a line is in the year to date. As a range, it lets the scan skip other years."""
     new_year = date(report_date.year, 1, 1)
     return F.col("sale_date").between(midnight(new_year), midnight(report_date))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import or_zero
-from tillwise.operators.joins import stack
+from tillwise.operators.joins import lookup, stack
 from tillwise.operators.ordering import BAND, carry_forward, even_bands, top_per_group
 from tillwise.storage import materialize
 
@@ -25,9 +25,9 @@ def as_of_join(
     """Add to each fact the ``value`` of its key's latest change that is not after its ``time``.
 
     Both tables have the columns ``key`` and ``time``; ``changes`` has one row per pair of them.
-    Most keys change rarely, and their facts just look up a short array. The facts of any other
-    key are sorted in among its changes across many tasks, so that no fact is ever compared with
-    a long timeline.
+    Most keys change rarely, and their facts just look up a short array. For any other key, the
+    distinct instants of its facts are sorted in among its changes across many tasks, so that no
+    fact is ever compared with a long timeline.
     """
     changes = changes.select(key, F.struct(time, value).alias("change"))
     # One change more than a short timeline holds is enough to tell that a key is busy.
@@ -49,14 +49,9 @@ def as_of_join(
 
 
 def _sort_in_among(facts: DataFrame, changes: DataFrame, key: str, time: str) -> DataFrame:
-    # A change has no tiebreak and so sorts before the facts of its instant. The hash lets the
-    # facts of one busy instant spread over several tasks.
-    events = stack(
-        facts.withColumn("tiebreak", F.xxhash64(*facts.columns)),
-        changes.withColumn(time, F.col("change")[time]),
-    )
-    filled = carry_forward(events, [key], [time, "tiebreak"], "change")
-    return filled.where(F.col("tiebreak").isNotNull())
+    events = stack(facts.select(key, time), changes.withColumn(time, F.col("change")[time]))
+    instants = events.groupBy(key, time).agg(F.max("change").alias("change"))
+    return lookup(facts, carry_forward(instants, [key], [time], "change"), [key, time])
 
 
 def constant_runs(changes: DataFrame, key: str, time: str, value: str) -> DataFrame:

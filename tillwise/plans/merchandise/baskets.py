@@ -23,6 +23,7 @@ FAMILY_PERCENT = 2
 
 
 def baskets_of(lines: DataFrame) -> Baskets:
+    """The baskets of all sales that have a store and a code, whatever their date."""
     return Baskets.of(purchases(having(lines, *SALE_KEY)), SALE_KEY, "product_id")
 
 

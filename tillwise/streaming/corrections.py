@@ -85,7 +85,11 @@ def stream_correction_matches(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Pair arriving corrections with their sale's recent lines; flag those without for review."""
+    """Maintain a table of corrections, each beside the units that its sale had been sent with.
+
+    A correction ``needs_review`` if no line of its sale was received in the week before it or the
+    day after: it then restates something old, or something that head office has never seen.
+    """
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, "correction_matches")
     arrivals = run.table("arrivals", _ARRIVAL)
     checked = run.table("checked", _CHECKED, keys=["correction_id"])
