@@ -50,8 +50,10 @@ def as_of_join(
 
 def _sort_in_among(facts: DataFrame, changes: DataFrame, key: str, time: str) -> DataFrame:
     events = stack(facts.select(key, time), changes.withColumn(time, F.col("change")[time]))
-    instants = events.groupBy(key, time).agg(F.max("change").alias("change"))
-    return lookup(facts, carry_forward(instants, [key], [time], "change"), [key, time])
+    # Grouped by the bare columns, the rows would stay where a join on the key has put them.
+    instants = events.groupBy(F.struct(key, time).alias("at")).agg(F.max("change").alias("change"))
+    in_force = carry_forward(instants.select("at.*", "change"), [key], [time], "change")
+    return lookup(facts, in_force, [key, time])
 
 
 def constant_runs(changes: DataFrame, key: str, time: str, value: str) -> DataFrame:

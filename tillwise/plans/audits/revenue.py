@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import dates
-from tillwise.functions.numbers import total
+from tillwise.functions.numbers import as_double, or_zero, total
 from tillwise.operators.filters import having
 from tillwise.operators.joins import stack
+from tillwise.operators.kpis import store_revenue
 from tillwise.operators.periods import filter_ytd, in_daily, store_lines_by_day
 from tillwise.operators.pricing import dated_edits, latest_edit, stays_listed, with_revenue
 from tillwise.operators.recipients import managed_stores
@@ -127,20 +128,25 @@ def restate_revenue(
         .groupBy("product_id", since.alias("sale_date"))
         .agg(latest_edit(F.when(stays_listed(), F.col("unit_price"))).alias("price_then"))
     )
-    sold = having(filter_ytd(lines, report_date), "store_id").select(
-        "store_id", "product_id", "sale_date", "quantity"
-    )
-    dated = as_of_join(sold, prices, "product_id", "sale_date", "price_then")
-    return (
-        with_revenue(dated, products)
+    sold = having(filter_ytd(lines, report_date), "store_id")
+    then = (
+        as_of_join(sold, prices, "product_id", "sale_date", "price_then")
         .groupBy("store_id")
         .agg(
             F.count("*").alias("line_count"),
-            total("revenue").cast("double").alias("current_revenue"),
-            total(F.col("quantity") * F.col("price_then")).cast("double").alias("historic_revenue"),
+            total(F.col("quantity") * F.col("price_then")).alias("historic_revenue"),
             F.count_if(F.col("price_then").isNull()).alias("unpriced_lines"),
         )
     )
+    # Two joins on the product in a row would share one shuffle, and then neither could split a
+    # bestseller. So today's revenue comes from a pass of its own.
+    return then.join(store_revenue(sold, products), "store_id", "left").select(
+        "store_id",
+        "line_count",
+        or_zero("revenue").cast("double").alias("current_revenue"),
+        as_double("historic_revenue"),
+        "unpriced_lines",
+    )
 
 
 def revenue_reconciliation(
