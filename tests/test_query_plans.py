@@ -6,14 +6,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tests.support import given_tables, spark_settings
 from tillwise.operators.kpis import store_revenue
+from tillwise.plans.audits.revenue import restate_revenue
 from tillwise.plans.estimates.samples import audit_sample
 from tillwise.plans.merchandise.products import top_products_per_store
 from tillwise.plans.report.messages import board_message, manager_messages
 from tillwise.plans.report.scorecard import store_scorecard, whole_day_scorecard
+from tillwise.settings import DEFAULT_REPORT_DATE
 
 
 @pytest.fixture
@@ -45,12 +46,14 @@ def test_the_top_rows_of_a_store_are_chosen_before_the_shuffle(spark, final_plan
     assert re.search("WindowGroupLimit.*Partial", plan) and "ReusedExchange" in plan
 
 
-def test_a_bestseller_is_split_when_the_price_list_cannot_be_broadcast(spark, final_plan):
-    number = F.col("id")
-    lines = spark.range(200_000, numPartitions=8).select(
-        (number % 50).alias("store_id"),
-        F.when(number % 3 == 0, 0).otherwise(number % 5_000).alias("product_id"),
-        F.hash(number).alias("quantity"),
+@pytest.fixture
+def bestseller(spark):
+    """Lines of which one product has a third, and a price list that is planned for as if huge."""
+    lines = spark.range(200_000, numPartitions=8).selectExpr(
+        "id % 50 AS store_id",
+        "if(id % 3 = 0, 0, id % 5000) AS product_id",
+        "hash(id) AS quantity",
+        "TIMESTAMP_NTZ '2024-05-01' AS sale_date",
     )
     products = spark.range(10_000).selectExpr("id % 5000 AS product_id", "id AS unit_price")
     as_if_large = {
@@ -61,4 +64,20 @@ def test_a_bestseller_is_split_when_the_price_list_cannot_be_broadcast(spark, fi
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with spark_settings(spark, as_if_large):
-        assert "skew=true" in final_plan(store_revenue(lines, products))
+        yield lines, products
+
+
+def test_a_bestseller_is_split_when_the_price_list_cannot_be_broadcast(bestseller, final_plan):
+    assert "skew=true" in final_plan(store_revenue(*bestseller))
+
+
+def test_a_bestseller_is_split_for_both_its_past_and_its_present_price(bestseller, final_plan):
+    lines, products = bestseller
+    edits = products.selectExpr(
+        "*",
+        "unit_price AS edit_id",
+        "TIMESTAMP_NTZ '2024-02-01' AS effective_at",
+        "false AS withdrawn",
+    )
+    restated = restate_revenue(lines, products, edits, DEFAULT_REPORT_DATE)
+    assert final_plan(restated).count("skew=true") == 2

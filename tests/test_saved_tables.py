@@ -44,6 +44,11 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_an_empty_output_folder_is_refused_rather_than_read_as_the_root(spark):
+    with pytest.raises(ValueError, match="output_dir"):
+        SavedTable.under(spark, "", "scorecard")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
