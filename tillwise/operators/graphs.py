@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
 from tillwise.session import ship_task_code
-from tillwise.storage import materialize
+from tillwise.storage import materialize, tidy, workspace
 
 DAMPING = 0.85
 _JUMP = 1 - DAMPING
@@ -50,11 +50,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns[:2]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
     ship_task_code()
-    while True:
-        edges = materialize(edges.distinct().mapInArrow(_contract, edges.schema).distinct())
-        if _is_star_forest(edges):
-            return edges
-        edges = _small_star(_large_star(edges))
+    with workspace() as keep_only:
+        while True:
+            edges = materialize(edges.distinct().mapInArrow(_contract, edges.schema).distinct())
+            keep_only(edges)
+            if _is_star_forest(edges):
+                return edges
+            edges = _small_star(_large_star(edges))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -84,16 +86,23 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = pa.Table.from_batches(held)
         nodes = pa.chunked_array(edges[0].chunks + edges[1].chunks).unique().sort()
         one, other = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            lower, higher = np.sort([root[one], root[other]], axis=0)
-            np.minimum.at(root, higher, lower)
-            while (root[root] != root).any():
-                root = root[root]
+        root = least_connected(one, other, len(nodes))
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], edges.column_names)
 
 
+def least_connected(one: np.ndarray, other: np.ndarray, node_count: int) -> np.ndarray:
+    """Inside one task: for each node number, the least number that these links connect it to."""
+    root = np.arange(node_count)
+    while (root[one] != root[other]).any():
+        lower, higher = np.sort([root[one], root[other]], axis=0)
+        np.minimum.at(root, higher, lower)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+@tidy
 def weighted_pagerank(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """``node_degrees`` with a ``score`` that is within ``tolerance`` of the true one, relatively.
 
@@ -113,11 +122,13 @@ def weighted_pagerank(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     start = _JUMP / F.col("link_weight") + DAMPING * node_count / all_weight
     state = nodes.select("node", start.alias("value"), start.alias("previous"))
     relaxations, largest_change = _chebyshev_relaxations(), math.inf
-    while largest_change > tolerance * _JUMP:
-        for relaxation in islice(relaxations, _STEPS_PER_PASS):
-            state = _pagerank_step(edges, state, relaxation)
-        state = materialize(state)
-        largest_change = state.agg(F.max("change")).first()[0]
+    with workspace() as keep_only:
+        while largest_change > tolerance * _JUMP:
+            for relaxation in islice(relaxations, _STEPS_PER_PASS):
+                state = _pagerank_step(edges, state, relaxation)
+            state = materialize(state)
+            keep_only(state)
+            largest_change = state.agg(F.max("change")).first()[0]
     score = F.col("score") / node_count
     return nodes.join(state, "node").select(*nodes.columns, score.alias("score"))
 

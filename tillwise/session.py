@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import sys
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-import tillwise
-
 # Jobs are correct without these settings. Whatever the cluster sets takes precedence.
 _PREFERRED = {
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +23,10 @@ _PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_settings_lock = Lock()
+_setting_holders: Counter[tuple[SparkSession, str]] = Counter()
+_earlier_settings: dict[tuple[SparkSession, str], str] = {}
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one, with Spark ``settings`` on top of the cluster's."""
@@ -32,6 +39,25 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a setting for a block. The caller's value returns when the last such block ends."""
+    held = (spark, key)
+    with _settings_lock:
+        if not _setting_holders[held]:
+            _earlier_settings[held] = spark.conf.get(key)
+            spark.conf.set(key, value)
+        _setting_holders[held] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _setting_holders[held] -= 1
+            if not _setting_holders[held]:
+                del _setting_holders[held]
+                spark.conf.set(key, _earlier_settings.pop(held))
+
+
 def full_width(spark: SparkSession) -> int:
     """How many tasks to use for work that is much heavier than its input's size suggests.
 
@@ -43,7 +69,7 @@ def full_width(spark: SparkSession) -> int:
 
 def ship_task_code() -> None:
     """Send this package's task functions along with the tasks, so executors need no install."""
-    cloudpickle.register_pickle_by_value(tillwise)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -52,5 +78,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. A failure is raised only once all steps have ended.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in started]

@@ -7,11 +7,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.session import session_setting
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The working tables of the innermost `workspace`, each with the session that made it.
+_working_tables: ContextVar[dict[str, SparkSession]] = ContextVar("working_tables")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -65,14 +76,78 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a working table in the shared folder, and read that back.
 
-    This cuts the lineage and outlives any executor. It also gives the planner the table's true
-    size, which decides whether a later join may broadcast it. The working table is made here
-    under a new name and goes when the application ends. It is read back in the session of
-    ``rows``, unless ``spark`` names another.
+    This cuts the lineage and outlives any executor, so the shuffle files behind the table are
+    freed at once. It also gives the planner the table's true size, which decides whether a later
+    join may broadcast it. The working table is made here under a new name, and goes when its
+    ``workspace`` or the application ends. It is read back in the session of ``rows``, unless
+    ``spark`` names another.
     """
     spark = spark or rows.sparkSession
     path = fresh_folder(spark, "work")
-    rows.write.parquet(path)
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(path, compression="zstd")
     file_system, location = _resolve(spark, path)
     file_system.deleteOnExit(location)
+    _working_tables.get({})[path] = spark
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace() -> Iterator[Callable[..., None]]:
+    """Remove the working tables that are made inside this block when it ends.
+
+    The block gets a function ``keep_only(*results)``. It removes at once every table so far that
+    none of the results reads, which suits the end of a pass in a loop. The tables that its last
+    call kept outlive the block and pass to the enclosing one.
+    """
+    made: dict[str, SparkSession] = {}
+    kept: set[str] = set()
+
+    def remove_rest() -> None:
+        for path in made.keys() - kept:
+            file_system, location = _resolve(made.pop(path), path)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+    def keep_only(*results: DataFrame) -> None:
+        sources = " ".join(_sources(result) for result in results) if made else ""
+        kept.clear()
+        kept.update(path for path in made if path.rpartition("/")[2] in sources)
+        remove_rest()
+
+    entered = _working_tables.set(made)
+    try:
+        yield keep_only
+    finally:
+        _working_tables.reset(entered)
+        remove_rest()
+        _working_tables.get({}).update(made)
+
+
+def tidy[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job leave behind only the working tables that its result reads."""
+
+    @wraps(job)
+    def run(*arguments: P.args, **settings: P.kwargs) -> DataFrame:
+        with workspace() as keep_only:
+            result = job(*arguments, **settings)
+            keep_only(result)
+            return result
+
+    return run
+
+
+def _sources(rows: DataFrame) -> str:
+    """A text that names every folder which ``rows`` or one of its subqueries reads."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    def describe(leaf) -> str:
+        relation = leaf.relation() if leaf.nodeName() == "LogicalRelation" else leaf
+        has_files = relation.getClass().getSimpleName() == "HadoopFsRelation"
+        return (relation.location().rootPaths() if has_files else relation).toString()
+
+    whole = rows._jdf.queryExecution().analyzed()
+    plans = [whole, *items(whole.subqueriesAll())]
+    return " ".join(describe(leaf) for plan in plans for leaf in items(plan.collectLeaves()))
