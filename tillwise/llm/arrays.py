@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -112,11 +113,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of the texts in order, and the number of words of each text.
+class Words(NamedTuple):
+    """A 64-bit hash and the length in bytes of every word, and how many words each text has."""
 
-    Words are the runs between ASCII white space, with A to Z in lower case.
-    """
+    hashes: np.ndarray
+    lengths: np.ndarray
+    counts: np.ndarray
+
+
+def split_words(texts: Sequence[bytes]) -> Words:
+    """The runs between ASCII white space of all the texts in order, with A to Z in lower case."""
     joined = b" ".join([b"", *texts, b""]).lower()
     data, octets = np.frombuffer(joined, np.uint8), eight_byte_view(joined)
     blank = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
@@ -130,4 +136,4 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         rest = octets[starts[word] + skip] & LOW_BYTES[np.minimum(lengths[word] - skip, 8)]
         hashes[long] += np.add.reduceat(mix(rest ^ mix(skip)), offsets_of(limbs)[:-1])
     text_offsets = offsets_of([len(text) + 1 for text in texts])
-    return hashes, np.diff(np.searchsorted(starts, text_offsets))
+    return Words(hashes, lengths, np.diff(np.searchsorted(starts, text_offsets)))

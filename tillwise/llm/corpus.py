@@ -54,7 +54,7 @@ def with_row_key(docs: DataFrame, name: str) -> DataFrame:
 
 
 def task_count(spark: SparkSession, units: int) -> int:
-    """How many tasks to hash ``units`` of heavy work into: a few units each, on all cores."""
+    """How many tasks to deal ``units`` of heavy work to: a few units each, on all cores."""
     return max(2 * spark.sparkContext.defaultParallelism, units // 3)
 
 
