@@ -18,12 +18,15 @@ from tillwise.llm import (
     decontamination,
     extraction,
     fingerprints,
+    jaccard,
     language,
+    language_model,
     packing,
     privacy,
+    repeats,
     token_store,
 )
-from tillwise.llm.corpus import read_table
+from tillwise.llm.corpus import read_table, whole_text
 from tillwise.llm.tokens import Vocabulary
 from tillwise.session import ship_task_code
 from tillwise.storage import output_folder
@@ -106,6 +109,17 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def language_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train a trigram model on six sevenths of the documents, and score them all with it."""
+    docs = read_table(spark, data_dir, "documents")
+    path = output_folder(spark, output_dir)
+    language_model.train_model(docs.where(~is_held_out(7)), path)
+    scores = language_model.score_documents(docs, path)
+    return scores.select("doc_id", is_held_out(7).alias("held_out"), *scores.columns[1:])
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's personal data, and the words that disclose it, as ``kind:start:end``."""
 
@@ -121,3 +135,22 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
         F.array_join(F.concat(base, of_kind(privacy.TERM)), ",").alias("spans"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard.jaccard_components(docs, jaccard.Similarity(shingle_words=3, percent=90))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each document loses when 50-byte strings of earlier documents are removed."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    size = F.octet_length(whole_text()).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
