@@ -64,6 +64,8 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 def given_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

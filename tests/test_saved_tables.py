@@ -2,42 +2,104 @@
 
 from __future__ import annotations
 
+from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import at
+from tests.samples import SMALL_CHAIN_DATE, at, line
 from tests.support import rows
+from tillwise.plans.report.detail import snapshot_archive
+from tillwise.plans.report.outbox import outbox_resume
+from tillwise.plans.report.run import message_outbox
 from tillwise.plans.trends.periods import kpi_backfill
 from tillwise.plans.upkeep.history import SalesHistory, sales_history_load
 from tillwise.plans.upkeep.prices import apply_price_edits
 from tillwise.plans.upkeep.sales import apply_corrections, sale_corrections_merge
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.tables import Tables
-from tillwise.storage import materialize, shared_folder
+from tillwise.storage import (
+    matching_paths,
+    materialize,
+    move_folder,
+    shared_folder,
+    tidy,
+    workspace,
+)
 
 
 def test_a_stopped_save_leaves_the_earlier_rows_readable(spark, tmp_path):
-    table = SavedTable(spark, str(tmp_path))
+    table = SavedTable.under(spark, str(tmp_path), "numbers")
     assert not table.exists()
     table.save(spark.range(3))
     failing = F.when(F.col("id") == 7, F.raise_error("stopped")).otherwise(F.col("id"))
     with pytest.raises(Exception, match="stopped"):
         table.save(spark.range(8).select(failing.alias("id")))
-    assert table.read().count() == 3 and table.superseded() == []
+    assert spark.read.parquet(table.path).count() == 3 and table.superseded() == []
 
     table.save(table.read().where("id > 0"))
-    assert rows(table.read()) == [(1,), (2,)]
-    assert f"file:{tmp_path}/version=1" in table.superseded()
-
-
-def test_versions_are_ordered_by_number(spark, tmp_path):
-    (tmp_path / "version=8").mkdir()
-    table = SavedTable(spark, str(tmp_path))
-    for size in (9, 10):
-        table.save(spark.range(size))
-    assert table.read().count() == 10
+    assert rows(spark.read.parquet(table.path)) == [(1,), (2,)]
+    assert spark.read.parquet(*table.superseded()).count() == 3
+
+
+def test_a_save_that_stops_between_its_two_renames_is_finished(spark, tmp_path, monkeypatch):
+    table = SavedTable.under(spark, str(tmp_path), "numbers")
+    table.part("day", 1).save(spark.range(3))
+
+    def move_and_stop(*arguments):
+        move_folder(*arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr("tillwise.sinks.tables.move_folder", move_and_stop)
+        table.part("day", 1).save(spark.range(5))
+    assert table.read().count() == 5
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(message_outbox, "outbox"), (outbox_resume, "mail_queue")]
+)
+def test_any_reader_finds_each_message_once_after_a_rerun(spark, small_chain, tmp_path, job, name):
+    for _ in range(2):
+        job(spark, small_chain, report_date=SMALL_CHAIN_DATE, output_dir=str(tmp_path))
+    found = pq.read_table(tmp_path / name)["source_row"].to_pylist()
+    assert sorted(found) == [1, 2, 3, 4, 5, 6]
+
+
+def test_the_next_days_run_leaves_yesterdays_snapshot_alone(spark, chain_with, tmp_path):
+    late = line(2, "2024-11-29", "S01", "X1", 1, received="2024-12-05")
+    data_dir = chain_with(till_lines=[line(1, "2024-11-29", "S01", "X1", 1), late])
+    for day in (29, 30):
+        report_date = date(2024, 11, day)
+        found = snapshot_archive(spark, data_dir, report_date=report_date, output_dir=str(tmp_path))
+    assert rows(found, "report_date", "row_count") == [(date(2024, 11, day), 2) for day in (29, 30)]
+
+
+def test_lines_delivered_behind_an_open_ended_load_are_not_lost(spark, chain_with, tmp_path):
+    times = ["29 12:00", "30 07:00", "30 06:30", "30 07:00", "30 22:00", "01 09:00"]
+    lines = [line(1, "2024-11-01", "S01", "X1", 1, received=f"2024-11-{time}") for time in times]
+    for day, delivered in ((29, 2), (30, 5), (30, 6)):
+        settings = {"report_date": date(2024, 11, day), "output_dir": str(tmp_path)}
+        loads = sales_history_load(spark, chain_with(till_lines=lines[:delivered]), **settings)
+        assert sum(count for (count,) in rows(loads, "line_count")) == delivered
+
+
+def test_a_job_leaves_only_the_working_tables_that_its_result_reads(spark):
+    def working_tables() -> set[str]:
+        return set(matching_paths(spark, f"{shared_folder(spark)}/tillwise-work-*"))
+
+    @tidy
+    def job():
+        largest = materialize(materialize(spark.range(5))).select(F.max("id")).scalar()
+        return materialize(spark.range(2)).withColumn("largest", largest)
+
+    before = working_tables()
+    assert rows(job()) == [(0, 4), (1, 4)] and len(working_tables() - before) == 2
+    with workspace():
+        job()
+    assert len(working_tables() - before) == 2
 
 
 def test_working_tables_lie_in_the_shared_folder(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import parse_sale_date, parse_whole_number
@@ -11,7 +11,7 @@ from tillwise.session import run_together
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.schemas import LINE_COLUMNS
 from tillwise.sources.tables import Tables
-from tillwise.storage import materialize, output_folder
+from tillwise.storage import materialize, output_folder, tidy
 
 ACCEPTED = "accepted"
 
@@ -23,13 +23,15 @@ _CHECKED_FIELDS = {
 }
 
 
+def record_fields(raw_text: Column | str) -> Column:
+    """A record's fields without surrounding spaces; an empty one is null."""
+    return F.transform(F.split(raw_text, ","), lambda field: F.nullif(F.trim(field), F.lit("")))
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Each record once, with its ``status`` and, if it is accepted, its five typed fields."""
-    records = feed.distinct().withColumn("fields", F.split("raw_text", ","))
-    texts = {
-        name: F.nullif(F.trim(F.get("fields", index)), F.lit(""))
-        for index, name in enumerate(LINE_COLUMNS)
-    }
+    records = feed.distinct().withColumn("fields", record_fields("raw_text"))
+    texts = {name: F.get("fields", index) for index, name in enumerate(LINE_COLUMNS)}
     values = dict(texts)
     status = F.when(~F.size("fields").eqNullSafe(len(LINE_COLUMNS)), "bad_shape")
     for name, (parse, complaint) in _CHECKED_FIELDS.items():
@@ -42,15 +44,6 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def _add_unseen(table: SavedTable, rows: DataFrame) -> DataFrame:
-    """Save the rows whose ``feed_id`` the table lacks as its next load; returns the whole table."""
-    loads = [int(value) for value in table.part_values()]
-    if loads:
-        rows = rows.join(table.read(), "feed_id", "left_anti")
-    table.part("load_no", max(loads, default=0) + 1).save(rows)
-    return table.read(rows.schema)
-
-
 def load_feed(feed: DataFrame, output_dir: str) -> DataFrame:
     """Add new records to the accepted lines or the quarantine; returns the content of both."""
     spark = feed.sparkSession
@@ -60,12 +53,13 @@ def load_feed(feed: DataFrame, output_dir: str) -> DataFrame:
     quarantine = SavedTable.under(spark, output_dir, "feed_quarantine")
     accepted, refused = run_together(
         spark,
-        lambda: _add_unseen(lines, parsed.where(is_accepted).drop("status", "raw_text")),
-        lambda: _add_unseen(quarantine, parsed.where(~is_accepted).drop(*LINE_COLUMNS)),
+        lambda: lines.add_unseen(parsed.where(is_accepted).drop("status", "raw_text"), ["feed_id"]),
+        lambda: quarantine.add_unseen(parsed.where(~is_accepted).drop(*LINE_COLUMNS), ["feed_id"]),
     )
     return stack(accepted.withColumn("status", F.lit(ACCEPTED)), refused)
 
 
+@tidy
 def till_feed_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

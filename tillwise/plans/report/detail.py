@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,11 @@ from tillwise.operators.recipients import managed_sales
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.tables import ReportInputs, Tables
+from tillwise.storage import tidy
 
 
-def sales_detail(inputs: ReportInputs, report_date: date) -> DataFrame:
-    """One row per year-to-date match of each store that is both listed and managed."""
+def sales_detail(inputs: ReportInputs, report_date: date, also: Sequence[str] = ()) -> DataFrame:
+    """One row per year-to-date match of each listed, managed store; ``also`` adds line columns."""
     stores = managed_sales(inputs.stores, inputs.recipients, inputs.scope)
     lines = filter_ytd(inputs.lines, report_date)
     return enrich_sales(lines, inputs.products, stores, inputs.scope).select(
@@ -29,6 +31,7 @@ def sales_detail(inputs: ReportInputs, report_date: date) -> DataFrame:
         "store_name",
         "quantity",
         "unit_price",
+        *also,
     )
 
 
@@ -51,6 +54,7 @@ def ytd_sales_detail(
     return detail.withColumn("unit_price", as_double("unit_price"))
 
 
+@tidy
 def snapshot_archive(
     spark: SparkSession,
     data_dir: str,
@@ -60,8 +64,8 @@ def snapshot_archive(
 ) -> DataFrame:
     """Archive the last two mornings' sales detail, then restate the latest with its late lines.
 
-    Each morning's snapshot holds what had arrived by its run. The restatement replaces only its
-    own date. Returns the rows and revenue of every store in every snapshot of the archive.
+    A morning that the archive lacks is saved with what had arrived by its run. The restatement
+    replaces only its own date. Returns the rows and revenue of every store in every snapshot.
     """
     tables = Tables(spark, data_dir)
     archive = SavedTable.under(spark, output_dir, "snapshots")
@@ -71,7 +75,8 @@ def snapshot_archive(
         save_snapshot(inputs, day, archive)
 
     for day in (report_date - timedelta(days=1), report_date):
-        save(day, tables.received_lines.where(F.col("received_at") < arrival_deadline(day)))
+        if not archive.part("report_date", day).exists():
+            save(day, tables.received_lines.where(F.col("received_at") < arrival_deadline(day)))
     save(report_date, tables.received_lines)
 
     return (

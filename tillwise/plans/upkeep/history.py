@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,10 +18,10 @@ from tillwise.storage import output_folder
 
 
 class SalesHistory:
-    """The lines of all loads, and a ledger of the loads that are complete.
+    """The lines of all loads, and a ledger of the loads that have been saved.
 
-    Each load takes up where the ledger ends and is entered there only after its lines are saved.
-    A load that stops halfway is therefore invisible, and the next one replaces it.
+    Each load takes up where the last complete one ends, and is entered in the ledger only after
+    its lines are saved. A load that stops halfway is therefore replaced by the next one.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -30,42 +30,43 @@ class SalesHistory:
         self.ledger = SavedTable.under(spark, output_dir, "sales_history_loads")
 
     def load(self, lines: DataFrame, received_before: datetime | None = None) -> None:
-        """Append what was received since the last load: all of it, or up to a given time.
+        """Append what the complete loads lack: up to a given time, or else all of it.
 
-        ``lines`` must be complete up to that time, since no later load looks back before it.
+        More lines may still come for any time that is open, so a load without an end is never
+        complete. It is a *tail*, which is read like the others until the next load replaces it.
         """
-        received = F.col("received_at")
-        if received_before is None:
-            latest = lines.agg(F.max(received)).first()[0] or datetime.min
-            received_before = latest + timedelta(microseconds=1)
-        load_no, received_from = self._next_load()
-        if received_before <= received_from:
+        complete = [entry for entry in self._entries() if entry.received_before]
+        received_from = max((entry.received_before for entry in complete), default=datetime.min)
+        if received_before and received_before <= received_from:
             return
 
-        start, end = local_time(received_from), local_time(received_before)
-        new = lines.where((received >= start) & (received < end))
+        received, start = F.col("received_at"), local_time(received_from)
+        end = local_time(received_before) if received_before else F.lit(None).cast("timestamp_ntz")
+        new = lines.where((received >= start) & (end.isNull() | (received < end)))
+        covered = lines.where(received < start)
+        if complete and covered.count() != sum(entry.line_count for entry in complete):
+            # Some lines were delivered only after the load that their time belongs to.
+            loaded = self.read().where(F.col("load_no") <= len(complete))
+            new = new.union(covered.exceptAll(loaded.select(*lines.columns)))
+
         # Rebalancing gives each month few files of even size, however many lines it has.
         new = new.withColumn("sale_month", month_label(sale_day())).hint("rebalance", "sale_month")
-        self.lines.part("load_no", load_no).save(new, partition_by=["sale_month"])
-        entry = self.spark.range(1, numPartitions=1).select(
-            start.alias("received_from"), end.alias("received_before")
+        saved = self.lines.part("load_no", len(complete) + 1).save(new, partition_by=["sale_month"])
+        entry = saved.select(
+            start.alias("received_from"),
+            end.alias("received_before"),
+            F.count("*").alias("line_count"),
         )
-        self.ledger.part("load_no", load_no).save(entry)
+        self.ledger.part("load_no", len(complete) + 1).save(entry)
 
     def read(self) -> DataFrame:
-        """The lines of the complete loads, with their ``load_no`` and ``sale_month``."""
+        """The lines of the loads in the ledger, with their ``load_no`` and ``sale_month``."""
         columns = {**TABLES["till_lines"], "load_no": "int", "sale_month": "string"}
         saved = self.lines.read(StructType.fromDDL(ddl(columns)))
-        return saved.where(F.col("load_no") <= self._complete_loads())
-
-    def _complete_loads(self) -> int:
-        return max(map(int, self.ledger.part_values()), default=0)
+        return saved.where(F.col("load_no") <= len(self.ledger.part_values()))
 
-    def _next_load(self) -> tuple[int, datetime]:
-        done = self._complete_loads()
-        if not done:
-            return 1, datetime.min
-        return done + 1, self.ledger.part("load_no", done).read().first()["received_before"]
+    def _entries(self) -> list[Row]:
+        return self.ledger.read().collect() if self.ledger.exists() else []
 
 
 def sales_history_load(

@@ -1,33 +1,31 @@
-"""Parquet tables that a rerun replaces in one step.
+"""Parquet tables that a rerun replaces without losing or doubling a row.
 
-Overwriting a folder in place loses the old rows if the job then stops. So each save goes to a
-new ``version=N`` folder, and readers take the highest version that has Spark's ``_SUCCESS`` mark::
+Overwriting a folder in place loses the old rows if the job then stops. So rows are written beside
+the table and swapped in once they are complete. The table's own folder only ever holds current
+rows, and any Parquet reader can use it::
 
-    scorecard/report_date=2024-11-28/version=1/    current
-    scorecard/report_date=2024-11-29/version=1/    replaced by the rerun
-    scorecard/report_date=2024-11-29/version=2/    current
-    scorecard/report_date=2024-11-29/version=3/    no mark: the run stopped, nobody sees it
+    scorecard/report_date=2024-11-29/        current
+    _versions/scorecard/staged/ID-PART/       a save that is running, or stopped
+    _versions/scorecard/replaced/ID-PART/     what that save replaced
 
-Nothing is ever removed; ``SavedTable.superseded`` lists what a retention job may clear.
+A swap is two renames. If a job stops between them, the next use of the table finishes it. Earlier
+rows are never removed; ``SavedTable.superseded`` lists what a retention job may clear.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.storage import matching_paths, output_folder
+from tillwise.storage import matching_paths, move_folder, output_folder, path_exists
 
 _MARK = "/_SUCCESS"
-_VERSION = "/version="
-
-
-def _part_and_version(folder: str) -> tuple[str, int]:
-    part, _, version = folder.rpartition(_VERSION)
-    return part, int(version)
 
 
 @dataclass(frozen=True)
@@ -37,6 +35,7 @@ class SavedTable:
     spark: SparkSession
     path: str
     part_folder: str = ""
+    row_filter: Column | None = None
 
     @classmethod
     def under(cls, spark: SparkSession, output_dir: str | None, name: str) -> SavedTable:
@@ -45,57 +44,86 @@ class SavedTable:
 
     def part(self, column: str, value: object) -> SavedTable:
         """The part that is saved and replaced on its own. Its rows read back with ``column``."""
-        return replace(self, part_folder=f"/{column}={value}")
+        return replace(self, part_folder=f"{self.part_folder}/{column}={value}")
+
+    def only(self, column: str, value: object) -> SavedTable:
+        """The rows with this value. Saving rewrites the others too, so it suits small parts."""
+        return replace(self, row_filter=F.col(column).eqNullSafe(value))
 
     def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the content by ``rows``, even if there are none, and return them as saved."""
-        folder = self.path + self.part_folder
-        taken = matching_paths(self.spark, f"{folder}{_VERSION}*")
-        version = 1 + max((_part_and_version(path)[1] for path in taken), default=0)
-        target = f"{folder}{_VERSION}{version}"
+        if self.exists() and self.row_filter is not None:
+            others = self._load([self._folder]).where(~self.row_filter)
+            rows = rows.unionByName(others.select(*rows.columns))
+        version = self._new_version()
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(target, partitionBy=list(partition_by) or None)
-        return self._load([target], rows.schema)
+        writer.parquet(f"{self._versions}/staged/{version}", partitionBy=list(partition_by) or None)
+        if path_exists(self.spark, self._folder):
+            move_folder(self.spark, self._folder, f"{self._versions}/replaced/{version}")
+        move_folder(self.spark, f"{self._versions}/staged/{version}", self._folder)
+        return self._own_rows(self._load([self._folder], rows.schema))
+
+    def add_unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Save the rows whose key the table lacks as its next ``load_no``; returns all its rows."""
+        loads = [int(value) for value in self.part_values()]
+        if loads:
+            seen = self.read(rows.schema).select(F.struct(*key).alias("seen"))
+            rows = rows.join(seen, F.struct(*key) == F.col("seen"), "left_anti")
+        self.part("load_no", max(loads, default=0) + 1).save(rows)
+        return self.read(rows.schema)
+
+    def retire(self) -> None:
+        """Take this part out of the table and put it with the replaced versions."""
+        move_folder(self.spark, self._folder, f"{self._versions}/replaced/{self._new_version()}")
 
     def exists(self) -> bool:
         """Whether a save has ever been completed."""
-        return bool(self._current())
+        self.finish_swaps()
+        return path_exists(self.spark, self._folder)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. A partitioned table that may be empty needs its ``schema``."""
-        return self._load(self._current().values(), schema)
+        if not self.exists():
+            raise FileNotFoundError(f"nothing is saved under {self._folder}")
+        return self._own_rows(self._load([self._folder], schema))
 
     def part_values(self) -> list[str]:
-        """The values of the parts that are complete."""
-        return [part.rpartition("=")[2] for part in self._current()]
+        """The values of the parts that have been saved."""
+        self.finish_swaps()
+        marks = matching_paths(self.spark, f"{self._folder}/*=*{_MARK}")
+        return [mark.removesuffix(_MARK).rpartition("=")[2] for mark in marks]
 
-    def read_parts(self, values: Iterable[object], schema: StructType | None = None) -> DataFrame:
+    def read_parts(self, column: str, values: Iterable[object], schema: StructType) -> DataFrame:
         """The current rows of the parts with these values."""
-        current = {part.rpartition("=")[2]: path for part, path in self._current().items()}
-        return self._load([current[str(value)] for value in values], schema)
+        return self._load([self.part(column, value)._folder for value in values], schema)
 
     def superseded(self) -> list[str]:
-        """The folders of versions, complete or not, that a later complete one has replaced."""
-        newest = dict(map(_part_and_version, self._current().values()))
-        versions = [(path, *_part_and_version(path)) for path in self._versions()]
-        return [path for path, part, version in versions if version < newest.get(part, 0)]
-
-    def _versions(self, holding: str = "") -> list[str]:
-        parts = [self.part_folder] if self.part_folder else ["", "/*=*"]
-        return [
-            path.removesuffix(holding)
-            for part in parts
-            for path in matching_paths(self.spark, f"{self.path}{part}{_VERSION}*{holding}")
-        ]
-
-    def _current(self) -> dict[str, str]:
-        """The folder of the highest complete version of each part."""
-        complete = sorted(self._versions(holding=_MARK), key=_part_and_version)
-        return {_part_and_version(path)[0]: path for path in complete}
-
-    def _load(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
-        folders = list(folders)
-        if not folders:
-            raise FileNotFoundError(f"nothing is saved under {self.path}{self.part_folder}")
-        reader = self.spark.read.option("basePath", self.path)
-        return reader.load(folders, "parquet", schema).drop("version")
+        """The folders of the whole table's replaced versions."""
+        self.finish_swaps()
+        return matching_paths(self.spark, f"{self._versions}/replaced/*")
+
+    def finish_swaps(self) -> None:
+        """Put in place each complete version whose save stopped after setting the old one aside."""
+        for mark in matching_paths(self.spark, f"{self._versions}/staged/*{_MARK}"):
+            staged = mark.removesuffix(_MARK)
+            version = staged.rpartition("/")[2]
+            if path_exists(self.spark, f"{self._versions}/replaced/{version}"):
+                move_folder(self.spark, staged, self.path + unquote(version.partition("-")[2]))
+
+    @property
+    def _folder(self) -> str:
+        return self.path + self.part_folder
+
+    @property
+    def _versions(self) -> str:
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent or '.'}/_versions/{name}"
+
+    def _new_version(self) -> str:
+        return f"{uuid.uuid4().hex}-{quote(self.part_folder, safe='=')}"
+
+    def _own_rows(self, rows: DataFrame) -> DataFrame:
+        return rows if self.row_filter is None else rows.where(self.row_filter)
+
+    def _load(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.option("basePath", self.path).load(folders, "parquet", schema)

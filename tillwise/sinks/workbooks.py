@@ -64,7 +64,8 @@ def export_workbooks(
     ``books`` plans one workbook per value of ``keys``, with its ``row_count`` and its relative
     ``file_path``, which is null for one that must not be written. The manifest is ``books`` with
     a ``file_count``. Files that the manifest listed before and no longer does are left with the
-    header alone, so that no outdated row stays beside the new ones.
+    header alone, so that no outdated row stays beside the new ones; but nothing at all is written
+    for a workbook that must not be.
     """
     needed = F.greatest(F.ceil(F.col("row_count") / layout.rows_per_file), F.lit(1))
     file_count = F.when(F.col("file_path").isNull(), 0).otherwise(needed).cast("int")
@@ -72,7 +73,8 @@ def export_workbooks(
 
     bare_files = _files_of(books.where(F.col("row_count") == 0))
     if manifest.exists():
-        outdated = _files_of(manifest.read()).join(_files_of(books), "file_path", "left_anti")
+        earlier = manifest.read().join(books.where(F.isnull("file_path")), list(keys), "left_anti")
+        outdated = _files_of(earlier).join(_files_of(books), "file_path", "left_anti")
         bare_files = bare_files.union(outdated)
     content = _rows_by_file(rows, books, keys, layout).unionByName(
         bare_files.withColumn("copies", F.lit(0)), allowMissingColumns=True

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from threading import Lock
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -22,6 +23,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The working tables of the innermost `workspace`, each with the session that made it.
 _working_tables: ContextVar[dict[str, SparkSession]] = ContextVar("working_tables")
+_move_lock = Lock()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -47,6 +49,27 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(location) or ()]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a free path. It is no fault if another has just made the same move."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    with _move_lock:
+        if file_system.exists(old) and not file_system.exists(new):
+            file_system.mkdirs(new.getParent())
+            file_system.rename(old, new)
+        if file_system.exists(old) or not file_system.exists(new):
+            raise OSError(f"cannot move {source} to {target}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
