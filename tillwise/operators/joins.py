@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.session import full_width
 
 ROWS_PER_TILE = 256
+KEY_SAMPLE = 0.01
 
 STREAM_BROADCAST_BYTES = 64 * 1024 * 1024
 STREAM_SALTS = 32
@@ -32,6 +33,41 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return facts.join(table.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
+def spread_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]
+) -> DataFrame:
+    """An inner or left join that splits hot keys itself, whatever the session's settings are.
+
+    Adaptive execution judges skew by compressed bytes, and a bestseller's lines compress so well
+    that it often passes unnoticed. So unless ``table`` is small enough for Spark to broadcast, a
+    sample of the keys is counted. A key with the share of several tasks gets as many salts, drawn
+    from the ``salt_by`` columns. There are at most twice as many such keys as tasks.
+    """
+    if facts.isStreaming:
+        return _stream_lookup(facts, table, keys, how)
+    if fits_broadcast(table):
+        return facts.join(table, list(keys), how)
+    counts = materialize(facts.select(*keys).sample(KEY_SAMPLE, seed=0).groupBy(*keys).count())
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    salts = F.ceil(share * 2 * full_width(facts.sparkSession)).alias("_salt")
+    hot = F.broadcast(materialize(counts.select(*keys, salts).where("_salt > 1")))
+    salts = F.coalesce("_salt", F.lit(1))
+    salted = facts.join(hot, list(keys), "left").withColumn("_salt", _salt(salt_by, salts))
+    repeated = _repeated(table.join(hot, list(keys), "left"), salts)
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects, which it derives from the sizes of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast this side of a join of its own accord."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def _stream_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A stream with state runs without adaptive execution, so the table is measured here.
 
@@ -60,9 +96,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.drop("_salt")
 
 
+def _salt(columns: Sequence[str], salts: Column) -> Column:
+    """Salt by a hash rather than at random, so that a retried task salts the same."""
+    return F.pmod(F.xxhash64(*columns), salts)
+
+
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
-    """Salt by a hash of the row rather than at random, so that a retried task salts the same."""
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    return rows.withColumn("_salt", _salt(rows.columns, salts))
 
 
 def _repeated(rows: DataFrame, salts: Column) -> DataFrame:

@@ -13,12 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.filters import having
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, spread_join
+
+# A bestseller's lines differ in these, so they can be dealt out without reading other columns.
+_PLACE_AND_TIME = ("store_id", "sale_date", "sale_day")
 
 
 def price_lines(lines: DataFrame, products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per match, with the product's name and ``unit_price``."""
-    return lines.join(products, [*scope, "product_id"])
+    return _join_on_product(lines, products, scope, "inner")
+
+
+def _join_on_product(
+    lines: DataFrame, table: DataFrame, scope: Sequence[str], how: str
+) -> DataFrame:
+    if scope:
+        # Each of many small chains has bestsellers of its own, so none stands out.
+        return lookup(lines, table, [*scope, "product_id"], how)
+    salt_by = [name for name in _PLACE_AND_TIME if name in lines.columns] or lines.columns
+    return spread_join(lines, table, ["product_id"], how, salt_by)
 
 
 def enrich_sales(
@@ -46,11 +59,10 @@ def with_revenue(
     ``price_lines``, but a product listed many times cannot multiply the rows. An ``inner`` join
     keeps only matched rows.
     """
-    key = [*scope, "product_id"]
-    prices = products.groupBy(*key).agg(
+    prices = products.groupBy(*scope, "product_id").agg(
         F.sum("unit_price").alias("unit_price"), F.lit(True).alias("matched")
     )
-    priced = line_revenue(lookup(lines, prices, key, how))
+    priced = line_revenue(_join_on_product(lines, prices, scope, how))
     return priced.withColumn("matched", F.col("matched").isNotNull()).drop("unit_price")
 
 

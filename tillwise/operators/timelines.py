@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import or_zero
-from tillwise.operators.joins import lookup, stack
+from tillwise.operators.joins import lookup, spread_join, stack
 from tillwise.operators.ordering import BAND, carry_forward, even_bands, top_per_group
 from tillwise.storage import materialize
 
@@ -38,7 +38,7 @@ def as_of_join(
     )
     is_busy = or_zero(F.array_size("timeline")) > short_timeline
     so_far = F.filter("timeline", lambda change: change[time] <= F.col(time))
-    found = facts.join(timelines, key, "left").where(~is_busy)
+    found = spread_join(facts, timelines, [key], "left", salt_by=[time]).where(~is_busy)
     found = found.withColumn("change", F.try_element_at(so_far, F.lit(-1)))
 
     busy = timelines.where(is_busy).select(key)
