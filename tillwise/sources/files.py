@@ -1,27 +1,29 @@
 """Turns CSV exports and handed-in files into typed rows.
 
-Neither a workbook nor a quoted CSV file can be split, so the file is the unit of parallel work.
+A workbook cannot be split, so for handed-in files the file is the unit of parallel work.
 Each is opened once into *records*; checks, typed rows and the quarantine all derive from those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import batched, chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.functions import parsing
-from tillwise.operators.columns import conform, normal_header
+from tillwise.functions.numbers import total
+from tillwise.operators.columns import conform, normal_header, normalize_headers
 from tillwise.operators.filters import having
+from tillwise.operators.joins import stack
 from tillwise.session import full_width, ship_task_code
-from tillwise.sources.cells import DAMAGE, Cells, csv_rows, sheet_rows
-from tillwise.sources.schemas import MONEY, Schema
-from tillwise.storage import arrow_folder
+from tillwise.sources.cells import DAMAGE, Cells, csv_rows, sheet_rows, uses_1904_dates
+from tillwise.sources.schemas import FRACTIONAL, MONEY, Schema
+from tillwise.storage import arrow_folder, materialize
 
 # A file gives one record with its `status` and, if that is ok, one more for each of its rows.
 # `cells` holds the needed columns in their declared order, whatever their order in the file.
@@ -33,12 +35,17 @@ _RECORD = pa.schema(
         "missing": pa.list_(pa.string()),
         "source_row": pa.int64(),
         "cells": pa.list_(pa.struct({"text": pa.string(), "is_number": pa.bool_()})),
+        "uses_1904": pa.bool_(),
     }
 )
+# A listed file, or without a size a folder.
+_ENTRY = pa.schema({"file_path": pa.string(), "size": pa.int64()})
 _RECORDS_PER_BATCH = 10_000
 _BYTES_PER_TASK = 64 * 1024 * 1024
 _FORMATS = ("xlsx", "csv")
 
+DateReader = Callable[[Column], Column]
+
 
 def folder_of(path: Column) -> Column:
     """The path before its last slash; empty without one."""
@@ -50,49 +57,95 @@ def is_file(name: str) -> Column:
     return F.col("file_path").endswith(f"/{name}")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read CSV files that share a header, binding columns by name. ``NA`` is text.
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    formats: Sequence[str] = parsing.YEAR_FIRST_FORMATS,
+    quoted_line_breaks: bool = False,
+    names: str = "*",
+) -> DataFrame:
+    """Read the files of these ``names`` under a path as CSV, binding by header. ``NA`` is text.
 
-    Spark refuses a file whose header differs from the others', and a value of the wrong type.
+    A large file is read by many tasks, unless its fields may hold ``quoted_line_breaks``. A file
+    whose header differs from the others', a record with another number of fields, a value of the
+    wrong type and a date in none of the ``formats`` are refused.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-    return conform(text, schema, path)
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=names)
+    text = normalize_headers(reader.csv(path, multiLine=quoted_line_breaks))
+
+    def as_date(name: str) -> Column:
+        complaint = F.raise_error(F.concat(F.lit(f"{name} is in no accepted format: "), name))
+        parsed = parsing.parse_sale_date(F.col(name), formats)
+        return F.when(F.col(name).isNotNull(), F.coalesce(parsed, complaint))
+
+    dates = [name for name in text.columns if schema.get(name) == "timestamp_ntz"]
+    return conform(text.withColumns({name: as_date(name) for name in dates}), schema, path)
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """The workbooks and CSV files under a folder, with paths that start at its own name.
 
     Spark's ``binaryFile`` source would silently pass over empty files and over names that start
-    with ``_`` or ``.``, as some stores' do. Like that source, this lists only the names up front
-    and leaves the reading to the tasks.
+    with ``_`` or ``.``, as some stores' do. Here tasks list the tree, one level at a time, and
+    tasks read the files.
     """
     file_system, root = arrow_folder(spark, folder)
     parent = root[: root.rfind("/") + 1]
-    listing = file_system.get_file_info(FileSelector(root, recursive=True))
-    names = [f.path.removeprefix(parent) for f in listing if f.is_file and f.extension in _FORMATS]
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+            wanted = (
+                {"file_path": found.path.removeprefix(parent), "size": found.size}
+                for found in file_system.get_file_info(FileSelector(parent + path))
+                if found.type == FileType.Directory or found.is_file and found.extension in _FORMATS
+            )
+            for chunk in batched(wanted, _RECORDS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(chunk, _ENTRY)
 
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
         streams = (file_system.open_input_file(parent + path) for path in paths.to_pylist())
         return pa.array([stream.readall() for stream in streams], pa.binary())
 
-    paths = spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
-    tasks = 1 + sum(f.size or 0 for f in listing) // _BYTES_PER_TASK
-    return paths.repartition(tasks, "file_path").withColumn("file_bytes", content("file_path"))
-
-
-def scan_workbooks(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    ship_task_code()
+    top = F.lit(root.removeprefix(parent)).alias("file_path")
+    folders, folder_count, levels, size = spark.range(1, numPartitions=1).select(top), 1, [], 0
+    while folder_count:
+        spread = folders.repartition(min(folder_count, full_width(spark)), "file_path")
+        levels.append(materialize(spread.mapInArrow(entries, from_arrow_schema(_ENTRY))))
+        folders = levels[-1].where(F.isnull("size"))
+        folder_count, more = levels[-1].agg(F.count_if(F.isnull("size")), total("size")).first()
+        size += more
+    paths = having(stack(*levels), "size").repartition(1 + size // _BYTES_PER_TASK, "file_path")
+    return paths.select("file_path", content("file_path").alias("file_bytes"))
+
+
+def scan_workbooks(
+    spark: SparkSession,
+    folder: str,
+    schema: Schema,
+    formats: Sequence[str] = parsing.YEAR_FIRST_FORMATS,
+) -> DataFrame:
     """Read the first sheet of every workbook under a folder as one typed table.
 
+    A date is text in one of the ``formats``, or a day serial in the workbook's own date system.
     This is for files that ought to be sound: a bad file or cell fails the query. The intake
     jobs quarantine them instead.
     """
+
+    def read_date(cell: Column) -> Column:
+        since_1904 = parsing.parse_day_serial(cell["text"], parsing.SERIAL_EPOCH_1904)
+        is_1904 = cell["is_number"] & F.col("uses_1904")
+        return F.when(is_1904, since_1904).otherwise(cell_date(cell, formats))
+
     files = scan_files(spark, folder).where(F.col("file_path").endswith(".xlsx"))
     records = _open(files.withColumn("needed", F.lit(list(schema))))
-    problem = _problem(schema)
+    problem = _problem(schema, read_date)
     complaint = F.concat_ws(" ", F.lit("cannot load"), "file_path", "source_row", problem)
     is_row = F.when(problem.isNull(), F.col("status").isNull()).otherwise(F.raise_error(complaint))
-    return _typed(records.where(is_row), schema)
+    return _typed(records.where(is_row), schema, read_date)
 
 
 def open_files(files: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
@@ -118,33 +171,43 @@ def rejects(records: DataFrame, schema: Schema) -> DataFrame:
         "source_row",
         _problem(schema).alias("reason"),
         F.col("cells.text").alias("raw_cells"),
+        F.col("cells.is_number").alias("numeric_cells"),
     ).dropna(subset="reason")
 
 
-def _cell_value(index: int, data_type: str) -> Column:
+def cell_date(cell: Column, formats: Sequence[str] = parsing.DATE_FORMATS) -> Column:
+    """A cell's ``text`` as a timestamp: a day serial if it ``is_number``, else a formatted date."""
+    serial = F.when(cell["is_number"], parsing.parse_day_serial(cell["text"]))
+    return serial.otherwise(parsing.parse_sale_date(cell["text"], formats))
+
+
+def _cell_value(index: int, data_type: str, read_date: DateReader) -> Column:
     cell = F.get("cells", index)
     if data_type == "string":
         return cell["text"]
     if data_type == "bigint":
         return parsing.parse_whole_number(cell["text"])
     if data_type == "timestamp_ntz":
-        serial = F.when(cell["is_number"], parsing.parse_day_serial(cell["text"]))
-        return serial.otherwise(parsing.parse_sale_date(cell["text"]))
+        return read_date(cell)
+    if data_type == FRACTIONAL:
+        return parsing.parse_decimal_number(cell["text"]).cast(FRACTIONAL)
     if data_type == MONEY:
         return F.when(cell["is_number"], parsing.parse_price(cell["text"]))
     raise ValueError(f"cells cannot be read as {data_type}")
 
 
-def _typed(records: DataFrame, schema: Schema) -> DataFrame:
-    values = [_cell_value(i, schema[name]).alias(name) for i, name in enumerate(schema)]
+def _typed(records: DataFrame, schema: Schema, read_date: DateReader = cell_date) -> DataFrame:
+    values = [_cell_value(i, schema[name], read_date).alias(name) for i, name in enumerate(schema)]
     return records.select("file_path", "source_row", *values)
 
 
-def _problem(schema: Schema) -> Column:
+def _problem(schema: Schema, read_date: DateReader = cell_date) -> Column:
     """What is wrong with a record: the file's status or the first bad cell; else null."""
     bad_cells = [
-        F.when(F.get("cells", i).isNotNull() & _cell_value(i, schema[name]).isNull(), f"bad_{name}")
-        for i, name in enumerate(schema)
+        F.when(
+            F.get("cells", i).isNotNull() & _cell_value(i, kind, read_date).isNull(), f"bad_{name}"
+        )
+        for i, (name, kind) in enumerate(schema.items())
     ]
     return F.coalesce(F.nullif(F.col("status"), F.lit("ok")), *bad_cells)
 
@@ -175,6 +238,7 @@ def _as_batch(records: Sequence[dict]) -> pa.RecordBatch:
 
 def _file_records(path: str, content: bytes, needed: Sequence[str]) -> Iterator[dict]:
     is_csv = path.endswith(".csv")
+    uses_1904 = not is_csv and uses_1904_dates(content)
     check, places = _check_header({}, needed)
     for number, row in csv_rows(content) if is_csv else sheet_rows(content):
         if number == 1:
@@ -183,7 +247,7 @@ def _file_records(path: str, content: bytes, needed: Sequence[str]) -> Iterator[
             cells = [row.get(places[name]) for name in needed]
             # Sheets are padded with blank rows, whereas every CSV record was written on purpose.
             if is_csv or any(cells):
-                yield {"file_path": path, "source_row": number, "cells": cells}
+                yield dict(file_path=path, source_row=number, cells=cells, uses_1904=uses_1904)
     yield {"file_path": path, **check}
 
 

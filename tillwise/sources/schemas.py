@@ -7,6 +7,8 @@ from collections.abc import Mapping
 Schema = Mapping[str, str]
 
 MONEY = "decimal(18,2)"
+# Goods sold by weight or length: any 64-bit whole part, and six decimals.
+FRACTIONAL = "decimal(25,6)"
 
 TABLES: Mapping[str, Schema] = {
     "till_lines": {
@@ -52,6 +54,14 @@ TABLES: Mapping[str, Schema] = {
         "outcome": "string",
         "error_text": "string",
     },
+    "store_targets": {
+        "target_id": "bigint",
+        "store_id": "string",
+        "period": "string",
+        "kpi": "string",
+        "target": MONEY,
+        "valid_from": "date",
+    },
 }
 
 # What a line says about its sale, as opposed to when it arrived.
@@ -80,6 +90,18 @@ FILES: Mapping[str, Schema] = {
 }
 
 
+def line_schema(found: Schema) -> Schema:
+    """The columns of ``till_lines``, widened for text codes or fractional quantities."""
+    schema, quantity = dict(TABLES["till_lines"]), found.get("quantity", "")
+    if found.get("sales_code") == "string":
+        schema["sales_code"] = "string"
+    if quantity in ("float", "double"):
+        schema["quantity"] = FRACTIONAL
+    elif quantity.startswith("decimal") and not quantity.endswith(",0)"):
+        schema["quantity"] = quantity
+    return schema
+
+
 def ddl(schema: Schema) -> str:
     """A schema in the form that Spark's readers take."""
     return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())

@@ -8,10 +8,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.columns import conform, project_columns
+from tillwise.operators.columns import conform, normalize_headers, project_columns
 from tillwise.sources.files import scan_files
-from tillwise.sources.schemas import LINE_COLUMNS, TABLES, ddl
-from tillwise.storage import matching_paths
+from tillwise.sources.schemas import LINE_COLUMNS, TABLES, ddl, line_schema
+from tillwise.storage import is_single_file, matching_paths
 
 
 @dataclass(frozen=True)
@@ -60,14 +60,20 @@ class Tables:
 
     def read(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
         """A table with all its declared columns, or with just the named ones."""
-        rows = self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
-        schema = TABLES[name]
+        rows = normalize_headers(self.spark.read.parquet(self._path(name)))
+        schema = line_schema(dict(rows.dtypes)) if name == "till_lines" else TABLES[name]
         return conform(rows, {column: schema[column] for column in columns or schema}, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, oldest first, including those that arrive later."""
+        """A table as a stream of its files, oldest first, including those that arrive later.
+
+        A stream would read a missing column as nulls, so the files at hand are checked first.
+        """
         if not self._has(name):
             raise FileNotFoundError(f"{self.data_dir} holds no {name}.parquet")
+        path = self._path(name)
+        if is_single_file(self.spark, path) or matching_paths(self.spark, f"{path}/[!_.]*"):
+            project_columns(self.spark.read.parquet(path), list(TABLES[name]), name)
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -77,8 +83,11 @@ class Tables:
     def report_inputs(self) -> ReportInputs:
         return ReportInputs.of(self.lines, self.products, self.stores, self.recipients)
 
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
     def _has(self, name: str) -> bool:
-        return bool(matching_paths(self.spark, f"{self.data_dir}/{name}.parquet"))
+        return bool(matching_paths(self.spark, self._path(name)))
 
     @cached_property
     def lines(self) -> DataFrame:
