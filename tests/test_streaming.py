@@ -68,7 +68,7 @@ def crash(monkeypatch):
 
 @pytest.mark.parametrize("job", LINE_STREAMS)
 def test_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, monkeypatch, crash, job):
-    monkeypatch.setattr(runs, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr("tillwise.streaming.tables.PARTS_PER_MERGE", 2)
     tables = samples.messy_chain()
     lines, corrections = tables.pop("till_lines"), tables.pop("sale_corrections")
     random.Random(1).shuffle(lines)
@@ -107,33 +107,69 @@ def test_a_stream_may_start_before_any_file_has_come(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("job", [stream_daily_kpis, stream_first_copies])
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_correction_matches,
+        stream_daily_kpis,
+        stream_first_copies,
+        stream_silent_stores,
+        stream_target_alerts,
+    ],
+)
 def test_a_batch_does_not_read_the_months_it_has_no_lines_for(spark, tmp_path, job):
-    lines = [line(1, "2024-01-05", "S", "P", 1), line(2, "2024-05-05", "S", "P", 1)]
-    data_dir = write_tables(tmp_path / "in", till_lines=lines, products=[("P", "Hat", Decimal(9))])
+    days = ("2024-01-05", "2024-01-15", "2024-05-15")
+    lines = [line(code, day, "S", "P", 1) for code, day in enumerate(days)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        till_lines=lines,
+        products=[("P", "Hat", Decimal(9))],
+        sale_corrections=[(code, code, "S", at(day), at(day), []) for code, day in enumerate(days)],
+    )
     job(spark, data_dir, output_dir=str(tmp_path))
-    # January's saved lines are damaged on purpose, so that any attempt to read them fails.
-    [january] = tmp_path.glob("*/lines/**/sale_month=2024-01/*.parquet")
-    intact = january.read_bytes()
-    january.write_bytes(b"damaged")
+    # January's saved rows are damaged on purpose, so that any attempt to read them fails.
+    january = {path: path.read_bytes() for path in tmp_path.glob("**/*month=2024-01/*.parquet")}
+    assert january
+    for path in january:
+        path.write_bytes(b"damaged")
 
-    deliver(data_dir, "till_lines", lines[1:])
+    deliver(data_dir, "till_lines", lines[2:])
     deliver(data_dir, "till_lines", [])
     job(spark, data_dir, output_dir=str(tmp_path), files_per_batch=1)
-    january.write_bytes(intact)
+    for path, intact in january.items():
+        path.write_bytes(intact)
     result = job(spark, data_dir, output_dir=str(tmp_path))
     assert_matches_sql(result, catalog.sql_definition(job), data_dir)
 
 
+def test_the_parts_of_a_stream_table_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.streaming.tables.PARTS_PER_MERGE", 2)
+    table = runs.StreamRun(spark, str(tmp_path), "job").table("numbers", "id bigint")
+    for batch_id in (0, 1, 2, 3, 4, 4, 5, 6):
+        table.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert sorted(table.saved.part_values()) == ["0to3", "4to5", "6"]
+    assert rows(spark.read.parquet(table.saved.path), "id") == [(n,) for n in range(7)]
+    assert table.read(before=6).count() == 6
+
+
+def test_a_stream_refuses_a_table_that_lacks_a_column(spark, small_chain, tmp_path):
+    lines = spark.read.parquet(f"{small_chain}/till_lines.parquet")
+    lines.drop("quantity").write.parquet(f"{tmp_path}/till_lines.parquet")
+    with pytest.raises(ValueError, match="till_lines lacks the columns quantity"):
+        stream_return_spikes(spark, str(tmp_path))
+
+
 def test_an_instant_split_over_two_batches_counts_as_one(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", products=[("P", "Coat", Decimal(500))])
 
     def alerts_after(quantity: int, received: str) -> list[tuple]:
         deliver(data_dir, "till_lines", [line(1, "2024-05-01", "S", "P", quantity, received)])
         alerts = stream_target_alerts(spark, data_dir, output_dir=str(tmp_path))
+        saved = spark.read.parquet(f"{tmp_path}/target_alerts/alerts")
+        assert rows(saved, *alerts.columns) == rows(alerts)
         return rows(alerts, "reached_at", "revenue_then")
 
-    alerts_after(2, "2024-05-01 10:00")
+    assert alerts_after(2, "2024-05-01 10:00") == [(at("2024-05-01 10:00"), 1000)]
     assert alerts_after(-1, "2024-05-01 10:00") == []
     assert alerts_after(2, "2024-05-01 11:00") == [(at("2024-05-01 11:00"), 1500)]
     assert alerts_after(-3, "2024-05-01 12:00") == [(at("2024-05-01 11:00"), 1500)]

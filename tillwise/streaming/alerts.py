@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import midnight, seconds_between
+from tillwise.functions.dates import midnight, month_label, seconds_between
 from tillwise.functions.numbers import money, or_zero
 from tillwise.operators.filters import having
 from tillwise.operators.joins import lookup, stack
@@ -20,8 +20,8 @@ from tillwise.streaming.runs import StreamRun
 
 _STORE_DAY = "store_id string, sale_day date"
 _ARRIVAL = f"{_STORE_DAY}, received_at timestamp_ntz, revenue decimal(38,2)"
-_BALANCE = f"{_STORE_DAY}, balance decimal(38,2), announced boolean"
-_ALERT = f"{_STORE_DAY}, reached_at timestamp_ntz, revenue_then double"
+_BALANCE = f"{_STORE_DAY}, balance decimal(38,2), announced boolean, sale_month string"
+_ALERT = f"{_STORE_DAY}, reached_at timestamp_ntz, revenue_then double, provisional boolean"
 
 
 def advance(balances: DataFrame, arrivals: DataFrame, target: float) -> DataFrame:
@@ -49,6 +49,10 @@ def advance(balances: DataFrame, arrivals: DataFrame, target: float) -> DataFram
     )
 
 
+def _alerts_among(changes: DataFrame, provisional: bool) -> DataFrame:
+    return having(changes, "reached_at").withColumn("provisional", F.lit(provisional))
+
+
 def stream_target_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -61,11 +65,11 @@ def stream_target_alerts(
 
     Files must arrive in order of ``received_at``. Later returns neither withdraw nor repeat an
     alert. Lines of one instant count together and may straddle two batches, so the very latest
-    instant is held back until a later one follows: what it would announce is returned already,
-    but is not yet in the alert table.
+    instant is held back until a later one follows. What it announces is in the alert table at
+    once, marked ``provisional``, and is replaced by the next batch.
     """
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, "target_alerts")
-    balances = run.table("balances", _BALANCE, keys=STORE_DAY)
+    balances = run.table("balances", _BALANCE, keys=STORE_DAY, by_month="sale_month")
     held_back, alerts = run.table("held_back", _ARRIVAL), run.table("alerts", _ALERT)
     target, received = targets.daily.revenue, F.col("received_at")
 
@@ -75,12 +79,15 @@ def stream_target_alerts(
         instants = instants.groupBy(*STORE_DAY, received).agg(F.sum("revenue").alias("revenue"))
         instants = materialize(instants)
         latest = instants.select(F.max(received)).scalar()
-        held_back.write(instants.where(received == latest), batch_id)
+        pending = held_back.write_anew(instants.where(received == latest), batch_id)
+        months = balances.months_of(instants, F.col("sale_day"))
         settled = instants.where(received < latest)
-        changes = materialize(advance(balances.read(before=batch_id), settled, target))
-        balances.write(changes, batch_id)
-        alerts.write(having(changes, "reached_at"), batch_id)
+        changes = materialize(advance(balances.read(batch_id, months), settled, target))
+        balances.write(changes.withColumn("sale_month", month_label(F.col("sale_day"))), batch_id)
+        outlook = advance(balances.read(months=months), pending, target)
+        # The provisional part is replaced first, so that no alert is ever in the table twice.
+        alerts.write_provisional(_alerts_among(outlook, provisional=True))
+        alerts.write(_alerts_among(changes, provisional=False), batch_id)
 
     run.catch_up(tables.stream("till_lines", files_per_batch), announce)
-    pending = having(advance(balances.read(), held_back.read_last_batch(), target), "reached_at")
-    return stack(alerts.read(), pending).select(*alerts.schema.names)
+    return stack(alerts.read(), alerts.read_provisional()).drop("provisional")

@@ -2,7 +2,8 @@
 
 Either stream may be any distance ahead of the other, so a stream-to-stream join could never let
 go of a line. The arrivals are kept in a table instead, and each batch checks again just those
-corrections that are new or whose sale has new lines.
+corrections that are new or whose sale has new lines. Both tables are divided by month, and a batch
+reads only the months within reach of what it brings.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import hours, local_time
+from tillwise.functions.dates import hours, local_time, month_label
 from tillwise.functions.numbers import or_zero, total
 from tillwise.operators.filters import having
 from tillwise.operators.joins import lookup, stack
@@ -25,12 +26,13 @@ HOURS_BEFORE = 168
 HOURS_AFTER = 24
 
 _ARRIVAL = (
-    "store_id string, sales_code bigint, received_at timestamp_ntz, lines bigint, units bigint"
+    "store_id string, sales_code bigint, received_at timestamp_ntz, lines bigint, units bigint, "
+    "month string"
 )
 _CORRECTION = ("correction_id", *SALE_KEY, "corrected_at", "new_units")
 _CHECKED = (
     "correction_id bigint, store_id string, sales_code bigint, corrected_at timestamp_ntz, "
-    "recent_lines bigint, old_units bigint, new_units bigint, needs_review boolean"
+    "recent_lines bigint, old_units bigint, new_units bigint, needs_review boolean, month string"
 )
 
 
@@ -91,15 +93,22 @@ def stream_correction_matches(
     day after: it then restates something old, or something that head office has never seen.
     """
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, "correction_matches")
-    arrivals = run.table("arrivals", _ARRIVAL)
-    checked = run.table("checked", _CHECKED, keys=["correction_id"])
+    arrivals = run.table("arrivals", _ARRIVAL, by_month="month")
+    checked = run.table("checked", _CHECKED, keys=["correction_id"], by_month="month")
+    received, corrected = F.col("received_at"), F.col("corrected_at")
+    before, after = hours(HOURS_BEFORE), hours(HOURS_AFTER)
 
     def check(events: DataFrame, batch_id: int) -> None:
-        new_arrivals = arrivals.write(sale_arrivals(events), batch_id)
-        touched_sales = new_arrivals.select(*SALE_KEY).distinct()
-        affected = lookup(checked.read(before=batch_id), touched_sales, SALE_KEY, "left_semi")
+        new = sale_arrivals(events).withColumn("month", month_label(received))
+        new = arrivals.write(new, batch_id)
+        months = checked.months_of(new, received - after, received + before)
+        in_reach = checked.read(batch_id, months)
+        affected = lookup(in_reach, new.select(*SALE_KEY).distinct(), SALE_KEY, "left_semi")
         due = stack(having(events, "correction_id"), affected).select(*_CORRECTION).distinct()
-        checked.write(check_corrections(materialize(due), arrivals.read()), batch_id)
+        due = materialize(due.withColumn("month", month_label(corrected)))
+        months = arrivals.months_of(due, corrected - before, corrected + after)
+        recent = arrivals.read(months=months)
+        checked.write(check_corrections(due, recent.drop("month")), batch_id)
 
     new_units = F.aggregate(
         "new_lines.quantity", F.lit(0).cast("long"), lambda so_far, units: so_far + or_zero(units)
@@ -111,4 +120,4 @@ def stream_correction_matches(
         lines.select(*SALE_KEY, "received_at", "quantity"),
     )
     run.catch_up(both, check)
-    return checked.read().drop("corrected_at")
+    return checked.read().drop("corrected_at", "month")

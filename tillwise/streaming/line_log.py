@@ -27,13 +27,13 @@ class LineLog:
     """The lines that batches have appended, divided by sale month and sorted by ``sale_day``."""
 
     def __init__(self, run: StreamRun) -> None:
-        self.table = run.table("lines", ddl(_COLUMNS))
+        self.table = run.table("lines", ddl(_COLUMNS), by_month="sale_month")
 
     def append(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Save a batch's lines, and return them as saved."""
         dated = lines.withColumns({"sale_day": sale_day(), "sale_month": month_label(sale_day())})
         in_order = dated.sortWithinPartitions("sale_month", "sale_day")
-        return self.table.write(in_order, batch_id, partition_by=["sale_month"])
+        return self.table.write(in_order, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import hours, seconds_between
+from tillwise.functions.dates import hours, month_label, seconds_between
 from tillwise.functions.numbers import total
 from tillwise.operators.filters import having, of_listed_stores
+from tillwise.operators.joins import stack
 from tillwise.sources.tables import Tables
+from tillwise.storage import materialize
 from tillwise.streaming.runs import StreamRun
 
 SILENT_HOURS = 72
@@ -18,6 +20,12 @@ MIN_RETURNED_UNITS = 10
 # A window is flagged once there is a returned unit for at most this many sold ones.
 SOLD_PER_RETURN = 5
 
+_EXTENT = "store_id string, first timestamp_ntz, last timestamp_ntz"
+_SILENCE = (
+    "store_id string, silent_since timestamp_ntz, resumed_at timestamp_ntz, silent_seconds bigint, "
+    "month string"
+)
+
 
 def arrival_spans(lines: DataFrame) -> DataFrame:
     """Each store's ``first`` and ``last`` arrival in each stretch of ``SILENT_HOURS``.
@@ -32,19 +40,49 @@ def arrival_spans(lines: DataFrame) -> DataFrame:
     return spans.drop("window")
 
 
-def silences(spans: DataFrame, stores: DataFrame) -> DataFrame:
-    """The long gaps after a listed store's spans. A gap still open runs to the stream's end."""
-    in_order = Window.partitionBy("store_id").orderBy("first")
-    gaps = of_listed_stores(spans, stores).select(
+def changed_silences(spans: DataFrame, extents: DataFrame, silences: DataFrame) -> DataFrame:
+    """The ended silences that new ``spans`` add or change, each known by its ``resumed_at``.
+
+    ``extents`` has each store's earlier ``first`` and ``last`` arrival, and ``silences`` those of
+    its ended silences that a new span may fall into. One that is no more has no ``silent_since``.
+    """
+    silences = silences.join(spans, "store_id", "left_semi")
+    bounds = stack(spans, extents.join(spans, "store_id", "left_semi"))
+    marks = stack(
+        bounds.select("store_id", F.explode(F.array("first", "last")).alias("at")),
+        silences.withColumn("at", F.explode(F.array("silent_since", "resumed_at"))),
+    )
+    in_order, at, since = Window.partitionBy("store_id").orderBy("at"), F.col("at"), F.col("since")
+    gaps = (
+        marks.groupBy("store_id", "at")
+        .agg(F.min("resumed_at").alias("ends"), F.max("resumed_at").alias("quiet_until"))
+        .withColumn("since", F.lag("at").over(in_order))
+        .withColumn("quiet_until", F.lag(F.max("quiet_until").over(in_order)).over(in_order))
+        .join(extents, "store_id", "left")
+    )
+    is_inside = (since < F.col("last")) & (at > F.col("first"))
+    was_empty = ~is_inside.eqNullSafe(True) | (at <= F.col("quiet_until"))
+    is_silence = was_empty & (at > since + hours(SILENT_HOURS))
+    return gaps.where(is_silence | (at == F.col("ends"))).select(
         "store_id",
-        F.col("last").alias("silent_since"),
-        F.lead("first").over(in_order).alias("resumed_at"),
+        F.when(is_silence, since).alias("silent_since"),
+        at.alias("resumed_at"),
+        F.when(is_silence, seconds_between(since, at)).alias("silent_seconds"),
     )
-    since, until = F.col("silent_since"), F.col("until")
+
+
+def open_silences(extents: DataFrame) -> DataFrame:
+    """The stores whose last arrival lies long before the latest from anywhere."""
+    last, end = F.col("last"), F.col("end")
     return (
-        gaps.withColumn("until", F.coalesce("resumed_at", spans.select(F.max("last")).scalar()))
-        .where(until > since + hours(SILENT_HOURS))
-        .select(*gaps.columns, seconds_between(since, until).alias("silent_seconds"))
+        extents.withColumn("end", extents.select(F.max("last")).scalar())
+        .where(end > last + hours(SILENT_HOURS))
+        .select(
+            "store_id",
+            last.alias("silent_since"),
+            F.lit(None).cast("timestamp_ntz").alias("resumed_at"),
+            seconds_between(last, end).alias("silent_seconds"),
+        )
     )
 
 
@@ -84,11 +122,31 @@ def stream_silent_stores(
     """Maintain a table of the times that a listed store sent nothing for over three days.
 
     That is more often a broken upload than a closed store. ``resumed_at`` is null while the
-    silence lasts, and its length then runs to the latest arrival from anywhere.
+    silence lasts, and its length then runs to the latest arrival from anywhere. A batch reads one
+    row per store, and upserts only the silences that it ends or cuts short.
     """
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, "silent_stores")
-    spans = arrival_spans(tables.stream("till_lines", files_per_batch))
-    return run.keep_derived("silences", spans, lambda known: silences(known, tables.stores))
+    extents = run.table("extents", _EXTENT)
+    silences = run.table("silences", _SILENCE, keys=["store_id", "resumed_at"], by_month="month")
+
+    def listed(rows: DataFrame) -> DataFrame:
+        month = month_label(F.col("resumed_at"))
+        return of_listed_stores(rows, tables.stores).withColumn("month", month)
+
+    def upsert(lines: DataFrame, batch_id: int) -> None:
+        spans, known = materialize(arrival_spans(lines), spark), extents.read_last_batch(batch_id)
+        # Only a silence that ends after the batch's earliest arrival can be cut short by it.
+        first_month = spans.select(month_label(F.min("first"))).first()[0]
+        in_reach = silences.read(batch_id, F.col("month") >= first_month)
+        changes = changed_silences(spans, known, having(in_reach, "silent_since"))
+        ends = F.min("first").alias("first"), F.max("last").alias("last")
+        grown = extents.write_anew(stack(spans, known).groupBy("store_id").agg(*ends), batch_id)
+        silences.write_provisional(listed(open_silences(grown)))
+        silences.write(listed(changes), batch_id)
+
+    arrivals = tables.stream("till_lines", files_per_batch).select("store_id", "received_at")
+    run.catch_up(arrivals, upsert)
+    return stack(having(silences.read(), "silent_since"), silences.read_provisional()).drop("month")
 
 
 def stream_return_spikes(

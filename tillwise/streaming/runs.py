@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.sinks.tables import SavedTable
-from tillwise.storage import materialize, output_folder
+from tillwise.storage import materialize, output_folder, workspace
+from tillwise.streaming.tables import StreamTable
 
 # State without a watermark outgrows the heap, so it is kept on disk unless the session objects.
 _STATE_SETTINGS = {
@@ -22,8 +21,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-BATCHES_PER_SNAPSHOT = 16
-
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
@@ -37,55 +34,6 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-@dataclass(frozen=True)
-class StreamTable:
-    """A table that a stream writes batch by batch.
-
-    Each batch has a part of its own, so a batch that is replayed after a crash replaces what its
-    first attempt wrote. Without ``keys`` the parts add up. With them a part holds the rows that
-    changed, the latest row of each key counts, and every ``BATCHES_PER_SNAPSHOT``-th part holds
-    all rows, so that a reader never merges more parts than that.
-    """
-
-    saved: SavedTable
-    schema: StructType
-    keys: Sequence[str] = ()
-
-    def write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Append or upsert a batch's rows. Returns what was saved for this batch."""
-        rows = rows.select(*self.schema.names)
-        if self.keys and batch_id > 0 and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            earlier = self.read(before=batch_id).withColumn("batch", F.lit(0))
-            rows = self._latest(rows.withColumn("batch", F.lit(1)).unionByName(earlier))
-        return self.saved.part("batch", batch_id).save(rows, partition_by).drop("batch")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows: as they are now, or as they were before the given batch."""
-        batches = self._batches(before)
-        if self.keys and batches:
-            snapshot = batches[-1] - batches[-1] % BATCHES_PER_SNAPSHOT
-            batches = [batch for batch in batches if batch >= snapshot]
-        rows = self._read_batches(batches)
-        return self._latest(rows) if self.keys and len(batches) > 1 else rows.drop("batch")
-
-    def read_last_batch(self, before: int | None = None) -> DataFrame:
-        """Like ``read``, for a table that every batch writes anew."""
-        return self._read_batches(self._batches(before)[-1:]).drop("batch")
-
-    def _batches(self, before: int | None) -> list[int]:
-        written = sorted(map(int, self.saved.part_values()))
-        return [batch for batch in written if before is None or batch < before]
-
-    def _read_batches(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
-            return self.saved.spark.createDataFrame([], self.schema).limit(0)
-        return self.saved.read_parts(batches, self.schema)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*self.schema.names), "batch")
-        return rows.groupBy(*self.keys).agg(latest.alias("latest")).select("latest.*")
-
-
 class StreamRun:
     """One streaming job's place in an output folder: its checkpoint and its tables."""
 
@@ -93,18 +41,25 @@ class StreamRun:
         self.spark = spark
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
 
-    def table(self, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> StreamTable:
+    def table(
+        self, name: str, schema: StructType | str, keys: Sequence[str] = (), by_month: str = ""
+    ) -> StreamTable:
         """A table that batches append to or, given ``keys``, upsert into."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return StreamTable(SavedTable.under(self.spark, self.folder, name), schema, keys)
+        return StreamTable(SavedTable.under(self.spark, self.folder, name), schema, keys, by_month)
 
     def catch_up(
         self, stream: DataFrame, on_batch: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> None:
         """Pass all input that has not been processed yet to ``on_batch``, then stop."""
+
+        def on_batch_tidily(rows: DataFrame, batch_id: int) -> None:
+            with workspace():
+                on_batch(rows, batch_id)
+
         writer = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(on_batch)
+            .foreachBatch(on_batch_tidily)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(availableNow=True)
         )
