@@ -12,6 +12,7 @@ import pytest
 
 from tests.samples import line
 from tests.support import given_tables, query, rows
+from tillwise.operators import clustering
 from tillwise.operators.periods import filter_days
 from tillwise.plans.models import outlook
 from tillwise.plans.models.peers import store_peer_groups
@@ -58,7 +59,25 @@ def test_the_forecast_never_sees_later_lines(spark, messy_chain):
 def test_a_mistyped_quantity_does_not_run_away_with_the_forecast(spark, chain_with):
     lines = [line(1, str(DAY - timedelta(days=age)), "S01", "X1", 1) for age in range(364)]
     data_dir = chain_with(till_lines=[*lines, line(2, "2024-10-01", "S01", "X1", 10**9)])
-    assert max(rows(outlook.revenue_forecast(spark, data_dir), "forecast")) < (1500,)
+    tamed = outlook.revenue_forecast(spark, data_dir, freak_factor=10)
+    assert max(rows(tamed, "forecast")) < (1500,)
+    assert max(rows(outlook.revenue_forecast(spark, data_dir), "forecast")) > (10**6,)
+
+
+def test_the_forecast_learns_weekdays_from_lines_of_any_age(spark, chain_with):
+    lines = [line(1, str(DAY - timedelta(days=age)), "S01", "X1", 1) for age in range(70)]
+    old_monday = line(2, "2019-05-06", "S02", "X1", 70)
+    found = outlook.revenue_forecast(spark, chain_with(till_lines=[*lines, old_monday]))
+    forecast = dict(rows(found.where("store_id = 'S01'"), "forecast_day", "forecast"))
+    assert (forecast[date(2024, 12, 2)], forecast[date(2024, 12, 3)]) == (2000, 250)
+
+
+def test_risks_are_learned_from_the_whole_history(spark, chain_with):
+    days = [date(2023, 1, 2) + timedelta(days=number) for number in range(350)]
+    lines = [line(1, str(day), "S01", "X1", 2) for day in days if day.weekday() == 0]
+    found = outlook.target_miss_risk(spark, chain_with(till_lines=lines))
+    risk = dict(rows(found.where("store_id = 'S01'"), "sale_day", "risk"))
+    assert risk[date(2024, 12, 2)] < risk[date(2024, 12, 3)] - 0.01
 
 
 def test_a_young_chain_is_forecast_at_its_level(spark, chain_with):
@@ -121,6 +140,21 @@ def test_peer_groups_are_settled_and_tighter_than_revenue_bands(spark, scale):
     assert distances(groups)[each, groups].sum() < distances(bands)[each, bands].sum()
 
 
+def test_peer_groups_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        store_peer_groups(spark, given_tables("sf0.01"))
+
+
+def test_a_product_that_few_of_a_circle_sell_still_gets_its_votes(spark, chain_with):
+    stores = [(f"T{number}", None) for number in range(10)]
+    lines = [line(1, "2023-05-01", store, "COMMON", 1) for store, _ in stores]
+    lines.append(line(1, "2023-05-01", "T0", "RARE", 1))
+    data_dir = chain_with(stores=stores, till_lines=lines)
+    found = rows(product_suggestions(spark, data_dir), "product_id", "score")
+    assert found == [("RARE", pytest.approx(1 / 11, abs=1e-5))] * 9
+
+
 def test_fewer_stores_than_peer_groups(spark, chain_with):
     twins = [line(1, "2024-05-01", store, "X1", 1) for store in ("S01", "S02")]
     found = rows(store_peer_groups(spark, chain_with(till_lines=twins)), "peer_group")

@@ -16,7 +16,7 @@ Centres = list[list[float]]
 
 # The groups have settled once no more than this share of the points would still change sides.
 _SETTLED_SHARE = 0.01
-_MAX_PASSES = 200
+MAX_PASSES = 1000
 
 
 def standardized(rows: DataFrame, features: Sequence[Column]) -> Column:
@@ -32,11 +32,14 @@ def standardized(rows: DataFrame, features: Sequence[Column]) -> Column:
 def refine_groups(points: DataFrame, groups: int, dimensions: int) -> DataFrame:
     """Move each ``point`` to the ``group`` (from 1) with the nearest mean, until they settle.
 
-    Each pass is one aggregation, which returns a row per group.
+    Each pass is one aggregation, which returns a row per group. Groups that have not settled
+    after ``MAX_PASSES`` are an error.
     """
     assigned = F.col("group")
     summary = _summarize(points, assigned, assigned, F.lit(0.0), dimensions)
-    for _ in range(_MAX_PASSES if summary else 0):
+    if not summary:
+        return points.withColumn("group", assigned.cast("int"))
+    for _ in range(MAX_PASSES):
         centres = _next_centres(summary, groups)
         was_reseeded = len(centres) > len(summary)
         distances = _squared_distances(centres)
@@ -44,9 +47,9 @@ def refine_groups(points: DataFrame, groups: int, dimensions: int) -> DataFrame:
         summary = _summarize(points, nearest, assigned, F.array_min(distances), dimensions)
         moved, size = (sum(row[name] for row in summary) for name in ("moved", "size"))
         if moved <= _SETTLED_SHARE * size and not was_reseeded:
-            break
+            return points.withColumn("group", assigned.cast("int"))
         assigned = nearest
-    return points.withColumn("group", assigned.cast("int"))
+    raise RuntimeError(f"the groups have not settled after {MAX_PASSES} passes")
 
 
 def _squared_distances(centres: Centres) -> Column:

@@ -9,13 +9,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import money, or_zero, ratio, total
+from tillwise.functions.numbers import as_double, money, or_zero, ratio, total
 from tillwise.operators.joins import stack
 from tillwise.operators.kpis import STORE_DAY, daily_revenue
 from tillwise.operators.periods import filter_days
 from tillwise.settings import DEFAULT_REPORT_DATE, DEFAULT_TARGETS, Targets
 from tillwise.sources.tables import Tables
-from tillwise.storage import materialize
+from tillwise.storage import materialize, tidy
 
 HORIZON_DAYS = 28
 
@@ -23,29 +23,30 @@ HORIZON_DAYS = 28
 _YEAR_DAYS = 364
 _HALF_LIFE_DAYS = 28
 _DECAY = 0.5 ** (1 / _HALF_LIFE_DAYS)
-# Last year's season is trusted only within this factor, in case the chain was a different one.
-_MAX_SEASONAL_FACTOR = 3.0
-# A day counts for at most this many times its store's 99th percentile.
-_FREAK_FACTOR = 10
 
 _LOOKBACK_DAYS = (7, 28, 84)
-_TRAINING_DAYS = 84
 
 
 def forecast_revenue(
-    lines: DataFrame, products: DataFrame, stores: DataFrame, report_date: date
+    lines: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    report_date: date,
+    freak_factor: float | None = None,
+    max_season: float | None = None,
 ) -> DataFrame:
     """A ``forecast`` for each store and coming day: the store's level times the day's factor.
 
     A store's level is its recent daily revenue, weighted towards the latest days. One store's
     days are too noisy to show a pattern, so weekday and season are learned from the whole chain.
     """
-    first_day = report_date - timedelta(days=2 * _YEAR_DAYS - 1)
-    days = daily_revenue(filter_days(lines, first_day, report_date), products)
-    days = materialize(_tamed(days).withColumn("age", F.datediff(F.lit(report_date), "sale_day")))
+    days = daily_revenue(filter_days(lines, date.min, report_date), products).withColumns(
+        {"revenue": as_double("revenue"), "age": F.datediff(F.lit(report_date), "sale_day")}
+    )
+    days = materialize(_tamed(days, freak_factor) if freak_factor else days)
     age = F.col("age")
     levels = days.groupBy("store_id").agg(_level(age).alias("level"), F.max(age).alias("store_age"))
-    factors = _day_factors(days).select(F.collect_list(F.struct("ahead", "factor", "chain_age")))
+    factors = _day_factors(days, max_season).select(F.collect_list(F.struct("*")))
     # The days before a store opened are not days without sales. But a store is taken to be at
     # least a few weeks old, or as old as the chain, so that one opening day cannot set its level.
     known_age = F.greatest("store_age", F.least("chain_age", F.lit(_HALF_LIFE_DAYS)))
@@ -62,10 +63,10 @@ def forecast_revenue(
     )
 
 
-def _tamed(days: DataFrame) -> DataFrame:
+def _tamed(days: DataFrame, freak_factor: float) -> DataFrame:
     """Pull freak days in, so that one mistyped quantity cannot set a level or a pattern."""
-    revenue = F.col("revenue").cast("double")
-    limit = _FREAK_FACTOR * F.percentile(F.abs(revenue), 0.99).over(Window.partitionBy("store_id"))
+    revenue = F.col("revenue")
+    limit = freak_factor * F.percentile(F.abs(revenue), 0.99).over(Window.partitionBy("store_id"))
     return days.withColumn("revenue", F.greatest(-limit, F.least(revenue, limit)))
 
 
@@ -74,7 +75,7 @@ def _level(age: Column) -> Column:
     return (1 - _DECAY) * total(F.pow(F.lit(_DECAY), age) * F.col("revenue"), where=age >= 0)
 
 
-def _day_factors(days: DataFrame) -> DataFrame:
+def _day_factors(days: DataFrame, max_season: float | None) -> DataFrame:
     """For each day ``ahead``, the chain's expected revenue as a ``factor`` of its present level.
 
     The season is how the week around that day stood to the level of its time a year earlier.
@@ -87,10 +88,13 @@ def _day_factors(days: DataFrame) -> DataFrame:
     same_weekday = total("revenue", where=(age + ahead) % 7 == 0)
     weekday = F.when(F.max(age) >= 4 * 7, ratio(7 * same_weekday, total("revenue")))
     week_last_year = total("revenue", where=F.abs(age + ahead - _YEAR_DAYS) <= 3)
-    has_last_year = F.max(age) >= _YEAR_DAYS + 4 * _HALF_LIFE_DAYS
+    # Last year's level means something only if the chain traded on most days that make it up.
+    days_then = F.count_if(age.between(_YEAR_DAYS, _YEAR_DAYS + 4 * _HALF_LIFE_DAYS))
+    has_last_year = days_then > 3 * _HALF_LIFE_DAYS
     season = F.when(has_last_year, ratio(week_last_year, 7 * _level(age - _YEAR_DAYS)))
-    season = F.greatest(F.coalesce(season, F.lit(1.0)), F.lit(1 / _MAX_SEASONAL_FACTOR))
-    season = F.least(season, F.lit(_MAX_SEASONAL_FACTOR))
+    season = F.greatest(F.coalesce(season, F.lit(1.0)), F.lit(0.0))
+    if max_season:
+        season = F.least(F.greatest(season, F.lit(1 / max_season)), F.lit(max_season))
     weekday = F.greatest(F.coalesce(weekday, F.lit(1.0)), F.lit(0.0))
     return (
         chain.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
@@ -104,22 +108,22 @@ def predict_misses(
 ) -> DataFrame:
     """For each store and coming day, the ``risk`` of revenue under ``target``, and the outcome.
 
-    A logistic regression learns from the days through the report date. Each day is described
-    only by its weekday and by earlier days, which is what would be known on its morning.
+    A logistic regression learns from all of each store's days, from its first sale through the
+    report date. Each day is described only by its weekday and by earlier days, which is what
+    would be known on its morning.
     """
-    training_start = report_date - timedelta(days=_TRAINING_DAYS - 1)
-    first_day = training_start - timedelta(days=max(_LOOKBACK_DAYS))
     last_day = report_date + timedelta(days=HORIZON_DAYS)
-    revenue = daily_revenue(filter_days(lines, first_day, last_day), products)
-    each_day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    revenue = materialize(daily_revenue(filter_days(lines, date.min, last_day), products))
+    openings = revenue.groupBy("store_id").agg(F.min("sale_day").alias("opened"))
+    each_day = F.explode(F.sequence(F.least("opened", F.lit(report_date)), F.lit(last_day)))
     days = (
-        stores.select("store_id", each_day.alias("sale_day"))
+        stores.join(openings, "store_id", "left")
+        .select("store_id", each_day.alias("sale_day"))
         .join(revenue, list(STORE_DAY), "left")
         .withColumn("missed", or_zero("revenue") < money(target))
         .select(*STORE_DAY, "missed", _morning_features().alias("features"))
     )
-    days = materialize(days.where(F.col("sale_day") >= training_start))
-    days = days.withColumns(
+    days = materialize(days).withColumns(
         {"features": array_to_vector(F.col("features")), "label": F.col("missed").cast("double")}
     )
     if days.isEmpty():
@@ -133,26 +137,36 @@ def predict_misses(
 
 
 def _morning_features() -> Column:
-    """A day's weekday, and how often its store missed, or traded at all, in the weeks before."""
+    """A day's weekday, and how often its store met the target, or traded at all, lately."""
     features = [(F.weekday("sale_day") == weekday).cast("double") for weekday in range(6)]
     for length in _LOOKBACK_DAYS:
         before = Window.partitionBy("store_id").orderBy("sale_day").rowsBetween(-length, -1)
-        for count in (F.count_if("missed").over(before), F.count("revenue").over(before)):
+        for count in (F.count_if(~F.col("missed")).over(before), F.count("revenue").over(before)):
             features.append(F.log((count + 0.5) / (length - count + 0.5)))
     return F.array(*features)
 
 
+@tidy
 def revenue_forecast(
-    spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_date: date = DEFAULT_REPORT_DATE,
+    freak_factor: float | None = None,
+    max_season: float | None = None,
 ) -> DataFrame:
     """Project each listed store's revenue for each of the next 28 days.
 
-    Only days through the report date are used. A store that has never sold is projected at 0.
+    All days through the report date are used as they are. A store that has never sold is projected
+    at 0. Against mistyped quantities, ``freak_factor`` lets a day count for at most that many times
+    its store's 99th percentile; ``max_season`` limits the factor taken from last year's season.
     """
     tables = Tables(spark, data_dir)
-    return forecast_revenue(tables.lines, tables.products, tables.stores, report_date)
+    inputs = tables.lines, tables.products, tables.stores
+    return forecast_revenue(*inputs, report_date, freak_factor, max_season)
 
 
+@tidy
 def target_miss_risk(
     spark: SparkSession,
     data_dir: str,

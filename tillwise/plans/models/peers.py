@@ -15,7 +15,7 @@ from tillwise.operators.ordering import with_position
 from tillwise.operators.periods import filter_ytd
 from tillwise.settings import DEFAULT_REPORT_DATE, KPIS
 from tillwise.sources.tables import Tables
-from tillwise.storage import materialize
+from tillwise.storage import materialize, tidy
 
 PEER_GROUPS = 5
 
@@ -40,6 +40,7 @@ def group_peers(kpis: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
     )
 
 
+@tidy
 def store_peer_groups(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Stores are never compared pair by pair. As in Das, Datar, Garg and Rajaram (WWW 2007), MinHash
 puts each store into a few *circles*, which it shares with another store the more often the more
-their sales are alike. Each circle then votes for the products that are typical of it.
+their sales are alike. Each circle then votes for its products, by the share that sells them.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from tillwise.operators.joins import lookup, stack, tiled_join
 from tillwise.operators.ordering import top_per_group, with_position
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sources.tables import Tables
-from tillwise.storage import materialize
+from tillwise.storage import materialize, tidy
 
 SUGGESTIONS = 10
 
 _CIRCLES_PER_STORE = 8
-# A product is typical of a circle if at least one in this many of its stores sells it. That also
-# bounds the votes of a circle, however large, by this multiple of what its stores sell.
-_TYPICAL_ONE_IN = 3
+# Stores that draw the same lot are dealt into circles of about this many. Every store stays in a
+# circle and every product gets its votes, yet the ballots grow only in step with the sales.
+_STORES_PER_CIRCLE = 32
 _PLACES_PER_PAGE = 256
 
 _OFFER = ["store_id", "product_id"]
@@ -76,18 +76,17 @@ def _store_profiles(sold: DataFrame, reach: DataFrame, store_count: int) -> Data
 
 
 def _votes(sold: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each store with the products typical of its circles, and their mean share as ``score``."""
-    members = having(profiles.select("store_id", F.explode("circles").alias("circle")), "circle")
+    """Each store with all products of its circles, and their mean share there as ``score``."""
+    lots = having(profiles.select("store_id", F.explode("circles").alias("lot")), "lot")
+    crowds = lots.groupBy("lot").agg(F.ceil(F.count("*") / _STORES_PER_CIRCLE).alias("circles"))
+    circle = F.xxhash64("lot", F.pmod(F.xxhash64("lot", "store_id"), "circles"))
+    members = materialize(lookup(lots, crowds, ["lot"]).select("store_id", circle.alias("circle")))
     sizes = members.groupBy("circle").agg(F.count("*").alias("size"))
     sellers = sold.join(members, "store_id").groupBy("circle", "product_id").count()
     # One imagined extra store tempers small circles, and decimals make the sums repeatable.
     share = (F.col("count") / (F.col("size") + 1) / _CIRCLES_PER_STORE).cast("decimal(7,6)")
-    typical = (
-        lookup(sellers, sizes, ["circle"], "inner")
-        .where(F.col("count") * _TYPICAL_ONE_IN >= F.col("size"))
-        .select("circle", "product_id", share.alias("share"))
-    )
-    ballots = tiled_join(members, typical, ["circle"])
+    shares = lookup(sellers, sizes, ["circle"], "inner").withColumn("share", share)
+    ballots = tiled_join(members, shares.select("circle", "product_id", "share"), ["circle"])
     return ballots.groupBy(*_OFFER).agg(F.sum("share").alias("score"))
 
 
@@ -109,6 +108,7 @@ def _widely_sold(profiles: DataFrame, reach: DataFrame, count: int) -> DataFrame
     )
 
 
+@tidy
 def product_suggestions(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
