@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 
 from tests.samples import at
 from tests.spreadsheets import package, row_xml, sheet, workbook
-from tests.support import given_tables, query, rows, write_table, write_tables
+from tests.support import given_tables, query, rows, spark_settings, write_table, write_tables
 from tillwise.operators.columns import conform, display_headers, normalize_headers
 from tillwise.plans.intake import files, franchises
 from tillwise.plans.intake.feed import till_feed_load
@@ -183,6 +183,19 @@ def test_absurd_quantities_in_one_folder_fail_no_job(spark, tmp_path):
     assert rows(stream_file_intake(spark, data_dir), "loaded_rows", "units") == [(2, None)]
 
 
+def test_a_folder_whose_revenue_overflows_is_quarantined_alone(spark, tmp_path):
+    absurd = workbook(SALES_HEADER, *[[1, 45625, "F1", 7, 2**63 - 1]] * 12)
+    files = franchise("north", 10**16 - 1) | {"north/sales.xlsx": absurd} | franchise("south", 10)
+    data_dir, output_dir = handed_in(tmp_path / "in", files), str(tmp_path / "out")
+    summary = franchises.folder_report_run(spark, data_dir, output_dir=output_dir)
+    assert rows(summary, "folder", "revenue_ytd") == [("north", None), ("south", 50)]
+    kpis = franchises.folder_kpis(spark, data_dir, output_dir=output_dir)
+    assert set(rows(kpis, "folder")) == {("south",)}
+    for name in ("quarantine", "folder_kpis_quarantine"):
+        reasons = rows(spark.read.parquet(f"{output_dir}/{name}"), "file_path", "reason")
+        assert ("north/sales.xlsx", "revenue_overflow") in reasons
+
+
 def test_a_plain_folder_of_the_four_files_is_enough(spark, tmp_path):
     (tmp_path / "my shop").mkdir()
     for path, content in franchise("my shop", 10).items():
@@ -297,8 +310,30 @@ def test_loading_the_feed_again_adds_only_new_records(spark, tmp_path):
 
 def test_a_csv_scan_binds_by_header(spark, tmp_path):
     (tmp_path / "stores.csv").write_text('Note,Store Name,Store ID\nx,"A, ""B""\nC",NA\n')
-    scanned = scan_csv(spark, str(tmp_path / "stores.csv"), TABLES["stores"])
+    scanned = scan_csv(spark, str(tmp_path), TABLES["stores"], quoted_line_breaks=True)
     assert rows(scanned) == [("NA", 'A, "B"\nC')]
+    with pytest.raises(Exception, match="MALFORMED"):
+        scan_csv(spark, str(tmp_path / "stores.csv"), TABLES["stores"]).collect()
+
+
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Date\n" + "2024/11/29\n2024-11-29T10:30\n" * 2000)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        scanned = scan_csv(spark, str(tmp_path), {"date": "timestamp_ntz"})
+        found = rows(scanned.selectExpr("date", "spark_partition_id()"))
+    assert len(found) == 4000 and len({task for _, task in found}) > 2
+    assert {stamp for stamp, _ in found} == {at("2024-11-29"), at("2024-11-29 10:30")}
+
+
+def test_both_scans_take_date_formats_and_refuse_other_dates(spark, tmp_path):
+    (tmp_path / "_deep" / "er").mkdir(parents=True)
+    (tmp_path / "_deep" / "er" / "a.xlsx").write_bytes(workbook(["Date"], ["3.2.2024"]))
+    (tmp_path / "a.csv").write_text("Date\n3.2.2024\n")
+    for scan in (scan_csv, scan_workbooks):
+        scanned = scan(spark, str(tmp_path), {"date": "timestamp_ntz"}, formats=["d.M.yyyy"])
+        assert rows(scanned, "date") == [(at("2024-02-03"),)]
+        with pytest.raises(PySparkException, match="date"):
+            scan(spark, str(tmp_path), {"date": "timestamp_ntz"}).collect()
 
 
 def test_a_workbook_scan_fails_on_a_bad_cell(spark, tmp_path):

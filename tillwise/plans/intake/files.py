@@ -16,7 +16,7 @@ from tillwise.sinks.tables import SavedTable
 from tillwise.sources.files import file_checks, is_file, open_files, rejects, typed_rows
 from tillwise.sources.schemas import FILES, PRODUCTS_FILE, RECIPIENTS_FILE, SALES_FILE, STORES_FILE
 from tillwise.sources.tables import Tables
-from tillwise.storage import materialize, output_folder
+from tillwise.storage import materialize, output_folder, tidy
 
 
 def records_of(files: DataFrame, *file_names: str) -> DataFrame:
@@ -67,6 +67,7 @@ def source_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_files(Tables(spark, data_dir).source_files)
 
 
+@tidy
 def ingest_sales_workbooks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,6 +80,7 @@ def ingest_sales_workbooks(
     return load_files(files, SALES_FILE, "franchise_sales", output_dir)
 
 
+@tidy
 def ingest_product_workbooks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -101,6 +103,7 @@ def ingest_product_workbooks(
     )
 
 
+@tidy
 def ingest_recipient_workbooks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -121,6 +124,7 @@ def ingest_recipient_workbooks(
     return lookup(recipients, firsts, ["file_path"]).withColumn("kind", kind).drop("first")
 
 
+@tidy
 def ingest_store_lists(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,12 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import total
+from tillwise.functions.numbers import as_double, total
 from tillwise.operators.filters import having
 from tillwise.operators.joins import stack
-from tillwise.operators.kpis import kpis_by_period, side_by_side
+from tillwise.operators.kpis import kpis_by_period, product_sales, side_by_side
+from tillwise.operators.periods import filter_ytd
 from tillwise.plans.intake.files import records_of, rejects_of, rows_of
 from tillwise.plans.report.run import DailyReport, daily_report
+from tillwise.session import run_together
 from tillwise.settings import (
     DEFAULT_MAIL,
     DEFAULT_REPORT_DATE,
@@ -37,10 +39,13 @@ from tillwise.sources.schemas import (
     STORES_FILE,
 )
 from tillwise.sources.tables import ReportInputs, Tables
-from tillwise.storage import materialize, output_folder
+from tillwise.storage import materialize, output_folder, tidy
 
 SCOPE = ("folder",)
 
+# Just under what a sum of money, with 36 digits before the point, can hold.
+_LARGEST_TURNOVER = 0.99e36
+
 
 def _with_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn("folder", folder_of(F.col("file_path")))
@@ -60,6 +65,24 @@ def _lines(records: DataFrame) -> DataFrame:
     return lines.withColumn("quantity", F.col("quantity").cast("decimal(20,0)"))
 
 
+def overflowing_sales(lines: DataFrame, products: DataFrame, report_date: date) -> DataFrame:
+    """The ``folder``, ``file_path`` and ``reason`` of sales whose revenue may not fit a sum.
+
+    Sales and returns are both counted as positive, in floating point, which cannot overflow. No
+    sum that a report takes can be larger than that.
+    """
+    units = filter_ytd(lines, report_date).withColumn("quantity", F.abs(as_double("quantity")))
+    prices = products.withColumn("unit_price", F.abs(as_double("unit_price")))
+    turnover = product_sales(units, prices, SCOPE, SCOPE).groupBy(*SCOPE).sum("revenue")
+    return materialize(
+        turnover.where(F.col("sum(revenue)") > _LARGEST_TURNOVER).select(
+            "folder",
+            F.concat("folder", F.lit(f"/{SALES_FILE}")).alias("file_path"),
+            F.lit("revenue_overflow").alias("reason"),
+        )
+    )
+
+
 def absent_files(files: DataFrame) -> DataFrame:
     """The path of each input that a folder ought to hold and does not."""
     folders = _with_folder(files).select("folder").distinct()
@@ -74,7 +97,7 @@ def complete_folders(records: DataFrame) -> DataFrame:
     return sound.groupBy("folder").count().where(F.col("count") == len(FILES)).select("folder")
 
 
-def franchise_inputs(records: DataFrame, folders: DataFrame) -> ReportInputs:
+def franchise_inputs(records: DataFrame, lines: DataFrame, folders: DataFrame) -> ReportInputs:
     """The report inputs of these folders. A store listed twice keeps its first row's name."""
     stores = (
         having(_table(records, STORES_FILE), "store_id")
@@ -82,7 +105,7 @@ def franchise_inputs(records: DataFrame, folders: DataFrame) -> ReportInputs:
         .agg(F.min_by("store_name", "source_row").alias("store_name"))
     )
     products, recipients = _table(records, PRODUCTS_FILE), _table(records, RECIPIENTS_FILE)
-    tables = (_lines(records), products, stores, recipients)
+    tables = (lines, products, stores, recipients)
     return ReportInputs.of(*(table.join(folders, "folder", "left_semi") for table in tables), SCOPE)
 
 
@@ -112,6 +135,7 @@ def summarize_folders(files: DataFrame, done: DataFrame, report: DailyReport) ->
     )
 
 
+@tidy
 def folder_kpis(
     spark: SparkSession,
     data_dir: str,
@@ -122,15 +146,19 @@ def folder_kpis(
     """Compute the franchise stores' KPIs without running their whole report.
 
     Only a folder's sales and product workbooks are needed. There is a row for each store that sold
-    a listed product on the report date, with the day's and the year's KPIs side by side.
+    a listed product on the report date, with the day's and the year's KPIs side by side. A folder
+    whose revenue is too large to add up has none, and the quarantine says so.
     """
     records = records_of(Tables(spark, data_dir).source_files, SALES_FILE, PRODUCTS_FILE)
     quarantine = SavedTable.under(spark, output_dir, "folder_kpis_quarantine")
-    quarantine.save(rejects_of(records, SALES_FILE, PRODUCTS_FILE))
-    kpis = kpis_by_period(_lines(records), _table(records, PRODUCTS_FILE), report_date, SCOPE)
-    return side_by_side(kpis, SCOPE)
+    lines, products = _lines(records), _table(records, PRODUCTS_FILE)
+    absurd = overflowing_sales(lines, products, report_date)
+    quarantine.save(stack(rejects_of(records, SALES_FILE, PRODUCTS_FILE), absurd.drop("folder")))
+    sound = lines.join(absurd, "folder", "left_anti")
+    return side_by_side(kpis_by_period(sound, products, report_date, SCOPE), SCOPE)
 
 
+@tidy
 def folder_report_run(
     spark: SparkSession,
     data_dir: str,
@@ -142,16 +170,22 @@ def folder_report_run(
 ) -> DataFrame:
     """Do the morning run for all franchises at once, starting from their handed-in files.
 
-    A folder with a missing or unsound file is ``rejected`` and holds up no other; the quarantine
-    says why. Each franchise's workbooks go to a folder of its own, and all messages are published
-    together, last. Returns an outline of each folder's report.
+    A folder with a missing or unsound file, or with revenue too large to add up, is ``rejected``
+    and holds up no other; the quarantine says why. Each franchise's workbooks go to a folder of its
+    own, and all messages are published together, last. Returns an outline of each folder's report.
     """
     report_date, output_dir = report_date_of(run_date), output_folder(spark, output_dir)
     files = Tables(spark, data_dir).source_files
     quarantine = SavedTable.under(spark, output_dir, "quarantine").part("report_date", report_date)
     records = records_of(files, *FILES)
-    quarantine.save(stack(rejects_of(records, *FILES), absent_files(files)))
-    done = materialize(complete_folders(records))
-    inputs = franchise_inputs(records, done)
+    lines = _lines(records)
+    absurd = overflowing_sales(lines, _table(records, PRODUCTS_FILE), report_date)
+    faults = stack(rejects_of(records, *FILES), absent_files(files), absurd.drop("folder"))
+    done, _ = run_together(
+        spark,
+        lambda: materialize(complete_folders(records).join(absurd, "folder", "left_anti")),
+        lambda: quarantine.save(faults),
+    )
+    inputs = franchise_inputs(records, lines, done)
     report = daily_report(inputs, report_date, output_dir, mail, targets, chains=done)
     return summarize_folders(files, done, report)
