@@ -63,7 +63,8 @@ def test_a_leap_day_is_compared_with_the_end_of_last_february(spark, chain_with)
 
 
 def test_the_pace_follows_last_years_season(spark, chain_with):
-    sold = {"2023-02-01": 1, "2023-12-01": 3, "2024-02-01": 2}
+    sold = {f"2023-{month:02}-01": 1 for month in range(1, 12)}
+    sold |= {"2023-12-01": 33, "2024-02-01": 2}
     data_dir = chain_with(till_lines=[line(1, day, "S01", "X1", n) for day, n in sold.items()])
     targets = Targets(ytd=PeriodTargets(4_000, 1, 1))
     paced = target_pacing(spark, data_dir, report_date=date(2024, 11, 1), targets=targets)
@@ -71,3 +72,10 @@ def test_the_pace_follows_last_years_season(spark, chain_with):
         ("S01", 1_000, 1_000, "green", 4_000, 3_000 / 60),
         ("S02", 0, 1_000, "red", 0, 4_000 / 60),
     ]
+
+
+def test_a_partial_last_year_is_no_season(spark, chain_with):
+    days = [date(2023, 11, 27) + timedelta(days=number) for number in range(369)]
+    data_dir = chain_with(till_lines=[line(1, str(day), "S01", "X1", 1) for day in days])
+    paced = rows(target_pacing(spark, data_dir), "store_id", "status", "projected_revenue")
+    assert paced[0] == ("S01", "red", pytest.approx(183_000))

@@ -1,15 +1,14 @@
 """Exact counts of the item sets that many baskets share, however large some baskets are.
 
-An ordinary basket has so few subsets that it can simply list them. A *bulk* basket cannot: one
-with the whole catalogue would hold billions of pairs. Bulk baskets therefore stay one row per
-item, and two arguments keep nearly all of their subsets from ever being formed:
-
-* A set needs ``m`` baskets to be frequent. So each item *sets aside* its ``m - 1`` largest bulk
-  baskets, and every frequent set still shows up in a basket that none of its items set aside.
-  The baskets set aside are only probed afterwards, for the sets that can still reach ``m``. This
-  is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
-* In what remains, only sets that proved frequent are extended by another item (Agrawal and
-  Srikant, VLDB 1994).
+Only sets that proved frequent are extended by another item (Agrawal and Srikant, VLDB 1994). An
+ordinary basket does that within its own short array. A *bulk* basket, which may hold the whole
+catalogue, stays one row per item and is paired in tiles over many tasks.
+
+The very largest baskets are not paired at all. A set needs ``m`` baskets to be frequent, so each
+item *sets aside* its ``m - 1`` largest bulk baskets, and every frequent set still shows up in a
+basket that none of its items set aside. Those are only probed afterwards, for the sets that can
+still reach ``m``. This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). It spares
+a fixed number of baskets per item; every other bulk basket costs the square of its size.
 """
 
 from __future__ import annotations
@@ -45,18 +44,18 @@ class Baskets:
         cls, rows: DataFrame, key: Sequence[str], item: str, ordinary_rows: int = ORDINARY_ROWS
     ) -> Baskets:
         """Gather rows, which may repeat, into baskets. Sizes are counted before any is gathered."""
-        rows = rows.select(*key, F.col(item).alias("item"))
+        rows = materialize(rows.select(*key, F.col(item).alias("item")).distinct())
         large = materialize(rows.groupBy(*key).count().where(F.col("count") > ordinary_rows))
         # Grouping by a struct asks for a shuffle of its own, which leaves the join free to split.
         ordinary = (
             rows.join(large, list(key), "left_anti")
             .groupBy(F.struct(*key))
-            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
             .select("items")
         )
         # A bulk basket's id starts with its size, so that ids sort from small to large.
         bulk = rows.join(large, list(key)).select(F.struct("count", *key).alias("basket"), "item")
-        steps = (lambda: materialize(ordinary), lambda: materialize(bulk.distinct()))
+        steps = (lambda: materialize(ordinary), lambda: materialize(bulk))
         return cls(*run_together(rows.sparkSession, *steps))
 
     def count(self) -> int:
@@ -79,25 +78,19 @@ class Baskets:
         is_aside = F.array_contains("aside", F.col("basket")).eqNullSafe(True)
         in_play = self.bulk.join(set_aside, "item", "left").where(~is_aside)
         in_play = in_play.select("basket", F.col("item").alias("item_1"))
+        subsets = _with_later_item(self.ordinary, "item_1")
 
         frequent: dict[int, DataFrame] = {}
         for size in range(2, max_size + 1):
             members = _members(size)
             in_play = _extended(materialize(in_play), members)
-            sightings = stack(self._ordinary_subsets(members), in_play)
-            seen = sightings.groupBy(*members).agg(F.count("*").alias("baskets"))
+            subsets = _with_later_item(subsets, members[-1])
+            seen = stack(subsets, in_play).groupBy(*members).agg(F.count("*").alias("baskets"))
             frequent[size] = materialize(self._settle(seen, set_aside, members, min_baskets))
             in_play = in_play.join(frequent[size], members, "left_semi")
+            subsets = subsets.join(frequent[size], members, "left_semi")
         return frequent
 
-    def _ordinary_subsets(self, members: Sequence[str]) -> DataFrame:
-        rows = self.ordinary.where(F.size("items") >= len(members))
-        later_items = F.slice("items", F.col("at") + 2, F.size("items"))
-        for member in members:
-            rows = rows.select("*", F.posexplode("items").alias("at", member))
-            rows = rows.withColumn("items", later_items).drop("at")
-        return rows.select(*members)
-
     def _settle(
         self, seen: DataFrame, set_aside: DataFrame, members: Sequence[str], min_baskets: int
     ) -> DataFrame:
@@ -126,6 +119,13 @@ class Baskets:
         )
 
 
+def _with_later_item(subsets: DataFrame, member: str) -> DataFrame:
+    """Extend each row by one of its remaining ``items``, and leave it those after that one."""
+    extended = subsets.select("*", F.posexplode("items").alias("at", member))
+    later_items = F.slice("items", F.col("at") + 2, F.size("items"))
+    return extended.withColumn("items", later_items).drop("at")
+
+
 def _extended(in_play: DataFrame, members: Sequence[str]) -> DataFrame:
     """Within each basket, merge two sets that differ in their last item into a larger one."""
     *stem, last, new = members

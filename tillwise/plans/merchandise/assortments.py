@@ -14,7 +14,7 @@ from tillwise.operators.periods import filter_ytd
 from tillwise.operators.similarity import similar_sets
 from tillwise.settings import DEFAULT_REPORT_DATE, DEFAULT_TARGETS, Targets
 from tillwise.sources.tables import Tables
-from tillwise.storage import materialize
+from tillwise.storage import materialize, tidy
 
 MIN_SIMILARITY = Fraction(1, 2)
 
@@ -58,6 +58,7 @@ def gap_fillers(sold: DataFrame, products: DataFrame, stores: DataFrame, target:
     )
 
 
+@tidy
 def assortment_gaps(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +75,7 @@ def assortment_gaps(
     return gap_fillers(sold, tables.products, tables.stores, targets.ytd.distinct_products)
 
 
+@tidy
 def similar_stores(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:

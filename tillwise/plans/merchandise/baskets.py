@@ -12,7 +12,7 @@ from tillwise.operators.itemsets import Baskets
 from tillwise.operators.joins import lookup, stack
 from tillwise.sources.schemas import SALE_KEY
 from tillwise.sources.tables import Tables
-from tillwise.storage import materialize
+from tillwise.storage import materialize, tidy
 
 MIN_PAIR_BASKETS = 5
 MIN_OUTFIT_BASKETS = 10
@@ -87,6 +87,7 @@ def families(baskets: Baskets) -> DataFrame:
     )
 
 
+@tidy
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs of products that share five or more baskets, as hints for cross-selling.
 
@@ -96,11 +97,13 @@ def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_statistics(baskets_of(Tables(spark, data_dir).lines))
 
 
+@tidy
 def frequent_outfits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the looks that customers put together: three or four products in ten or more baskets."""
     return outfits(baskets_of(Tables(spark, data_dir).lines))
 
 
+@tidy
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partition the range into families of products that should be planned together.
 
@@ -110,6 +113,7 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return families(baskets_of(Tables(spark, data_dir).lines))
 
 
+@tidy
 def anchor_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by their weighted PageRank among co-purchases.
 

@@ -17,6 +17,7 @@ from tillwise.operators.periods import filter_ytd
 from tillwise.operators.pricing import dated_edits, latest_edit, stays_listed, with_revenue
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sources.tables import Tables
+from tillwise.storage import tidy
 
 TOP_PRODUCTS = 5
 
@@ -128,6 +129,7 @@ def top_products_per_store(
     return best_products(filter_ytd(tables.lines, report_date), tables.products)
 
 
+@tidy
 def product_abc_classes(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from tillwise.operators.ordering import with_position
 from tillwise.operators.rankings import best_store, named_revenue, worst_store
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sources.tables import Tables
+from tillwise.storage import tidy
 
 
 def listed_revenue(tables: Tables, report_date: date) -> DataFrame:
@@ -76,6 +77,7 @@ def board_summary(
     return summary.select("period", *extremes, "store_count", F.col("total_revenue").cast("double"))
 
 
+@tidy
 def kpi_rankings(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from tillwise.settings import DEFAULT_REPORT_DATE, PERIODS
 from tillwise.sinks.tables import SavedTable
 from tillwise.sinks.workbooks import SheetLayout, export_workbooks
 from tillwise.sources.tables import Tables
-from tillwise.storage import materialize, output_folder
+from tillwise.storage import materialize, output_folder, tidy
 
 # The folder, under a run's output folder, that all workbook paths are relative to.
 WORKBOOK_FOLDER = "workbooks"
@@ -123,6 +123,7 @@ def export_ranking_workbooks(
     )
 
 
+@tidy
 def store_workbooks(
     spark: SparkSession,
     data_dir: str,
@@ -135,11 +136,12 @@ def store_workbooks(
     Returns the manifest: per store, whether its workbook was ``written`` or ``rejected`` for its
     name, where it lies, and how many files and rows it has.
     """
-    detail = sales_detail(Tables(spark, data_dir).report_inputs(), report_date)
+    detail = materialize(sales_detail(Tables(spark, data_dir).report_inputs(), report_date))
     manifest = export_store_workbooks(detail, report_date, output_folder(spark, output_dir))
     return manifest.select("store_id", "status", "file_path", "file_count", "row_count")
 
 
+@tidy
 def ranking_workbooks(
     spark: SparkSession,
     data_dir: str,

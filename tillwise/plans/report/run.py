@@ -29,7 +29,7 @@ from tillwise.settings import (
 )
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.tables import ReportInputs, Tables
-from tillwise.storage import materialize, output_folder
+from tillwise.storage import materialize, output_folder, tidy
 
 
 @dataclass(frozen=True)
@@ -89,6 +89,7 @@ def daily_report(
     return DailyReport(scorecard, detail, rankings, store_manifest, outbox)
 
 
+@tidy
 def daily_report_run(
     spark: SparkSession,
     data_dir: str,
@@ -120,6 +121,7 @@ def daily_report_run(
     return stack(*sizes)
 
 
+@tidy
 def message_outbox(
     spark: SparkSession,
     data_dir: str,

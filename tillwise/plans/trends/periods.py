@@ -11,18 +11,13 @@ from tillwise.functions.dates import first_report_date, is_midnight
 from tillwise.functions.numbers import as_double, average_ticket, ratio, total
 from tillwise.operators.filters import having
 from tillwise.operators.joins import stack
-from tillwise.operators.kpis import (
-    STORE_DAY,
-    first_sightings,
-    product_diversity,
-    sale_count,
-    store_revenue,
-)
+from tillwise.operators.kpis import STORE_DAY, sale_count, store_revenue
 from tillwise.operators.periods import grain_columns, in_ytd, store_lines_by_day, year_before
 from tillwise.operators.pricing import with_revenue
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.tables import Tables
+from tillwise.storage import tidy
 
 SHORT_WINDOW_DAYS = 7
 LONG_WINDOW_DAYS = 28
@@ -38,23 +33,29 @@ def kpi_history(lines: DataFrame, products: DataFrame) -> DataFrame:
     entering = store_lines_by_day(lines).withColumn("sale_day", first_report_date(stamp))
     # A line with a time of day on 31 December has no later report in its year to enter.
     entering = entering.where(F.year("sale_day") == F.year(stamp))
-    daily = entering.where(is_midnight(stamp))
+    entering = entering.withColumn("is_daily", is_midnight(stamp))
+    units = F.sum("quantity").alias("quantity")
+
+    def by_day(column: str) -> DataFrame:
+        """Each value once per store day and ``is_daily``, and whether that is its year's first."""
+        days = entering.groupBy(*STORE_DAY, column, "is_daily").agg(units)
+        year = Window.partitionBy("store_id", F.year("sale_day"), column)
+        return days.withColumn("is_new", F.row_number().over(year.orderBy("sale_day")) == 1)
+
+    is_daily, is_new = F.col("is_daily"), F.col("is_new")
     days = (
-        with_revenue(entering, products)
+        stack(with_revenue(by_day("product_id"), products), by_day("sales_code"))
         .groupBy(*STORE_DAY)
         .agg(
             total("revenue").alias("new_revenue"),
-            total("revenue", where=is_midnight(stamp)).alias("daily_revenue"),
-            F.bool_or(F.col("matched") & is_midnight(stamp)).alias("has_report"),
+            total("revenue", where=is_daily).alias("daily_revenue"),
+            F.bool_or(F.col("matched") & is_daily).alias("has_report"),
+            F.count(F.when(is_daily, F.col("product_id"))).alias("distinct_products"),
+            F.count(F.when(is_daily, F.col("sales_code"))).alias("distinct_sales"),
+            F.count(F.when(is_new, F.col("product_id"))).alias("new_products"),
+            F.count(F.when(is_new, F.col("sales_code"))).alias("new_sales"),
         )
     )
-    for counts in (
-        product_diversity(daily, STORE_DAY),
-        sale_count(daily, STORE_DAY),
-        first_sightings(entering, "product_id", "new_products"),
-        first_sightings(entering, "sales_code", "new_sales"),
-    ):
-        days = days.join(counts, list(STORE_DAY), "left")
 
     def to_date(gain: str) -> Column:
         year = Window.partitionBy("store_id", F.year("sale_day")).orderBy("sale_day")
@@ -202,6 +203,7 @@ def compare_years(lines: DataFrame, products: DataFrame, report_date: date) -> D
     )
 
 
+@tidy
 def kpi_backfill(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Save the KPI history: what each store's report would have said on every past date.
 

@@ -17,7 +17,7 @@ from tillwise.operators.periods import filter_ytd, store_lines_by_day
 from tillwise.operators.rankings import rank_stores
 from tillwise.settings import DEFAULT_REPORT_DATE, DEFAULT_TARGETS, Targets
 from tillwise.sources.tables import Tables
-from tillwise.storage import materialize
+from tillwise.storage import materialize, tidy
 
 TICKET_PERCENTILES = {"p25": 25, "median": 50, "p90": 90}
 MIN_DAYS_PER_WEEKDAY = 8
@@ -141,6 +141,7 @@ def linear_trends(days: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly revenue table that shows who is climbing and who is slipping.
 
@@ -151,6 +152,7 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_ranks(tables.lines, tables.products, tables.stores)
 
 
+@tidy
 def ticket_distribution(
     spark: SparkSession,
     data_dir: str,

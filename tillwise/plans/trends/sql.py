@@ -103,13 +103,14 @@ season AS (
     SELECT (sum(amount) FILTER (sale_date <= TIMESTAMP '2023-11-29'))::DOUBLE
                / nullif(sum(amount), 0)::DOUBLE AS earned_by_then
     FROM matches WHERE year(sale_date) = 2023
+    HAVING count(DISTINCT month(sale_date)) = 12 AND min(sale_date) < TIMESTAMP '2023-01-08'
 ),
 paced AS (
     SELECT store_id,
            (SELECT coalesce(sum(amount), 0)::DOUBLE FROM matches m
             WHERE m.store_id = s.store_id AND {YTD}) AS revenue,
-           (SELECT if(earned_by_then > 0 AND earned_by_then <= 1, earned_by_then, 334 / 366)
-            FROM season) AS due
+           (SELECT coalesce(max(earned_by_then), 334 / 366) FROM season
+            WHERE earned_by_then > 0 AND earned_by_then <= 1) AS due
     FROM stores s
 )
 SELECT store_id, revenue, due * 1650000 AS paced_target,

@@ -107,23 +107,29 @@ def pace_stores(
 ) -> DataFrame:
     """Each listed store's year-to-date revenue against the part of ``target`` that is due by now.
 
-    That part is what the chain had earned of last year's revenue by the same date. A chain
-    without a usable last year goes by the share of the year's days instead.
+    That part is what the chain had earned of last year's revenue by the same date. That takes a
+    whole last year, with sales in its first week and in every month. Any other chain goes by the
+    share of the year's days instead.
     """
     year_end = date(report_date.year, 12, 31)
     two_years = filter_days(lines, date(report_date.year - 1, 1, 1), report_date)
+    is_last_year = F.year("sale_date") < report_date.year
+    # Bit 0 stands for the year's first week, and bits 1 to 12 for its months.
+    stretches = F.expr("shiftleft(1, month(sale_date)) | int(dayofyear(sale_date) <= 7)")
     earned = materialize(
         with_revenue(two_years, products, how="inner")
         .groupBy("store_id")
         .agg(
             total("revenue", where=in_ytd(report_date)).alias("this_year"),
             total("revenue", where=in_ytd(year_before(report_date))).alias("by_then"),
-            total("revenue", where=F.year("sale_date") < report_date.year).alias("last_year"),
+            total("revenue", where=is_last_year).alias("last_year"),
+            F.bit_or(F.when(is_last_year, stretches)).alias("traded"),
         )
     )
     by_season = ratio(F.sum("by_then"), F.sum("last_year"))
     by_calendar = report_date.timetuple().tm_yday / year_end.timetuple().tm_yday
-    due = F.when((by_season > 0) & (by_season <= 1), by_season).otherwise(by_calendar)
+    is_usable = (F.bit_count(F.bit_or("traded")) == 13) & (by_season > 0) & (by_season <= 1)
+    due = F.when(is_usable, by_season).otherwise(by_calendar)
     revenue, share = or_zero("this_year").cast("double"), F.col("share_due")
     days_left = F.lit((year_end - report_date).days)
     return (

@@ -11,6 +11,7 @@ from tillwise.operators.pricing import dated_edits, latest_edit, stays_listed
 from tillwise.operators.timelines import constant_runs
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.tables import Tables
+from tillwise.storage import tidy
 
 
 def apply_price_edits(products: DataFrame, edits: DataFrame) -> DataFrame:
@@ -58,6 +59,7 @@ def product_list_upsert(
     return saved.withColumn("unit_price", as_double("unit_price"))
 
 
+@tidy
 def price_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

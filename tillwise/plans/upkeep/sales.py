@@ -12,7 +12,7 @@ from tillwise.operators.pricing import enrich_sales, line_revenue
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.schemas import LINE_COLUMNS, SALE_KEY
 from tillwise.sources.tables import Tables
-from tillwise.storage import output_folder
+from tillwise.storage import output_folder, tidy
 
 _NEEDED_IN_A_CORRECTION = (*SALE_KEY, "new_lines")
 
@@ -56,6 +56,7 @@ def sale_corrections_merge(
     return SavedTable.under(spark, output_dir, "corrected_sales").save(merged).drop("received_at")
 
 
+@tidy
 def priced_lines(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Save one wide table of all sales, so that analysts need no joins of their own.
 
