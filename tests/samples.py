@@ -183,9 +183,18 @@ def messy_chain(seed: int = 7) -> dict[str, list[tuple]]:
         "price_edits": redelivered([edit for edit in edits if edit[1] != "P2"]),
         "mail_log": redelivered(mail_log),
         "till_feed": redelivered([(n, instant(), _feed_record(chance)) for n in range(600)]),
+        "store_targets": redelivered([(n, *_own_target(chance)) for n in range(250)]),
     }
 
 
+def _own_target(chance: random.Random) -> tuple:
+    days = [date(2024, 1, 1), date(2024, 11, 29), date(2024, 11, 30), None]
+    periods = ["daily", "daily", "ytd", "ytd", "YTD", None]
+    kpis = ["revenue", "distinct_products", "avg_ticket", "margin"]
+    figures = [*_PRICES, Decimal("3.50"), Decimal(90_000)]
+    return tuple(map(chance.choice, (_SELLING_STORES, periods, kpis, figures, days)))
+
+
 def _feed_record(chance: random.Random) -> str | None:
     """A till record that is often corrupted on purpose."""
     numbers = ["7", "7", " -12 ", "", "007", "9223372036854775807", "-9223372036854775808"] * 3

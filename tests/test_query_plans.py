@@ -6,15 +6,19 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.support import given_tables, spark_settings
+from tests.support import given_tables, rows, spark_settings
 from tillwise.operators.kpis import store_revenue
-from tillwise.plans.audits.revenue import restate_revenue
+from tillwise.operators.pricing import price_lines, with_revenue
+from tillwise.operators.timelines import as_of_join
 from tillwise.plans.estimates.samples import audit_sample
 from tillwise.plans.merchandise.products import top_products_per_store
 from tillwise.plans.report.messages import board_message, manager_messages
+from tillwise.plans.report.one_store import store_sales_detail
 from tillwise.plans.report.scorecard import store_scorecard, whole_day_scorecard
-from tillwise.settings import DEFAULT_REPORT_DATE
+from tillwise.plans.trends.periods import kpi_history
+from tillwise.sources.tables import Tables
 
 
 @pytest.fixture
@@ -53,31 +57,46 @@ def bestseller(spark):
         "id % 50 AS store_id",
         "if(id % 3 = 0, 0, id % 5000) AS product_id",
         "hash(id) AS quantity",
-        "TIMESTAMP_NTZ '2024-05-01' AS sale_date",
+        "CAST(DATE '2024-03-01' + INT(id % 200) AS TIMESTAMP_NTZ) AS sale_date",
     )
     products = spark.range(10_000).selectExpr("id % 5000 AS product_id", "id AS unit_price")
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with spark_settings(spark, as_if_large):
         yield lines, products
 
 
-def test_a_bestseller_is_split_when_the_price_list_cannot_be_broadcast(bestseller, final_plan):
-    assert "skew=true" in final_plan(store_revenue(*bestseller))
+def at_the_price_then(lines: DataFrame, products: DataFrame) -> DataFrame:
+    changes = products.selectExpr("*", "TIMESTAMP_NTZ '2024-02-01' AS sale_date")
+    changes = changes.where("unit_price < 5000")
+    return as_of_join(lines, changes, "product_id", "sale_date", "unit_price")
 
 
-def test_a_bestseller_is_split_for_both_its_past_and_its_present_price(bestseller, final_plan):
+@pytest.mark.parametrize("join", [price_lines, with_revenue, at_the_price_then])
+def test_a_bestseller_is_split_without_the_help_of_adaptive_execution(bestseller, join):
+    tasks = join(*bestseller).groupBy(F.spark_partition_id()).count()
+    per_task = [size for _, size in tasks.collect()]
+    assert sum(per_task) == (400_000 if join is price_lines else 200_000)
+    assert max(per_task) < 0.2 * sum(per_task)
+
+
+def test_splitting_a_bestseller_changes_no_revenue(bestseller):
     lines, products = bestseller
-    edits = products.selectExpr(
-        "*",
-        "unit_price AS edit_id",
-        "TIMESTAMP_NTZ '2024-02-01' AS effective_at",
-        "false AS withdrawn",
-    )
-    restated = restate_revenue(lines, products, edits, DEFAULT_REPORT_DATE)
-    assert final_plan(restated).count("skew=true") == 2
+    plain = lines.join(products, "product_id").groupBy("store_id")
+    expected = plain.agg(F.sum(F.col("quantity") * F.col("unit_price")))
+    assert rows(store_revenue(lines, products)) == rows(expected)
+
+
+def test_the_backfill_scans_the_sales_at_most_twice(spark, final_plan):
+    tables = Tables(spark, given_tables("sf0.001"))
+    assert final_plan(kpi_history(tables.lines, tables.products)).count("till_lines") <= 2
+
+
+def test_one_stores_filter_reaches_the_scan(spark, final_plan):
+    plan = final_plan(store_sales_detail(spark, given_tables("sf0.001"), store_id="S000002"))
+    (scan,) = [step for step in plan.splitlines() if "till_lines" in step]
+    assert "EqualTo(store_id,S000002)" in scan

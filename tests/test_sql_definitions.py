@@ -17,6 +17,7 @@ DEFINED_BUT_FOR_MARKUP = {
     "manager_messages": (report_sql.MANAGER_MESSAGE_FIELDS_SQL, "body"),
     "board_message": (report_sql.BOARD_MESSAGE_FIELDS_SQL, "body"),
     "message_outbox": (report_sql.OUTBOX_FIELDS_SQL, "body"),
+    "one_store_report": (report_sql.ONE_STORE_REPORT_FIELDS_SQL, "body"),
 }
 
 

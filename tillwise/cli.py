@@ -12,6 +12,7 @@ from pathlib import Path
 from typing import Any
 
 from tillwise import catalog
+from tillwise.functions.parsing import COMMON_DATE_FORMATS
 from tillwise.session import start_session
 from tillwise.settings import DEFAULT_TARGETS, MailSettings, Targets, report_date_of
 
@@ -35,6 +36,14 @@ def _add_settings(parser: argparse.ArgumentParser, settings: Sequence[str], toda
         "targets": {"type": read_targets, "default": DEFAULT_TARGETS, "metavar": "JSON_FILE"},
         "files_per_batch": {"type": int, "help": "default: all new files in one batch"},
         "seed": {"type": int, "default": 0},
+        "store_id": {"required": True, "help": "the store to report on"},
+        "year": {"type": int, "default": today.year - 1, "help": "default: last year"},
+        "since": {**a_date, "help": "default: the end of the month before the report date"},
+        "report_dates": {**a_date, "nargs": "+", "default": [report_date_of(today)]},
+        "to_the_end": {"action": "store_true", "help": "give the last run all remaining lines"},
+        "date_formats": {"nargs": "+", "default": COMMON_DATE_FORMATS, "metavar": "PATTERN"},
+        "freak_factor": {"type": float, "help": "default: every day counts in full"},
+        "max_season": {"type": float, "help": "default: no limit"},
     }
     for name in settings:
         if name != "mail":

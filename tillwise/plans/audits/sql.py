@@ -1,6 +1,7 @@
 """SQL definitions of the audits."""
 
-from tillwise.plans.sql import DAILY, PRICED, YTD, loose
+from tillwise.plans.sql import DAILY, PRICED, YTD, loose, over
+from tillwise.plans.upkeep.sql import PRODUCT_LIST_UPSERT_SQL, SALE_CORRECTIONS_MERGE_SQL
 from tillwise.sources.schemas import TABLES
 
 # Each line once, with the revenue of all its matches.
@@ -152,3 +153,69 @@ SELECT report_date, sum(attempts)::BIGINT AS attempts, count(*) FILTER (sent > 0
         WHERE list_min(dates) < report_date AND NOT list_contains(dates, report_date)) AS skipped,
        min(started_at) AS started_at, max(ended_at) AS ended_at
 FROM served GROUP BY report_date"""
+
+
+def _daily_values(lines: str, known: str) -> str:
+    return f"""
+    SELECT delivery, unnest(['revenue', 'distinct_products', 'avg_ticket']) AS kpi,
+           unnest([revenue, products, revenue / nullif(sales, 0)]) AS value
+    FROM (
+        SELECT delivery, coalesce(sum(quantity * unit_price::DECIMAL(38, 2)), 0)::DOUBLE AS revenue,
+               count(DISTINCT l.product_id) AS products, count(DISTINCT sales_code) AS sales
+        FROM deliveries d
+        JOIN {lines} l ON l.store_id = d.store_id AND sale_date = report_date AND {known}
+        LEFT JOIN products p ON p.product_id = l.product_id
+        GROUP BY delivery HAVING count(p.product_id) > 0
+    )"""
+
+
+def _status(value: str) -> str:
+    return f"if({value} IS NULL, 'no_data', if({value} >= target, 'green', 'red'))"
+
+
+RESTATEMENT_NOTICES_SQL = f"""
+WITH deliveries AS MATERIALIZED (
+    SELECT report_date, store_id, email, max(logged_at) AS sent_at, row_number() OVER () AS delivery
+    FROM mail_log WHERE outcome = 'sent' AND store_id <> 'BOARD' GROUP BY 1, 2, 3
+),
+targets(kpi, target) AS (VALUES ('revenue', 1000), ('distinct_products', 4), ('avg_ticket', 500))
+SELECT report_date, store_id, email, kpi, sent_at, target::DOUBLE AS target,
+       s.value AS sent_value, {_status("s.value")} AS sent_status,
+       f.value AS final_value, {_status("f.value")} AS final_status
+FROM (FROM deliveries, targets)
+LEFT JOIN ({_daily_values("till_lines", "received_at < sent_at")}) s USING (delivery, kpi)
+LEFT JOIN ({_daily_values(f"({SALE_CORRECTIONS_MERGE_SQL})", "true")}) f USING (delivery, kpi)
+WHERE sent_status <> final_status"""
+
+
+def _snapshot(day: str) -> str:
+    deadline = f"TIMESTAMP '{day}' + INTERVAL 30 HOUR"
+    lines = over(
+        SALE_CORRECTIONS_MERGE_SQL,
+        till_lines=f"(FROM till_lines WHERE received_at < {deadline})",
+        sale_corrections=f"(FROM sale_corrections WHERE corrected_at < {deadline})",
+    )
+    edits = f"(FROM price_edits WHERE effective_at < {deadline})"
+    return f"""
+    SELECT struct_pack(store_id, sales_code, sale_day := strftime(sale_date, '%Y/%m/%d'),
+                       product_id, quantity) AS line,
+           unit_price::DECIMAL(38, 2) AS price
+    FROM ({lines}) JOIN ({over(PRODUCT_LIST_UPSERT_SQL, price_edits=edits)}) USING (product_id)
+    SEMI JOIN stores USING (store_id) SEMI JOIN recipients USING (store_id)
+    WHERE store_id <> 'BOARD' AND sale_date BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '{day}'"""
+
+
+def _unmatched(one: str, other: str) -> str:
+    place = "row_number() OVER (PARTITION BY line ORDER BY price NULLS LAST)"
+    return f"SELECT *, {place} AS place, true AS found FROM (FROM {one} EXCEPT ALL FROM {other})"
+
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH earlier AS ({_snapshot("2024-10-31")}), later AS ({_snapshot("2024-11-29")})
+SELECT CASE WHEN o.found AND n.found THEN 'repriced' ELSE if(n.found, 'added', 'removed') END
+           AS change,
+       unnest(line), o.price::DOUBLE AS old_price, n.price::DOUBLE AS new_price,
+       (coalesce(line.quantity, 0) * (coalesce(n.price, 0) - coalesce(o.price, 0)))::DOUBLE
+           AS revenue_change
+FROM ({_unmatched("earlier", "later")}) o
+FULL JOIN ({_unmatched("later", "earlier")}) n USING (line, place)"""

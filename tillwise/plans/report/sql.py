@@ -1,6 +1,6 @@
 """SQL definitions of the daily report and its steps. Message bodies and markup are left out."""
 
-from tillwise.plans.sql import DAILY, PERIOD_KPIS, PRICED, YTD, parsed_date
+from tillwise.plans.sql import DAILY, PERIOD_KPIS, PRICED, YTD, over, parsed_date
 
 # DuckDB cannot fold case. This covers the Latin and Greek letters that store names use.
 _SLUG = "replace(replace(replace(lower(store_name), 'ß', 'ss'), 'ς', 'σ'), ' ', '_')"
@@ -285,7 +285,8 @@ BOARD_ADDRESSEE_SQL = f"WITH {_REPORT} SELECT * FROM board"
 
 MESSAGE_SUBJECTS_SQL = f"WITH {_REPORT} SELECT source_row, store_id, subject FROM subjects"
 
-WORKBOOK_PATHS_SQL = f"WITH {_REPORT} SELECT * FROM paths"
+WORKBOOK_PATHS_SQL = f"""WITH {_REPORT}
+SELECT *, count(slug) OVER (PARTITION BY slug) > 1 AS collides FROM paths"""
 
 ATTACHMENT_CHECK_SQL = f"""WITH {_REPORT},
 files AS (
@@ -313,6 +314,53 @@ FROM (
 FEED_DATES_SQL = f"""
 SELECT *, {parsed_date("date_text")} AS sale_date
 FROM (
-    SELECT trim(string_split(raw_text, ',')[2], ' ') AS date_text, count(*) AS records
+    SELECT trim(string_split(raw_text, ',')[2], ' ') AS date_text,
+           count(DISTINCT feed_id) AS records
     FROM till_feed GROUP BY 1
 )"""
+
+STORE_SALES_DETAIL_SQL = f"SELECT * FROM ({YTD_SALES_DETAIL_SQL}) WHERE store_id = 'S000001'"
+
+ONE_STORE_REPORT_FIELDS_SQL = f"""WITH {_REPORT}
+SELECT source_row, store_id, recipient, subject, first_attachment, attached_count,
+       wide.* EXCLUDE (store_id),
+       (SELECT count(*)::INT FROM scorecard
+        WHERE store_id = 'S000001' AND status = 'green') AS green_count,
+       detail.*
+FROM ({OUTBOX_FIELDS_SQL}) JOIN recipients USING (source_row) LEFT JOIN wide USING (store_id),
+     (SELECT count(*) AS detail_rows, coalesce(sum(amount), 0)::DOUBLE AS detail_revenue
+      FROM managed_matches WHERE {YTD} AND store_id = 'S000001') detail
+WHERE store_id = 'S000001'"""
+
+OWN_TARGET_SCORECARD_SQL = f"""WITH {_REPORT},
+entries AS (
+    SELECT store_id, period, kpi, target AS own, valid_from FROM store_targets
+    WHERE valid_from <= DATE '2024-11-29'
+    QUALIFY row_number() OVER (
+        PARTITION BY store_id, period, kpi ORDER BY valid_from DESC, target_id DESC) = 1
+),
+joined AS (
+    SELECT *, coalesce(own, target::DECIMAL(18, 2)) AS goal
+    FROM scorecard LEFT JOIN entries USING (store_id, period, kpi)
+                   LEFT JOIN kpis USING (store_id, period)
+)
+SELECT store_id, store_name, period, kpi, value, goal::DOUBLE AS target,
+       if(own IS NULL, 'chain', 'own') AS origin, if(own IS NULL, NULL, valid_from) AS valid_from,
+       CASE WHEN value IS NULL THEN 'no_data'
+            WHEN kpi = 'revenue' AND revenue >= goal
+              OR kpi = 'distinct_products' AND distinct_products >= goal
+              OR kpi = 'avg_ticket' AND revenue >= goal::DECIMAL(38, 2) * distinct_sales
+            THEN 'green' ELSE 'red' END AS status
+FROM joined"""
+
+
+def _scorecard_of(day: str, received_before: str) -> str:
+    known = f"(FROM till_lines WHERE received_at < TIMESTAMP '{received_before}')"
+    scorecard = over(STORE_SCORECARD_SQL.replace("2024-11-29", day), till_lines=known)
+    return f"SELECT DATE '{day}' AS report_date, * FROM ({scorecard})"
+
+
+INCREMENTAL_SCORECARD_SQL = f"""
+{_scorecard_of("2024-11-28", "2024-11-29 06:00:00")}
+UNION ALL {_scorecard_of("2024-11-29", "2024-11-30 06:00:00")}
+UNION ALL {_scorecard_of("2024-12-31", "infinity")}"""

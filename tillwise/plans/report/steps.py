@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import dates, naming, numbers, parsing, text
 from tillwise.functions.numbers import as_double
 from tillwise.operators import columns, kpis, periods, pricing, rankings, recipients, scoring
-from tillwise.operators.joins import stack
+from tillwise.operators.joins import lookup, stack
 from tillwise.plans.report.board import listed_revenue
 from tillwise.plans.report.detail import sales_detail
 from tillwise.plans.report.exports import export_store_workbooks
@@ -22,7 +22,7 @@ from tillwise.plans.report.outbox import resolve_attachments
 from tillwise.settings import BOARD, DEFAULT_REPORT_DATE, DEFAULT_TARGETS, Targets
 from tillwise.sources.schemas import LINE_COLUMNS
 from tillwise.sources.tables import Tables
-from tillwise.storage import output_folder
+from tillwise.storage import materialize, output_folder, tidy
 
 _STORE_PERIOD = ("period", "store_id")
 
@@ -222,16 +222,24 @@ def message_subjects(
 def workbook_paths(
     spark: SparkSession, data_dir: str, *, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Each listed store's slug and workbook path, and whether its name is safe to write under."""
+    """Each listed store's slug and workbook path, and what would stop that file being written.
+
+    Its name may not be safe to write under, or it ``collides`` with another store's. A collision
+    rejects both workbooks once both stores have sales to export.
+    """
     slug = naming.store_slug(F.col("store_name"))
-    return (
-        Tables(spark, data_dir)
-        .stores.select("store_id", slug.alias("slug"))
-        .withColumn("file_path", naming.store_workbook_path(report_date, F.col("slug")))
-        .withColumn("is_safe", naming.is_safe_slug(F.col("slug")))
+    stores = Tables(spark, data_dir).stores.select("store_id", slug.alias("slug"))
+    claims = stores.groupBy("slug").agg(F.count("*").alias("claims"))
+    return lookup(stores, claims, ["slug"]).select(
+        "store_id",
+        "slug",
+        naming.store_workbook_path(report_date, F.col("slug")).alias("file_path"),
+        naming.is_safe_slug(F.col("slug")).alias("is_safe"),
+        (F.col("claims") > 1).eqNullSafe(True).alias("collides"),
     )
 
 
+@tidy
 def attachment_check(
     spark: SparkSession,
     data_dir: str,
@@ -241,7 +249,7 @@ def attachment_check(
 ) -> DataFrame:
     """Write the store workbooks and show which files each manager would be sent, if any."""
     inputs = Tables(spark, data_dir).report_inputs()
-    detail = sales_detail(inputs, report_date)
+    detail = materialize(sales_detail(inputs, report_date))
     manifest = export_store_workbooks(detail, report_date, output_folder(spark, output_dir))
     path = naming.store_workbook_path(report_date, naming.store_slug(F.col("store_name")))
     managers = recipients.manager_recipients(inputs.recipients)
@@ -268,8 +276,12 @@ def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date text in the till feed, what it is read as, and how many records carry it."""
+    """Each date text in the till feed, what it is read as, and how many records carry it.
+
+    A record that was delivered twice counts once.
+    """
     date_text = F.trim(F.get(F.split("raw_text", ","), 1))
     feed = Tables(spark, data_dir).read("till_feed")
-    texts = feed.groupBy(date_text.alias("date_text")).agg(F.count("*").alias("records"))
+    records = F.count_distinct("feed_id").alias("records")
+    texts = feed.groupBy(date_text.alias("date_text")).agg(records)
     return texts.withColumn("sale_date", parsing.parse_sale_date(F.col("date_text")))

@@ -4,6 +4,8 @@ The definitions state each result as directly as SQL can, at the default dates a
 with no regard for speed. They share no logic with the Spark code, which makes them a test of it.
 """
 
+import re
+
 DAILY = "sale_date = TIMESTAMP '2024-11-29'"
 YTD = "sale_date BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '2024-11-29'"
 
@@ -69,3 +71,8 @@ def parsed_date(text: str) -> str:
     shapes = r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?|\d{4}/\d\d/\d\d"
     return f"""CASE WHEN regexp_full_match({text}, '{shapes}') AND {text} NOT LIKE '0000%'
                     THEN try_cast(replace({text}, '/', '-') AS TIMESTAMP) END"""
+
+
+def over(sql: str, **tables: str) -> str:
+    """A definition applied to other relations than the input tables that it names."""
+    return re.sub(rf"\b({'|'.join(tables)})\b", lambda name: tables[name[0]], sql)

@@ -1,6 +1,9 @@
 """SQL definitions of the tables that the upkeep jobs save."""
 
-from tillwise.plans.sql import PRICED
+from tillwise.plans.intake.sql import TILL_FEED_LOAD_SQL
+from tillwise.plans.sql import PRICED, over
+
+_LINE = "sales_code, sale_date, store_id, product_id, quantity"
 
 SALES_HISTORY_LOAD_SQL = """
 SELECT coalesce(strftime(sale_date, '%Y-%m'), 'undated') AS sale_month,
@@ -61,3 +64,33 @@ SELECT product_id, min(effective_at) AS valid_from,
        if(count(next_at) = count(*), max(next_at), NULL) AS valid_to,
        price::DOUBLE AS unit_price, count(*) AS edit_count
 FROM numbered WHERE listed GROUP BY product_id, run, price"""
+
+YEAR_END_CLOSE_SQL = f"""
+WITH fed AS (
+    SELECT {_LINE} FROM till_lines
+    UNION ALL SELECT {_LINE} FROM ({TILL_FEED_LOAD_SQL}) WHERE status = 'accepted'
+),
+single AS (
+    SELECT DISTINCT * FROM fed WHERE sales_code IS NOT NULL
+    UNION ALL SELECT * FROM fed WHERE sales_code IS NULL
+),
+stages AS (
+    SELECT 1 AS stage, {_LINE} FROM till_lines
+    UNION ALL SELECT 2, * FROM fed
+    UNION ALL SELECT 3, * FROM single
+    UNION ALL SELECT 4, {_LINE} FROM ({over(SALE_CORRECTIONS_MERGE_SQL, till_lines="single")})
+),
+sums AS (
+    SELECT store_id,
+           sum(if(stage = 1, amount, 0)) AS r1, sum(if(stage = 2, amount, 0)) AS r2,
+           sum(if(stage = 3, amount, 0)) AS r3, sum(if(stage = 4, amount, 0)) AS r4,
+           count(DISTINCT product_id) FILTER (stage = 4) AS distinct_products,
+           count(DISTINCT sales_code) FILTER (stage = 4) AS sales
+    FROM (SELECT *, coalesce(quantity * unit_price::DECIMAL(38, 2), 0) AS amount
+          FROM stages LEFT JOIN products USING (product_id))
+    WHERE year(sale_date) = 2024 AND store_id IS NOT NULL GROUP BY store_id
+)
+SELECT store_id, r1::DOUBLE AS opening_revenue, (r2 - r1)::DOUBLE AS feed_change,
+       (r3 - r2)::DOUBLE AS copies_change, (r4 - r3)::DOUBLE AS corrections_change,
+       r4::DOUBLE AS closing_revenue, distinct_products, r4::DOUBLE / nullif(sales, 0) AS avg_ticket
+FROM sums"""

@@ -9,6 +9,8 @@ from datetime import date, timedelta
 # names none; a scheduler passes its own.
 DEFAULT_RUN_DATE = date(2024, 11, 30)
 DEFAULT_REPORT_DATE = date(2024, 11, 29)
+# The store that the one-store jobs report on where a caller names none.
+DEFAULT_STORE = "S000001"
 
 PERIODS = ("daily", "ytd")
 KPIS = ("revenue", "distinct_products", "avg_ticket")
