@@ -44,7 +44,7 @@ class BlockShuffle:
         rows: DataFrame,
         emit: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, Records]]],
     ) -> DataFrame:
-        """The blocks of the records that ``emit`` makes of each batch, with their bucket numbers."""
+        """The blocks of the records that ``emit`` makes of each batch, with their buckets."""
 
         def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

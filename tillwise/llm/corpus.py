@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import estimated_bytes
 from tillwise.storage import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -19,9 +20,8 @@ _BYTES_WORTH_A_TASK = 4 << 20
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet``. One too small for its scan to fill the cores is dealt out."""
     rows = spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if size < cores * _BYTES_WORTH_A_TASK else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_WORTH_A_TASK else rows
 
 
 def whole_text(column: str = "text") -> Column:

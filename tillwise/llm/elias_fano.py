@@ -65,7 +65,7 @@ class EliasFano:
         return self._highs[places] << self._low_width | self._low.take(places)
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
-        """The place of the first number that is at least each target; ``count`` if there is none."""
+        """The place of the first number that is at least each target, or else ``count``."""
         starts, last = self._bucket_starts, len(self._bucket_starts) - 1
         buckets = np.minimum(targets >> self._low_width, last)
         places, ends = starts[buckets], starts[np.minimum(buckets + 1, last)]

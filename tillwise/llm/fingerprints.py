@@ -75,7 +75,8 @@ class EditEmbedding:
 
     def moves(self) -> np.ndarray:
         """Whether a walk moves on, by step (modulo the period), walk and symbol."""
-        draws = mix(mix(np.array([self.seed])) + np.arange(_BIT_PERIOD * self.walks * 4, dtype="u8"))
+        counters = np.arange(_BIT_PERIOD * self.walks * 256 // 64, dtype=np.uint64)
+        draws = mix(mix(np.array([self.seed])) + counters)
         bits = np.unpackbits(draws.view(np.uint8)).reshape(_BIT_PERIOD, self.walks, 256)
         bits[:, :, _END] = 0
         # Every walk leaves every character within a period.

@@ -157,8 +157,9 @@ class _Join:
             labelled = labelled.withColumn("component", F.coalesce("component", "node"))
             is_large = F.sum("weight") * 4 >= self._similarity.group_tokens
             is_large &= F.count("*") > 1
-            large = labelled.groupBy("component").agg(F.when(is_large, F.col("component")))
-            grouped = self._grouped(lookup(labelled, large.toDF("component", "known"), ["component"]))
+            if_large = F.when(is_large, F.col("component")).alias("known")
+            large = labelled.groupBy("component").agg(if_large)
+            grouped = self._grouped(lookup(labelled, large, ["component"]))
         links = self._compare(grouped, self._group_pairs(grouped), spanning=True)
         return connected_components(links.union(known))
 
@@ -184,7 +185,7 @@ class _Join:
         )
 
     def _grouped(self, nodes: DataFrame) -> DataFrame:
-        """Cut each family into groups. A ``clan`` is a group, or all groups of a known component."""
+        """Cut each family into groups. A ``clan`` is a group, or all of a known component."""
         nodes = nodes.select("node", "weight", "known", F.xxhash64("family", "known").alias("kin"))
         groups = F.ceil(F.sum("weight") / self._similarity.group_tokens)
         sizes = nodes.groupBy("kin").agg(F.least(groups, F.ceil(F.count("*") / 4)).alias("groups"))
@@ -248,7 +249,7 @@ def _with_nodes(sets: DataFrame) -> DataFrame:
 
 
 def _commonness(rows: DataFrame, similarity: Similarity) -> np.ndarray:
-    """Count all shingles in a sketch of fixed size, and grade each cell from 0, for noise, to 15."""
+    """Count all shingles in a sketch of fixed size, and grade each cell from 0 (noise) to 15."""
     width = similarity.shingle_words
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

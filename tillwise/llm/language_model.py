@@ -256,10 +256,10 @@ def _count_words(texts: DataFrame, crown: Crown, common_words: int) -> tuple[Lex
     counts = materialize(partial_counts.groupBy("key").agg(F.sum("count").alias("count")))
     # N tokens have fewer than sqrt(2N) different counts.
     spectrum = counts.where("key >= 0").groupBy("count").agg(F.count("*").alias("words")).toArrow()
-    count, words = (c.to_numpy() for c in spectrum.sort_by([("count", "descending")]).columns)
+    count, words = map(np.array, spectrum.sort_by([("count", "descending")]))
     too_rare = int(count[np.cumsum(words) > common_words].max(initial=0))
     kept = counts.where((F.col("count") > too_rare) | (F.col("key") <= END)).toArrow()
-    keys, tallies = (c.to_numpy() for c in kept.sort_by([("count", "descending"), ("key", "ascending")]).columns)
+    keys, tallies = map(np.array, kept.sort_by([("count", "descending"), ("key", "ascending")]))
 
     passes = np.zeros_like(crown.counts)
     passes[~keys[keys < 0]] = tallies[keys < 0]

@@ -35,6 +35,8 @@ from tillwise.llm.elias_fano import EliasFano, PackedInts
 END = 0
 STEPS_PER_DECADE = 64
 
+_MONOTONE_PARTS = ("rare", "pointers", "words")
+
 
 @dataclass(frozen=True)
 class Crown:
@@ -166,7 +168,7 @@ class Trie:
     def __init__(self, parts: Mapping[str, pa.Buffer], lexicon: Lexicon) -> None:
         self._lexicon = lexicon
         self._parts = {
-            name: (EliasFano if name.startswith(("rare", "pointers", "words")) else PackedInts)(part)
+            name: EliasFano(part) if name.startswith(_MONOTONE_PARTS) else PackedInts(part)
             for name, part in parts.items()
         }
 
@@ -174,7 +176,7 @@ class Trie:
         """For each path, its last word's count, and the values of its longest match added up."""
         parts, total = self._parts, paths.shape[1]
         unseen = round(-np.log10(self._lexicon.unigram_total) * STEPS_PER_DECADE)
-        counts, backoff, probability = np.zeros(total, int), np.zeros(total, int), np.full(total, unseen)
+        counts, backoff, probability = (np.full(total, value) for value in (0, 0, unseen))
         matched, nodes = np.arange(total), np.zeros(total, np.int64)
         for level, level_words in enumerate(paths):
             pointers, words = parts[f"pointers{level}"], parts[f"words{level}"]

@@ -50,7 +50,9 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -106,7 +108,8 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extraction.extract_main_text(pages, extraction.fit_block_classifier(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    size = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", size.alias("n_chars"))
 
 
 def language_model_scores(
