@@ -36,6 +36,9 @@ LAYOUTS = [
     f"<div>{LINKS}</div><div><div>Title</div><div>{ONE}</div><div>No</div><div>More</div>"
     f"<div>{TWO}</div></div><div>Contact us</div>",
     f"<head><title>Site</title><script>var end = '</p>';</script>{STORY}<p hidden>{NOISE}</p>",
+    f"<header><h1>Site</h1>{NOISE * 9}</header><div class=ad>{NOISE * 99}</div><article>{STORY}",
+    f"<article><section><h1>Title</h1><p>{ONE}</section><table><tr><td>No<td>More</table>{TWO}"
+    "</article><article><a href=/next>Next story</a><p>A teaser.</p></article>",
 ]
 ODD_PAGES = {
     None: "",

@@ -81,8 +81,6 @@ class _Element:
     linked: bool = False
     box: _Element | None = None
     container: _Element | None = None
-    holds_article: bool = False
-    prose: int = 0
     markup: int = 0
     in_core: bool = False
 
@@ -93,8 +91,11 @@ def page_blocks(html: str) -> list[Block]:
     page.feed(html)
     page.close()
     page.end_block()
-    _read_markup(page)
-    _find_core(page)
+    prose = Counter()
+    for text, linked, box in page.texts:
+        prose[box] += max(len(text) - 2 * linked, 0)
+    _mark_furniture(page, prose)
+    _mark_article(page, prose)
     blocks, latest, previous = [], {}, page.elements[0]
     for number, (text, linked, box) in enumerate(page.texts):
         features = [
@@ -136,6 +137,7 @@ class _Page(HTMLParser):
         element = _Element(tag, parent, parent.depth + 1, _role(tag, given))
         is_box = tag in _BLOCK or ("-" in tag and bool(element.role))
         element.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(given)
+        element.markup = -1 if element.role == "furniture" else parent.markup
         element.linked = parent.linked or (tag == "a" and "href" in given)
         element.box = element if is_box or tag in _UNSEEN else parent.box
         element.container = element if is_box and tag not in _PROSE else parent.container
@@ -199,59 +201,71 @@ def _role(tag: str, given: dict[str, str]) -> str:
     return "main" if tag == "main" or words & _ARTICLE_WORDS else ""
 
 
-def _read_markup(page: _Page) -> None:
-    """Settle each element's ``markup`` from its own role and those of its ancestors."""
-    for text, linked, box in page.texts:
-        box.prose += max(len(text) - linked, 0)
+def _sum_up(page: _Page, own: Counter[_Element]) -> Counter[_Element]:
+    """Each element's amount together with its descendants', leaving out marked furniture."""
+    below = own.copy()
     for element in reversed(page.elements[1:]):
-        if element.role != "furniture":
-            element.parent.prose += element.prose
-            is_landmark = element.tag in ("main", "h1") or element.role == "article"
-            element.parent.holds_article |= element.holds_article or is_landmark
-    root = page.elements[0]
-    has_article = any(e.role == "article" and 5 * e.prose > root.prose for e in page.elements)
+        if element.markup >= 0 and element in below:
+            below[element.parent] += below[element]
+    return below
+
+
+def _mark_furniture(page: _Page, prose: Counter[_Element]) -> None:
+    """Mark what claims to be furniture, unless it turns out to wrap the whole article."""
+    below, root = _sum_up(page, prose), page.elements[0]
+    unmarked = [element for element in page.elements if element.markup >= 0]
+    sure = [e for e in unmarked if e.role == "article" or e.tag == "main"]
+    likely = [e for e in unmarked if e.role == "main" or e.tag == "h1"]
+    landmarks, inside_landmark = _sum_up(page, Counter(sure or likely)), set(sure or likely)
     for element in page.elements[1:]:
-        inherited, role = element.parent.markup, element.role
-        share = element.prose / max(root.prose, 1)
-        is_wrapper = share > 0.5 if element.holds_article else share > 0.9 and element.prose > 500
-        if inherited < 0 or role == "furniture":
+        if element.parent in inside_landmark:
+            inside_landmark.add(element)
+        is_page_header = element.role == "header" and element not in inside_landmark
+        if element.parent.markup < 0:
             element.markup = -1
-        elif role == "suspect" or (role == "header" and not inherited):
-            element.markup = inherited if is_wrapper else -1
-        else:
-            element.markup = 1 if role == ("article" if has_article else "main") else inherited
+        elif element.role == "suspect" or is_page_header:
+            enough = 0.5 * below[root] if landmarks[root] else max(0.9 * below[root], 500)
+            is_wrapper = landmarks[element] == landmarks[root] and below[element] > enough
+            element.markup = 0 if is_wrapper else -1
 
 
-def _find_core(page: _Page) -> None:
-    """Mark the part of the page where its running text is concentrated.
+def _mark_article(page: _Page, prose: Counter[_Element]) -> None:
+    """Mark the article elements that hold a fifth of the text, or else whatever claims to be main.
 
-    That is the container with the most unlinked text outside furniture. It widens to an ancestor
-    that adds the page's title or as much text again, short of the whole body.
+    The *core* is where the running text is concentrated: those articles, if there are any.
     """
-    own: Counter[_Element] = Counter()
-    titled = set()
-    for text, linked, box in page.texts:
+    below = _sum_up(page, prose)
+    claims = [e for e in page.elements if e.role in ("article", "main") and e.markup >= 0]
+    articles = {e for e in claims if e.role == "article" and 5 * below[e] > below[page.elements[0]]}
+    marked = articles or {element for element in claims if element.role == "main"}
+    for element in page.elements[1:]:
+        if element.markup == 0 and (element in marked or element.parent.markup > 0):
+            element.markup = 1
+    cores = articles or {_densest_part(page, prose)}
+    for element in page.elements:
+        element.in_core = element in cores or bool(element.parent and element.parent.in_core)
+
+
+def _densest_part(page: _Page, prose: Counter[_Element]) -> _Element | None:
+    """The container with the most text, or an ancestor that adds the title or much more text."""
+    own, titles = Counter(), Counter()
+    for box, length in prose.items():
         if box.markup >= 0:
-            own[box.container] += max(len(text) - 2 * linked, 0) * (4 if box.markup else 1)
-            if box.tag == "h1":
-                titled.add(box.container)
-    if not +own:
-        return
-    below = own.copy()
-    for element in reversed(page.elements[1:]):
-        below[element.parent] += below[element]
-        if element in titled:
-            titled.add(element.parent)
-    core = max(own, key=lambda container: own[container] * (2 if container in titled else 1))
+            own[box.container] += length * (4 if box.markup else 1)
+            titles[box.container] += box.tag == "h1"
+    if not own.total():
+        return None
+    below, titles = _sum_up(page, own), _sum_up(page, titles)
+    core = max(own, key=lambda container: own[container] * (2 if titles[container] else 1))
     wider = core.parent
     for _ in range(3):
         if wider is None or wider.tag in ("", "html", "body"):
             break
-        if core not in titled and (wider in titled or below[wider] >= 1.5 * below[core]):
+        adds_text = below[wider] >= 1.5 * below[core]
+        if core.tag == "section" or not titles[core] and (titles[wider] or adds_text):
             core = wider
         wider = wider.parent
-    for element in page.elements:
-        element.in_core = element is core or bool(element.parent and element.parent.in_core)
+    return core
 
 
 def _distance(one: _Element, other: _Element, limit: int = 8) -> int:
