@@ -30,10 +30,11 @@ from tillwise.llm.arrays import (
     text_udf,
 )
 from tillwise.llm.corpus import require_positive
-from tillwise.operators.joins import lookup
-from tillwise.session import full_width, ship_task_code
+from tillwise.session import ship_task_code
+from tillwise.storage import materialize, workspace
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 ORDER = 4
 TRAINING_BYTES = 8 << 20
 MAX_GRAMS = 4_000_000
@@ -74,18 +75,24 @@ def learn_languages(
         "lang", "text", (F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS).alias("draw")
     )
     share = F.greatest(training_bytes / F.sum(F.octet_length("text")), F.min("draw"))
-    shares = texts.groupBy("lang").agg(share.alias("share"))
-    # The draw is settled on narrow rows, so that only the chosen texts are moved.
-    highest = shares.select(F.max("share")).scalar()
-    drawn = lookup(texts.where(F.col("draw") <= highest), shares, ["lang"], "inner")
-    sample = drawn.where(F.col("draw") <= F.col("share")).select("lang", "text")
+    with workspace():
+        # Written down, the shares have a known size, and the texts need not move to meet them.
+        shares = materialize(texts.groupBy("lang").agg(share.alias("share")))
+        sample = texts.join(shares, "lang").where("draw <= share").select("lang", "text")
+        counts = _gram_counts(sample, order, max_grams)
+    languages = sorted(counts["lang"].unique().to_pylist())
+    trees = {name: _freeze(counts.filter(pc.field("lang") == name), order) for name in languages}
+    return LanguageProfiles(order, trees)
+
 
+def _gram_counts(sample: DataFrame, order: int, max_grams: int) -> pa.Table:
+    """``lang, depth, gram, count`` of the most frequent grams, sorted by gram."""
     ship_task_code()
-    longest = sample.repartition(full_width(labelled.sparkSession)).mapInArrow(
+    longest = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism).mapInArrow(
         partial(_count_grams, order), "lang string, gram long, count long"
     )
     suffixes = F.array(*(F.col("gram") % (1 << 8 * size) for size in range(1, order + 2)))
-    counts = (
+    return (
         longest.groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .select("lang", "count", F.posexplode(suffixes).alias("depth", "gram"))
@@ -97,9 +104,6 @@ def learn_languages(
         .toArrow()
         .sort_by("gram")
     )
-    languages = sorted(counts["lang"].unique().to_pylist())
-    trees = {name: _freeze(counts.filter(pc.field("lang") == name), order) for name in languages}
-    return LanguageProfiles(order, trees)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -114,7 +118,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     def predict(texts: list[bytes]) -> pa.Array:
         names = np.array([*trees.value, UNDETERMINED], object)
         winner, score = np.full(len(texts), -1), np.zeros(len(texts))
-        letter = regex.compile(r"\p{L}")
+        letter = regex.compile(LETTER)
         worded = [i for i, text in enumerate(texts) if letter.search(text.decode(errors="ignore"))]
         if worded and trees.value:
             bits = code_lengths([texts[i] for i in worded], list(trees.value.values()), order)
