@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +23,24 @@ from tillwise.session import ship_task_code
 
 ID_BYTES = 4
 
-_REMEMBERED_UNITS = 400_000
+_REMEMBERED_UNITS = 500_000
 _LONGEST_REMEMBERED_UNIT = 64
-_UNITS_PER_CALL = 4096
 
-# A pre-tokenizer pattern that, like the byte-level one, never joins a word to what follows it.
+# A pre-tokenizer pattern that drops white space and never joins a word to what follows it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Normalizers whose effect on a word does not depend on the words around it.
-_LOCAL_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+_COMPOSE, _LOWERCASE = {"type": "NFC"}, {"type": "Lowercase"}
+_SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
 # The first bytes of the characters beyond ASCII that may be white space.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_ADDED_TOKEN_LEADS = ("<", "[")
+_PUNCTUATION = '!"#$%&()*,.:;?'
+_IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A byte-level vocabulary writes these unprintable bytes as the characters from 256 on.
+_STAND_INS = dict(zip([*range(33), *range(127, 161), 173], count(256)))
+_BYTE_SPELLING = "".join(map(chr, range(256))).translate(_STAND_INS)
 
 
 @dataclass(frozen=True)
@@ -56,12 +65,15 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, as_bytes: bool = F
     ``as_bytes``, as little-endian unsigned 32-bit integers in one binary value. ``ids_before``
     counts the ids of the partition's earlier rows.
     """
-    definition, end_id = vocabulary.definition, vocabulary.end_id
+    # A Python worker keeps a broadcast value between tasks, and with it the encoder's memory.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
+    end_id = vocabulary.end_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = None, 0
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder, total = shared.value["encoder"], 0
         for batch in batches:
-            encoder = encoder or Encoder(definition)
             for rows, texts in text_chunks(batch["text"]):
                 ids, offsets = encoder.encode(texts)
                 ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -93,74 +105,96 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _keeps_words_apart(json.loads(definition))
+        self._model = self._tokenizer.model
+        self._words = _word_rules(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the offsets between the texts."""
         joined, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
         is_cut = np.zeros(len(joined) + 1, bool)
-        if self._by_words:
-            is_cut[:-1] = _word_starts(np.frombuffer(joined, np.uint8))
+        if self._words:
+            is_cut[:-1] = _unit_starts(joined, text_offsets)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         units = as_binaries(joined, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_units(units.dictionary.to_pylist()), pa.large_binary())
+        distinct = units.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._encode_units(distinct), pa.large_binary())
         data, offsets = from_binaries(encoded.take(units.indices))
         return data.view("<i4"), offsets[np.searchsorted(cuts, text_offsets)] // ID_BYTES
 
     def _encode_units(self, units: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, units))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(new), _UNITS_PER_CALL):
-            indexes = new[start : start + _UNITS_PER_CALL]
-            texts = [units[index].decode(errors="replace") for index in indexes]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            has_room = len(self._known) < _REMEMBERED_UNITS
-            for index, result in zip(indexes, results):
-                encoded[index] = np.array(result.ids, "<i4").tobytes()
-                if has_room and len(units[index]) <= _LONGEST_REMEMBERED_UNIT:
-                    self._known[units[index]] = encoded[index]
+        for index in [index for index, ids in enumerate(encoded) if ids is None]:
+            unit = units[index]
+            encoded[index] = array("i", self._ids(unit.decode(errors="replace"))).tobytes()
+            if len(self._known) < _REMEMBERED_UNITS and len(unit) <= _LONGEST_REMEMBERED_UNIT:
+                self._known[unit] = encoded[index]
         return encoded
 
+    def _ids(self, unit: str) -> list[int]:
+        if not (self._words and _PLAIN_WORD.fullmatch(unit)):
+            return self._tokenizer.encode_batch_fast([unit], add_special_tokens=False)[0].ids
+        # A plain word needs no splitting, which is most of the library's time for it.
+        word = unit.lstrip() if self._words.drops_spaces else unit
+        word = word.lower() if self._words.lowercases else word
+        spelled, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_SPELLING)
+        return [token.id for token in self._model.tokenize(spelled)]
+
+
+class _WordRules(NamedTuple):
+    drops_spaces: bool
+    lowercases: bool
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks each space before a visible character, and each point or comma after a to z."""
+
+def _unit_starts(text: bytes, text_offsets: np.ndarray) -> np.ndarray:
+    """Marks the places that no token reaches across.
+
+    They are before a space that a visible character follows, on both sides of such a line break,
+    and between a Latin-1 letter and punctuation.
+    """
+    data = np.frombuffer(text, np.uint8)
     visible = data > ord(" ")
-    for lead in _SPACE_LEADS:
+    visible[text_offsets[text_offsets < len(data)]] = False
+    for lead in (*_SPACE_LEADS, *map(ord, _ADDED_TOKEN_LEADS)):
         visible &= data != lead
+    line_breaks = (data[:-1] == ord("\n")) & visible[1:]
+    letters = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+    letters[1:] |= (data[:-2] == 0xC3) & (data[1:-1] | 0x20 != 0xB7)
     starts = np.zeros(len(data), bool)
-    starts[:-1] = (data[:-1] == ord(" ")) & visible[1:]
-    after_letter = data[:-1] - np.uint8(ord("a")) < 26
-    starts[1:] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    starts[:-1] = line_breaks | (data[:-1] == ord(" ")) & visible[1:]
+    starts[1:] |= line_breaks | letters & np.frombuffer(text.translate(_IS_PUNCTUATION), bool)[1:]
     return starts
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a text may be cut at ``_word_starts`` without changing its ids."""
+def _word_rules(definition: dict) -> _WordRules | None:
+    """How a byte-level tokenizer prepares a word, if cuts at ``_unit_starts`` change no id."""
 
     def steps(part: str, listed_as: str) -> list[dict]:
         step = definition.get(part)
         return step.get(listed_as, [step]) if step else []
 
-    def is_byte_level(step: dict) -> bool:
-        return step["type"] == "ByteLevel" and not step["add_prefix_space"]
-
-    def splits_words(step: dict) -> bool:
-        by_pattern = step.get("pattern") == {"Regex": _WORD_PATTERN} and step["invert"]
-        if by_pattern:
-            return step["behavior"] == "Removed"
-        return is_byte_level(step) and step.get("use_regex", True)
-
-    def is_plain(token: dict) -> bool:
-        has_cut = any(mark in token["content"] for mark in " .,")
-        return not (has_cut or token["lstrip"] or token["rstrip"] or token["single_word"])
-
-    splitters = steps("pre_tokenizer", "pretokenizers")
-    return (
-        bool(splitters)
-        and splits_words(splitters[0])
-        and all(map(is_byte_level, splitters[1:]))
-        and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all(map(is_plain, definition["added_tokens"]))
-    )
+    def is_byte_level(step: dict, splits: bool) -> bool:
+        fits = step["type"] == "ByteLevel" and step.get("use_regex", True) == splits
+        return fits and not step["add_prefix_space"]
+
+    def stays_whole(token: dict) -> bool:
+        content = token["content"]
+        may_be_cut = set(content) & set(f" \n{_PUNCTUATION}")
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return content.startswith(_ADDED_TOKEN_LEADS) and not may_be_cut and not looks_around
+
+    match steps("pre_tokenizer", "pretokenizers"):
+        case [only] if is_byte_level(only, splits=True):
+            drops_spaces, harmless = False, [_COMPOSE, _LOWERCASE]
+        case [{"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}, last] if (
+            pattern == _WORD_PATTERN and is_byte_level(last, splits=False)
+        ):
+            drops_spaces, harmless = True, [_COMPOSE, _LOWERCASE, _SINGLE_SPACES]
+        case _:
+            return None
+    normalizers = steps("normalizer", "normalizers")
+    is_local = all(normalizer in harmless for normalizer in normalizers)
+    if is_local and all(map(stays_whole, definition["added_tokens"])):
+        return _WordRules(drops_spaces, _LOWERCASE in normalizers)
+    return None
