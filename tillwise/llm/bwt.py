@@ -18,6 +18,8 @@ from tillwise.llm.arrays import eight_byte_view, offsets_of, ranges, run_heads
 _ROW_BITS = 21
 MAX_ROWS = 1 << _ROW_BITS
 _FIRST_BYTES = 5
+# Keeping track of the open blocks pays once this share of the rows begins a block.
+_MOSTLY_SETTLED = 0.85
 
 
 class Transform(NamedTuple):
@@ -66,29 +68,45 @@ class Merge:
 
     def __init__(self, shards: Sequence[Transform], depth: int) -> None:
         bases = offsets_of([len(shard.before) for shard in shards])
-        self._before = np.concatenate([shard.before for shard in shards])
         self._back = np.concatenate([_step_back(*pair) for pair in zip(shards, bases)])
         self._ends = ranges(bases[:-1], np.array([len(shard.whole) for shard in shards]))
         self._depth = depth
-        self.common = np.full(bases[-1], depth, np.int32)
-
-        rows = np.flatnonzero(self._back >= 0)
-        rows = rows[np.argsort(self._before[rows], kind="stable")]
-        heads = np.concatenate([np.ones(len(self._ends), bool), run_heads(self._before[rows])])
-        self.interleave = np.concatenate([self._ends, self._back[rows]])
-        self.common[heads] = 0
-        self._refine(np.maximum.accumulate(np.arange(len(heads), dtype=np.int32) * heads))
-
-    def _refine(self, blocks: np.ndarray) -> None:
-        """``blocks`` names the block of each row in play by the place where that block begins."""
-        rows, counter = self.interleave.copy(), np.arange(len(blocks), dtype=np.int32)
-        block_of = np.empty_like(blocks)
-        block_of[rows] = blocks
-        for agreed in range(1, self._depth):
-            earlier = self._back.take(rows)
-            dealt = np.argsort(self._before.take(rows), kind="stable")
-            dealt = dealt[(earlier >= 0).take(dealt)]
-            rows = earlier.take(dealt)
+        # The bytes that occur are numbered from 1, which leaves 0 for the rows without one.
+        before = np.concatenate([shard.before for shard in shards])
+        numbers = np.cumsum(np.bincount(before) > 0)
+        self._symbols = numbers.astype(np.min_scalar_type(numbers[-1]))[before] * (self._back >= 0)
+
+        dealt = np.argsort(self._symbols, kind="stable")
+        self.interleave = self._back[dealt]
+        self.interleave[: len(self._ends)] = self._ends
+        heads = run_heads(self._symbols[dealt])
+        heads[: len(self._ends)] = True
+        self.common = (~heads).astype(np.int32)
+        self._refine_unsettled(self._refine_all(heads))
+
+    def _refine_all(self, heads: np.ndarray) -> int:
+        """Refine the whole interleave while much of it is open. Returns to how many bytes."""
+        agreed, first = 1, len(self._ends)
+        while agreed < self._depth and np.count_nonzero(heads) < _MOSTLY_SETTLED * len(heads):
+            dealt = np.argsort(self._symbols.take(self.interleave), kind="stable")[first:]
+            self.interleave[first:] = self._back.take(self.interleave.take(dealt))
+            heads[first:] |= run_heads(np.cumsum(heads, dtype=np.int32).take(dealt))
+            self.common += ~heads
+            agreed += 1
+        self.common[~heads] = self._depth
+        return agreed
+
+    def _refine_unsettled(self, done: int) -> None:
+        """Go on with the rows of open blocks only. A block is named by the place it begins at."""
+        counter = np.arange(len(self.interleave), dtype=np.int32)
+        block_of = np.empty_like(counter)
+        block_of[self.interleave] = np.maximum.accumulate(counter * (self.common < done))
+        rows = self.interleave[_in_groups(self.common < done - 1)]
+        blocks = block_of[rows]
+        for agreed in range(done, self._depth):
+            symbols = self._symbols.take(rows)
+            dealt = np.argsort(symbols, kind="stable")[len(rows) - np.count_nonzero(symbols) :]
+            rows = self._back.take(rows.take(dealt))
             starts = block_of.take(rows)
             unsettled = _in_groups(run_heads(starts))
             if not len(unsettled):

@@ -6,7 +6,8 @@ merged independently:
 
 1. A window's *anchor* is the least hash among its substrings of half its length, so equal windows
    have equal anchors. Consecutive windows with one anchor form a *fragment*.
-2. A fragment whose anchor occurs nowhere else holds no repeat and is left out.
+2. A window holds the anchor and a *flank*, half of the rest, on at least one side. A fragment whose
+   anchor occurs nowhere else with either flank holds no repeat, and is left out.
 3. The distinct fragments go to buckets by anchor, and each bucket's shards are transformed.
 4. A bucket's transforms are merged (``bwt.py``). Each repeated interval gives the least document
    that holds its window, and the window is removed from all later ones.
@@ -22,6 +23,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,12 +52,17 @@ BUCKET_BYTES = 1 << 18
 _SHARDS_PER_BUCKET = 4
 _SEGMENT_BYTES = 1 << 13
 _ANCHORS_PER_BUCKET = 1 << 20
-_CHECK_BITS = 30
-_CHUNK_BYTES = 8 << 20
+_ANCHOR_BITS = 22
+_FLANK_BITS = 16
+_POSITION = np.uint64((1 << 24) - 1)
+_CHUNK_BYTES = 4 << 20
+_COMMON_IN_A_CHUNK = 16
 _CACHE_BYTES = 1 << 16
 _LAST_ID = 2**63 - 1
 _PLACE = ("segment", "start", "windows", "anchor")
-_SHARD_CELLS = {"before": "u1", "whole": "i4", "length": "i4", "owner": "i8", "anchor": "i8", "key": "i8"}
+_FLANKS = ("left", "right")
+# A shard's transform, and what is known of each of its strings.
+_SHARD_CELLS = dict(before="u1", whole="i4", length="i4", owner="i8", anchor="i8", key="i8")
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -72,6 +79,8 @@ def remove_repeats(
     through. ``bucket_bytes`` bounds the work of one merge and does not change the result.
     """
     require_positive(min_bytes=min_bytes, bucket_bytes=bucket_bytes)
+    if min_bytes > _SEGMENT_BYTES:
+        raise ValueError(f"min_bytes must be at most {_SEGMENT_BYTES}")
     ship_task_code()
     owner, size = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), F.octet_length("text")
     texts = docs.where(size >= min_bytes).groupBy("text").agg(F.min(owner).alias("owner"))
@@ -118,7 +127,7 @@ def _anchor_bytes(min_bytes: int) -> int:
 
 
 def _shared_fragments(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """``text_id, owner, start, anchor, fragment`` wherever another segment has the anchor too."""
+    """``text_id, owner, start, anchor, fragment`` wherever another segment may hold a window."""
     total = segments.agg(F.sum("size")).first()[0] or 0
     anchors = 2 * total // (min_bytes - _anchor_bytes(min_bytes) + 2)
     cores = segments.sparkSession.sparkContext.defaultParallelism
@@ -129,24 +138,32 @@ def _shared_fragments(segments: DataFrame, min_bytes: int) -> DataFrame:
             ids = batch["segment"][rows].to_numpy()
             parts = even_slices(np.array([len(text) for text in texts]), _CACHE_BYTES)
             found = [_fragments(ids[part], texts[part], min_bytes) for part in parts]
-            records = dict(zip(_PLACE, np.concatenate(found, axis=1)))
-            records["anchor"] &= (1 << _CHECK_BITS + bucket_bits) - 1
-            # An anchor that is shared right here needs one witness in its bucket, not all of them.
-            records["is_shared"], is_witness = _sharing(records["anchor"], records["segment"])
+            records = dict(zip(_PLACE + _FLANKS, np.concatenate(found, axis=1)))
+            records["anchor"] &= (1 << _ANCHOR_BITS + bucket_bits) - 1
+            # An anchor that is common right here is kept everywhere. One witness tells its bucket.
+            witness = _witnesses(records["anchor"])
+            records["is_common"] = np.bincount(witness)[witness] > _COMMON_IN_A_CHUNK
+            is_settled = records["is_common"] & (witness != np.arange(len(witness)))
             anywhere = (mix(records["segment"]) >> 64 - bucket_bits).view(np.int64)
-            is_settled = records["is_shared"] & ~is_witness
-            yield np.where(is_settled, anywhere, records["anchor"] >> _CHECK_BITS), records
+            yield np.where(is_settled, anywhere, records["anchor"] >> _ANCHOR_BITS), records
 
     def keep_shared(buckets: Buckets) -> Iterator[pa.RecordBatch]:
         for _, records in buckets:
-            shared = _sharing(records["anchor"], records["segment"])[0] | (records["is_shared"] > 0)
-            yield pa.record_batch({name: records[name][shared] for name in _PLACE})
-
-    shuffle = BlockShuffle((*_PLACE, "is_shared"), 1 << bucket_bits)
+            anchor, segment = records["anchor"], records["segment"]
+            common = pa.array(anchor[records["is_common"] > 0])
+            keep = pc.is_in(anchor, common).to_numpy(zero_copy_only=False)
+            for flank in _FLANKS:
+                witness = _witnesses(anchor << _FLANK_BITS | records[flank])
+                is_shared = np.zeros(len(witness), bool)
+                is_shared[witness[segment != segment[witness]]] = True
+                keep |= is_shared[witness]
+            yield pa.record_batch({name: records[name][keep] for name in _PLACE})
+
+    shuffle = BlockShuffle((*_PLACE, *_FLANKS, "is_common"), 1 << bucket_bits)
     blocks = shuffle.send(segments.select("segment", "bytes"), emit)
     places = shuffle.receive(blocks, keep_shared, ", ".join(f"{name} long" for name in _PLACE))
     start, length = F.col("start"), F.col("windows") + min_bytes - 1
-    return places.join(segments, "segment").select(
+    return segments.join(materialize(places), "segment").select(
         "text_id",
         "owner",
         (F.col("offset") + start).alias("start"),
@@ -156,13 +173,16 @@ def _shared_fragments(segments: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _fragments(ids: np.ndarray, texts: Sequence[bytes], min_bytes: int) -> np.ndarray:
-    """The ``_PLACE`` of every fragment of some segments."""
+    """The ``_PLACE`` and the ``_FLANKS`` of every fragment of some segments."""
     anchor_bytes, octets = _anchor_bytes(min_bytes), eight_byte_view(b"".join(texts))
     words = (octets & LOW_BYTES[min(anchor_bytes, 8)]) * GOLDEN
     words ^= words >> 29
-    least = words * GOLDEN
+    hashes = words * GOLDEN
     for skip in range(8, anchor_bytes, 8):
-        least = (least[:-8] + words[skip:]) * GOLDEN
+        hashes = (hashes[:-8] + words[skip:]) * GOLDEN
+
+    # With its position in the low bits, the least hash also says where it first occurs.
+    least = hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
     choices, covered = min_bytes - anchor_bytes + 1, 1
     while covered < choices:
         step = min(covered, choices - covered)
@@ -170,33 +190,24 @@ def _fragments(ids: np.ndarray, texts: Sequence[bytes], min_bytes: int) -> np.nd
 
     offsets = offsets_of([len(text) for text in texts])
     window_ends = offsets[1:] - min_bytes + 1
-    heads = run_heads(least[: window_ends[-1] + 1])
+    heads = run_heads(least)
     heads[offsets[:-1]] = heads[window_ends] = True
     bounds = np.flatnonzero(heads)
     text = np.searchsorted(offsets, bounds[:-1], side="right") - 1
     inside = bounds[:-1] < window_ends[text]
     text, starts, windows = text[inside], bounds[:-1][inside], np.diff(bounds)[inside]
-    # Only a periodic text keeps one anchor for longer than this; its run is cut into pieces.
-    pieces = (windows + choices - 1) // choices
-    run, skips = np.repeat(np.arange(len(starts)), pieces), choices * ranges(0 * pieces, pieces)
-    return np.stack(
-        [
-            ids[text][run],
-            (starts - offsets[text])[run] + skips,
-            np.minimum(windows[run] - skips, choices),
-            mix(least[starts]).view(np.int64)[run],
-        ]
-    )
+    at = (least[starts] & _POSITION).view(np.int64)
+    flanks = hashes.take([at - choices // 2, at + choices // 2], mode="clip") >> 64 - _FLANK_BITS
+    anchors = mix(hashes[at]).view(np.int64)
+    return np.stack([ids[text], starts - offsets[text], windows, anchors, *flanks.view(np.int64)])
 
 
-def _sharing(anchors: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each anchor is in more than one segment, and marks for one occurrence of each."""
-    coded = pa.array(anchors).dictionary_encode()
-    codes, index = coded.indices.to_numpy().astype(np.intp), np.arange(len(anchors))
-    witness, is_shared = np.empty(len(coded.dictionary), int), np.zeros(len(coded.dictionary), bool)
-    witness[codes] = index
-    is_shared[codes[segments != segments[witness][codes]]] = True
-    return is_shared[codes], witness[codes] == index
+def _witnesses(keys: np.ndarray) -> np.ndarray:
+    """For each key, the index of one occurrence, which is the same for all equal keys."""
+    coded = pa.array(keys).dictionary_encode()
+    codes, chosen = coded.indices.to_numpy().astype(np.intp), np.empty(len(coded.dictionary), int)
+    chosen[codes] = np.arange(len(keys))
+    return chosen[codes]
 
 
 @tidy
@@ -212,7 +223,9 @@ def _repeated_windows(fragments: DataFrame, min_bytes: int, bucket_bytes: int) -
     crowded = materialize(load.where(F.col("load") > bucket_bytes))
     if not crowded.isEmpty():
         fragments = _split_crowded(fragments, crowded, min_bytes)
-        strings = distinct(fragments)
+        to_split = strings.join(crowded, "anchor", "left_semi").withColumn("start", F.lit(0))
+        windows = distinct(_split_crowded(to_split, crowded, min_bytes))
+        strings = strings.join(crowded, "anchor", "left_anti").union(windows)
 
     spark, key = fragments.sparkSession, F.xxhash64("fragment")
     buckets = math.ceil((strings.agg(F.sum("length")).first()[0] or 1) / bucket_bytes)
@@ -249,13 +262,14 @@ def _split_crowded(fragments: DataFrame, crowded: DataFrame, min_bytes: int) ->
     return (
         fragments.join(crowded, "anchor", "left")
         .withColumn("skip", F.explode(F.sequence(F.lit(0), last)))
-        .select(
-            "text_id",
-            "owner",
-            (F.col("start") + skip).alias("start"),
-            F.when(is_crowded, F.xxhash64(window)).otherwise(F.col("anchor")).alias("anchor"),
-            F.when(is_crowded, window).otherwise(F.col("fragment")).alias("fragment"),
+        .withColumns(
+            {
+                "start": F.col("start") + skip,
+                "anchor": F.when(is_crowded, F.xxhash64(window)).otherwise(F.col("anchor")),
+                "fragment": F.when(is_crowded, window).otherwise(F.col("fragment")),
+            }
         )
+        .select(*fragments.columns)
     )
 
 
