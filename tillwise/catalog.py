@@ -43,7 +43,8 @@ def purpose(job: Job) -> str:
 
 def sql_definition(job: Job) -> str | None:
     """DuckDB SQL for a job's whole result at its default settings, where SQL can state it."""
-    sql_module = f"{job.__module__.rpartition('.')[0]}.sql"
-    if importlib.util.find_spec(sql_module) is None:
+    package = job.__module__.rpartition(".")[0]
+    sql_module = f"{package}.sql"
+    if not package or importlib.util.find_spec(sql_module) is None:
         return None
     return getattr(importlib.import_module(sql_module), f"{job.__name__.upper()}_SQL", None)
