@@ -72,7 +72,8 @@ def scan_csv(
     wrong type and a date in none of the ``formats`` are refused.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=names)
+    # Only a record that is parsed whole can be seen to lack a field.
+    reader = reader.options(columnPruning=False, recursiveFileLookup=True, pathGlobFilter=names)
     text = normalize_headers(reader.csv(path, multiLine=quoted_line_breaks))
 
     def as_date(name: str) -> Column:
