@@ -22,6 +22,11 @@ _PREFERRED = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording where each column was built takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _settings_lock = Lock()
 _setting_holders: Counter[tuple[SparkSession, str]] = Counter()
@@ -30,7 +35,7 @@ _earlier_settings: dict[tuple[SparkSession, str], str] = {}
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one, with Spark ``settings`` on top of the cluster's."""
-    builder = SparkSession.builder.appName("tillwise").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tillwise").config(map=_AT_START)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in _PREFERRED.items():
