@@ -97,6 +97,6 @@ def test_the_backfill_scans_the_sales_at_most_twice(spark, final_plan):
 
 
 def test_one_stores_filter_reaches_the_scan(spark, final_plan):
-    plan = final_plan(store_sales_detail(spark, given_tables("sf0.001"), store_id="S000002"))
+    plan = final_plan(store_sales_detail(spark, given_tables("sf0.001"), store_id="S000001"))
     (scan,) = [step for step in plan.splitlines() if "till_lines" in step]
-    assert "EqualTo(store_id,S000002)" in scan
+    assert "EqualTo(store_id,S000001)" in scan

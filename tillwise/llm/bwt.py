@@ -19,7 +19,7 @@ _ROW_BITS = 21
 MAX_ROWS = 1 << _ROW_BITS
 _FIRST_BYTES = 5
 # Keeping track of the open blocks pays once this share of the rows begins a block.
-_MOSTLY_SETTLED = 0.85
+_MOSTLY_SETTLED = 0.7
 
 
 class Transform(NamedTuple):
@@ -99,7 +99,7 @@ class Merge:
     def _refine_unsettled(self, done: int) -> None:
         """Go on with the rows of open blocks only. A block is named by the place it begins at."""
         counter = np.arange(len(self.interleave), dtype=np.int32)
-        block_of = np.empty_like(counter)
+        block_of, split_at = np.empty_like(counter), np.zeros_like(counter)
         block_of[self.interleave] = np.maximum.accumulate(counter * (self.common < done))
         rows = self.interleave[_in_groups(self.common < done - 1)]
         blocks = block_of[rows]
@@ -111,13 +111,19 @@ class Merge:
             unsettled = _in_groups(run_heads(starts))
             if not len(unsettled):
                 break
-            rows, starts = rows.take(unsettled), starts.take(unsettled)
-            was_head, index = run_heads(starts), counter[: len(rows)]
-            is_head = was_head | run_heads(blocks.take(dealt.take(unsettled)))
-            places = starts + index - np.maximum.accumulate(index * was_head)
-            self.common[places.take(np.flatnonzero(is_head ^ was_head))] = agreed
-            self.interleave[places] = rows
-            block_of[rows] = blocks = np.maximum.accumulate(places * is_head)
+            came_from = blocks.take(dealt.take(unsettled))
+            rows, blocks = rows.take(unsettled), starts.take(unsettled)
+            was_head = run_heads(blocks)
+            is_new = run_heads(came_from) & ~was_head
+
+            split_at[blocks[is_new]] = agreed
+            moved = np.flatnonzero(split_at.take(blocks) == agreed)
+            was_head, is_new, index = was_head[moved], is_new[moved], counter[: len(moved)]
+            places = blocks[moved] + index - np.maximum.accumulate(index * was_head)
+            self.common[places[is_new]] = agreed
+            self.interleave[places] = rows[moved]
+            blocks[moved] = np.maximum.accumulate(places * (was_head | is_new))
+            block_of[rows[moved]] = blocks[moved]
 
     def intervals(self, lengths: np.ndarray) -> np.ndarray:
         """For each byte of the strings end to end, the repeated interval that its suffix is in.

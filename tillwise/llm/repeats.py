@@ -4,8 +4,8 @@ A *window* is a string of ``min_bytes`` bytes. One transform of a whole corpus w
 shuffle of the corpus per byte of depth, so the windows are first dealt into buckets that can be
 merged independently:
 
-1. A window's *anchor* is the least hash among its substrings of half its length, so equal windows
-   have equal anchors. Consecutive windows with one anchor form a *fragment*.
+1. A window's *anchor* is the least hash among its substrings of a third of its length, so equal
+   windows have equal anchors. Consecutive windows with one anchor form a *fragment*.
 2. A window holds the anchor and a *flank*, half of the rest, on at least one side. A fragment whose
    anchor occurs nowhere else with either flank holds no repeat, and is left out.
 3. The distinct fragments go to buckets by anchor, and each bucket's shards are transformed.
@@ -47,7 +47,7 @@ from tillwise.session import full_width, ship_task_code
 from tillwise.storage import materialize, tidy, workspace
 
 MIN_BYTES = 50
-BUCKET_BYTES = 1 << 18
+BUCKET_BYTES = 160_000
 
 _SHARDS_PER_BUCKET = 4
 _SEGMENT_BYTES = 1 << 13
@@ -56,11 +56,12 @@ _ANCHOR_BITS = 22
 _FLANK_BITS = 16
 _POSITION = np.uint64((1 << 24) - 1)
 _CHUNK_BYTES = 4 << 20
-_COMMON_IN_A_CHUNK = 16
+_COMMON_TEXTS = 16
 _CACHE_BYTES = 1 << 16
 _LAST_ID = 2**63 - 1
 _PLACE = ("segment", "start", "windows", "anchor")
 _FLANKS = ("left", "right")
+_FRAGMENT = ("text_id", *_PLACE, *_FLANKS)
 # A shard's transform, and what is known of each of its strings.
 _SHARD_CELLS = dict(before="u1", whole="i4", length="i4", owner="i8", anchor="i8", key="i8")
 _SPANS = "array<struct<start: long, end: long>>"
@@ -122,12 +123,12 @@ def _segments(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _anchor_bytes(min_bytes: int) -> int:
-    """About half a window, in whole 64-bit words where that is possible."""
-    return min_bytes // 16 * 8 or (min_bytes + 1) // 2
+    """About a third of a window, in whole 64-bit words where that is possible."""
+    return min_bytes // 24 * 8 or (min_bytes + 2) // 3
 
 
 def _shared_fragments(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """``text_id, owner, start, anchor, fragment`` wherever another segment may hold a window."""
+    """``text_id, owner, start, anchor, fragment`` wherever another text may hold a window."""
     total = segments.agg(F.sum("size")).first()[0] or 0
     anchors = 2 * total // (min_bytes - _anchor_bytes(min_bytes) + 2)
     cores = segments.sparkSession.sparkContext.defaultParallelism
@@ -135,32 +136,34 @@ def _shared_fragments(segments: DataFrame, min_bytes: int) -> DataFrame:
 
     def emit(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Records]]:
         for rows, texts in text_chunks(batch["bytes"], _CHUNK_BYTES):
-            ids = batch["segment"][rows].to_numpy()
+            ids = np.stack([batch[name][rows].to_numpy() for name in ("text_id", "segment")])
             parts = even_slices(np.array([len(text) for text in texts]), _CACHE_BYTES)
-            found = [_fragments(ids[part], texts[part], min_bytes) for part in parts]
-            records = dict(zip(_PLACE + _FLANKS, np.concatenate(found, axis=1)))
+            found = [_fragments(ids[:, part], texts[part], min_bytes) for part in parts]
+            records = dict(zip(_FRAGMENT, np.concatenate(found, axis=1)))
             records["anchor"] &= (1 << _ANCHOR_BITS + bucket_bits) - 1
             # An anchor that is common right here is kept everywhere. One witness tells its bucket.
-            witness = _witnesses(records["anchor"])
-            records["is_common"] = np.bincount(witness)[witness] > _COMMON_IN_A_CHUNK
-            is_settled = records["is_common"] & (witness != np.arange(len(witness)))
-            anywhere = (mix(records["segment"]) >> 64 - bucket_bits).view(np.int64)
+            witness, source = _witnesses(records["anchor"]), mix(records["text_id"])
+            index = np.arange(len(witness))
+            once_a_text = _witnesses(witness + source.view(np.int64)) == index
+            records["is_common"] = np.bincount(witness, once_a_text)[witness] > _COMMON_TEXTS
+            is_settled = records["is_common"] & (witness != index)
+            anywhere = (source >> 64 - bucket_bits).view(np.int64)
             yield np.where(is_settled, anywhere, records["anchor"] >> _ANCHOR_BITS), records
 
     def keep_shared(buckets: Buckets) -> Iterator[pa.RecordBatch]:
         for _, records in buckets:
-            anchor, segment = records["anchor"], records["segment"]
+            anchor, text = records["anchor"], records["text_id"]
             common = pa.array(anchor[records["is_common"] > 0])
             keep = pc.is_in(anchor, common).to_numpy(zero_copy_only=False)
             for flank in _FLANKS:
                 witness = _witnesses(anchor << _FLANK_BITS | records[flank])
                 is_shared = np.zeros(len(witness), bool)
-                is_shared[witness[segment != segment[witness]]] = True
+                is_shared[witness[text != text[witness]]] = True
                 keep |= is_shared[witness]
             yield pa.record_batch({name: records[name][keep] for name in _PLACE})
 
-    shuffle = BlockShuffle((*_PLACE, *_FLANKS, "is_common"), 1 << bucket_bits)
-    blocks = shuffle.send(segments.select("segment", "bytes"), emit)
+    shuffle = BlockShuffle((*_FRAGMENT, "is_common"), 1 << bucket_bits)
+    blocks = shuffle.send(segments.select("text_id", "segment", "bytes"), emit)
     places = shuffle.receive(blocks, keep_shared, ", ".join(f"{name} long" for name in _PLACE))
     start, length = F.col("start"), F.col("windows") + min_bytes - 1
     return segments.join(materialize(places), "segment").select(
@@ -173,7 +176,7 @@ def _shared_fragments(segments: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _fragments(ids: np.ndarray, texts: Sequence[bytes], min_bytes: int) -> np.ndarray:
-    """The ``_PLACE`` and the ``_FLANKS`` of every fragment of some segments."""
+    """A column of ``_FRAGMENT`` fields for every fragment of the segments with these two ids."""
     anchor_bytes, octets = _anchor_bytes(min_bytes), eight_byte_view(b"".join(texts))
     words = (octets & LOW_BYTES[min(anchor_bytes, 8)]) * GOLDEN
     words ^= words >> 29
@@ -198,8 +201,8 @@ def _fragments(ids: np.ndarray, texts: Sequence[bytes], min_bytes: int) -> np.nd
     text, starts, windows = text[inside], bounds[:-1][inside], np.diff(bounds)[inside]
     at = (least[starts] & _POSITION).view(np.int64)
     flanks = hashes.take([at - choices // 2, at + choices // 2], mode="clip") >> 64 - _FLANK_BITS
-    anchors = mix(hashes[at]).view(np.int64)
-    return np.stack([ids[text], starts - offsets[text], windows, anchors, *flanks.view(np.int64)])
+    marks = np.vstack([mix(hashes[at]), flanks]).view(np.int64)
+    return np.vstack([ids[:, text], starts - offsets[text], windows, marks])
 
 
 def _witnesses(keys: np.ndarray) -> np.ndarray:

@@ -76,7 +76,7 @@ def product_sales(
     Lines are summed before they are priced, so the join sees a bestseller once per group.
     """
     summed = lines.groupBy(*by, "product_id").agg(total("quantity").alias("quantity"))
-    return with_revenue(summed, products, scope)
+    return with_revenue(summed, products, scope, summed=True)
 
 
 def kpis_by(

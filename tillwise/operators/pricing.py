@@ -25,10 +25,10 @@ def price_lines(lines: DataFrame, products: DataFrame, scope: Sequence[str] = ()
 
 
 def _join_on_product(
-    lines: DataFrame, table: DataFrame, scope: Sequence[str], how: str
+    lines: DataFrame, table: DataFrame, scope: Sequence[str], how: str, summed: bool = False
 ) -> DataFrame:
-    if scope:
-        # Each of many small chains has bestsellers of its own, so none stands out.
+    # Each of many small chains has bestsellers of its own, so in a scope none stands out.
+    if scope or summed:
         return lookup(lines, table, [*scope, "product_id"], how)
     salt_by = [name for name in _PLACE_AND_TIME if name in lines.columns] or lines.columns
     return spread_join(lines, table, ["product_id"], how, salt_by)
@@ -51,18 +51,22 @@ def line_revenue(priced: DataFrame) -> DataFrame:
 
 
 def with_revenue(
-    lines: DataFrame, products: DataFrame, scope: Sequence[str] = (), how: str = "left"
+    lines: DataFrame,
+    products: DataFrame,
+    scope: Sequence[str] = (),
+    how: str = "left",
+    summed: bool = False,
 ) -> DataFrame:
     """Each row once, with the ``revenue`` of all its matches and whether it is ``matched``.
 
     The price list is first folded to one summed price per product. That gives the same total as
     ``price_lines``, but a product listed many times cannot multiply the rows. An ``inner`` join
-    keeps only matched rows.
+    keeps only matched rows. Rows that are already ``summed`` by product need no salting.
     """
     prices = products.groupBy(*scope, "product_id").agg(
         F.sum("unit_price").alias("unit_price"), F.lit(True).alias("matched")
     )
-    priced = line_revenue(_join_on_product(lines, prices, scope, how))
+    priced = line_revenue(_join_on_product(lines, prices, scope, how, summed))
     return priced.withColumn("matched", F.col("matched").isNotNull()).drop("unit_price")
 
 

@@ -44,7 +44,7 @@ def kpi_history(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     is_daily, is_new = F.col("is_daily"), F.col("is_new")
     days = (
-        stack(with_revenue(by_day("product_id"), products), by_day("sales_code"))
+        stack(with_revenue(by_day("product_id"), products, summed=True), by_day("sales_code"))
         .groupBy(*STORE_DAY)
         .agg(
             total("revenue").alias("new_revenue"),
