@@ -18,8 +18,8 @@ from tillwise.llm.arrays import eight_byte_view, offsets_of, ranges, run_heads
 _ROW_BITS = 21
 MAX_ROWS = 1 << _ROW_BITS
 _FIRST_BYTES = 5
-# Keeping track of the open blocks pays once this share of the rows begins a block.
-_MOSTLY_SETTLED = 0.7
+# Following single splits pays once a pass multiplies the number of blocks by less than this.
+_FAST_GROWTH = 1.1
 
 
 class Transform(NamedTuple):
@@ -62,8 +62,8 @@ class Merge:
 
     An interleave that is right to h bytes gives one that is right to h + 1: deal its rows out by
     the byte before them, keeping their order, and step back one byte within each shard. Where a
-    block of equal prefixes first splits, the common prefix is h. A block that is down to one row
-    is settled and takes no further part (Egidi and Manzini, 2017).
+    block of equal prefixes first splits, the common prefix is h (Egidi and Manzini, 2017). Only a
+    block that has just split can split another, so a long repeat costs one step per byte.
     """
 
     def __init__(self, shards: Sequence[Transform], depth: int) -> None:
@@ -82,22 +82,22 @@ class Merge:
         heads = run_heads(self._symbols[dealt])
         heads[: len(self._ends)] = True
         self.common = (~heads).astype(np.int32)
-        self._refine_unsettled(self._refine_all(heads))
+        self._follow_splits(self._refine_all(heads))
 
     def _refine_all(self, heads: np.ndarray) -> int:
-        """Refine the whole interleave while much of it is open. Returns to how many bytes."""
-        agreed, first = 1, len(self._ends)
-        while agreed < self._depth and np.count_nonzero(heads) < _MOSTLY_SETTLED * len(heads):
+        """Refine the whole interleave while many blocks split. Returns to how many bytes."""
+        agreed, first, earlier = 1, len(self._ends), 0
+        while agreed < self._depth and (blocks := np.count_nonzero(heads)) > _FAST_GROWTH * earlier:
             dealt = np.argsort(self._symbols.take(self.interleave), kind="stable")[first:]
             self.interleave[first:] = self._back.take(self.interleave.take(dealt))
             heads[first:] |= run_heads(np.cumsum(heads, dtype=np.int32).take(dealt))
             self.common += ~heads
-            agreed += 1
+            agreed, earlier = agreed + 1, blocks
         self.common[~heads] = self._depth
         return agreed
 
-    def _refine_unsettled(self, done: int) -> None:
-        """Go on with the rows of open blocks only. A block is named by the place it begins at."""
+    def _follow_splits(self, done: int) -> None:
+        """Go on with the blocks that have just split. A block is named by its first place."""
         counter = np.arange(len(self.interleave), dtype=np.int32)
         block_of, split_at = np.empty_like(counter), np.zeros_like(counter)
         block_of[self.interleave] = np.maximum.accumulate(counter * (self.common < done))
@@ -106,24 +106,21 @@ class Merge:
         for agreed in range(done, self._depth):
             symbols = self._symbols.take(rows)
             dealt = np.argsort(symbols, kind="stable")[len(rows) - np.count_nonzero(symbols) :]
-            rows = self._back.take(rows.take(dealt))
-            starts = block_of.take(rows)
-            unsettled = _in_groups(run_heads(starts))
-            if not len(unsettled):
-                break
-            came_from = blocks.take(dealt.take(unsettled))
-            rows, blocks = rows.take(unsettled), starts.take(unsettled)
+            rows, came_from = self._back.take(rows.take(dealt)), blocks.take(dealt)
+            blocks = block_of.take(rows)
             was_head = run_heads(blocks)
             is_new = run_heads(came_from) & ~was_head
+            if not is_new.any():
+                break
 
-            split_at[blocks[is_new]] = agreed
-            moved = np.flatnonzero(split_at.take(blocks) == agreed)
-            was_head, is_new, index = was_head[moved], is_new[moved], counter[: len(moved)]
-            places = blocks[moved] + index - np.maximum.accumulate(index * was_head)
-            self.common[places[is_new]] = agreed
-            self.interleave[places] = rows[moved]
-            blocks[moved] = np.maximum.accumulate(places * (was_head | is_new))
-            block_of[rows[moved]] = blocks[moved]
+            split_at[blocks.take(np.flatnonzero(is_new))] = agreed
+            split = np.flatnonzero(split_at.take(blocks) == agreed)
+            rows, was_head, is_new = rows.take(split), was_head.take(split), is_new.take(split)
+            index = counter[: len(rows)]
+            places = blocks.take(split) + index - np.maximum.accumulate(index * was_head)
+            self.common[places.take(np.flatnonzero(is_new))] = agreed
+            self.interleave[places] = rows
+            block_of[rows] = blocks = np.maximum.accumulate(places * (was_head | is_new))
 
     def intervals(self, lengths: np.ndarray) -> np.ndarray:
         """For each byte of the strings end to end, the repeated interval that its suffix is in.
