@@ -86,9 +86,12 @@ def test_lines_delivered_behind_an_open_ended_load_are_not_lost(spark, chain_wit
         assert sum(count for (count,) in rows(loads, "line_count")) == delivered
 
 
-def test_a_job_leaves_only_the_working_tables_that_its_result_reads(spark):
+def test_a_job_leaves_only_the_working_tables_that_its_result_reads(spark, tmp_path, monkeypatch):
+    # Other applications may be working in the session's shared folder.
+    monkeypatch.setattr("tillwise.storage.shared_folder", lambda _: str(tmp_path))
+
     def working_tables() -> set[str]:
-        return set(matching_paths(spark, f"{shared_folder(spark)}/tillwise-work-*"))
+        return set(matching_paths(spark, f"{tmp_path}/tillwise-work-*"))
 
     @tidy
     def job():
