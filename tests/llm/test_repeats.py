@@ -85,6 +85,14 @@ def test_a_crowded_anchor_is_split_and_loses_no_window(spark, size):
     assert rows(found, "doc_id", "removed", "kept") == plain_removal(docs, size)
 
 
+def test_the_edges_of_a_common_passage_are_cut_exactly(spark):
+    chance, passage = random.Random(3), prose(3, 20)
+    edges = ["".join(chance.choices("abc", k=45)) for _ in range(400)]
+    docs = [(n, f"{edges[n]}{passage}{edges[-n]}") for n in range(200)]
+    found = repeats.remove_repeats(table(spark, docs), bucket_bytes=400)
+    assert rows(found, "doc_id", "removed", "kept") == plain_removal(docs, 50)
+
+
 def test_no_rows_lose_nothing(spark):
     assert repeats.remove_repeats(table(spark, [])).collect() == []
 

@@ -13,7 +13,7 @@ merged independently:
    that holds its window, and the window is removed from all later ones.
 
 Nothing is sampled or capped. Copies of a text or a fragment are indexed once, and an anchor with
-too many different fragments is dealt out window by window.
+too many different fragments is lengthened in stages, at most to the whole window.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ from tillwise.llm.arrays import (
 from tillwise.llm.blocks import BlockShuffle, Buckets, Records
 from tillwise.llm.bwt import MAX_ROWS, Merge, Transform, transform
 from tillwise.llm.corpus import require_positive, text_digest, unused_name, whole_text
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, stack
 from tillwise.session import full_width, ship_task_code
 from tillwise.storage import materialize, tidy, workspace
 
@@ -59,7 +59,9 @@ _CHUNK_BYTES = 4 << 20
 _COMMON_TEXTS = 16
 _CACHE_BYTES = 1 << 16
 _LAST_ID = 2**63 - 1
-_PLACE = ("segment", "start", "windows", "anchor")
+_PIECES_PER_STAGE = 3
+# The lead is the number of bytes before the anchor, in a fragment or in one of its windows.
+_PLACE = ("segment", "start", "windows", "lead", "anchor")
 _FLANKS = ("left", "right")
 _FRAGMENT = ("text_id", *_PLACE, *_FLANKS)
 # A shard's transform, and what is known of each of its strings.
@@ -128,7 +130,7 @@ def _anchor_bytes(min_bytes: int) -> int:
 
 
 def _shared_fragments(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """``text_id, owner, start, anchor, fragment`` wherever another text may hold a window."""
+    """``text_id, owner, start, lead, anchor, fragment`` where another text may hold a window."""
     total = segments.agg(F.sum("size")).first()[0] or 0
     anchors = 2 * total // (min_bytes - _anchor_bytes(min_bytes) + 2)
     cores = segments.sparkSession.sparkContext.defaultParallelism
@@ -170,6 +172,7 @@ def _shared_fragments(segments: DataFrame, min_bytes: int) -> DataFrame:
         "text_id",
         "owner",
         (F.col("offset") + start).alias("start"),
+        F.col("lead").cast("int"),
         "anchor",
         F.substring("bytes", (start + 1).cast("int"), length.cast("int")).alias("fragment"),
     )
@@ -202,7 +205,7 @@ def _fragments(ids: np.ndarray, texts: Sequence[bytes], min_bytes: int) -> np.nd
     at = (least[starts] & _POSITION).view(np.int64)
     flanks = hashes.take([at - choices // 2, at + choices // 2], mode="clip") >> 64 - _FLANK_BITS
     marks = np.vstack([mix(hashes[at]), flanks]).view(np.int64)
-    return np.vstack([ids[:, text], starts - offsets[text], windows, marks])
+    return np.vstack([ids[:, text], starts - offsets[text], windows, at - starts, marks])
 
 
 def _witnesses(keys: np.ndarray) -> np.ndarray:
@@ -217,25 +220,78 @@ def _witnesses(keys: np.ndarray) -> np.ndarray:
 def _repeated_windows(fragments: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
     """``text_id, start, end`` of the runs of windows that a document with a smaller id holds."""
 
+    def with_runs(occurrences: DataFrame, runs: DataFrame) -> DataFrame:
+        found = occurrences.withColumn("key", F.xxhash64("fragment")).join(runs, ["anchor", "key"])
+        return found.withColumn("start", F.col("start") + F.col("skip"))
+
+    strings, pieces = _uncrowded(fragments, min_bytes, bucket_bytes)
+    runs = _first_owners(strings, min_bytes, bucket_bytes)
+    if pieces:
+        inherited = with_runs(stack(*pieces), runs)
+        runs = runs.union(inherited.select("origin.*", "start", "windows", "first_owner"))
+    end = (F.col("start") + F.col("windows") + min_bytes - 1).alias("end")
+    return with_runs(fragments, runs).where("owner > first_owner").select("text_id", "start", end)
+
+
+def _uncrowded(
+    fragments: DataFrame, min_bytes: int, bucket_bytes: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Distinct strings that hold all windows, with no more to an anchor than fit a bucket.
+
+    Also gives, for each stage, the pieces that were cut: where they ``start`` in their ``origin``.
+    """
+
     def distinct(occurrences: DataFrame) -> DataFrame:
-        firsts = occurrences.groupBy("anchor", "fragment").agg(F.min("owner").alias("owner"))
+        firsts = occurrences.groupBy("anchor", "fragment", "lead")
+        firsts = firsts.agg(F.min("owner").alias("owner"))
         return materialize(firsts.withColumn("length", F.octet_length("fragment")))
 
-    strings = distinct(fragments)
-    load = strings.groupBy("anchor").agg(F.sum("length").alias("load"))
-    crowded = materialize(load.where(F.col("load") > bucket_bytes))
-    if not crowded.isEmpty():
-        fragments = _split_crowded(fragments, crowded, min_bytes)
-        to_split = strings.join(crowded, "anchor", "left_semi").withColumn("start", F.lit(0))
-        windows = distinct(_split_crowded(to_split, crowded, min_bytes))
-        strings = strings.join(crowded, "anchor", "left_anti").union(windows)
+    strings, settled, stages = distinct(fragments), [], []
+    origin = F.struct("anchor", F.xxhash64("fragment").alias("key"))
+    pieces = strings.withColumns({"origin": origin, "start": F.lit(0)})
+    leads = min_bytes - _anchor_bytes(min_bytes) + 1
+    for power in reversed(range(max(1, int(math.log(leads, _PIECES_PER_STAGE))))):
+        load = strings.groupBy("anchor").agg(F.sum("length").alias("load"))
+        crowded = materialize(load.where(F.col("load") > bucket_bytes))
+        if crowded.isEmpty():
+            break
+        settled.append(strings.join(crowded, "anchor", "left_anti"))
+        to_cut = pieces.join(crowded, "anchor", "left_semi")
+        pieces = materialize(_lengthen_anchors(to_cut, min_bytes, _PIECES_PER_STAGE**power))
+        stages.append(pieces)
+        strings = distinct(pieces)
+    return stack(*settled, strings), stages
+
+
+def _lengthen_anchors(pieces: DataFrame, min_bytes: int, width: int) -> DataFrame:
+    """Cut pieces so that the leads of each one's windows lie in one band of ``width`` values.
+
+    All windows of a band cover the same stretch around the anchor, which becomes their anchor.
+    """
+    lead, fragment = F.col("lead"), F.col("fragment")
+    last_lead = lead - (F.octet_length(fragment) - min_bytes)
+    bands = F.sequence(*(F.floor(value / width).cast("int") for value in (last_lead, lead)))
+    shared_start = lead - F.col("band") * width
+    shared = F.substring(fragment, shared_start + 1, F.lit(min_bytes - width + 1))
+    skip = F.greatest(shared_start - width + 1, F.lit(0))
+    return pieces.withColumn("band", F.explode(bands)).select(
+        "origin",
+        "owner",
+        (F.col("start") + skip).alias("start"),
+        (lead - skip).alias("lead"),
+        F.xxhash64("anchor", "band", shared).alias("anchor"),
+        F.substring(fragment, skip + 1, shared_start - skip + min_bytes).alias("fragment"),
+    )
 
-    spark, key = fragments.sparkSession, F.xxhash64("fragment")
+
+def _first_owners(strings: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
+    """Transform the shards of each bucket and merge them: the rows of ``_merge_bucket``."""
     buckets = math.ceil((strings.agg(F.sum("length")).first()[0] or 1) / bucket_bytes)
-    tasks = min(buckets, full_width(spark))
+    bucket = F.pmod(F.xxhash64("anchor"), F.lit(buckets))
+    tasks = min(buckets, full_width(strings.sparkSession))
     cells = ", ".join(f"`{name}` binary" for name in _SHARD_CELLS)
-    runs = materialize(
-        strings.withColumns({"key": key, "bucket": F.pmod(F.xxhash64("anchor"), F.lit(buckets))})
+    return materialize(
+        strings.withColumns({"key": F.xxhash64("fragment"), "bucket": bucket})
         .withColumn("shard", F.pmod("key", F.lit(_SHARDS_PER_BUCKET)))
         .repartition(tasks, "bucket", "shard")
         .groupBy("bucket", "shard")
@@ -247,33 +303,6 @@ def _repeated_windows(fragments: DataFrame, min_bytes: int, bucket_bytes: int) -
             "anchor long, key long, skip long, windows long, first_owner long",
         )
     )
-    start = F.col("start") + F.col("skip")
-    return (
-        fragments.withColumn("key", key)
-        .join(runs, ["anchor", "key"])
-        .where("owner > first_owner")
-        .select("text_id", start, start + F.col("windows") + min_bytes - 1)
-        .toDF("text_id", "start", "end")
-    )
-
-
-def _split_crowded(fragments: DataFrame, crowded: DataFrame, min_bytes: int) -> DataFrame:
-    """Make each window of a crowded anchor a fragment, with its own hash as its anchor."""
-    is_crowded, skip = F.col("load").isNotNull(), F.col("skip")
-    last = F.when(is_crowded, F.octet_length("fragment") - min_bytes).otherwise(0)
-    window = F.substring("fragment", skip + 1, F.lit(min_bytes))
-    return (
-        fragments.join(crowded, "anchor", "left")
-        .withColumn("skip", F.explode(F.sequence(F.lit(0), last)))
-        .withColumns(
-            {
-                "start": F.col("start") + skip,
-                "anchor": F.when(is_crowded, F.xxhash64(window)).otherwise(F.col("anchor")),
-                "fragment": F.when(is_crowded, window).otherwise(F.col("fragment")),
-            }
-        )
-        .select(*fragments.columns)
-    )
 
 
 def _transform_shard(strings: pa.Table) -> pa.Table:
