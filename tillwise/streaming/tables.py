@@ -101,7 +101,9 @@ class StreamTable:
     def _read(self, parts: Sequence[range], months: Column | None = None) -> DataFrame:
         if not parts:
             return self.saved.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.saved.read_parts("batch", map(_name, parts), self.schema)
+        # Parts without rows may have no file, so the column cannot be left to be discovered.
+        with_batch = StructType(list(self.schema)).add("batch", "string")
+        rows = self.saved.read_parts("batch", map(_name, parts), with_batch)
         rows = rows if months is None else rows.where(months)
         if not self.keys or len(parts) == 1:
             return rows.drop("batch")
