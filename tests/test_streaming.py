@@ -123,6 +123,7 @@ def test_a_batch_does_not_read_the_months_it_has_no_lines_for(spark, tmp_path, j
     data_dir = write_tables(
         tmp_path / "in",
         till_lines=lines,
+        stores=[("S", "Shop")],
         products=[("P", "Hat", Decimal(9))],
         sale_corrections=[(code, code, "S", at(day), at(day), []) for code, day in enumerate(days)],
     )
