@@ -1,7 +1,8 @@
-"""The embedding against a walk taken step by step, and the classes against all banded pairs."""
+"""The embedding against a walk taken step by step, and the classes against all pairs."""
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from tests.llm.corpora import in_order, least_ids, odd_docs, prose, reworded, table
 from tests.support import rows
 from tillwise.llm.arrays import mix
-from tillwise.llm.fingerprints import EditEmbedding, edit_duplicates, symbols_of
+from tillwise.llm.fingerprints import EditEmbedding, distance_bound, edit_duplicates, symbols_of
 
 EMBEDDING = EditEmbedding()
 
@@ -62,15 +63,21 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start():
     assert likeness == pytest.approx(0.53, abs=0.12)
 
 
-def test_classes_are_those_of_all_verified_pairs_that_share_a_band(spark):
+def test_a_greedy_alignment_never_costs_less_than_the_distance():
+    texts = [reworded(prose(n % 2, 30), n, n % 5)[n % 3 * n :] for n in range(16)]
+    for one, other in combinations([*texts, "a" * 40, "a" * 55, "b"], 2):
+        assert distance_bound(one, other) >= edit_distance(one, other)
+    assert distance_bound(prose(0, 5000), "x" * 200 + prose(0, 5000)) == 200
+
+
+def test_classes_are_those_of_all_pairs_within_the_distance(spark):
     embedding = EditEmbedding(walks=2, slots=12)
     texts = [reworded(prose(n % 3, 25), n, n % 4) for n in range(36)]
-    docs, bands = list(enumerate(texts)), prints_of(texts, embedding).reshape(len(texts), -1, 3)
+    docs = list(enumerate(texts))
     links = [
         (a, b)
         for a, b in combinations(range(len(texts)), 2)
-        if (bands[a] == bands[b]).all(axis=1).any()
-        and edit_distance(texts[a], texts[b]) <= 0.08 * max(len(texts[a]), len(texts[b]))
+        if edit_distance(texts[a], texts[b]) <= 0.08 * max(len(texts[a]), len(texts[b]))
     ]
     expected = least_ids(docs, links)
     assert 3 < len(set(expected)) < 25
@@ -79,6 +86,27 @@ def test_classes_are_those_of_all_verified_pairs_that_share_a_band(spark):
     ) == list(enumerate(expected))
 
 
+def test_long_and_shifted_copies_are_found_up_to_the_allowed_distance(spark):
+    # The damage to these texts is made up for the test.
+    chance = random.Random(0)
+
+    def mistyped(text: str) -> str:
+        letters = list(text)
+        for place in chance.sample(range(len(text)), len(text) // 10):
+            letters[place] = chance.choice(["", "x", "x" + text[place]])
+        return "".join(letters)
+
+    def shifted(text: str) -> str:
+        return "x" * (len(text) // 10) + text
+
+    texts = [prose(n, (10, 300, 1500)[n % 3]) for n in range(60)]
+    copies = [(mistyped, shifted)[n % 2](text) for n, text in enumerate(texts)]
+    classes = dict(rows(edit_duplicates(table(spark, list(enumerate(texts + copies))))))
+    assert [classes[n] for n in range(60)] == list(range(60))
+    for case in range(6):
+        assert np.mean([classes[60 + n] == n for n in range(case, 60, 6)]) >= 0.9
+
+
 def test_odd_rows_are_classed_and_near_copies_found(spark):
     odd, originals = odd_docs(), [prose(100 + n, 300) for n in range(40)]
     pairs = [

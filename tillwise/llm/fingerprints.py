@@ -10,19 +10,34 @@ Each slot of a fingerprint samples one step, uniformly from the whole length of
 reservoir whose draws are shared as well. It holds a byte that is hashed from the step and the
 character. So fingerprints have one size, and the share of equal slots estimates the share of
 steps at which two embeddings agree.
+
+Walks from the first character lose each other over a long or shifted text. So candidates also come
+from *anchors*: the short runs of characters with the least hashes, wherever they stand. An edit
+spoils only the runs that it touches, so the chance that two texts share a band of anchors depends
+on the share of edits, and not on the length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import as_binaries, mix, offsets_of, text_udf
+from tillwise.llm.arrays import (
+    GOLDEN,
+    as_binaries,
+    as_lists,
+    mix,
+    offsets_of,
+    ranges,
+    run_heads,
+    text_udf,
+)
 from tillwise.llm.corpus import require_positive, text_digest, whole_text
 from tillwise.operators.graphs import connected_components
 from tillwise.operators.joins import lookup
@@ -37,8 +52,15 @@ _END = 255
 _BIT_PERIOD = 2048
 _FEW_WALKERS = 48
 _MAX_PIVOTS = 256
+_PIECE_CHARS = 12
 # Texts are walked side by side, so larger chunks take fewer array operations.
 _CHUNK_BYTES = 32 << 20
+# At the allowed distance a run holds this many edits on average. Edits at random places then leave
+# over a quarter of the anchors equal, and so about four of the bands.
+_EDITS_PER_RUN = 0.8
+_LONGEST_RUN = 16
+_ANCHOR_BANDS = 192
+_ANCHORS = 3 * _ANCHOR_BANDS
 
 
 @dataclass(frozen=True)
@@ -145,39 +167,100 @@ def _advance(
     return positions
 
 
+def anchor_length(max_edit_share: float) -> int:
+    """How many characters an anchor may have if enough of them are to survive these edits."""
+    return max(1, round(_EDITS_PER_RUN / max(max_edit_share, _EDITS_PER_RUN / _LONGEST_RUN)))
+
+
+def anchor_bands(texts: Sequence[bytes], run: int, seed: int = 0) -> np.ndarray:
+    """For each UTF-8 text (row), the hashes of its bands of anchors of ``run`` characters.
+
+    The hashes of all runs are dealt into bins, and the least of each is an anchor. An empty bin
+    borrows from the first filled one in a random order of its own (Shrivastava, 2017). Runs reach
+    over both ends of a text.
+    """
+    margin = bytes([_END]) * run
+    coded = [margin + symbols_of(text) for text in texts]
+    symbols, sizes = np.frombuffer(b"".join([*coded, margin]), np.uint8), list(map(len, coded))
+    hashes, rows = np.zeros(sum(sizes), np.uint64), np.repeat(np.arange(len(texts)), sizes)
+    for skip in range(run):
+        hashes += symbols[skip : skip - run]
+        hashes *= GOLDEN
+    # Each repeat of a run has a hash of its own, or a few edits would swamp a repetitive text.
+    for own in np.split(hashes, offsets_of(sizes)[1:-1]):
+        own.sort()
+    heads = np.flatnonzero(run_heads(rows, hashes))
+    hashes += ranges(np.zeros_like(heads), np.diff(heads, append=len(hashes))).view(np.uint64)
+    hashes, empty = mix(hashes ^ mix(np.array([seed]))) >> 1, np.iinfo(np.uint64).max
+    least = np.full((len(texts), _ANCHORS), empty, np.uint64)
+    np.minimum.at(least.ravel(), rows * _ANCHORS + (hashes % _ANCHORS).view(np.int64), hashes)
+
+    anchors, (rows, bins) = least.copy(), np.nonzero(least == empty)
+    for lenders in mix(np.arange(_ANCHORS**2)).reshape(_ANCHORS, -1).argsort(axis=0):
+        anchors[rows, bins] = lent = least[rows, lenders[bins]]
+        rows, bins = rows[lent == empty], bins[lent == empty]
+    bands = mix(anchors + mix(np.arange(_ANCHORS))).reshape(len(texts), _ANCHOR_BANDS, -1)
+    return bands.sum(axis=2).view(np.int64)
+
+
 @tidy
 def edit_duplicates(
     docs: DataFrame,
     max_edit_share: float = MAX_EDIT_SHARE,
     embedding: EditEmbedding = EditEmbedding(),
     band_slots: int = BAND_SLOTS,
+    anchor_chars: int | None = None,
 ) -> DataFrame:
     """``doc_id, class_id`` for each row: the least id that verified links lead to.
 
-    Two texts link if they share a band of ``band_slots`` slots, and their Levenshtein distance is
-    at most ``max_edit_share`` of the longer one. Equal texts, null and empty ones among them, are
-    one class. Rows with null or repeated ids are classed by their own text; ``class_id`` is null
-    only if no row of the class has an id. Other columns are ignored.
+    Two texts link if they share a band, of anchors or of ``band_slots`` slots, and their
+    Levenshtein distance is at most ``max_edit_share`` of the longer one. Equal texts, null and
+    empty ones among them, are one class. Rows with null or repeated ids are classed by their own
+    text; ``class_id`` is null only if no row of the class has an id. Other columns are ignored.
+
+    By default ``anchor_chars`` suits edits at random places. Evenly spaced edits spoil more
+    anchors. Finding those up to the allowed distance takes anchors of about
+    ``0.6 / max_edit_share`` characters, and many more comparisons.
     """
+    run = anchor_length(max_edit_share) if anchor_chars is None else anchor_chars
+    require_positive(anchor_chars=run)
     if band_slots < 1 or embedding.slots % band_slots:
         raise ValueError("band_slots must divide the slots of a walk")
     texts = materialize(
         docs.groupBy(whole_text().alias("text"))
         .agg(F.min("doc_id").alias("first_id"))
-        .withColumn("node", text_digest())
+        .withColumns({"node": F.monotonically_increasing_id(), "size": F.length("text")})
     )
+
+    def anchored(chunk: list[bytes]) -> pa.Array:
+        hashes = anchor_bands(chunk, run, embedding.seed)
+        return as_lists(hashes.ravel(), np.full(len(chunk), _ANCHOR_BANDS))
+
     bands = [
         F.xxhash64(F.lit(start), F.substring("print", start + 1, band_slots))
         for start in range(0, embedding.size, band_slots)
     ]
-    prints = materialize(texts.select("node", embedding.fingerprint("text").alias("print")))
-    members = prints.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    prints = texts.select(
+        "node",
+        "size",
+        embedding.fingerprint("text").alias("print"),
+        text_udf(anchored, "array<long>")("text").alias("anchored"),
+    )
+    buckets = F.explode_outer(F.concat(F.array(*bands), "anchored"))
+    members = materialize(_in_company(prints.select("node", "size", buckets.alias("bucket"))))
     classes = _link_buckets(members, texts.select("node", "text"), max_edit_share)
 
-    classed = _with_class(texts.select("node", "first_id"), classes)
+    classed = _with_class(texts.select("node", "first_id", text_digest().alias("digest")), classes)
     least = classed.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    rows = docs.select("doc_id", text_digest().alias("node"))
-    return lookup(rows, lookup(classed, least, ["class"]), ["node"]).select("doc_id", "class_id")
+    rows = docs.select("doc_id", text_digest().alias("digest"))
+    return lookup(rows, lookup(classed, least, ["class"]), ["digest"]).select("doc_id", "class_id")
+
+
+def _in_company(members: DataFrame) -> DataFrame:
+    """The members that are not alone in their bucket, as most are, found in one shuffle."""
+    in_order = Window.partitionBy("bucket").orderBy("node")
+    neighbour = F.coalesce(F.lag("node").over(in_order), F.lead("node").over(in_order))
+    return members.withColumn("neighbour", neighbour).dropna(subset="neighbour").drop("neighbour")
 
 
 def _link_buckets(members: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
@@ -188,6 +271,9 @@ def _link_buckets(members: DataFrame, texts: DataFrame, max_edit_share: float) -
     """
     classes = members.select("node", F.col("node").alias("component")).limit(0)
     pivot_count = 1
+    # A distance is at least the difference in length, so these pairs alone need their texts.
+    allowed = F.greatest("size", "pivot_size") * max_edit_share
+    may_fit = F.abs(F.col("size") - F.col("pivot_size")) <= allowed
     with workspace() as keep_only:
         while True:
             classed = _with_class(members, classes)
@@ -201,8 +287,10 @@ def _link_buckets(members: DataFrame, texts: DataFrame, max_edit_share: float) -
             sizes = classed.groupBy("bucket", "class").count()
             sized = lookup(classed, sizes, ["bucket", "class"])
             pivots = materialize(top_per_group(sized, ["bucket"], ["count", "node"], pivot_count))
-            others = pivots.select("bucket", "node", "class").toDF("bucket", "pivot", "pivot_class")
-            candidates = classed.join(others, "bucket").where("class != pivot_class")
+            others = pivots.select("bucket", "node", "class", "size").toDF(
+                "bucket", "pivot", "pivot_class", "pivot_size"
+            )
+            candidates = classed.join(others, "bucket").where("class != pivot_class").where(may_fit)
             links = _verified(candidates.select("node", "pivot"), texts, max_edit_share)
             classes = connected_components(classes.union(links))
             members = classed.join(pivots, ["bucket", "node"], "left_anti").drop("class")
@@ -214,8 +302,36 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return classed.withColumn("class", F.coalesce("component", "node")).drop("component")
 
 
+def distance_bound(one: str, other: str) -> int:
+    """The cost of a greedy alignment of equal pieces, which the edit distance cannot exceed."""
+
+    def gap_cost(left: str, right: str) -> int:
+        start = len(commonprefix([left, right]))
+        end = len(commonprefix([left[start:][::-1], right[start:][::-1]]))
+        return max(len(left), len(right)) - start - end
+
+    cost = done = other_done = at = 0
+    while at + _PIECE_CHARS <= len(one):
+        reach = other_done + _PIECE_CHARS + 4 * (at - done)
+        if (found := other.find(one[at : at + _PIECE_CHARS], other_done, reach)) >= 0:
+            cost += gap_cost(one[done:at], other[other_done:found]) if at > done else 0
+            done, other_done = at + _PIECE_CHARS, found + _PIECE_CHARS
+        # Steps grow with the gap, so unrelated texts take linear time as well.
+        at += max(_PIECE_CHARS, (at - done) // 8)
+    return cost + gap_cost(one[done:], other[other_done:])
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
-    """The pairs within the allowed distance, which is computed in a band of that width."""
+    """The pairs within the allowed distance, which is computed in a band of that width.
+
+    That takes quadratic time, so it is spared where a greedy alignment is already cheap enough.
+    """
+
+    @F.arrow_udf("long")
+    def bound(ones: pa.Array, others: pa.Array) -> pa.Array:
+        costs = [distance_bound(one.as_py(), other.as_py()) for one, other in zip(ones, others)]
+        return pa.array(costs, pa.int64())
+
     ends = pairs.columns
     distinct = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     longer = F.greatest(F.length("text"), F.length("other_text"))
@@ -225,6 +341,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> Data
         distinct.distinct()
         .join(texts, "node")
         .join(texts.toDF("other", "other_text"), "other")
-        .where(distance >= 0)
+        .where((bound("text", "other_text") <= allowed) | (distance >= 0))
         .select("node", "other")
     )
