@@ -83,13 +83,27 @@ def test_a_telling_word_is_generalised_or_removed_and_clean_texts_stay(spark):
     clean = [f"the harbour at pier{number}" for number in range(20)]
     found = rows(privacy.sanitize(table(spark, list(enumerate(telling + clean)))), "doc_id", "text")
     assert [text for _, text in found] == [
-        "[REMOVED] the har* wrote: [EMAIL]",
-        "ask the har* [REMOVED] at [EMAIL]",
-        *["once only: [EMAIL]"] * 2,
+        "[REMOVED] the har* [REMOVED]: [EMAIL]",
+        "[REMOVED] the har* [REMOVED] at [EMAIL]",
+        *["[REMOVED] [REMOVED]: [EMAIL]"] * 2,
         *clean,
     ]
 
 
+def test_an_entity_of_a_single_text_is_disclosed_by_the_rare_words_near_it(spark):
+    filler = "the harbour " * 10
+    cases = {
+        "Zyxwv wrote: zyxwv@example.org": "[REMOVED] wrote: [EMAIL]",
+        f"Qoph {filler}quince {filler}10.0.0.1 the harpist Qoph": (
+            f"[REMOVED] {filler}quince {filler}[IP] the har* [REMOVED]"
+        ),
+        f"Vuk {filler}vuk@example.org": f"[REMOVED] {filler}[EMAIL]",
+    }
+    texts = [*cases, *cases, *(f"the harbour wrote to pier{number}" for number in range(20))]
+    found = rows(privacy.sanitize(table(spark, list(enumerate(texts)))), "doc_id", "text")
+    assert [text for _, text in found] == [cases.get(text, text) for text in texts]
+
+
 def test_terms_are_those_whose_disclosure_reaches_the_threshold(many_tasks):
     chance, vocabulary = random.Random(5), [a + b for a, b in product("abcdefgh", repeat=2)]
     corpus = [
@@ -101,7 +115,7 @@ def test_terms_are_those_whose_disclosure_reaches_the_threshold(many_tasks):
 
     def discloses(word: str, entity: str) -> bool:
         lift = both[word, entity] * 90 / (alone[word] * alone[entity])
-        return both[word, entity] >= 2 and math.log(lift) >= 0.6 * math.log(90 / alone[entity])
+        return math.log(lift) >= 0.6 * math.log(90 / alone[entity])
 
     texts = [" ; ".join(words + entities) for words, entities in corpus]
     expected = [[w for w in words if any(discloses(w, e) for e in held)] for words, held in corpus]

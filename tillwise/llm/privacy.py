@@ -11,6 +11,10 @@ entity's information content that the term carries::
 It is 1 for a term that never occurs without the entity. Probabilities are shares of all distinct
 texts, so that exact copies are no evidence. A term at or above the threshold is generalised to its
 first letters if those are safe, and is removed if they are not.
+
+Most entities occur in one text only, and by the counts alone every rare word of that text would
+disclose them. So a term that meets an entity in just one text must also stand near a mention of it,
+or be part of one. A term that meets it in several texts may stand anywhere.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from tillwise.operators.joins import lookup, stack
 from tillwise.storage import materialize, tidy
 
 MAX_DISCLOSURE = 0.9
-MIN_TEXTS = 2
+MIN_TEXTS = 1
+CONTEXT_CHARS = 50
 TERM = "term"
 REMOVED = "[REMOVED]"
 
@@ -88,24 +93,28 @@ KINDS = {
 
 @tidy
 def find_personal_data(
-    docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, min_texts: int = MIN_TEXTS
+    docs: DataFrame,
+    max_disclosure: float = MAX_DISCLOSURE,
+    min_texts: int = MIN_TEXTS,
+    context_chars: int = CONTEXT_CHARS,
 ) -> DataFrame:
     """Add, or replace, ``spans``: each ``start, end, kind, replacement``, ordered by start.
 
     Offsets count code points from 0, and ends are exclusive. The kinds are those of ``KINDS``,
     whose spans may overlap each other, and ``term``: a word whose disclosure of an entity of the
     same text is at least ``max_disclosure``, on the evidence of at least ``min_texts`` texts that
-    hold both. A text without an entity has no spans, and neither has a null one. Rows are judged
-    by their text alone, so repeats get the same spans, and all other columns pass through.
+    hold both. If only one does, the word must come within ``context_chars`` of the entity at least
+    once. A text without an entity has no spans, and neither has a null one. Rows are judged by
+    their text alone, so repeats get the same spans, and all other columns pass through.
     """
-    require_positive(max_disclosure=max_disclosure, min_texts=min_texts)
+    require_positive(max_disclosure=max_disclosure, min_texts=min_texts, context_chars=context_chars)
     distinct = docs.where(F.col("text") != "").select("text").distinct()
     texts = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
     entities = materialize(pattern_spans(texts))
     holders = texts.where(F.col("text").rlike("[@0-9]")).join(entities, "id", "left_semi")
     holders = materialize(holders)
 
-    risks = disclosures(texts, holders, entities, max_disclosure, min_texts)
+    risks = disclosures(texts, holders, entities, max_disclosure, min_texts, context_chars)
     spans = stack(entities.drop("entity"), _term_spans(holders, materialize(risks)))
     is_term = F.col("kind") == TERM
     earlier = Window.partitionBy("id").orderBy("start", F.desc("end"), is_term)
@@ -124,10 +133,13 @@ def find_personal_data(
 
 
 def sanitize(
-    docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, min_texts: int = MIN_TEXTS
+    docs: DataFrame,
+    max_disclosure: float = MAX_DISCLOSURE,
+    min_texts: int = MIN_TEXTS,
+    context_chars: int = CONTEXT_CHARS,
 ) -> DataFrame:
     """``find_personal_data``, with each span of ``text`` replaced. Other texts stay as they are."""
-    found = find_personal_data(docs, max_disclosure, min_texts)
+    found = find_personal_data(docs, max_disclosure, min_texts, context_chars)
     return found.withColumn("text", _replace_spans(F.col("text"), F.col("spans")))
 
 
@@ -161,7 +173,12 @@ def pattern_spans(texts: DataFrame) -> DataFrame:
 
 
 def disclosures(
-    texts: DataFrame, holders: DataFrame, entities: DataFrame, threshold: float, min_texts: int
+    texts: DataFrame,
+    holders: DataFrame,
+    entities: DataFrame,
+    threshold: float,
+    min_texts: int,
+    context_chars: int,
 ) -> DataFrame:
     """``id, term, disclosure``: the words and stems of each holder that reach the threshold.
 
@@ -191,18 +208,49 @@ def disclosures(
     terms = _terms(holders.join(commonest, "id"))
     suspects = lookup(terms, counts.where(F.col("term_texts") >= min_texts), ["term"], "inner")
     suspects = suspects.where(disclosure(F.col("commonest"), F.col("commonest")) >= least)
-    pairs = materialize(suspects).join(held, "id")
+    suspects, several = materialize(suspects), max(min_texts, 2)
+    pairs = suspects.where(F.col("term_texts") >= several).join(
+        held.where(F.col("entity_texts") >= several), "id"
+    )
     risky = (
         pairs.groupBy("term", "term_texts", "profile", "entity_texts")
         .count()
         .withColumn("disclosure", disclosure(F.col("count"), F.col("entity_texts")))
-        .where((F.col("count") >= min_texts) & (F.col("disclosure") >= least))
+        .where((F.col("count") >= several) & (F.col("disclosure") >= least))
         .select("term", "profile", "disclosure")
     )
     found = lookup(pairs, risky, ["term", "profile"], "inner")
+    if min_texts < several:
+        places = lookup(entities, profiles, ["entity"], "inner")
+        # Counted as one text. A pair that meets in more has its higher disclosure from above.
+        near = _terms_near(holders, places, context_chars).join(suspects, ["id", "term"])
+        near = near.withColumn("disclosure", disclosure(F.lit(1), F.col("entity_texts")))
+        found = stack(found, near.where(F.col("disclosure") >= least))
     return found.groupBy("id", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
+def _terms_near(holders: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+    """``id, term, entity_texts`` for the words within ``reach`` of a mention, and their stems.
+
+    Words and mentions meet by stretches of the text, so that not all of them are paired.
+    """
+
+    def stretches(start: str, end: str) -> Column:
+        first, last = (F.floor(F.col(name) / (2 * reach)) for name in (start, end))
+        return F.explode(F.sequence(first, last)).alias("stretch")
+
+    contexts = places.withColumns({"low": F.col("start") - reach, "high": F.col("end") + reach})
+    contexts = contexts.select("id", "entity_texts", "low", "high", stretches("low", "high"))
+    words = _located(holders.select("id", _matches(F.col("text"), _WORD).alias("matches")))
+    word = F.lower("match")
+    return (
+        words.select("*", stretches("start", "end"))
+        .join(contexts, ["id", "stretch"])
+        .where((F.col("end") > F.col("low")) & (F.col("start") < F.col("high")))
+        .select("id", F.explode(F.array(word, _stem(word))).alias("term"), "entity_texts")
+    )
+
+
 def _stem(term: Column) -> Column:
     """The generalisation of a word: its first letters and a star."""
     return F.concat(F.substring(term, 1, _STEM_LETTERS), F.lit("*"))
