@@ -16,20 +16,19 @@ from tests.llm.corpora import given_rows, in_order, odd_docs, prose, table, word
 from tests.support import given_tables, rows
 from tillwise.llm import language_model, queries
 from tillwise.llm.elias_fano import EliasFano
-from tillwise.llm.ngram_trie import STEPS_PER_DECADE, Lexicon
+from tillwise.llm.ngram_trie import STEPS_PER_DECADE, context_weight
 
 END = "<the end>"
 
 
 class PlainModel:
-    def __init__(self, texts: list[str | None], order: int, common_words: int = 10**9) -> None:
+    def __init__(self, texts: list[str | None], order: int) -> None:
         self.order, self.grams, self.contexts = order, Counter(), Counter()
         for text in texts:
             for gram in self.grams_of(text):
                 self.grams.update(gram[start:] for start in range(order))
                 self.contexts.update(gram[start:-1] for start in range(order))
         self.words = Counter({gram[0]: n for gram, n in self.grams.items() if len(gram) == 1})
-        self.too_rare = max(sorted(self.words.values(), reverse=True)[common_words:], default=0)
         self.total = self.words.total() + len(self.words) + 1
 
     def grams_of(self, text: str | None) -> list[tuple]:
@@ -39,9 +38,7 @@ class PlainModel:
     def probability(self, gram: tuple) -> float:
         above, below = (self.words[gram[-1]] + 1) / self.total, 1
         for length in range(1, len(gram)):
-            count = self.words[gram[-2]]
-            counts = np.array([count if count > self.too_rare or gram[-2] == END else 0])
-            (weight,) = Lexicon(0, 0, counts, counts).weight(np.array([0]), length)
+            weight = context_weight(self.words[gram[-2]], length)
             above += weight * self.grams[gram[-length - 1 :]]
             below += weight * self.contexts[gram[-length - 1 : -1]]
         return above / below
@@ -93,7 +90,16 @@ def test_odd_rows_are_scored_as_by_a_plain_model(spark, tmp_path, order, common_
     training = docs[:6] + docs[8:-1]
     language_model.train_model(table(spark, training), str(tmp_path), order, 256, common_words)
     found = rows(language_model.score_documents(table(spark, docs), str(tmp_path)))
-    assert_scored_like(found, PlainModel([text for _, text in training], order, common_words), docs)
+    assert_scored_like(found, PlainModel([text for _, text in training], order), docs)
+
+
+def test_scores_do_not_depend_on_how_many_words_are_common(spark, tmp_path):
+    docs, scores = table(spark, [(seed, prose(seed % 7, 150)) for seed in range(30)]), []
+    for common_words in (10**6, 2):
+        path = f"{tmp_path}/{common_words}"
+        language_model.train_model(docs, path, shard_tokens=256, common_words=common_words)
+        scores.append(rows(language_model.score_documents(docs, path)))
+    assert scores[0] == scores[1]
 
 
 def test_a_hot_phrase_neither_swells_a_shard_nor_changes_a_score(spark, tmp_path):

@@ -104,29 +104,56 @@ def train_model(
     model, plan = _Model(*arrow_folder(spark, path)), f"{_HEADER}.draft"
     model.files.create_dir(model.folder)
     model.save_header(plan, lexicon, replace(crown, paths=lexicon.ids(crown.paths)), shards)
-    fields = _path_fields(order)
+    fields, common = _path_fields(order), len(lexicon.hashes)
+    shuffle = BlockShuffle(("count", "rare_count", *fields), shards)
+    # A shard needs the count of the word before a path's last. If the lexicon lacks it, the path
+    # first meets all others that follow that word: there is one for each of its occurrences.
+    detour = BlockShuffle(fields, math.ceil(shards * _rare_share(lexicon)))
 
     def emit(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Records]]:
         lexicon, crown, _ = model.header(plan)
         for _, chunk in text_chunks(batch["text"], _CHUNK_BYTES):
             paths = _paths(lexicon.ids(_tokens(chunk)[0]), order)
             keys, crowned, _ = crown.descend(paths)
-            keys, paths = np.delete(keys, crowned), np.delete(paths, crowned, axis=1)
-            yield keys % shards, {"count": np.ones(len(keys), np.uint8), **dict(zip(fields, paths))}
+            direct = (paths[1:2] < common).all(axis=0)
+            direct[crowned] = False
+            keys, paths = keys[direct], paths[:, direct]
+            yield keys % shards, as_records(paths, np.zeros(len(keys), np.uint8))
+
+    def emit_detour(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Records]]:
+        lexicon, _, _ = model.header(plan)
+        for _, chunk in text_chunks(batch["text"], _CHUNK_BYTES):
+            paths = _paths(lexicon.ids(_tokens(chunk)[0]), order)
+            paths = paths[:, paths[1] >= common]
+            yield paths[1] % detour.buckets, dict(zip(fields, paths))
+
+    def count_rare(buckets: Buckets) -> Iterator[pa.RecordBatch]:
+        _, crown, _ = model.header(plan)
+        for _, records in buckets:
+            paths = np.stack([records[name] for name in fields])
+            _, word, counts = np.unique(paths[1], return_inverse=True, return_counts=True)
+            yield shuffle.blocks(crown.descend(paths)[0] % shards, as_records(paths, counts[word]))
+
+    def as_records(paths: np.ndarray, rare_counts: np.ndarray) -> Records:
+        once = np.ones(len(rare_counts), np.uint8)
+        return {"count": once, "rare_count": rare_counts, **dict(zip(fields, paths))}
 
     def emit_blank(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Records]]:
-        yield batch["id"].to_numpy(), dict.fromkeys(("count", *fields), np.zeros(len(batch), int))
+        yield batch["id"].to_numpy(), dict.fromkeys(shuffle.fields, np.zeros(len(batch), int))
 
     def build(buckets: Buckets) -> Iterator[pa.RecordBatch]:
         for shard, records in buckets:
             paths = np.stack([records.pop(name) for name in fields])
-            parts = build_trie(paths, records["count"], *model.header(plan)[:2])
+            counts = records["count"], records["rare_count"]
+            parts = build_trie(paths, *counts, *model.header(plan)[:2])
             write_parts(model.files, model.shard_path(shard), parts)
             yield pa.record_batch({"shard": [shard], "n_bytes": [sum(map(len, parts.values()))]})
 
-    shuffle = BlockShuffle(("count", *fields), shards)
     # A path of count zero goes to each shard, so that even one without n-grams is written.
     blocks = shuffle.send(texts, emit).union(shuffle.send(spark.range(shards), emit_blank))
+    if order > 1 and detour.buckets:
+        counted = detour.receive(detour.send(texts, emit_detour), count_rare, shuffle.schema)
+        blocks = blocks.union(counted)
     written = materialize(shuffle.receive(blocks, build, "shard long, n_bytes long"))
     model.files.move(f"{model.folder}/{plan}", f"{model.folder}/{_HEADER}")
     return written
@@ -187,6 +214,11 @@ def _path_fields(order: int) -> tuple[str, ...]:
     return tuple(f"word{back}" for back in range(order))
 
 
+def _rare_share(lexicon: Lexicon) -> float:
+    """The share of the tokens whose words the lexicon lacks."""
+    return (lexicon.tokens - int(lexicon.counts.sum())) / max(lexicon.tokens, 1)
+
+
 def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' tokens, all larger than any rank, and the tokens of each text."""
     words = split_words(texts)
@@ -258,7 +290,10 @@ def _count_words(texts: DataFrame, crown: Crown, common_words: int) -> tuple[Lex
     spectrum = counts.where("key >= 0").groupBy("count").agg(F.count("*").alias("words")).toArrow()
     count, words = map(np.array, spectrum.sort_by([("count", "descending")]))
     too_rare = int(count[np.cumsum(words) > common_words].max(initial=0))
-    kept = counts.where((F.col("count") > too_rare) | (F.col("key") <= END)).toArrow()
+    is_kept = (F.col("count") > too_rare) | (F.col("key") <= END)
+    # Every shard holds the crown's paths, and so needs the counts of their words.
+    crowned = texts.sparkSession.createDataFrame(pa.table({"key": np.union1d(crown.paths, [END])}))
+    kept = counts.where(is_kept).union(counts.where(~is_kept).join(crowned, "key")).toArrow()
     keys, tallies = map(np.array, kept.sort_by([("count", "descending"), ("key", "ascending")]))
 
     passes = np.zeros_like(crown.counts)

@@ -14,7 +14,8 @@ w, for k from 1, and with weights that depend on the word just before w::
 
 P(w) is the add-one unigram. A node's ``probability`` is this numerator. Its ``backoff`` is one
 over the denominator of the word that follows it. Both need only the counts along the node's own
-path, so every shard is estimated on its own, and the model does not depend on the sharding.
+path and the count of the word before w, so every shard is estimated on its own, and the model does
+not depend on the sharding.
 """
 
 from __future__ import annotations
@@ -94,21 +95,9 @@ class Lexicon:
         ids[found] = ranks[places]
         return ids[coded.indices.to_numpy()].reshape(hashes.shape)
 
-    def weight(self, previous: np.ndarray, context_words: int) -> np.ndarray:
-        """The weight of a count in a context of that length, after each of these words.
-
-        A prior's strength grows with the word's count, as the number of its followers does. A word
-        beyond the commonest gets the least strength.
-        """
-        count = np.where(previous < len(self.counts), self.counts.take(previous, mode="clip"), 0)
-        first = 1 / (40 + 6 * count**0.8)
-        if context_words == 1:
-            return first
-        return (1 + first * count) / (20 + 4 * count**0.6) * 2.0 ** (context_words - 2)
-
     def start_backoff(self, order: int) -> float:
         """The log10 backoff of the context before a text's first word."""
-        weights = sum(self.weight(np.array([END]), length)[0] for length in range(1, order))
+        weights = sum(context_weight(self.counts[END], length) for length in range(1, order))
         return -float(np.log10(1 + weights * self.counts[END]))
 
     @property
@@ -122,10 +111,24 @@ class Lexicon:
         return self.hashes[ranks], ranks
 
 
+def context_weight(count: np.ndarray, context_words: int) -> np.ndarray:
+    """The weight of a count in a context of that length, whose last word occurs ``count`` times.
+
+    A prior's strength grows with the word's count, as the number of its followers does.
+    """
+    first = 1 / (40 + 6 * count**0.8)
+    if context_words == 1:
+        return first
+    return (1 + first * count) / (20 + 4 * count**0.6) * 2.0 ** (context_words - 2)
+
+
 def build_trie(
-    paths: np.ndarray, counts: np.ndarray, lexicon: Lexicon, crown: Crown
+    paths: np.ndarray, counts: np.ndarray, rare_counts: np.ndarray, lexicon: Lexicon, crown: Crown
 ) -> dict[str, bytes]:
-    """The parts of the trie over one shard's paths, which occur ``counts`` times, and the crown."""
+    """The parts of the trie over one shard's paths, which occur ``counts`` times, and the crown.
+
+    ``rare_counts`` has the count of each path's second word if the lexicon lacks it, or else 0.
+    """
     paths = np.concatenate([crown.paths, paths], axis=1)
     counts = np.concatenate([np.zeros_like(crown.counts), counts])
     is_rare = paths >= len(lexicon.hashes)
@@ -133,6 +136,8 @@ def build_trie(
     paths[is_rare] = len(lexicon.hashes) + rare_places
     alphabet = len(lexicon.hashes) + len(rare)
     parts = {"rare": EliasFano.encode(rare)}
+    word_counts, told = np.append(lexicon.counts, np.zeros(len(rare))), np.flatnonzero(rare_counts)
+    word_counts[paths[1:2, len(crown.counts) + told]] = rare_counts[told]
 
     node, above = np.zeros(paths.shape[1], np.int64), 1
     for level, level_words in enumerate(paths):
@@ -145,9 +150,10 @@ def build_trie(
             parts["counts"] = PackedInts.encode(count.astype(np.int64))
             probability, norm = (count + 1) / lexicon.unigram_total, np.ones(len(keys))
             last = previous = word
+            word_counts[word] = np.maximum(word_counts[word], count)
         else:
             last, previous = last[parent], word if level == 1 else previous[parent]
-            probability = probability[parent] + lexicon.weight(previous, level) * count
+            probability = probability[parent] + context_weight(word_counts[previous], level) * count
             norm = norm[parent]
 
         gaps = np.where(run_heads(parent), word + 1, np.diff(word, prepend=0))
@@ -156,7 +162,7 @@ def build_trie(
         parts[f"words{level}"] = EliasFano.encode(np.cumsum(np.concatenate([[0], gaps])))
         parts[f"probability{level}"] = _quantised(probability)
         if level + 1 < len(paths):
-            norm = norm + lexicon.weight(last, level + 1) * count * (last != END)
+            norm = norm + context_weight(word_counts[last], level + 1) * count * (last != END)
             parts[f"backoff{level}"] = _quantised(1 / norm)
         above = len(keys)
     return parts
