@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tests.llm.corpora import given_rows, odd_docs, prose, table
 from tests.support import given_tables, rows
 from tillwise.llm import language, queries
+from tillwise.llm.corpus import DOCUMENT_COLUMNS
 
 LABELLED = [
     ("aa", prose(7, 200)),
@@ -85,6 +89,21 @@ def test_odd_rows_each_get_a_verdict_from_a_bounded_model(spark):
         assert predicted == "aa" or len(text or "") < 100
 
 
+def test_junk_and_unknown_languages_are_dropped_even_if_labelled(spark):
+    # The junk and the address are made up for the test.
+    chance = random.Random(0)
+    junk = ["".join(chance.choices(string.ascii_letters + " ", k=300)) for _ in range(2)]
+    unknown = "the quick brown fox jumps over the lazy dog and then the fox sleeps by the river"
+    clean = [(prose(seed, 1 + 3 * seed), "aa") for seed in range(80)]
+    clean += [(f"{prose(80, 5)} kim@example.org", None), ("только один текст на этом языке", "ru")]
+    texts = [*clean, (junk[0], "aa"), (junk[1], None), (unknown, None)]
+    docs = table(
+        spark, [(n, *row, None, None) for n, row in enumerate(texts)], " ".join(DOCUMENT_COLUMNS)
+    )
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert rows(kept, "doc_id") == [(n,) for n in range(len(clean))]
+
+
 def test_a_tie_goes_to_the_first_language_and_no_labels_identify_nothing(spark):
     docs, twins = table(spark, [(1, "abc")]), [("b", "abc"), ("a", "abc")]
     for labelled, expected in ((twins, ("a", 0.5)), ([], ("und", 0))):

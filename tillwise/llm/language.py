@@ -39,10 +39,14 @@ ORDER = 4
 TRAINING_BYTES = 8 << 20
 MAX_GRAMS = 4_000_000
 MIN_SCORE = 0.5
+MAX_COST_RATIO = 2.0
 
 # The context before a text's first byte. UTF-8 never uses this byte.
 _START = b"\xff"
 _DRAWS = 1 << 48
+# Room for a name, an address or a key, which can be most of a short text.
+_SPARE_BITS = 256
+_MIN_HELD_OUT = 10
 
 # Per context length: sorted grams and their bits, then sorted contexts and their escapes' bits.
 type ContextTree = list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
@@ -71,20 +75,24 @@ def learn_languages(
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
     require_positive(training_bytes=training_bytes, max_grams=max_grams)
-    texts = labelled.where((F.col("lang") != "") & (F.col("text") != "")).select(
-        "lang", "text", (F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS).alias("draw")
-    )
-    share = F.greatest(training_bytes / F.sum(F.octet_length("text")), F.min("draw"))
     with workspace():
-        # Written down, the shares have a known size, and the texts need not move to meet them.
-        shares = materialize(texts.groupBy("lang").agg(share.alias("share")))
-        sample = texts.join(shares, "lang").where("draw <= share").select("lang", "text")
-        counts = _gram_counts(sample, order, max_grams)
+        counts = _gram_counts(_sample(labelled, training_bytes), order, max_grams)
     languages = sorted(counts["lang"].unique().to_pylist())
     trees = {name: _freeze(counts.filter(pc.field("lang") == name), order) for name in languages}
     return LanguageProfiles(order, trees)
 
 
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """``lang, text`` for whole texts of about ``size`` bytes per language."""
+    texts = labelled.where((F.col("lang") != "") & (F.col("text") != "")).select(
+        "lang", "text", (F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS).alias("draw")
+    )
+    share = F.greatest(size / F.sum(F.octet_length("text")), F.min("draw"))
+    # Written down, the shares have a known size, and the texts need not move to meet them.
+    shares = materialize(texts.groupBy("lang").agg(share.alias("share")))
+    return texts.join(shares, "lang").where("draw <= share").select("lang", "text")
+
+
 def _gram_counts(sample: DataFrame, order: int, max_grams: int) -> pa.Table:
     """``lang, depth, gram, count`` of the most frequent grams, sorted by gram."""
     ship_task_code()
@@ -141,6 +149,58 @@ def keep_identified(
     )
 
 
+def keep_typical(
+    identified: DataFrame, labelled: DataFrame, max_cost_ratio: float = MAX_COST_RATIO
+) -> DataFrame:
+    """Drop the rows that their ``lang_pred`` codes far worse than its own texts in ``labelled``.
+
+    Junk and unknown languages have a winner too, so ``score`` does not show them. Here a text may
+    cost ``max_cost_ratio`` times the upper quartile of its language's bits per byte, and a little
+    more. A tree codes even junk well once it has learned it. So each language is learned in two
+    halves, and a text is coded by the half that cannot hold it.
+
+    A language with too few texts to show what is usual codes with its better half, and is allowed
+    the highest rate of the others. If all have too few, every row stays, as do null and empty
+    texts. All columns pass through.
+    """
+    require_positive(max_cost_ratio=max_cost_ratio)
+    half, size = F.crc32(F.col("text").cast("binary")) % 2, F.octet_length("text")
+
+    def halves(side: Column) -> DataFrame:
+        named = labelled.where(F.col("lang") != "")
+        return named.select(F.concat("lang", side.cast("string")).alias("lang"), "text")
+
+    profiles = learn_languages(halves(half), training_bytes=TRAINING_BYTES // 2)
+    trees = identified.sparkSession.sparkContext.broadcast(profiles.trees)
+
+    @F.arrow_udf("double")
+    def cost(judges: pa.Array, texts: pa.Array) -> pa.Array:
+        bits, filled = np.full(len(texts), np.nan), pc.not_equal(texts, "")
+        for name in trees.value.keys() & judges.unique().to_pylist():
+            rows = pc.indices_nonzero(pc.and_(pc.equal(judges, name), filled)).to_numpy()
+            for part, chunk in text_chunks(texts.take(rows)):
+                (bits[rows[part]],) = code_lengths(chunk, [trees.value[name]], ORDER)
+        return pa.array(bits, mask=np.isnan(bits))
+
+    with workspace():
+        held_out = _sample(halves(1 - half), TRAINING_BYTES // 2).distinct()
+        usual = (
+            held_out.select("lang", (cost("lang", "text") / size).alias("rate"))
+            .groupBy("lang")
+            .agg(F.percentile("rate", 0.75).alias("rate"), F.count("rate").alias("texts"))
+            .where(F.col("texts") >= _MIN_HELD_OUT)
+            .collect()
+        )
+    if not usual:
+        return identified
+    rates = F.create_map(*(F.lit(value) for row in usual for value in (row.lang, row.rate)))
+    own, other = (F.concat("lang_pred", side.cast("string")) for side in (half, 1 - half))
+    rate, highest = F.try_element_at(rates, other), max(row.rate for row in usual)
+    bits = F.least(cost(other, "text"), cost(F.when(rate.isNull(), own), "text"))
+    limit = max_cost_ratio * F.coalesce(rate, F.lit(highest)) * size + _SPARE_BITS
+    return identified.where(F.coalesce(bits <= limit, F.lit(True)))
+
+
 def code_lengths(texts: Sequence[bytes], trees: Sequence[ContextTree], order: int) -> np.ndarray:
     """The bits that each tree (row) needs for each non-empty text (column)."""
     coded = pa.array(_grams(texts, order)).dictionary_encode()
