@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import given_rows, odd_docs, prose, table
@@ -104,6 +105,23 @@ def test_junk_and_unknown_languages_are_dropped_even_if_labelled(spark):
     assert rows(kept, "doc_id") == [(n,) for n in range(len(clean))]
 
 
+def test_every_text_of_a_large_language_is_learned(spark):
+    # Twelve megabytes, and each text ends in a letter that no other has.
+    letters = [chr(0x400 + number) for number in range(60)]
+    ends = table(spark, [("aa", letter) for letter in letters], "lang text")
+    texts = ends.withColumn("text", F.concat(F.repeat(F.lit("kalo "), 40_000), "text"))
+    pairs, *_ = language.learn_languages(texts).trees["aa"][1]
+    assert {int.from_bytes(letter.encode()) for letter in letters} <= set(pairs.tolist())
+
+
+def test_what_is_typical_is_judged_without_a_sample(spark, monkeypatch):
+    monkeypatch.delattr(language, "_sample")
+    labelled = table(spark, [("aa", prose(seed, 60)) for seed in range(60)], "lang text")
+    judged = labelled.union(table(spark, [("aa", LABELLED[2][1] * 3)], "lang text"))
+    kept = language.keep_typical(judged.toDF("lang_pred", "text"), labelled)
+    assert rows(kept, "text") == rows(labelled, "text")
+
+
 def test_a_tie_goes_to_the_first_language_and_no_labels_identify_nothing(spark):
     docs, twins = table(spark, [(1, "abc")]), [("b", "abc"), ("a", "abc")]
     for labelled, expected in ((twins, ("a", 0.5)), ([], ("und", 0))):

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import (
@@ -29,14 +29,13 @@ from tillwise.llm.arrays import (
     text_chunks,
     text_udf,
 )
-from tillwise.llm.corpus import require_positive
+from tillwise.llm.corpus import require_positive, text_digest
 from tillwise.session import ship_task_code
 from tillwise.storage import materialize, workspace
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 ORDER = 4
-TRAINING_BYTES = 8 << 20
 MAX_GRAMS = 4_000_000
 MIN_SCORE = 0.5
 MAX_COST_RATIO = 2.0
@@ -47,6 +46,7 @@ _DRAWS = 1 << 48
 # Room for a name, an address or a key, which can be most of a short text.
 _SPARE_BITS = 256
 _MIN_HELD_OUT = 10
+_RATE_DECIMALS = 4
 
 # Per context length: sorted grams and their bits, then sorted contexts and their escapes' bits.
 type ContextTree = list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
@@ -63,20 +63,24 @@ class LanguageProfiles:
 def learn_languages(
     labelled: DataFrame,
     order: int = ORDER,
-    training_bytes: int = TRAINING_BYTES,
+    training_bytes: int | None = None,
     max_grams: int = MAX_GRAMS,
 ) -> LanguageProfiles:
     """Learn from ``text`` and ``lang``; rows in which either is null or empty teach nothing.
 
-    A language with more than ``training_bytes`` of text is learned from a sample of whole texts of
-    about that size, drawn by a hash of the text. The profiles go to every executor, so together
-    they hold at most ``max_grams`` grams, the most frequent; escapes code whatever they lack.
+    Every text is counted, unless the caller asks for a sample of whole texts of about
+    ``training_bytes`` per language, drawn by a hash of the text. Every task holds the profiles, so
+    together they keep at most ``max_grams`` grams, the most frequent; escapes code the others.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
-    require_positive(training_bytes=training_bytes, max_grams=max_grams)
+    require_positive(max_grams=max_grams)
+    texts = labelled.where((F.col("lang") != "") & (F.col("text") != "")).select("lang", "text")
     with workspace():
-        counts = _gram_counts(_sample(labelled, training_bytes), order, max_grams)
+        if training_bytes is not None:
+            require_positive(training_bytes=training_bytes)
+            texts = _sample(texts, training_bytes)
+        counts = _gram_counts(texts, order, max_grams)
     languages = sorted(counts["lang"].unique().to_pylist())
     trees = {name: _freeze(counts.filter(pc.field("lang") == name), order) for name in languages}
     return LanguageProfiles(order, trees)
@@ -84,19 +88,17 @@ def learn_languages(
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """``lang, text`` for whole texts of about ``size`` bytes per language."""
-    texts = labelled.where((F.col("lang") != "") & (F.col("text") != "")).select(
-        "lang", "text", (F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS).alias("draw")
-    )
+    texts = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS)
     share = F.greatest(size / F.sum(F.octet_length("text")), F.min("draw"))
     # Written down, the shares have a known size, and the texts need not move to meet them.
     shares = materialize(texts.groupBy("lang").agg(share.alias("share")))
     return texts.join(shares, "lang").where("draw <= share").select("lang", "text")
 
 
-def _gram_counts(sample: DataFrame, order: int, max_grams: int) -> pa.Table:
+def _gram_counts(texts: DataFrame, order: int, max_grams: int) -> pa.Table:
     """``lang, depth, gram, count`` of the most frequent grams, sorted by gram."""
     ship_task_code()
-    longest = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+    longest = texts.mapInArrow(
         partial(_count_grams, order), "lang string, gram long, count long"
     )
     suffixes = F.array(*(F.col("gram") % (1 << 8 * size) for size in range(1, order + 2)))
@@ -170,7 +172,7 @@ def keep_typical(
         named = labelled.where(F.col("lang") != "")
         return named.select(F.concat("lang", side.cast("string")).alias("lang"), "text")
 
-    profiles = learn_languages(halves(half), training_bytes=TRAINING_BYTES // 2)
+    profiles = learn_languages(halves(half))
     trees = identified.sparkSession.sparkContext.broadcast(profiles.trees)
 
     @F.arrow_udf("double")
@@ -182,15 +184,21 @@ def keep_typical(
                 (bits[rows[part]],) = code_lengths(chunk, [trees.value[name]], ORDER)
         return pa.array(bits, mask=np.isnan(bits))
 
-    with workspace():
-        held_out = _sample(halves(1 - half), TRAINING_BYTES // 2).distinct()
-        usual = (
-            held_out.select("lang", (cost("lang", "text") / size).alias("rate"))
-            .groupBy("lang")
-            .agg(F.percentile("rate", 0.75).alias("rate"), F.count("rate").alias("texts"))
-            .where(F.col("texts") >= _MIN_HELD_OUT)
-            .collect()
-        )
+    # Every distinct text counts once. Rates are tallied, so that no task gathers one per text.
+    rounded = F.round(cost("lang", "text") / size, _RATE_DECIMALS)
+    upper_quartile = F.percentile("rate", 0.75, F.col("texts"))
+    usual = (
+        halves(1 - half)
+        .where(F.col("text") != "")
+        .select("lang", text_digest(), rounded.alias("rate"))
+        .distinct()
+        .groupBy("lang", "rate")
+        .agg(F.count("rate").alias("texts"))
+        .groupBy("lang")
+        .agg(upper_quartile.alias("rate"), F.sum("texts").alias("texts"))
+        .where(F.col("texts") >= _MIN_HELD_OUT)
+        .collect()
+    )
     if not usual:
         return identified
     rates = F.create_map(*(F.lit(value) for row in usual for value in (row.lang, row.rate)))
