@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import string
 from collections import Counter, defaultdict
@@ -122,6 +123,13 @@ def test_what_is_typical_is_judged_without_a_sample(spark, monkeypatch):
     assert rows(kept, "text") == rows(labelled, "text")
 
 
+def test_profiles_travel_without_their_trees(spark):
+    profiles = language.learn_languages(table(spark, LABELLED, "lang text"))
+    trees, sent = dict(profiles.trees), pickle.dumps(profiles)
+    assert len(sent) < 2000
+    np.testing.assert_equal(dict(pickle.loads(sent).trees), trees)
+
+
 def test_a_tie_goes_to_the_first_language_and_no_labels_identify_nothing(spark):
     docs, twins = table(spark, [(1, "abc")]), [("b", "abc"), ("a", "abc")]
     for labelled, expected in ((twins, ("a", 0.5)), ([], ("und", 0))):

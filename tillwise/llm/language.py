@@ -10,7 +10,8 @@ A context and the byte after it form a *gram*, held as a number with the last by
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,9 @@ from tillwise.llm.arrays import (
     text_udf,
 )
 from tillwise.llm.corpus import require_positive, text_digest
+from tillwise.operators.ordering import with_position
 from tillwise.session import ship_task_code
-from tillwise.storage import materialize, workspace
+from tillwise.storage import arrow_folder, materialize, scratch_folder, workspace
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -57,7 +60,32 @@ class LanguageProfiles:
     """The frozen context tree of each language, in alphabetical order."""
 
     order: int
-    trees: dict[str, ContextTree]
+    trees: Mapping[str, ContextTree]
+
+
+class _StoredTrees(Mapping):
+    """Trees in shared files, each read on its first use. Tasks get the paths, not the trees."""
+
+    def __init__(self, files: FileSystem, paths: dict[str, str], order: int) -> None:
+        self._files, self._paths, self._order = files, paths, order
+        self._loaded: dict[str, ContextTree] = {}
+
+    def __getitem__(self, name: str) -> ContextTree:
+        if name not in self._loaded:
+            with self._files.open_input_stream(self._paths[name]) as stream:
+                read = partial(np.lib.format.read_array, stream)
+                depths = range(self._order + 1)
+                self._loaded[name] = [(read(), read(), read(), read()) for _ in depths]
+        return self._loaded[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._paths)
+
+    def __len__(self) -> int:
+        return len(self._paths)
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._files, self._paths, self._order)
 
 
 def learn_languages(
@@ -71,6 +99,7 @@ def learn_languages(
     Every text is counted, unless the caller asks for a sample of whole texts of about
     ``training_bytes`` per language, drawn by a hash of the text. Every task holds the profiles, so
     together they keep at most ``max_grams`` grams, the most frequent; escapes code the others.
+    They are kept in the shared folder until the application ends.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
@@ -80,10 +109,7 @@ def learn_languages(
         if training_bytes is not None:
             require_positive(training_bytes=training_bytes)
             texts = _sample(texts, training_bytes)
-        counts = _gram_counts(texts, order, max_grams)
-    languages = sorted(counts["lang"].unique().to_pylist())
-    trees = {name: _freeze(counts.filter(pc.field("lang") == name), order) for name in languages}
-    return LanguageProfiles(order, trees)
+        return LanguageProfiles(order, _store_trees(_gram_counts(texts, order, max_grams), order))
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
@@ -95,25 +121,42 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     return texts.join(shares, "lang").where("draw <= share").select("lang", "text")
 
 
-def _gram_counts(texts: DataFrame, order: int, max_grams: int) -> pa.Table:
-    """``lang, depth, gram, count`` of the most frequent grams, sorted by gram."""
+def _gram_counts(texts: DataFrame, order: int, max_grams: int) -> DataFrame:
+    """``lang, depth, gram, count`` of the most frequent grams."""
     ship_task_code()
     longest = texts.mapInArrow(
         partial(_count_grams, order), "lang string, gram long, count long"
     )
     suffixes = F.array(*(F.col("gram") % (1 << 8 * size) for size in range(1, order + 2)))
-    return (
+    counts = materialize(
         longest.groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .select("lang", "count", F.posexplode(suffixes).alias("depth", "gram"))
         .groupBy("lang", "depth", "gram")
         .agg(F.sum("count").alias("count"))
-        # A gram is never more frequent than its suffix, so this cut leaves whole trees.
-        .orderBy(F.desc("count"), "depth", "lang", "gram")
-        .limit(max_grams)
-        .toArrow()
-        .sort_by("gram")
     )
+    if counts.count() <= max_grams:
+        return counts
+    # A gram is never more frequent than its suffix, so this cut leaves whole trees.
+    ranked = with_position(counts, [], [F.desc("count"), "depth", "lang", "gram"])
+    return ranked.where(F.col("position") <= max_grams).drop("position")
+
+
+def _store_trees(counts: DataFrame, order: int) -> _StoredTrees:
+    """Have tasks freeze and write each language's tree, so that none passes through one process."""
+    spark = counts.sparkSession
+    files, root = arrow_folder(spark, scratch_folder(spark, "languages"))
+
+    def store(own: pa.Table) -> pa.Table:
+        path = f"{root}/{uuid.uuid4().hex}.npy"
+        with files.open_output_stream(path) as stream:
+            for level in _freeze(own.sort_by("gram"), order):
+                for array in level:
+                    np.lib.format.write_array(stream, array)
+        return pa.table({"lang": own["lang"][:1], "path": [path]})
+
+    stored = counts.groupBy("lang").applyInArrow(store, "lang string, path string")
+    return _StoredTrees(files, dict(sorted(stored.collect())), order)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -123,15 +166,15 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     to the first in the alphabet. A text that is null or has no letter is ``und`` with score 0, as
     is every text if no language was learned. Columns of those two names are replaced.
     """
-    order, trees = profiles.order, docs.sparkSession.sparkContext.broadcast(profiles.trees)
+    order, trees = profiles.order, profiles.trees
 
     def predict(texts: list[bytes]) -> pa.Array:
-        names = np.array([*trees.value, UNDETERMINED], object)
+        names = np.array([*trees, UNDETERMINED], object)
         winner, score = np.full(len(texts), -1), np.zeros(len(texts))
         letter = regex.compile(LETTER)
         worded = [i for i, text in enumerate(texts) if letter.search(text.decode(errors="ignore"))]
-        if worded and trees.value:
-            bits = code_lengths([texts[i] for i in worded], list(trees.value.values()), order)
+        if worded and trees:
+            bits = code_lengths([texts[i] for i in worded], list(trees.values()), order)
             winner[worded] = bits.argmin(axis=0)
             score[worded] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
         return pa.StructArray.from_arrays(
@@ -172,16 +215,15 @@ def keep_typical(
         named = labelled.where(F.col("lang") != "")
         return named.select(F.concat("lang", side.cast("string")).alias("lang"), "text")
 
-    profiles = learn_languages(halves(half))
-    trees = identified.sparkSession.sparkContext.broadcast(profiles.trees)
+    trees = learn_languages(halves(half)).trees
 
     @F.arrow_udf("double")
     def cost(judges: pa.Array, texts: pa.Array) -> pa.Array:
         bits, filled = np.full(len(texts), np.nan), pc.not_equal(texts, "")
-        for name in trees.value.keys() & judges.unique().to_pylist():
+        for name in set(trees).intersection(judges.unique().to_pylist()):
             rows = pc.indices_nonzero(pc.and_(pc.equal(judges, name), filled)).to_numpy()
             for part, chunk in text_chunks(texts.take(rows)):
-                (bits[rows[part]],) = code_lengths(chunk, [trees.value[name]], ORDER)
+                (bits[rows[part]],) = code_lengths(chunk, [trees[name]], ORDER)
         return pa.array(bits, mask=np.isnan(bits))
 
     # Every distinct text counts once. Rates are tallied, so that no task gathers one per text.
@@ -249,7 +291,7 @@ def _freeze(counts: pa.Table, order: int) -> ContextTree:
     tree: ContextTree = []
     shorter_grams, shorter_probability = np.arange(256), np.full(256, 1 / 256)
     for depth in range(order + 1):
-        level = counts.filter(pc.field("depth") == depth)
+        level = counts.filter(pc.equal(counts["depth"], depth))
         grams, count = level["gram"].to_numpy(), level["count"].to_numpy()
         contexts, context, kinds = np.unique(grams >> 8, return_inverse=True, return_counts=True)
         total = np.bincount(context, count) + kinds
