@@ -11,9 +11,10 @@ from tillwise.functions.text import loose_form
 from tillwise.operators.filters import having
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.pricing import with_revenue
+from tillwise.session import bounded_tasks
 from tillwise.sources.schemas import LINE_COLUMNS
 from tillwise.sources.tables import Tables
-from tillwise.storage import materialize
+from tillwise.storage import materialize, tidy
 
 _REPORT_TABLES = ("till_lines", "products", "stores", "recipients")
 
@@ -78,23 +79,25 @@ def repeated_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     return with_revenue(groups, products).select(*groups.columns, excess.alias("excess_revenue"))
 
 
+@tidy
 def conflicting_codes(lines: DataFrame) -> DataFrame:
     """The sale codes that occur in more than one store or on more than one day."""
     coded = having(lines, "sales_code").select("sales_code", "store_id", sale_day().alias("day"))
     uses = coded.distinct().groupBy("sales_code").count()
-    suspects = materialize(uses.where(F.col("count") > 1))
-    return (
-        coded.join(suspects, "sales_code", "left_semi")
-        .groupBy("sales_code")
-        .agg(
-            F.count_distinct("store_id").alias("store_count"),
-            F.count_distinct("day").alias("day_count"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count("*").alias("line_count"),
+    with bounded_tasks(lines.sparkSession, lines.count()):
+        suspects = materialize(uses.where(F.col("count") > 1))
+        return materialize(
+            coded.join(suspects, "sales_code", "left_semi")
+            .groupBy("sales_code")
+            .agg(
+                F.count_distinct("store_id").alias("store_count"),
+                F.count_distinct("day").alias("day_count"),
+                F.min("day").alias("first_day"),
+                F.max("day").alias("last_day"),
+                F.count("*").alias("line_count"),
+            )
+            .where((F.col("store_count") > 1) | (F.col("day_count") > 1))
         )
-        .where((F.col("store_count") > 1) | (F.col("day_count") > 1))
-    )
 
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
