@@ -19,10 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import or_zero
+from tillwise.functions.numbers import or_zero, total
 from tillwise.operators.joins import stack, tiled_join
 from tillwise.operators.ordering import top_per_group
-from tillwise.session import run_together
+from tillwise.session import bounded_tasks, run_together
 from tillwise.storage import materialize
 
 ORDINARY_ROWS = 12
@@ -78,19 +78,28 @@ class Baskets:
         is_aside = F.array_contains("aside", F.col("basket")).eqNullSafe(True)
         in_play = self.bulk.join(set_aside, "item", "left").where(~is_aside)
         in_play = in_play.select("basket", F.col("item").alias("item_1"))
-        subsets = _with_later_item(self.ordinary, "item_1")
+        pair_count = self.ordinary.agg(total(F.size("items") * (F.size("items") - 1))).first()[0]
 
         frequent: dict[int, DataFrame] = {}
-        for size in range(2, max_size + 1):
-            members = _members(size)
-            in_play = _extended(materialize(in_play), members)
-            subsets = _with_later_item(subsets, members[-1])
-            seen = stack(subsets, in_play).groupBy(*members).agg(F.count("*").alias("baskets"))
-            frequent[size] = materialize(self._settle(seen, set_aside, members, min_baskets))
-            in_play = in_play.join(frequent[size], members, "left_semi")
-            subsets = subsets.join(frequent[size], members, "left_semi")
+        with bounded_tasks(self.bulk.sparkSession, pair_count // 2):
+            for size in range(2, max_size + 1):
+                members = _members(size)
+                in_play = _extended(materialize(in_play), members)
+                found = stack(self._subsets(size, frequent), in_play)
+                seen = found.groupBy(*members).agg(F.count("*").alias("baskets"))
+                frequent[size] = materialize(self._settle(seen, set_aside, members, min_baskets))
+                in_play = in_play.join(frequent[size], members, "left_semi")
         return frequent
 
+    def _subsets(self, size: int, frequent: dict[int, DataFrame]) -> DataFrame:
+        """The ordinary baskets' sets of this size whose first members are ``frequent`` sets."""
+        subsets = self.ordinary.where(F.size("items") >= size)
+        for taken, member in enumerate(_members(size), 1):
+            subsets = _with_later_item(subsets, member, size - taken)
+            if taken in frequent:
+                subsets = subsets.join(frequent[taken], _members(taken), "left_semi")
+        return subsets
+
     def _settle(
         self, seen: DataFrame, set_aside: DataFrame, members: Sequence[str], min_baskets: int
     ) -> DataFrame:
@@ -119,9 +128,10 @@ class Baskets:
         )
 
 
-def _with_later_item(subsets: DataFrame, member: str) -> DataFrame:
-    """Extend each row by one of its remaining ``items``, and leave it those after that one."""
-    extended = subsets.select("*", F.posexplode("items").alias("at", member))
+def _with_later_item(subsets: DataFrame, member: str, to_follow: int) -> DataFrame:
+    """Extend each row by one of its ``items`` with enough ``to_follow``, and leave it those."""
+    choices = F.slice("items", 1, F.greatest(F.size("items") - to_follow, F.lit(0)))
+    extended = subsets.select("*", F.posexplode(choices).alias("at", member))
     later_items = F.slice("items", F.col("at") + 2, F.size("items"))
     return extended.withColumn("items", later_items).drop("at")
 
