@@ -110,17 +110,22 @@ def weighted_pagerank(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     score by more than ``tolerance`` times one jump, all are proven close enough. Links run both
     ways, which allows Chebyshev acceleration (Golub and Varga, 1961): about a third of the steps.
     """
-    nodes = materialize(node_degrees(links))
+    # Every step joins and groups all links, which is much quicker by number than by name.
+    nodes = materialize(node_degrees(links).withColumn("number", F.monotonically_increasing_id()))
     node_count, all_weight = nodes.agg(F.count("*"), F.sum("link_weight")).first()
     if not node_count:
-        return nodes.withColumn("score", F.lit(0.0))
+        return nodes.drop("number").withColumn("score", F.lit(0.0))
 
+    numbered = links.toDF("one", "other", "weight")
+    for end in ("one", "other"):
+        numbered = numbered.join(nodes.select(F.col("node").alias(end), "number"), end)
+        numbered = numbered.withColumn(end, F.col("number")).select("one", "other", "weight")
     # A weightless loop hands each node its own last values, so that a step needs only one join.
-    loops = nodes.select("node", "node", F.lit(0))
-    edges = materialize(_both_ways(links).union(loops).toDF("node", "target", "weight"))
+    loops = nodes.select("number", "number", F.lit(0))
+    edges = materialize(_both_ways(numbered).union(loops).toDF("node", "target", "weight"))
     # A node's value is its score per unit of link weight, scaled so that scores average 1.
     start = _JUMP / F.col("link_weight") + DAMPING * node_count / all_weight
-    state = nodes.select("node", start.alias("value"), start.alias("previous"))
+    state = nodes.select("number", start, start).toDF("node", "value", "previous")
     relaxations, largest_change = _chebyshev_relaxations(), math.inf
     with workspace() as keep_only:
         while largest_change > tolerance * _JUMP:
@@ -129,8 +134,8 @@ def weighted_pagerank(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
             state = materialize(state)
             keep_only(state)
             largest_change = state.agg(F.max("change")).first()[0]
-    score = F.col("score") / node_count
-    return nodes.join(state, "node").select(*nodes.columns, score.alias("score"))
+    scores = state.select("node", F.col("score") / node_count).toDF("number", "score")
+    return nodes.join(scores, "number").drop("number")
 
 
 def _chebyshev_relaxations() -> Iterator[float]:
@@ -149,7 +154,7 @@ def _pagerank_step(edges: DataFrame, state: DataFrame, relaxation: float) -> Dat
     # As in `lookup`, but over all cores: few nodes can have many links.
     cores = state.sparkSession.sparkContext.defaultParallelism
     return (
-        edges.join(state.repartition(cores, F.xxhash64("node")), "node")
+        edges.join(state.repartition(cores, F.xxhash64("node")).hint("shuffle_hash"), "node")
         .groupBy(F.col("target").alias("node"))
         .agg(
             score.alias("score"),
