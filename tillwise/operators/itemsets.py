@@ -78,6 +78,7 @@ class Baskets:
         is_aside = F.array_contains("aside", F.col("basket")).eqNullSafe(True)
         in_play = self.bulk.join(set_aside, "item", "left").where(~is_aside)
         in_play = in_play.select("basket", F.col("item").alias("item_1"))
+        spared = materialize(set_aside.select("item", F.array_size("aside").alias("spared")))
         pair_count = self.ordinary.agg(total(F.size("items") * (F.size("items") - 1))).first()[0]
 
         frequent: dict[int, DataFrame] = {}
@@ -87,6 +88,7 @@ class Baskets:
                 in_play = _extended(materialize(in_play), members)
                 found = stack(self._subsets(size, frequent), in_play)
                 seen = found.groupBy(*members).agg(F.count("*").alias("baskets"))
+                seen = _within_reach(seen, spared, members, min_baskets)
                 frequent[size] = materialize(self._settle(seen, set_aside, members, min_baskets))
                 in_play = in_play.join(frequent[size], members, "left_semi")
         return frequent
@@ -112,11 +114,8 @@ class Baskets:
         for member, name in zip(members, lists):
             seen = seen.join(set_aside.toDF(member, name), member, "left")
         at_most = F.least(*(or_zero(F.array_size(name)) for name in lists))
-        hopeful = materialize(
-            seen.where(F.col("baskets") + at_most >= min_baskets).select(
-                *members, "baskets", F.when(at_most > 0, F.least(*lists)).alias("probes")
-            )
-        )
+        probes = F.when(at_most > 0, F.least(*lists)).alias("probes")
+        hopeful = materialize(seen.select(*members, "baskets", probes))
         hits = hopeful.select(*members, F.explode("probes").alias("basket"))
         for member in members:
             hits = hits.join(self.bulk.toDF("basket", member), ["basket", member], "left_semi")
@@ -128,6 +127,17 @@ class Baskets:
         )
 
 
+def _within_reach(
+    seen: DataFrame, spared: DataFrame, members: Sequence[str], min_baskets: int
+) -> DataFrame:
+    """The sets that the baskets set aside can still make frequent. Each member thins them out."""
+    can_reach = F.col("baskets") + or_zero("spared") >= min_baskets
+    for member in members:
+        seen = seen.join(spared.toDF(member, "spared"), member, "left")
+        seen = seen.where(can_reach).drop("spared")
+    return seen
+
+
 def _with_later_item(subsets: DataFrame, member: str, to_follow: int) -> DataFrame:
     """Extend each row by one of its ``items`` with enough ``to_follow``, and leave it those."""
     choices = F.slice("items", 1, F.greatest(F.size("items") - to_follow, F.lit(0)))
