@@ -13,16 +13,17 @@ a fixed number of baskets per item; every other bulk basket costs the square of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import or_zero, total
-from tillwise.operators.joins import stack, tiled_join
+from tillwise.operators.joins import lookup, stack, tiled_join
 from tillwise.operators.ordering import top_per_group
-from tillwise.session import bounded_tasks, run_together
+from tillwise.session import bounded_tasks, full_width, run_together, ship_task_code
 from tillwise.storage import materialize
 
 ORDINARY_ROWS = 12
@@ -44,19 +45,18 @@ class Baskets:
         cls, rows: DataFrame, key: Sequence[str], item: str, ordinary_rows: int = ORDINARY_ROWS
     ) -> Baskets:
         """Gather rows, which may repeat, into baskets. Sizes are counted before any is gathered."""
-        rows = materialize(rows.select(*key, F.col(item).alias("item")).distinct())
-        large = materialize(rows.groupBy(*key).count().where(F.col("count") > ordinary_rows))
-        # Grouping by a struct asks for a shuffle of its own, which leaves the join free to split.
-        ordinary = (
-            rows.join(large, list(key), "left_anti")
-            .groupBy(F.struct(*key))
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
-            .select("items")
-        )
+        spark, rows = rows.sparkSession, rows.select(*key, F.col(item).alias("item"))
+        with bounded_tasks(spark, rows.count()):
+            counts = rows.groupBy(*key).count()
+            large = materialize(counts.where(F.col("count") > ordinary_rows).select(*key))
+            ordinary = _gathered(rows.join(large, list(key), "left_anti"), key)
+            held = rows.join(large, list(key), "left_semi").distinct()
+            steps = (lambda: materialize(ordinary), lambda: materialize(held))
+            gathered, items = run_together(spark, *steps)
         # A bulk basket's id starts with its size, so that ids sort from small to large.
-        bulk = rows.join(large, list(key)).select(F.struct("count", *key).alias("basket"), "item")
-        steps = (lambda: materialize(ordinary), lambda: materialize(bulk))
-        return cls(*run_together(rows.sparkSession, *steps))
+        sized = lookup(items, items.groupBy(*key).count(), key, "inner")
+        bulk = sized.select(F.struct("count", *key).alias("basket"), "item")
+        return cls(gathered, materialize(bulk))
 
     def count(self) -> int:
         return self.ordinary.count() + self.bulk.select("basket").distinct().count()
@@ -127,6 +127,22 @@ class Baskets:
         )
 
 
+def _gathered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sorted, distinct ``items`` of each key. ``collect_set`` would sort all rows twice."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            groups = pa.Table.from_batches(held).group_by(list(key), use_threads=False)
+            items = groups.aggregate([("item", "distinct")])["item_distinct"]
+            yield from pa.table({"items": items}).to_batches()
+
+    ship_task_code()
+    # Dealing by a hash asks for a shuffle of its own, which leaves an earlier join free to split.
+    dealt = rows.repartition(full_width(rows.sparkSession), F.xxhash64(*key))
+    gathered = dealt.mapInArrow(gather, rows.select(F.array("item").alias("items")).schema)
+    return gathered.select(F.sort_array("items").alias("items"))
+
+
 def _within_reach(
     seen: DataFrame, spared: DataFrame, members: Sequence[str], min_baskets: int
 ) -> DataFrame:
