@@ -14,17 +14,19 @@ from tillwise.operators.kpis import product_sales, sale_count
 from tillwise.operators.periods import filter_days
 from tillwise.plans.intake.feed import ACCEPTED, parse_feed
 from tillwise.plans.upkeep.sales import apply_corrections, ignored_corrections
-from tillwise.session import run_together
+from tillwise.session import bounded_tasks, run_together
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sinks.tables import SavedTable
-from tillwise.sources.schemas import LINE_COLUMNS
+from tillwise.sources.schemas import LINE_COLUMNS, SALE_KEY
 from tillwise.sources.tables import Tables
 from tillwise.storage import materialize, output_folder, tidy
 
 
 def without_copies(lines: DataFrame) -> DataFrame:
     """Each coded line once, with the number of ``dropped`` copies. Uncoded lines all stay."""
-    coded = having(lines, "sales_code").groupBy(*LINE_COLUMNS)
+    # A sale's lines pack far better if they stay together.
+    by_sale = having(lines, "sales_code").repartition(*SALE_KEY, "sale_date")
+    coded = by_sale.groupBy(*LINE_COLUMNS)
     dropped = F.count("*") - 1
     firsts = coded.agg(F.min("received_at").alias("received_at"), dropped.alias("dropped"))
     return stack(firsts, lines.where(F.isnull("sales_code")))
@@ -82,22 +84,26 @@ def year_end_close(
         return SavedTable.under(spark, output_dir, name).part("year", year).save(rows).drop("year")
 
     def of_the_year(lines: DataFrame) -> DataFrame:
-        # A till may send any 64-bit quantity, and decimals can add those up.
-        lines = lines.withColumn("quantity", F.col("quantity") + F.lit(0).cast("decimal(1,0)"))
         return filter_days(lines, date(year, 1, 1), date(year, 12, 31))
 
+    def widened(lines: DataFrame) -> DataFrame:
+        # A till may send any 64-bit quantity. Decimals can add those up, but are slow as keys.
+        return lines.withColumn("quantity", F.col("quantity") + F.lit(0).cast("decimal(1,0)"))
+
     feed = materialize(parse_feed(tables.read("till_feed")))
     is_accepted = F.col("status") == ACCEPTED
     corrections, opening = tables.read("sale_corrections"), of_the_year(tables.received_lines)
     fed = of_the_year(feed.where(is_accepted).select(*opening.columns))
-    single = materialize(without_copies(stack(opening, fed)))
-    copies = single.where(F.col("dropped") > 0)
     refused = feed.where(~is_accepted).drop(*LINE_COLUMNS).withColumnRenamed("status", "reason")
-    closed, *_ = run_together(
-        spark,
-        lambda: save("closed_lines", of_the_year(apply_corrections(single, corrections))),
-        lambda: save("close_rejected_feed", refused),
-        lambda: save("close_dropped_copies", copies.withColumn("reason", F.lit("copy"))),
-        lambda: save("close_ignored_corrections", ignored_corrections(corrections)),
-    )
-    return save("closed_figures", revenue_bridge(opening, fed, copies, closed, tables.products))
+    with bounded_tasks(spark, opening.count()):
+        single = materialize(without_copies(stack(opening, fed)))
+        copies = widened(single.where(F.col("dropped") > 0))
+        corrected = widened(of_the_year(apply_corrections(single, corrections)))
+        closed, *_ = run_together(
+            spark,
+            lambda: save("closed_lines", corrected),
+            lambda: save("close_rejected_feed", refused),
+            lambda: save("close_dropped_copies", copies.withColumn("reason", F.lit("copy"))),
+            lambda: save("close_ignored_corrections", ignored_corrections(corrections)),
+        )
+        return save("closed_figures", revenue_bridge(opening, fed, copies, closed, tables.products))
