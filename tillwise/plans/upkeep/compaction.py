@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.numbers import total
-from tillwise.session import run_together
+from tillwise.session import BYTES_PER_TASK, run_together
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.schemas import TABLES, ddl
 
@@ -28,6 +28,19 @@ def month_sizes(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
     return {label: (count, size) for label, count, size in sizes.collect()}
 
 
+def in_time_order(lines: DataFrame, files: int, runs: int) -> DataFrame:
+    """One partition per file and stretch of time, each made of ``runs`` that are sorted apart.
+
+    That lets the reports' date filters skip most files and pages, and no task sorts a whole file.
+    """
+    ranged = lines.repartitionByRange(files * runs, "sale_date", F.xxhash64(*lines.columns))
+    in_order = ranged.sortWithinPartitions("sale_date")
+    if runs == 1:
+        return in_order
+    numbered = in_order.withColumn("_file", F.floor(F.spark_partition_id() / runs).cast("int"))
+    return numbered.repartitionById(files, "_file").drop("_file")
+
+
 def compact_history(
     spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
@@ -45,10 +58,8 @@ def compact_history(
 
     def rewrite(month: str, size: int) -> None:
         part, files = history.part("sale_month", month), math.ceil(size / target_file_bytes)
-        lines = part.read().drop("sale_month")
-        # Files in order of time let the reports' date filters skip most of them.
-        in_order = lines.repartitionByRange(files, "sale_date", F.xxhash64(*lines.columns))
-        part.save(in_order.sortWithinPartitions("sale_date"))
+        runs = math.ceil(size / files / BYTES_PER_TASK)
+        part.save(in_time_order(part.read().drop("sale_month"), files, runs))
 
     before = sizes = month_sizes(spark, path)
     # Merged rows may pack so much better that a month needs a second, last pass.
