@@ -13,6 +13,7 @@ from tillwise.functions.numbers import as_double, money, or_zero, ratio, total
 from tillwise.operators.joins import stack
 from tillwise.operators.kpis import STORE_DAY, daily_revenue
 from tillwise.operators.periods import filter_days
+from tillwise.session import bounded_tasks, full_width
 from tillwise.settings import DEFAULT_REPORT_DATE, DEFAULT_TARGETS, Targets
 from tillwise.sources.tables import Tables
 from tillwise.storage import materialize, tidy
@@ -25,6 +26,7 @@ _HALF_LIFE_DAYS = 28
 _DECAY = 0.5 ** (1 / _HALF_LIFE_DAYS)
 
 _LOOKBACK_DAYS = (7, 28, 84)
+_DAYS_PER_TASK = 400_000
 
 
 def forecast_revenue(
@@ -113,17 +115,20 @@ def predict_misses(
     would be known on its morning.
     """
     last_day = report_date + timedelta(days=HORIZON_DAYS)
-    revenue = materialize(daily_revenue(filter_days(lines, date.min, last_day), products))
-    openings = revenue.groupBy("store_id").agg(F.min("sale_day").alias("opened"))
-    each_day = F.explode(F.sequence(F.least("opened", F.lit(report_date)), F.lit(last_day)))
-    days = (
-        stores.join(openings, "store_id", "left")
-        .select("store_id", each_day.alias("sale_day"))
-        .join(revenue, list(STORE_DAY), "left")
-        .withColumn("missed", or_zero("revenue") < money(target))
-        .select(*STORE_DAY, "missed", _morning_features().alias("features"))
-    )
-    days = materialize(days).withColumns(
+    spark = lines.sparkSession
+    with bounded_tasks(spark, lines.count()):
+        revenue = materialize(daily_revenue(filter_days(lines, date.min, last_day), products))
+        openings = revenue.groupBy("store_id").agg(F.min("sale_day").alias("opened"))
+        each_day = F.explode(F.sequence(F.least("opened", F.lit(report_date)), F.lit(last_day)))
+        days = materialize(
+            stores.join(openings, "store_id", "left")
+            .repartition(full_width(spark), F.xxhash64("store_id"))
+            .select("store_id", each_day.alias("sale_day"))
+            .join(revenue, list(STORE_DAY), "left")
+            .withColumn("missed", or_zero("revenue") < money(target))
+            .select(*STORE_DAY, "missed", _morning_features().alias("features"))
+        )
+    days = days.withColumns(
         {"features": array_to_vector(F.col("features")), "label": F.col("missed").cast("double")}
     )
     if days.isEmpty():
@@ -131,11 +136,18 @@ def predict_misses(
 
     is_past = F.col("sale_day") <= report_date
     learner = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
-    scored = learner.fit(days.where(is_past)).transform(days.where(~is_past))
+    scored = learner.fit(_dealt_for_training(days.where(is_past))).transform(days.where(~is_past))
     risk = F.round(vector_to_array(F.col("probability"))[1], 4)
     return scored.select(*STORE_DAY, "missed", risk.alias("risk"))
 
 
+def _dealt_for_training(days: DataFrame) -> DataFrame:
+    """Share the days out by their number: unpacked, features dwarf the files they came from."""
+    cores = days.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, 1 + days.count() // _DAYS_PER_TASK)
+    return days.repartition(tasks, *STORE_DAY).sortWithinPartitions(*STORE_DAY)
+
+
 def _morning_features() -> Column:
     """A day's weekday, and how often its store met the target, or traded at all, lately."""
     features = [(F.weekday("sale_day") == weekday).cast("double") for weekday in range(6)]
