@@ -14,6 +14,7 @@ from tillwise.operators.joins import stack
 from tillwise.operators.kpis import STORE_DAY, sale_count, store_revenue
 from tillwise.operators.periods import grain_columns, in_ytd, store_lines_by_day, year_before
 from tillwise.operators.pricing import with_revenue
+from tillwise.session import bounded_tasks
 from tillwise.settings import DEFAULT_REPORT_DATE
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.tables import Tables
@@ -38,13 +39,19 @@ def kpi_history(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     def by_day(column: str) -> DataFrame:
         """Each value once per store day and ``is_daily``, and whether that is its year's first."""
-        days = entering.groupBy(*STORE_DAY, column, "is_daily").agg(units)
-        year = Window.partitionBy("store_id", F.year("sale_day"), column)
+        # One shuffle serves both steps. Nulls are never counted, so they need not meet by year.
+        day, key = F.col("sale_day"), [column, "store_id", "span"]
+        span = F.when(F.isnull(column), day).otherwise(F.trunc(day, "year"))
+        dealt = entering.withColumn("span", span).repartition(*key)
+        days = dealt.groupBy(*key, "sale_day", "is_daily").agg(units)
+        year = Window.partitionBy(*key)
         return days.withColumn("is_new", F.row_number().over(year.orderBy("sale_day")) == 1)
 
     is_daily, is_new = F.col("is_daily"), F.col("is_new")
     days = (
         stack(with_revenue(by_day("product_id"), products, summed=True), by_day("sales_code"))
+        # A task holds few rows of one store day, and they are narrower than their partial sums.
+        .repartition(*STORE_DAY)
         .groupBy(*STORE_DAY)
         .agg(
             total("revenue").alias("new_revenue"),
@@ -211,7 +218,8 @@ def kpi_backfill(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     history = kpi_history(tables.lines, tables.products)
-    return SavedTable.under(spark, output_dir, "kpi_history").save(history)
+    with bounded_tasks(spark, tables.lines.count()):
+        return SavedTable.under(spark, output_dir, "kpi_history").save(history)
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
