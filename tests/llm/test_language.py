@@ -119,7 +119,7 @@ def test_what_is_typical_is_judged_without_a_sample(spark, monkeypatch):
     monkeypatch.delattr(language, "_sample")
     labelled = table(spark, [("aa", prose(seed, 60)) for seed in range(60)], "lang text")
     judged = labelled.union(table(spark, [("aa", LABELLED[2][1] * 3)], "lang text"))
-    kept = language.keep_typical(judged.toDF("lang_pred", "text"), labelled)
+    kept = language.keep_typical(judged.withColumn("lang_pred", F.col("lang")), labelled)
     assert rows(kept, "text") == rows(labelled, "text")
 
 
