@@ -123,6 +123,18 @@ def test_what_is_typical_is_judged_without_a_sample(spark, monkeypatch):
     assert rows(kept, "text") == rows(labelled, "text")
 
 
+def test_one_python_process_per_task_both_predicts_and_judges(spark, capsys):
+    # The junk is made up for the test.
+    junk = "".join(random.Random(0).choices(string.ascii_letters + " ", k=300))
+    texts = [*(prose(seed, 60) for seed in range(60)), junk, "", None]
+    labelled = [(n, text, "aa", None, None) for n, text in enumerate(texts)]
+    docs = table(spark, labelled, " ".join(DOCUMENT_COLUMNS))
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert rows(kept) == labelled[:60]
+
+
 def test_profiles_travel_without_their_trees(spark):
     profiles = language.learn_languages(table(spark, LABELLED, "lang text"))
     trees, sent = dict(profiles.trees), pickle.dumps(profiles)

@@ -11,6 +11,7 @@ A context and the byte after it form a *gram*, held as a number with the last by
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import (
     LOW_BYTES,
+    as_lists,
     find_sorted,
     offsets_of,
     ranges,
@@ -246,11 +248,41 @@ def keep_typical(
     rates = F.create_map(*(F.lit(value) for row in usual for value in (row.lang, row.rate)))
     own, other = (F.concat("lang_pred", side.cast("string")) for side in (half, 1 - half))
     rate, highest = F.try_element_at(rates, other), max(row.rate for row in usual)
-    bits = F.least(cost(other, "text"), cost(F.when(rate.isNull(), own), "text"))
+    costs = _costs_by_half(trees, {row.lang for row in usual})
+    bits = F.least(F.try_element_at(costs, other), F.try_element_at(costs, own))
     limit = max_cost_ratio * F.coalesce(rate, F.lit(highest)) * size + _SPARE_BITS
     return identified.where(F.coalesce(bits <= limit, F.lit(True)))
 
 
+def _costs_by_half(trees: Mapping[str, ContextTree], rated: set[str]) -> Column:
+    """A map from each half of a language to its bits for ``text``, or null if it is no judge.
+
+    The judges are the halves that cannot hold the text, and the twins of those not ``rated``.
+    As this needs no prediction, Spark computes it in the Python process that predicts. A step
+    that waited for the prediction would get a second process per core, with its own copy of the
+    texts, and that process would keep its memory through all later jobs.
+    """
+    names = list(trees)
+
+    def is_judge(name: str, side: int) -> bool:
+        other = f"{name[:-1]}{1 - side}"
+        return name == other or other not in rated
+
+    def costs(texts: list[bytes]) -> pa.Array:
+        bits = np.full((len(texts), len(names)), np.nan)
+        sides = np.array([zlib.crc32(text) % 2 if text else -1 for text in texts])
+        for side in (0, 1):
+            rows = np.flatnonzero(sides == side)
+            judges = [i for i, name in enumerate(names) if is_judge(name, side)]
+            if len(rows) and judges:
+                own = [texts[i] for i in rows]
+                judging = [trees[names[i]] for i in judges]
+                bits[np.ix_(rows, judges)] = code_lengths(own, judging, ORDER).T
+        return as_lists(pa.array(bits.ravel(), from_pandas=True), np.full(len(texts), len(names)))
+
+    return F.map_from_arrays(F.lit(names), text_udf(costs, "array<double>")("text"))
+
+
 def code_lengths(texts: Sequence[bytes], trees: Sequence[ContextTree], order: int) -> np.ndarray:
     """The bits that each tree (row) needs for each non-empty text (column)."""
     coded = pa.array(_grams(texts, order)).dictionary_encode()
