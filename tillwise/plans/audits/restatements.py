@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,17 +12,18 @@ from tillwise.functions.dates import arrival_deadline, format_report_date, is_mi
 from tillwise.functions.numbers import as_double, average_ticket, or_zero, target_status, total
 from tillwise.functions.text import fill
 from tillwise.operators.filters import having
-from tillwise.operators.joins import lookup, stack
+from tillwise.operators.joins import estimated_bytes, fits_broadcast, lookup, stack
 from tillwise.operators.kpis import kpis_by, product_sales
 from tillwise.operators.ordering import running_totals
-from tillwise.operators.periods import filter_days
+from tillwise.operators.periods import filter_days, filter_ytd
 from tillwise.plans.report.detail import sales_detail
 from tillwise.plans.upkeep.prices import apply_price_edits
 from tillwise.plans.upkeep.sales import apply_corrections
+from tillwise.session import full_width, unsorted_joins
 from tillwise.settings import BOARD, DEFAULT_REPORT_DATE, DEFAULT_TARGETS, KPIS, Targets
 from tillwise.sinks.tables import SavedTable
 from tillwise.sources.tables import ReportInputs, Tables
-from tillwise.storage import materialize, tidy
+from tillwise.storage import materialize, shuffles_freed, tidy, workspace
 
 NOTICE_SUBJECT = "Correction to the report of {day} for store {store}"
 
@@ -29,6 +31,8 @@ _REPORT = ["store_id", "report_date"]
 _DELIVERY = ["report_date", "store_id", "email"]
 _SAME_LINE = ("store_id", "sales_code", "sale_day", "product_id", "quantity")
 _COPIES_PER_PAGE = 4096
+# Little, because rows that are grouped take many times the room they have in a file.
+_ARCHIVED_BYTES_PER_TASK = 2 * 1024 * 1024
 
 
 def deliveries(mail_log: DataFrame) -> DataFrame:
@@ -105,29 +109,33 @@ def _kpi_values() -> Column:
     return F.struct(*(value.cast("double").alias(kpi) for kpi, value in zip(KPIS, values)))
 
 
-def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+def compare_snapshots(old: DataFrame, new: DataFrame, min_tasks: int = 1) -> DataFrame:
     """The rows that were ``added``, ``removed`` or ``repriced`` between two sales details.
 
     Equal rows cancel one for one. What remains of a line pairs off from the lowest price up.
     """
-    line, surplus = F.struct(*_SAME_LINE).alias("line"), F.col("surplus")
     signed = stack(old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1)))
-    by_price = Window.partitionBy("line", "is_new").orderBy(F.asc_nulls_last("unit_price"))
-    last, page = F.col("last"), F.col("page")
-    pages = F.sequence(last - F.abs(surplus) + 1, last, F.lit(_COPIES_PER_PAGE))
-    places = F.sequence(page, F.least(page + _COPIES_PER_PAGE - 1, last))
+    tasks = max(min_tasks, full_width(signed.sparkSession))
+    by_price = Window.partitionBy(*_SAME_LINE, "is_new").orderBy(F.asc_nulls_last("unit_price"))
+    surplus, last, page = F.col("surplus"), F.col("last"), F.col("page")
+    first = last - F.abs(surplus) + 1
+    pages = F.sequence(first - first % _COPIES_PER_PAGE, last, F.lit(_COPIES_PER_PAGE))
+    places = F.sequence(F.greatest(page, first), F.least(page + _COPIES_PER_PAGE - 1, last))
     is_new, price = F.col("is_new"), F.col("unit_price")
     paired = (
-        signed.groupBy(line, "unit_price")
+        # A row meets its twin only after the shuffle; summing before it would hold a whole scan.
+        signed.repartition(tasks, *_SAME_LINE)
+        .groupBy(*_SAME_LINE, "unit_price")
         .agg(F.sum("sign").alias("surplus"))
         .where(surplus != 0)
         .withColumn("is_new", surplus > 0)
-        .withColumn("last", F.sum(F.abs(surplus)).over(by_price))
+        .withColumn("last", F.sum(F.abs(surplus)).over(by_price) - 1)
         # Copies are listed page by page, so that a line with very many spreads over the tasks.
+        # Old and new pages start at the same places, so they pair off where they are listed.
         .withColumn("page", F.explode(pages))
-        .repartition("line", "page")
+        .repartition(tasks, *_SAME_LINE, "page")
         .withColumn("place", F.explode(places))
-        .groupBy("line", "place")
+        .groupBy(*_SAME_LINE, "page", "place")
         .agg(
             F.when(F.count("*") == 2, "repriced")
             .when(F.bool_or(is_new), "added")
@@ -137,9 +145,9 @@ def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
             F.max(F.when(is_new, price)).alias("new_price"),
         )
     )
-    gain = or_zero("line.quantity") * (or_zero("new_price") - or_zero("old_price"))
+    gain = or_zero("quantity") * (or_zero("new_price") - or_zero("old_price"))
     return paired.withColumn("revenue_change", gain).select(
-        "change", "line.*", *map(as_double, ("old_price", "new_price", "revenue_change"))
+        "change", *_SAME_LINE, *map(as_double, ("old_price", "new_price", "revenue_change"))
     )
 
 
@@ -155,6 +163,14 @@ def inputs_as_of(tables: Tables, report_date: date) -> ReportInputs:
     return ReportInputs.of(lines, products, tables.stores, tables.recipients)
 
 
+def _save_detail(inputs: ReportInputs, report_date: date, part: SavedTable) -> None:
+    with workspace(), unsorted_joins(part.spark), shuffles_freed(part.spark):
+        if not fits_broadcast(inputs.products):
+            # The price join then looks for bestsellers first, and would correct the lines twice.
+            inputs = replace(inputs, lines=materialize(filter_ytd(inputs.lines, report_date)))
+        part.save(sales_detail(inputs, report_date, also=["product_id"]))
+
+
 @tidy
 def restatement_notices(
     spark: SparkSession,
@@ -203,8 +219,10 @@ def snapshot_changes(
     def snapshot(day: date) -> DataFrame:
         part = archive.part("report_date", day)
         if not part.exists():
-            part.save(sales_detail(inputs_as_of(tables, day), day, also=["product_id"]))
+            _save_detail(inputs_as_of(tables, day), day, part)
         return part.read()
 
     since = since or report_date.replace(day=1) - timedelta(days=1)
-    return compare_snapshots(snapshot(since), snapshot(report_date))
+    old, new = snapshot(since), snapshot(report_date)
+    archived_bytes = estimated_bytes(old) + estimated_bytes(new)
+    return compare_snapshots(old, new, min_tasks=archived_bytes // _ARCHIVED_BYTES_PER_TASK)
