@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import midnight, month_label, seconds_between
@@ -31,8 +31,10 @@ def advance(balances: DataFrame, arrivals: DataFrame, target: float) -> DataFram
     first time also has ``reached_at`` and ``revenue_then``.
     """
     received = F.col("received_at")
-    hour = F.floor(seconds_between(midnight(F.col("sale_day")), received) / 3600)
-    running = running_totals(arrivals, STORE_DAY, [received], {"gain": F.col("revenue")}, band=hour)
+    hour = or_zero(F.floor(seconds_between(midnight(F.col("sale_day")), received) / 3600))
+    # The hours' totals and the sums within them share this shuffle, provided no key can be null.
+    hourly = having(arrivals, *STORE_DAY).repartition(*STORE_DAY, hour)
+    running = running_totals(hourly, STORE_DAY, [received], {"gain": F.col("revenue")}, band=hour)
     so_far = or_zero("balance") + F.col("gain")
     was_announced = F.col("announced").eqNullSafe(True)
     on_target = so_far >= money(target)
@@ -53,6 +55,22 @@ def _alerts_among(changes: DataFrame, provisional: bool) -> DataFrame:
     return having(changes, "reached_at").withColumn("provisional", F.lit(provisional))
 
 
+def _materialize_with_extent(arrivals: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """``arrivals`` as a working table, their latest instant, and a condition for their months.
+
+    Both are noted while the rows are written, so they cost no scan. A retried task changes neither.
+    """
+    extent = Observation()
+    latest = F.max("received_at").cast("string").alias("latest")
+    months = F.collect_set(month_label(F.col("sale_day"))).alias("months")
+    written = materialize(arrivals.observe(extent, latest, months))
+    return (
+        written,
+        F.lit(extent.get["latest"]).cast("timestamp_ntz"),
+        F.col("sale_month").isin(extent.get["months"]),
+    )
+
+
 def stream_target_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -71,20 +89,18 @@ def stream_target_alerts(
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, "target_alerts")
     balances = run.table("balances", _BALANCE, keys=STORE_DAY, by_month="sale_month")
     held_back, alerts = run.table("held_back", _ARRIVAL), run.table("alerts", _ALERT)
-    target, received = targets.daily.revenue, F.col("received_at")
+    target, received, day = targets.daily.revenue, F.col("received_at"), F.col("sale_day")
 
     def announce(lines: DataFrame, batch_id: int) -> None:
         matches = with_revenue(store_lines_by_day(lines), tables.products, how="inner")
         instants = stack(matches, held_back.read_last_batch(before=batch_id))
         instants = instants.groupBy(*STORE_DAY, received).agg(F.sum("revenue").alias("revenue"))
-        instants = materialize(instants)
-        latest = instants.select(F.max(received)).scalar()
+        instants, latest, months = _materialize_with_extent(instants)
         pending = held_back.write_anew(instants.where(received == latest), batch_id)
-        months = balances.months_of(instants, F.col("sale_day"))
         settled = instants.where(received < latest)
         changes = materialize(advance(balances.read(batch_id, months), settled, target))
-        balances.write(changes.withColumn("sale_month", month_label(F.col("sale_day"))), batch_id)
-        outlook = advance(balances.read(months=months), pending, target)
+        balances.write(changes.withColumn("sale_month", month_label(day)), batch_id)
+        outlook = advance(balances.read(months=balances.months_of(pending, day)), pending, target)
         # The provisional part is replaced first, so that no alert is ever in the table twice.
         alerts.write_provisional(_alerts_among(outlook, provisional=True))
         alerts.write(_alerts_among(changes, provisional=False), batch_id)
