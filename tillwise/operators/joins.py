rolling_store_kpis: share one shuffle between revenue and diversity

Symptom: The job shuffled 5.5 times as much as it read.
Evidence: On 0.13 GB, four shuffles each moved 11 to 15 million rows: the price join (165 MB), the distinct product days (131 MB), their history (154 MB) and the day's sums (195 MB), whose rows lay scattered by product and so hardly combined.
Fix: Gather the priced lines by store once, cutting large stores by product, with tasks that follow the line count. Product histories and day sums then run in the same stage, and products leave the window without rows of their own. The only new broadcast is the list of large stores, at most eight a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1738 -> 1354 s, shuffle 5.63 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.27 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 11343 -> 6773 s, shuffle 54.02 -> 26.29 GB, spill 0.91 -> 0.56 GB, read 9.49 -> 10.69 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1611 -> 1544 MB; with hot keys, at 1 GB of input CPU 1735 -> 1285 s, shuffle 5.47 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.29 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 705 -> 738 MB.

@@ -6,6 +6,7 @@ its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,6 +19,11 @@ from tillwise.storage import materialize
 ROWS_PER_TILE = 256
 KEY_SAMPLE = 0.01
 
+PIECE = "_piece"
+PIECES_PER_TASK = 8
+# Few, because each step that shares the shuffle holds a task's rows again.
+GATHERED_ROWS_PER_TASK = 200_000
+
 STREAM_BROADCAST_BYTES = 64 * 1024 * 1024
 STREAM_SALTS = 32
 
@@ -58,6 +64,24 @@ def spread_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def gather_by(rows: DataFrame, keys: Sequence[str], split_by: str, like: DataFrame) -> DataFrame:
+    """Shuffle ``rows`` by ``keys`` and ``PIECE``, so that any grouping with both needs no other.
+
+    An ordinary key is one piece, and a hot one is cut by ``split_by``. Their sizes, and the number
+    of tasks, come from a sample of ``like``: rows with the same keys that are cheaper to read.
+    There are at most ``PIECES_PER_TASK`` times as many hot keys as tasks.
+    """
+    counts = materialize(like.select(*keys).sample(KEY_SAMPLE, seed=0).groupBy(*keys).count())
+    sampled = counts.agg(F.sum("count")).first()[0] or 1
+    needed = math.ceil(sampled / KEY_SAMPLE / GATHERED_ROWS_PER_TASK)
+    tasks = max(needed, full_width(rows.sparkSession))
+    pieces = F.ceil(F.col("count") / sampled * PIECES_PER_TASK * tasks)
+    hot = F.broadcast(counts.where(pieces > 1).select(*keys, pieces.alias(PIECE)))
+    piece = _salt([split_by], F.coalesce(PIECE, F.lit(1)))
+    cut = rows.join(hot, list(keys), "left").withColumn(PIECE, piece)
+    return cut.repartition(tasks, *keys, PIECE)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner expects, which it derives from the sizes of the files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import first_report_date, is_midnight
-from tillwise.functions.numbers import as_double, average_ticket, ratio, total
+from tillwise.functions.numbers import as_double, average_ticket, or_zero, ratio, total
 from tillwise.operators.filters import having
-from tillwise.operators.joins import stack
+from tillwise.operators.joins import PIECE, gather_by, stack
 from tillwise.operators.kpis import STORE_DAY, sale_count, store_revenue
 from tillwise.operators.periods import grain_columns, in_ytd, store_lines_by_day, year_before
 from tillwise.operators.pricing import with_revenue
@@ -134,50 +134,55 @@ def _count_by_month(seen: DataFrame, name: str) -> DataFrame:
     return years.select("store_id", "year", F.posexplode("counts").alias("month", name))
 
 
-def _range_changes(lines: DataFrame, days: int) -> DataFrame:
-    """+1 on the day a product enters a store's trailing window, -1 on the day it drops out."""
+def _range_changes(sold: DataFrame, days: int) -> DataFrame:
+    """Add whether a product ``enters`` a store's trailing window, and ``leaves`` it ``days`` later.
+
+    ``sold`` has one row per product and store day, and a product lies in one piece of its store.
+    """
     day = F.col("sale_day")
-    sold = having(lines, "product_id").select(*STORE_DAY, "product_id").distinct()
-    in_order = Window.partitionBy("store_id", "product_id").orderBy("sale_day")
+    in_order = Window.partitionBy("store_id", PIECE, "product_id").orderBy("sale_day")
 
-    def change(neighbour: Column, on: Column, by: int) -> Column:
-        is_alone = neighbour.isNull() | (F.abs(F.datediff(day, neighbour)) > days)
-        return F.when(is_alone, F.struct(on.alias("sale_day"), F.lit(by).alias("range_change")))
+    def is_apart(neighbour: Column) -> Column:
+        return neighbour.isNull() | (F.abs(F.datediff(day, neighbour)) > days)
 
-    changes = F.array(
-        change(F.lag(day).over(in_order), day, 1),
-        change(F.lead(day).over(in_order), F.date_add(day, days), -1),
-    )
-    listed = sold.select("store_id", changes.alias("changes"))
-    return having(listed.select("store_id", F.inline("changes")), "range_change")
+    before, after = F.lag(day).over(in_order), F.lead(day).over(in_order)
+    return sold.withColumns({"enters": is_apart(before), "leaves": is_apart(after)})
 
 
 def trailing_kpis(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue over the trailing 7 and 28 days, and exact diversity over 28, per store and day."""
     dated = store_lines_by_day(lines)
-    traded = with_revenue(dated, products).withColumn("traded", F.lit(1))
+    priced = with_revenue(having(dated, "product_id"), products)
+    # A line without a product only makes a trading day, so however many there are, none is joined.
+    unnamed = dated.where(F.isnull("product_id")).select(*STORE_DAY)
+    # One shuffle takes the priced lines through both their product's history and their day's sums.
+    sold = (
+        gather_by(priced, ["store_id"], "product_id", like=dated)
+        .groupBy(*STORE_DAY, PIECE, "product_id")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
     days = (
-        stack(traded, _range_changes(dated, LONG_WINDOW_DAYS))
+        stack(_range_changes(sold, LONG_WINDOW_DAYS), unnamed)
         .groupBy(*STORE_DAY)
         .agg(
             total("revenue").alias("revenue"),
-            total("range_change").alias("range_change"),
-            F.max("traded").alias("traded"),
+            F.count_if("enters").alias("entering"),
+            F.count_if("leaves").alias("leaving"),
         )
     )
     so_far = Window.partitionBy("store_id").orderBy("day_number")
     short = so_far.rangeBetween(1 - SHORT_WINDOW_DAYS, 0)
     long = so_far.rangeBetween(1 - LONG_WINDOW_DAYS, 0)
-    smoothed = days.withColumn("day_number", F.unix_date("sale_day")).select(
+    expired = so_far.rangeBetween(Window.unboundedPreceding, -LONG_WINDOW_DAYS)
+    in_range = F.sum("entering").over(so_far) - or_zero(F.sum("leaving").over(expired))
+    return days.withColumn("day_number", F.unix_date("sale_day")).select(
         *STORE_DAY,
         as_double("revenue"),
         F.sum(days["revenue"]).over(short).cast("double").alias("revenue_7d"),
         F.sum(days["revenue"]).over(long).cast("double").alias("revenue_28d"),
-        F.sum("range_change").over(so_far).alias("distinct_products_28d"),
-        F.count("traded").over(long).cast("int").alias("trading_days_28d"),
-        "traded",
+        in_range.alias("distinct_products_28d"),
+        F.count("*").over(long).cast("int").alias("trading_days_28d"),
     )
-    return having(smoothed, "traded").drop("traded")
 
 
 def compare_years(lines: DataFrame, products: DataFrame, report_date: date) -> DataFrame:
